@@ -1,3 +1 @@
 """Layered client exposure tables on Spark: raw files to bronze, bronze to silver, and reports."""
-
-__version__ = "0.1.0"

@@ -22,7 +22,7 @@ from coverlake.operators.running import (
     running_totals,
     slice_by_order,
 )
-from coverlake.operators.skew import HotKeys, find_hot_keys, task_count
+from coverlake.operators.skew import HotKeys, find_hot_keys_by_level, task_count
 
 # The most that is secured for one client group, in euros.
 CAP_EUR = 500_000
@@ -76,19 +76,14 @@ def plan_cuts(positions: DataFrame, enriched: DataFrame, group: Sequence[str] =
     A hot group is sliced by ranges of client numbers. A range that is still too large gets a slice
     for each client, and a client that is too large on its own is spread over shards.
     """
-    hot_groups = find_hot_keys(positions, group)
+    levels = [group, [*group, range_start(CLIENT)], [*group, nulls_lowest(CLIENT)]]
+    hot_groups, hot_ranges, hot_clients = find_hot_keys_by_level(positions, levels)
     if not hot_groups:
         return GroupCuts(group)
 
-    in_hot_group = positions.where(hot_groups.matches)
-    hot_ranges = find_hot_keys(in_hot_group, [*group, range_start(CLIENT)])
-    in_hot_range = in_hot_group.where(hot_ranges.matches)
-    hot_clients = find_hot_keys(in_hot_range, [*group, nulls_lowest(CLIENT)])
-
     start = F.when(hot_ranges.matches, nulls_lowest(CLIENT)).otherwise(range_start(CLIENT))
     pieces = {SLICE: F.when(hot_groups.matches, start)}
-    claims = enriched.where(SECURED).where(hot_groups.matches)
-    claims = claims.withColumns({**pieces, _CLAIM: secured_claim()})
+    claims = enriched.where(hot_groups.matches).withColumns({**pieces, _CLAIM: secured_claim()})
     openings = opening_balances(claims, [*group, SECURED], [_CLAIM])
     if hot_clients:
         is_sharded = hot_groups.matches & hot_ranges.matches & hot_clients.matches

@@ -28,12 +28,21 @@ def listed_flags(flags: DataFrame) -> DataFrame:
     return with_client_numbers(flags).select(CLIENT, SECURED).distinct()
 
 
+def look_up_client(positions: DataFrame, per_client: DataFrame) -> DataFrame:
+    """Add the columns of a table that has entries for most clients.
+
+    Such a table grows with the positions, so it is always shuffled. Going by its compressed
+    files, the planner would broadcast it well beyond the size at which that pays.
+    """
+    return look_up(positions, per_client.hint("merge"), [CLIENT])
+
+
 def attach_flag(positions: DataFrame, flags: DataFrame) -> DataFrame:
     """Add ``client_secured_ind`` as true, false or unknown.
 
     A client that is listed with several indicator texts has its positions repeated for each.
     """
-    matched = look_up(positions, listed_flags(flags), [CLIENT])
+    matched = look_up_client(positions, listed_flags(flags))
     return matched.withColumn(SECURED, decode_indicator(F.col(SECURED)))
 
 
@@ -49,7 +58,7 @@ def agreed_flags(flags: DataFrame) -> DataFrame:
 
 def attach_agreed_flag(positions: DataFrame, flags: DataFrame) -> DataFrame:
     """Like :func:`attach_flag`, but with one row per position and null for contradictions."""
-    return look_up(positions, agreed_flags(flags), [CLIENT])
+    return look_up_client(positions, agreed_flags(flags))
 
 
 def valid_changes(changes: DataFrame) -> DataFrame:

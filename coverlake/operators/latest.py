@@ -1,12 +1,13 @@
 """Pick one row per key.
 
-Picking is an aggregation, which keeps one row per key and task before the shuffle. A hot key
-therefore costs no more than any other.
+Spark turns "row number equals 1" into a limit per key that every task applies before the shuffle.
+A hot key therefore arrives as one row per task and costs no more than any other. Unlike an
+aggregation over a struct, this form also lets unused columns be pruned from the scan.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CLIENT_DAY = ("client_number", "snapshot_date")
@@ -14,25 +15,15 @@ ARRIVAL_ORDER = ("received_at", "row_id")
 NEWEST_LAST = ("snapshot_date", *ARRIVAL_ORDER)
 
 
-def _one_per_key(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    pick: Callable[[Column, Column], Column],
-) -> DataFrame:
-    rest = [name for name in rows.columns if name not in keys]
-    winners = rows.groupBy(*keys).agg(pick(F.struct(*rest), F.struct(*order)).alias("_winner"))
-    return winners.select(*keys, "_winner.*").select(rows.columns)
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """The row of each key that comes first in an order."""
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The row of each key that is highest by ``order``, nulls being lowest."""
-    return _one_per_key(rows, keys, order, F.max_by)
-
-
-def earliest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The row of each key that is lowest by ``order``, nulls being lowest."""
-    return _one_per_key(rows, keys, order, F.min_by)
+    """The row of each key that is highest by some columns, nulls being lowest."""
+    return first_per_key(rows, keys, [F.desc(name) for name in order])
 
 
 def identified(positions: DataFrame) -> DataFrame:

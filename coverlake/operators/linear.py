@@ -1,0 +1,54 @@
+"""Fit a linear model with Spark ML, and apply it as a column expression.
+
+Scoring then runs in generated code, with no vectors and no model to ship. Shipping would also fail
+on Spark 4.1 once the session has observed metrics, as the silver build does: a freshly fitted model
+refers to the session, which can't be serialised from then on.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+CATEGORY_SLOTS = 64
+
+
+def _slot(category: str) -> Column:
+    return F.pmod(F.hash(category), F.lit(CATEGORY_SLOTS))
+
+
+def fit_linear_score(
+    learner: LinearRegression | LogisticRegression,
+    rows: DataFrame,
+    label: Column,
+    numbers: Sequence[str],
+    categories: Sequence[str],
+) -> Column:
+    """Learn from the rows whose label isn't null, and return the weighted sum of the inputs.
+
+    ``numbers`` must have no nulls. ``categories`` are hashed into slots, which takes any text and
+    needs no pass to list them. Without labelled rows the score is 0.
+    """
+    slots = [f"{name}_slot" for name in categories]
+    vectors = [f"{name}_vector" for name in categories]
+    known_size = {"ml_attr": {"type": "nominal", "num_vals": CATEGORY_SLOTS}}
+    training = rows.select(
+        label.cast("double").alias("label"),
+        *numbers,
+        *(_slot(name).alias(slot, metadata=known_size) for name, slot in zip(categories, slots)),
+    ).dropna(subset=["label"])
+    if training.isEmpty():
+        return F.lit(0.0)
+
+    encoder = OneHotEncoder(inputCols=slots, outputCols=vectors, dropLast=False).fit(training)
+    assembler = VectorAssembler(inputCols=[*numbers, *vectors], outputCol="features")
+    model = learner.fit(assembler.transform(encoder.transform(training)))
+
+    weights = iter(model.coefficients.toArray().tolist())
+    terms = [F.col(name) * next(weights) for name in numbers]
+    for name in categories:
+        terms.append(F.lit([next(weights) for _ in range(CATEGORY_SLOTS)])[_slot(name)])
+    return sum(terms, F.lit(model.intercept))

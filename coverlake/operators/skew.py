@@ -10,6 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+Key = Sequence[Column | str]
+
 MAX_ROWS_SETTING = "spark.coverlake.maxRowsPerKey"
 DEFAULT_MAX_ROWS = 100_000
 
@@ -34,23 +36,30 @@ class HotKeys:
         return cls(1, F.lit(True))
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[Column | str]) -> HotKeys:
+def find_hot_keys(rows: DataFrame, keys: Key) -> HotKeys:
     """Estimate which keys have more rows than ``spark.coverlake.maxRowsPerKey``.
 
     This runs one small job that reads only the key columns and counts a sample of them.
     """
+    return find_hot_keys_by_level(rows, [keys])[0]
+
+
+def find_hot_keys_by_level(rows: DataFrame, levels: Sequence[Key]) -> list[HotKeys]:
+    """Like :func:`find_hot_keys`, for several ways to key the rows in the same job."""
     limit = int(rows.sparkSession.conf.get(MAX_ROWS_SETTING, str(DEFAULT_MAX_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
-    fingerprint = F.xxhash64(*keys)
+    fingerprints = [F.xxhash64(*keys) for keys in levels]
     largest = (
         rows.sample(fraction, seed=0)
-        .groupBy(fingerprint.alias("fingerprint"))
+        .select(F.posexplode(F.array(fingerprints)).alias("level", "fingerprint"))
+        .groupBy("level", "fingerprint")
         .count()
         .where(F.col("count") > limit * fraction)
         .orderBy(F.desc("count"))
-        .take(_MOST_HOT_KEYS)
+        .take(_MOST_HOT_KEYS * len(levels))
     )
-    return HotKeys(len(largest), fingerprint.isin([key.fingerprint for key in largest]))
+    found = [[key.fingerprint for key in largest if key.level == n] for n in range(len(levels))]
+    return [HotKeys(len(hot), column.isin(hot)) for column, hot in zip(fingerprints, found)]
 
 
 def task_count(spark: SparkSession) -> int:

@@ -18,9 +18,9 @@ from coverlake.operators.flags import (
     SECURED,
     deciding_changes,
     flag_after_change,
+    look_up_client,
     with_client_numbers,
 )
-from coverlake.operators.joins import join_on
 from coverlake.operators.sharing import share_equally, share_pro_rata
 from coverlake.plans.book import Book
 
@@ -110,21 +110,17 @@ def allocate_equal_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _flags_before_and_after(book: Book) -> DataFrame:
-    """The clients that are secured before the changes or after them."""
+    """Per client, whether it is secured before the changes and after them."""
     listed = with_client_numbers(book.flags).where(F.col(SECURED) == YES)
     changed = deciding_changes(book.table("flag_changes"))
     entries = listed.select(CLIENT, F.lit(True).alias("listed")).unionByName(
         changed.select(CLIENT, flag_after_change().eqNullSafe(True).alias("changed_to")),
         allowMissingColumns=True,
     )
-    return (
-        entries.groupBy(CLIENT)
-        .agg(
-            F.max("listed").alias("was_secured"),
-            F.coalesce(F.max("changed_to"), F.max("listed")).alias("is_secured"),
-            F.max("changed_to").isNotNull().alias("has_change"),
-        )
-        .where(F.col("was_secured") | F.col("is_secured"))
+    return entries.groupBy(CLIENT).agg(
+        F.max("listed").alias("was_secured"),
+        F.coalesce(F.max("changed_to"), F.max("listed")).alias("is_secured"),
+        F.max("changed_to").isNotNull().alias("has_change"),
     )
 
 
@@ -136,7 +132,8 @@ def reallocate_after_flag_changes(spark: SparkSession, data_dir: str) -> DataFra
     book = Book.from_folder(spark, data_dir)
     amount = F.col("amount_eur")
     clients = (
-        join_on(book.priced, _flags_before_and_after(book), [CLIENT])
+        look_up_client(book.priced, _flags_before_and_after(book))
+        .where(F.col("was_secured") | F.col("is_secured"))
         .groupBy(*GROUP, CLIENT, "has_change")
         .agg(
             exact_sum(F.when(F.col("was_secured"), amount)).alias("old_claim"),

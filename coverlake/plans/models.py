@@ -1,11 +1,9 @@
 """Models that fill gaps in the first system's data, trained with Spark ML on all eligible rows."""
 
-from collections.abc import Mapping
-
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import FeatureHasher, StandardScaler, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import StandardScaler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +11,7 @@ from pyspark.sql import functions as F
 from coverlake.functions.codes import enterprise_size
 from coverlake.operators.flags import CLIENT, SECURED, attach_agreed_flag
 from coverlake.operators.joins import look_up
+from coverlake.operators.linear import fit_linear_score
 from coverlake.operators.rates import day_rates, is_home_currency, price_strictly
 from coverlake.plans.book import Book
 from coverlake.sources.scratch import materialize
@@ -22,7 +21,6 @@ SEGMENTS = 5
 EARLIEST_ONBOARDING_YEAR = 1950
 
 _CATEGORIES = ["original_currency", "country", "discount_check"]
-_CATEGORY_SLOTS = 128
 _SEED = 7
 
 
@@ -47,27 +45,18 @@ def _roughly_priced(book: Book) -> DataFrame:
     return positions.withColumn("amount_eur", F.col("original_amount") * rate)
 
 
-def _shared_measures() -> dict[str, Column]:
-    return {
+def _numbers(**further_measures: Column) -> dict[str, Column]:
+    """The numeric inputs of a model. A missing measure counts as 0 and sets an indicator."""
+    measures = {
         "log_amount": F.log(F.abs("amount_eur")),
         "tenure_years": tenure_days() / 365.25,
+        **further_measures,
     }
-
-
-def _examples(rows: DataFrame, measures: Mapping[str, Column], *keep: Column) -> DataFrame:
-    """Store what a model needs of the rows, and add its inputs as ``features``.
-
-    A missing measure counts as 0 and sets an indicator. Categories are hashed, which needs no pass
-    to list them and takes any text.
-    """
     numbers = {}
     for name, measure in measures.items():
         numbers[name] = F.coalesce(measure, F.lit(0.0))
-        numbers[f"{name}_missing"] = measure.isNull()
-    narrow = rows.withColumns(numbers).select("row_id", CLIENT, *keep, *numbers, *_CATEGORIES)
-    hasher = FeatureHasher(inputCols=_CATEGORIES, outputCol="hashed", numFeatures=_CATEGORY_SLOTS)
-    assembler = VectorAssembler(inputCols=[*numbers, "hashed"], outputCol="features")
-    return assembler.transform(hasher.transform(materialize(narrow)))
+        numbers[f"{name}_missing"] = measure.isNull().cast("double")
+    return numbers
 
 
 def predict_secured_flag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,21 +66,18 @@ def predict_secured_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     so that the result shows how good the ranking is.
     """
     book = Book.from_folder(spark, data_dir)
-    examples = _examples(
-        attach_agreed_flag(_roughly_priced(book), book.flags),
-        {**_shared_measures(), "log_employees": F.log("number_of_employees")},
-        F.col(SECURED).alias("known_flag"),
-        (F.col(SECURED).isNotNull() & is_held_out()).alias("held_out"),
+    numbers = _numbers(log_employees=F.log("number_of_employees"))
+    facts = {"known_flag": F.col(SECURED), "held_out": F.col(SECURED).isNotNull() & is_held_out()}
+    examples = materialize(
+        attach_agreed_flag(_roughly_priced(book), book.flags)
+        .withColumns({**facts, **numbers})
+        .select("row_id", CLIENT, *facts, *numbers, *_CATEGORIES)
     )
-    training = examples.withColumn("label", F.col("known_flag").cast("double"))
-    training = training.where(F.col("label").isNotNull() & ~F.col("held_out"))
-    if training.isEmpty():
-        scored = examples.withColumn("probability", F.lit(0.5))
-    else:
-        learner = LogisticRegression(family="binomial", regParam=0.001, maxIter=30, tol=1e-4)
-        scored = learner.fit(training).transform(examples)
-        scored = scored.withColumn("probability", vector_to_array("probability")[1])
-    return scored.select("row_id", CLIENT, "known_flag", "held_out", "probability")
+    learner = LogisticRegression(family="binomial", regParam=0.0001, maxIter=30, tol=1e-4)
+    label = F.when(~F.col("held_out"), F.col("known_flag"))
+    log_odds = fit_linear_score(learner, examples, label, list(numbers), _CATEGORIES)
+    probability = 1 / (1 + F.exp(-log_odds))
+    return examples.select("row_id", CLIENT, *facts, probability.alias("probability"))
 
 
 def impute_head_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,29 +85,19 @@ def impute_head_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A linear regression on the logarithm is solved in one pass. A fifth of the clients is held out.
     """
-    head_count = F.col("number_of_employees")
-    examples = _examples(
-        _roughly_priced(Book.from_folder(spark, data_dir)),
-        _shared_measures(),
-        F.when(head_count > 0, head_count).alias("known_employees"),
-        is_held_out().alias("held_out"),
-    )
-    training = examples.withColumn("label", F.log("known_employees"))
-    training = training.where(F.col("label").isNotNull() & ~F.col("held_out"))
-    if training.isEmpty():
-        scored = examples.withColumn("prediction", F.lit(0.0))
-    else:
-        learner = LinearRegression(solver="normal", regParam=0.001)
-        scored = learner.fit(training).transform(examples)
-    estimate = F.exp(F.greatest("prediction", F.lit(0.0)))
-    return scored.select(
-        "row_id",
-        CLIENT,
-        "known_employees",
-        "held_out",
-        estimate.alias("predicted_employees"),
-        enterprise_size(estimate).alias("predicted_size"),
+    head_count, numbers = F.col("number_of_employees"), _numbers()
+    facts = {"known_employees": F.when(head_count > 0, head_count), "held_out": is_held_out()}
+    examples = materialize(
+        _roughly_priced(Book.from_folder(spark, data_dir))
+        .withColumns({**facts, **numbers})
+        .select("row_id", CLIENT, *facts, *numbers, *_CATEGORIES)
     )
+    learner = LinearRegression(solver="normal", regParam=0.001)
+    label = F.when(~F.col("held_out"), F.log("known_employees"))
+    logarithm = fit_linear_score(learner, examples, label, list(numbers), _CATEGORIES)
+    return examples.select(
+        "row_id", CLIENT, *facts, F.greatest(F.exp(logarithm), F.lit(1)).alias("predicted_employees")
+    ).withColumn("predicted_size", enterprise_size(F.col("predicted_employees")))
 
 
 def segment_positions(spark: SparkSession, data_dir: str) -> DataFrame:

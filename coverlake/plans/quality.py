@@ -9,9 +9,9 @@ from coverlake.functions.codes import names_where
 from coverlake.functions.dates import read_repaired_date, text_shape
 from coverlake.functions.money import exact
 from coverlake.functions.parsing import is_unreadable, read_as, read_date
-from coverlake.operators.conform import COMMON_MAPPING, POSITION_COLUMNS, stack
+from coverlake.operators.conform import COMMON_MAPPING, stack
 from coverlake.operators.flags import CLIENT
-from coverlake.operators.latest import CLIENT_DAY, identified
+from coverlake.operators.latest import CLIENT_DAY, identified, latest_per_key
 from coverlake.operators.statistics import count_where, stratified_sample, value_counts
 from coverlake.plans.book import SOURCES, Book, with_size
 from coverlake.plans.bronze import BRONZE_SCHEMAS
@@ -168,13 +168,16 @@ def repeated_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each client in both systems, the details in which their newest positions differ."""
     book = Book.from_folder(spark, data_dir)
-    newest = F.max(F.struct(F.col("snapshot_date").alias("day"), *POSITION_COLUMNS))
+    newest_last = ["snapshot_date", "source_system", *SHARED_DETAILS]
     first, second = (
-        book.conformed(source).groupBy(CLIENT).agg(newest.alias(source)) for source in SOURCES
+        latest_per_key(book.conformed(source), [CLIENT], newest_last).select(
+            CLIENT, F.struct(*SHARED_DETAILS).alias(source)
+        )
+        for source in SOURCES
     )
     one, two = (F.col(source) for source in SOURCES)
     differing = names_where({name: ~one[name].eqNullSafe(two[name]) for name in SHARED_DETAILS})
-    return first.join(second, CLIENT).select(
+    return first.join(second.hint("merge"), CLIENT).select(
         CLIENT,
         one["client_group"].alias("group1"),
         two["client_group"].alias("group2"),

@@ -1,11 +1,17 @@
 """A session for the command line. The library itself runs in whatever session it is given."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording a Python call site for every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. What isn't set here comes from ``spark-submit``."""
-    builder = SparkSession.builder.appName("coverlake").config("spark.ui.enabled", "false")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map=settings or {}).getOrCreate()
+    chosen = {**DEFAULT_SETTINGS, **(settings or {})}
+    return SparkSession.builder.appName("coverlake").config(map=chosen).getOrCreate()

@@ -16,7 +16,7 @@ from coverlake.operators.batches import span_of
 from coverlake.operators.conform import SOURCE1_MAPPING, conform
 from coverlake.operators.flags import CLIENT, SECURED, attach_agreed_flag
 from coverlake.operators.joins import join_on
-from coverlake.operators.latest import ARRIVAL_ORDER, earliest_per_key, identified
+from coverlake.operators.latest import ARRIVAL_ORDER, first_per_key, identified
 from coverlake.operators.rates import price_strictly
 from coverlake.operators.skew import find_hot_keys
 from coverlake.plans.book import Book
@@ -33,7 +33,7 @@ _GRANT = ("row_id", *_CLAIMANT, "amount_eur", "secured_amount")
 def serve_claims(grants: BatchLog, claims: DataFrame, batch_id: int, cap: float = CAP_EUR) -> None:
     """Store a grant for the first claim of each client that its group and day hasn't served yet."""
     hot = find_hot_keys(claims, GROUP_DAY)
-    waiting, used = earliest_per_key(claims, _CLAIMANT, ARRIVAL_ORDER), None
+    waiting, used = first_per_key(claims, _CLAIMANT, ARRIVAL_ORDER), None
     if batch_id > 0:
         # Batches hold few dates each, so Parquet statistics skip nearly all earlier ones.
         same_days = F.col("snapshot_date").between(*span_of(claims, "snapshot_date"))
