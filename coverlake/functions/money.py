@@ -21,6 +21,11 @@ def exact_or_zero(amount: Column | str) -> Column:
     return F.coalesce(exact(amount), exact(F.lit(0)))
 
 
+def exact_multiple(amount: str, times: Column) -> Column:
+    """A delivered amount times a count, as a decimal. Wider factors would cost decimal places."""
+    return exact(F.col(amount).cast("decimal(25,10)") * times.cast("decimal(11,0)"))
+
+
 def exact_sum(amount: Column | str) -> Column:
     """Aggregate: the decimal sum, for further arithmetic. Null without values."""
     return exact(F.sum(exact(amount)))

@@ -3,16 +3,22 @@
 The cap rule: a secured client whose running group total stays within the cap is covered in full.
 The client that takes the total beyond the cap gets what was left, and later clients get nothing,
 unless a negative amount brings the total back down.
+
+Running totals come about in one of three ways, by size. An ordinary group is sorted in one window.
+A hot group is cut into slices of client numbers, each with an opening balance. A hot client is
+kept out of the windows altogether, as all its rows share the same totals.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverlake.functions.money import exact, exact_or_zero
-from coverlake.operators.flags import CLIENT, SECURED
+from coverlake.operators.conform import CLIENT, GROUP
+from coverlake.operators.flags import SECURED
+from coverlake.operators.joins import join_on
 from coverlake.operators.running import (
     SLICE,
     nulls_lowest,
@@ -22,15 +28,15 @@ from coverlake.operators.running import (
     running_totals,
     slice_by_order,
 )
-from coverlake.operators.skew import HotKeys, find_hot_keys_by_level, task_count
+from coverlake.operators.skew import HotKeys, find_hot_keys_by_level
+from coverlake.sources.scratch import materialize
 
 # The most that is secured for one client group, in euros.
 CAP_EUR = 500_000
 
-GROUP = ("client_group",)
-GROUP_DAY = ("client_group", "snapshot_date")
+# The widths of the slices of a hot group. A slice that is hot itself is cut to the next width.
+_SLICE_WIDTHS = (1 << 16, 1 << 8, 1)
 
-_SHARD = "_shard"
 _CLAIM = "_claim"
 _TURN = "_turn"
 
@@ -61,39 +67,27 @@ def secured_claim() -> Column:
 class GroupCuts:
     """How the groups that share a cap are cut into pieces that fit a task.
 
-    ``pieces`` are the columns that tell the pieces of a group apart, and ``openings`` holds the
-    opening balance of each piece. Both are empty if no group is too large.
+    ``slice_start`` is the lowest client number of a row's slice, and null in groups that stay
+    whole. A hot client is a slice of its own. Each expression is absent if no row needs it.
     """
 
     group: Sequence[str] = GROUP
-    pieces: dict[str, Column] = field(default_factory=dict)
-    openings: DataFrame | None = None
+    slice_start: Column | None = None
+    is_hot_client: Column | None = None
 
 
-def plan_cuts(positions: DataFrame, enriched: DataFrame, group: Sequence[str] = GROUP) -> GroupCuts:
-    """Decide how to cut the groups of ``enriched``, by counting the cheaper ``positions``.
+def plan_cuts(positions: DataFrame, group: Sequence[str] = GROUP) -> GroupCuts:
+    """Decide how to cut the groups of some positions, which needn't be enriched yet."""
+    starts = [range_start(CLIENT, width) for width in _SLICE_WIDTHS]
+    hot = find_hot_keys_by_level(positions, [group, *([*group, start] for start in starts)])
 
-    A hot group is sliced by ranges of client numbers. A range that is still too large gets a slice
-    for each client, and a client that is too large on its own is spread over shards.
-    """
-    levels = [group, [*group, range_start(CLIENT)], [*group, nulls_lowest(CLIENT)]]
-    hot_groups, hot_ranges, hot_clients = find_hot_keys_by_level(positions, levels)
-    if not hot_groups:
-        return GroupCuts(group)
-
-    start = F.when(hot_ranges.matches, nulls_lowest(CLIENT)).otherwise(range_start(CLIENT))
-    pieces = {SLICE: F.when(hot_groups.matches, start)}
-    claims = enriched.where(hot_groups.matches).withColumns({**pieces, _CLAIM: secured_claim()})
-    openings = opening_balances(claims, [*group, SECURED], [_CLAIM])
-    if hot_clients:
-        is_sharded = hot_groups.matches & hot_ranges.matches & hot_clients.matches
-        shards = F.lit(task_count(positions.sparkSession))
-        spread = F.xxhash64(F.spark_partition_id(), "amount_eur")
-        pieces[_SHARD] = F.when(is_sharded, F.pmod(spread, shards))
-        every_shard = F.explode_outer(F.when(is_sharded, F.sequence(F.lit(0), shards - 1)))
-        openings = openings.withColumn(CLIENT, F.col(SLICE).try_cast("int"))
-        openings = openings.withColumn(_SHARD, every_shard)
-    return GroupCuts(group, pieces, openings)
+    # A row moves on to a narrower slice only as long as everything around it is hot.
+    slice_start, all_hot = None, F.lit(True)
+    for wider, start in zip(hot, starts):
+        all_hot &= wider.matches
+        if wider:
+            slice_start = F.when(all_hot, start).otherwise(slice_start)
+    return GroupCuts(group, slice_start, all_hot & hot[-1].matches if all(hot) else None)
 
 
 def allocate_cap(
@@ -107,43 +101,64 @@ def allocate_cap(
     All rows of a client count towards the running total at once. If the client gets the remainder
     of the cap, all of it goes to its first row by ``tie_break``.
     """
-    cuts = cuts or plan_cuts(enriched, enriched)
-    piece = Window.partitionBy(*cuts.group, SECURED, *cuts.pieces)
-    by_row, by_client = piece.orderBy(_TURN, *tie_break), piece.orderBy(_TURN)
-    rows = enriched.withColumns(
-        {**cuts.pieces, _TURN: nulls_lowest(CLIENT), _CLAIM: secured_claim()}
+    totalled = _with_totals(enriched, tie_break, cuts or plan_cuts(enriched))
+    remainder = F.when(F.col("_first"), left_of_cap("_before", cap).cast("double")).otherwise(0.0)
+    secured = cover(F.col("amount_eur"), remainder, F.col("_through"), cap)
+    return totalled.select(*enriched.columns, secured.alias("secured_amount"))
+
+
+def _with_totals(enriched: DataFrame, tie_break: Sequence[str], cuts: GroupCuts) -> DataFrame:
+    """Add the total ``_through`` each client and, on its ``_first`` row, the total ``_before``."""
+    queue = [*cuts.group, SECURED]
+    rows = enriched.withColumns({_TURN: nulls_lowest(CLIENT), _CLAIM: secured_claim()})
+    if cuts.slice_start is None:
+        return _totals_in_order(rows, queue, tie_break)
+
+    piece = [*queue, SLICE]
+    rows = rows.withColumn(SLICE, cuts.slice_start)
+    openings = opening_balances(rows, queue, [_CLAIM])
+    if cuts.is_hot_client is None:
+        return _totals_in_order(_below(openings, rows), piece, tie_break)
+
+    openings = materialize(openings)
+    return _below(
+        _totals_in_order(_below(openings, rows.where(~cuts.is_hot_client)), piece, tie_break),
+        _totals_of_hot_clients(rows.where(cuts.is_hot_client), openings, piece, tie_break),
     )
 
-    # Opening balances have no turn, which sorts them first and lets them be dropped afterwards.
-    if cuts.openings is not None:
-        rows = rows.unionByName(cuts.openings, allowMissingColumns=True)
-    rows = rows.withColumns(
-        {"_before": F.sum(_CLAIM).over(preceding_rows(by_row)), "_first": _starts_client(by_row)}
-    )
-    rows = rows.withColumn("_through", F.sum(_CLAIM).over(by_client))
-    if _SHARD in cuts.pieces:
-        rows = _reunite_shards(rows, cuts.group, by_client, tie_break)
 
-    remainder = F.when(F.col("_first"), left_of_cap("_before", cap).cast("double")).otherwise(0.0)
-    secured = cover(F.col("amount_eur"), remainder, F.col("_through"), cap)
-    served = rows.where(F.col(_TURN).isNotNull())
-    return served.select(*enriched.columns, secured.alias("secured_amount"))
+def _below(upper: DataFrame, lower: DataFrame) -> DataFrame:
+    return upper.unionByName(lower, allowMissingColumns=True)
 
 
-def _starts_client(by_row: WindowSpec) -> Column:
-    return ~F.lag(_TURN).over(by_row).eqNullSafe(F.col(_TURN))
+def _totals_in_order(rows: DataFrame, piece: Sequence[str], tie_break: Sequence[str]) -> DataFrame:
+    """Opening balances among the rows have no turn, which sorts them first and then drops them."""
+    by_row = Window.partitionBy(*piece).orderBy(_TURN, *tie_break)
+    by_client = Window.partitionBy(*piece).orderBy(_TURN)
+    starts_client = ~F.lag(_TURN).over(by_row).eqNullSafe(F.col(_TURN))
+    before = F.sum(_CLAIM).over(preceding_rows(by_row))
+    return (
+        rows.withColumns({"_first": starts_client, "_before": before})
+        .withColumn("_through", F.sum(_CLAIM).over(by_client))
+        .where(F.col(_TURN).isNotNull())
+    )
 
 
-def _reunite_shards(
-    rows: DataFrame, group: Sequence[str], by_client: WindowSpec, tie_break: Sequence[str]
+def _totals_of_hot_clients(
+    rows: DataFrame, openings: DataFrame, piece: Sequence[str], tie_break: Sequence[str]
 ) -> DataFrame:
-    """Give sharded clients their whole total, and let only the shards' first rows compete."""
-    is_sharded = F.col(_SHARD).isNotNull()
-    whole_total = F.max(f"{_CLAIM}_closing").over(by_client)
-    contest = Window.partitionBy(*group, SECURED, SLICE, F.when(~F.col("_first"), F.col(_SHARD)))
-    return rows.withColumn(
-        "_through", F.when(is_sharded, whole_total).otherwise(F.col("_through"))
-    ).withColumn("_first", F.col("_first") & _starts_client(contest.orderBy(_TURN, *tie_break)))
+    """Storing the rows gives each an address, which makes exactly one of equal rows the first."""
+    rank = F.struct(*tie_break, "_metadata.row_index", "_metadata.file_name")
+    stored = materialize(rows.drop(_CLAIM)).withColumn("_rank", rank)
+    lowest = stored.where(SECURED).groupBy(*piece).agg(F.min("_rank").alias("_lowest"))
+    per_client = join_on(lowest, openings, piece).select(
+        *piece,
+        "_lowest",
+        F.col(_CLAIM).alias("_before"),
+        F.col(f"{_CLAIM}_closing").alias("_through"),
+    )
+    matched = join_on(stored, materialize(per_client), piece, "left")
+    return matched.withColumn("_first", F.col("_rank") == F.col("_lowest"))
 
 
 def fill_cap(

@@ -1,4 +1,6 @@
-"""Cut a stored feed into consecutive batches, to work off a backlog in steps."""
+"""Cut a stored feed into consecutive batches, and tell which days a batch touches."""
+
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +24,11 @@ def cut_by_arrival(feed: DataFrame, count: int) -> list[DataFrame]:
     return cut_into_batches(feed, (F.col("received_at") - epoch).cast("long"), count)
 
 
-def span_of(batch: DataFrame, column: str) -> tuple[Column, Column]:
-    """The lowest and highest value of a column as literals, which a filter can push into a scan."""
-    ends = batch.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-    lowest, highest = (F.lit(end).cast(batch.schema[column].dataType) for end in ends)
-    return lowest, highest
+def days_of(batch: DataFrame, column: str) -> list[int]:
+    """The different days in a date or time column, counted from 1970. The calendar bounds them."""
+    return batch.agg(F.collect_set(F.unix_date(F.col(column).cast("date")))).first()[0]
+
+
+def is_among_days(column: str, days: Iterable[int]) -> Column:
+    """Whether a date is one of some :func:`days_of`, in a form by which Spark prunes partitions."""
+    return F.unix_date(column).isin(list(days))

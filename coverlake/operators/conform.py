@@ -30,6 +30,11 @@ POSITION_SCHEMA = {
 }
 POSITION_COLUMNS = tuple(POSITION_SCHEMA)
 
+CLIENT = "client_number"
+CLIENT_DAY = (CLIENT, "snapshot_date")
+GROUP = ("client_group",)
+GROUP_DAY = (*GROUP, "snapshot_date")
+
 
 class RawField(NamedTuple):
     """The raw column that a position column comes from, and how its text is read, if at all."""

@@ -1,14 +1,18 @@
 """Tell which clients are secured, from the indicator lookup and the log of its changes."""
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coverlake.functions.codes import decode_indicator
+from coverlake.functions.codes import NO, YES, decode_indicator
 from coverlake.functions.parsing import read_integer
+from coverlake.operators.client_sets import look_up_members, mark_members, pack_clients
+from coverlake.operators.conform import CLIENT, CLIENT_DAY
 from coverlake.operators.joins import in_force_on, join_on, look_up
-from coverlake.operators.latest import CLIENT_DAY, latest_per_key
+from coverlake.operators.latest import latest_per_key
+from coverlake.sources.scratch import materialize
 
-CLIENT = "client_number"
 SECURED = "client_secured_ind"
 
 UPDATE = "U"
@@ -16,11 +20,14 @@ DELETE = "D"
 CHANGE_ORDER = ("changed_at", "change_id")
 
 
+def _typed(rows: DataFrame) -> DataFrame:
+    is_raw = dict(rows.dtypes)[CLIENT] == "string"
+    return rows.withColumn(CLIENT, read_integer(F.col(CLIENT))) if is_raw else rows
+
+
 def with_client_numbers(rows: DataFrame) -> DataFrame:
     """The rows that have a readable client number, with that number as an integer."""
-    if dict(rows.dtypes)[CLIENT] == "string":
-        rows = rows.withColumn(CLIENT, read_integer(F.col(CLIENT)))
-    return rows.dropna(subset=[CLIENT])
+    return _typed(rows).dropna(subset=[CLIENT])
 
 
 def listed_flags(flags: DataFrame) -> DataFrame:
@@ -28,39 +35,6 @@ def listed_flags(flags: DataFrame) -> DataFrame:
     return with_client_numbers(flags).select(CLIENT, SECURED).distinct()
 
 
-def look_up_client(positions: DataFrame, per_client: DataFrame) -> DataFrame:
-    """Add the columns of a table that has entries for most clients.
-
-    Such a table grows with the positions, so it is always shuffled. Going by its compressed
-    files, the planner would broadcast it well beyond the size at which that pays.
-    """
-    return look_up(positions, per_client.hint("merge"), [CLIENT])
-
-
-def attach_flag(positions: DataFrame, flags: DataFrame) -> DataFrame:
-    """Add ``client_secured_ind`` as true, false or unknown.
-
-    A client that is listed with several indicator texts has its positions repeated for each.
-    """
-    matched = look_up_client(positions, listed_flags(flags))
-    return matched.withColumn(SECURED, decode_indicator(F.col(SECURED)))
-
-
-def agreed_flags(flags: DataFrame) -> DataFrame:
-    """One flag per listed client, null unless its ``Y`` and ``N`` entries agree."""
-    flag = decode_indicator(F.col(SECURED))
-    return (
-        with_client_numbers(flags)
-        .groupBy(CLIENT)
-        .agg(F.when(F.min(flag) == F.max(flag), F.max(flag)).alias(SECURED))
-    )
-
-
-def attach_agreed_flag(positions: DataFrame, flags: DataFrame) -> DataFrame:
-    """Like :func:`attach_flag`, but with one row per position and null for contradictions."""
-    return look_up_client(positions, agreed_flags(flags))
-
-
 def valid_changes(changes: DataFrame) -> DataFrame:
     """The updates and deletions that name a client and a time."""
     return with_client_numbers(changes).where(
@@ -83,18 +57,59 @@ def merge_changes(entries: DataFrame, changes: DataFrame) -> DataFrame:
     return untouched.unionByName(deciding)
 
 
-def flag_after_change() -> Column:
-    """The flag that a change leaves its client with."""
+def _flag_after_change() -> Column:
     return F.when(F.col("change_type") == UPDATE, decode_indicator(F.col(SECURED)))
 
 
-def attach_flag_as_of(positions: DataFrame, flags: DataFrame, changes: DataFrame) -> DataFrame:
-    """Add the flag that held at the end of each position's snapshot date, and its ``change_id``."""
-    dated = valid_changes(changes).withColumn("snapshot_date", F.col("changed_at").cast("date"))
-    day_ends = latest_per_key(dated, CLIENT_DAY, CHANGE_ORDER).select(
-        *CLIENT_DAY, "change_id", flag_after_change().alias("changed_flag")
-    )
-    in_force = in_force_on(positions, day_ends, [CLIENT], "snapshot_date")
-    matched = look_up(attach_agreed_flag(positions, flags), in_force, CLIENT_DAY)
-    flag = F.when(F.col("change_id").isNull(), F.col(SECURED)).otherwise(F.col("changed_flag"))
-    return matched.withColumn(SECURED, flag).drop("changed_flag")
+class SecuredFlags:
+    """The indicator lookup, raw or typed. It is packed on first use and stays as it was then."""
+
+    def __init__(self, entries: DataFrame):
+        self._entries = _typed(entries)
+
+    def attach(self, positions: DataFrame) -> DataFrame:
+        """Add ``client_secured_ind`` as true, false or unknown.
+
+        A client that is listed with several indicator texts has its positions repeated for each.
+        """
+        return look_up_members(positions, self._by_indicator, "_listed")
+
+    def attach_agreed(self, positions: DataFrame) -> DataFrame:
+        """Like :meth:`attach`, but with one row per position, and null where Y and N conflict."""
+        yes, no = F.col("_yes"), F.col("_no")
+        marked = mark_members(positions, self._yes_and_no)
+        return marked.select(*positions.columns, F.when(yes != no, yes).alias(SECURED))
+
+    def attach_as_of(self, positions: DataFrame, changes: DataFrame) -> DataFrame:
+        """Add the flag that held at the end of each snapshot date, and its ``change_id``."""
+        dated = valid_changes(changes).withColumn("snapshot_date", F.col("changed_at").cast("date"))
+        day_ends = latest_per_key(dated, CLIENT_DAY, CHANGE_ORDER).select(
+            *CLIENT_DAY, "change_id", _flag_after_change().alias("_changed_to")
+        )
+        in_force = in_force_on(positions, day_ends, [CLIENT], "snapshot_date")
+        matched = look_up(self.attach_agreed(positions), in_force, CLIENT_DAY)
+        flag = F.when(F.col("change_id").isNull(), F.col(SECURED)).otherwise(F.col("_changed_to"))
+        return matched.withColumn(SECURED, flag).drop("_changed_to")
+
+    def attach_before_and_after(self, positions: DataFrame, changes: DataFrame) -> DataFrame:
+        """Add whether the client ``was_secured``, ``has_change``, and afterwards ``is_secured``."""
+        is_change = F.col("change_id").isNotNull()
+        sets = {
+            "was_secured": ~is_change & (F.col(SECURED) == YES),
+            "has_change": is_change,
+            "_changed_to": _flag_after_change(),
+        }
+        both = self._entries.unionByName(deciding_changes(changes), allowMissingColumns=True)
+        after = F.when(F.col("has_change"), F.col("_changed_to")).otherwise(F.col("was_secured"))
+        marked = mark_members(positions, materialize(pack_clients(both, sets)))
+        return marked.withColumn("is_secured", after).drop("_changed_to")
+
+    @cached_property
+    def _by_indicator(self) -> DataFrame:
+        packed = pack_clients(self._entries, {"_listed": F.lit(True)}, by=[SECURED])
+        return materialize(packed.withColumn(SECURED, decode_indicator(F.col(SECURED))))
+
+    @cached_property
+    def _yes_and_no(self) -> DataFrame:
+        sets = {"_yes": F.col(SECURED) == YES, "_no": F.col(SECURED) == NO}
+        return materialize(pack_clients(self._entries, sets))

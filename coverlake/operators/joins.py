@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from coverlake.sources.scratch import materialize
+
 
 def join_on(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -36,11 +38,13 @@ def in_force_on(rows: DataFrame, events: DataFrame, keys: Sequence[str], day: st
     """A lookup table that holds, for each key and day of ``rows``, the latest event up to that day.
 
     ``events`` has at most one row per key and day. Both sides meet on one timeline per key, which
-    is as short as the calendar however many rows the key has.
+    is as short as the calendar however many rows the key has. The result is stored, so that Spark
+    sees its size and leaves the rows unshuffled if it is small.
     """
     values = [name for name in events.columns if name not in (*keys, day)]
+    questions = join_on(rows.select(*keys, day), events, keys, "left_semi").distinct()
     timeline = events.select(*keys, day, F.struct(*values).alias("_event")).unionByName(
-        rows.select(*keys, day).distinct(), allowMissingColumns=True
+        questions, allowMissingColumns=True
     )
     is_question = F.col("_event").isNull()
     so_far = (
@@ -48,7 +52,7 @@ def in_force_on(rows: DataFrame, events: DataFrame, keys: Sequence[str], day: st
         .orderBy(day, is_question)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return (
+    return materialize(
         timeline.withColumn("_latest", F.last("_event", ignorenulls=True).over(so_far))
         .where(is_question & F.col("_latest").isNotNull())
         .select(*keys, day, "_latest.*")

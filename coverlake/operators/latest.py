@@ -10,8 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-CLIENT_DAY = ("client_number", "snapshot_date")
-ARRIVAL_ORDER = ("received_at", "row_id")
+from coverlake.operators.conform import CLIENT_DAY
+
+ARRIVAL_SCHEMA = {"received_at": "timestamp_ntz", "row_id": "bigint"}
+ARRIVAL_ORDER = tuple(ARRIVAL_SCHEMA)
 NEWEST_LAST = ("snapshot_date", *ARRIVAL_ORDER)
 
 

@@ -7,7 +7,6 @@ from coverlake.functions.money import at_rate
 from coverlake.functions.parsing import plausible_number
 from coverlake.operators.joins import in_force_on, join_on, look_up
 from coverlake.operators.latest import latest_per_key
-from coverlake.sources.scratch import materialize
 
 HOME_CURRENCY = "EUR"
 RATE_KEY = ("original_currency", "snapshot_date")
@@ -64,14 +63,10 @@ def price_strictly(positions: DataFrame, rates: DataFrame) -> DataFrame:
 
 
 def price_at_latest_rate(positions: DataFrame, rates: DataFrame) -> DataFrame:
-    """Like :func:`price_strictly`, but a day without a rate uses the latest one, of ``rate_date``.
-
-    Rates are resolved for the different currencies and days only. That small table is stored, so
-    that the planner sees its size and leaves the positions unshuffled.
-    """
+    """Like :func:`price_strictly`, but a day without a rate takes that of ``rate_date`` before."""
     foreign = day_rates(rates).where(~is_home_currency())
     dated = foreign.withColumn("rate_date", F.col("snapshot_date"))
-    in_force = materialize(in_force_on(positions, dated, ["original_currency"], "snapshot_date"))
+    in_force = in_force_on(positions, dated, ["original_currency"], "snapshot_date")
     return look_up(positions, in_force, RATE_KEY).withColumn("amount_eur", _converted_unless_home())
 
 

@@ -36,9 +36,9 @@ def nulls_lowest(number: str) -> Column:
     return F.coalesce(F.col(number).cast("long"), F.lit(_BELOW_ALL_INTEGERS))
 
 
-def range_start(number: str) -> Column:
-    """The start of the range of 65,536 integers that a number lies in."""
-    return nulls_lowest(number).bitwiseAND(-_NUMBERS_PER_RANGE)
+def range_start(number: str, width: int = _NUMBERS_PER_RANGE) -> Column:
+    """The start of the range that an integer lies in. The ``width`` is a power of two."""
+    return nulls_lowest(number).bitwiseAND(-width)
 
 
 def slice_by_number(rows: DataFrame, hot: HotKeys, number: str) -> DataFrame:

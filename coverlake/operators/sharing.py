@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverlake.functions.money import exact, exact_or_zero, exact_sum
-from coverlake.operators.allocation import CAP_EUR, GROUP
-from coverlake.operators.flags import CLIENT
+from coverlake.operators.allocation import CAP_EUR
+from coverlake.operators.conform import CLIENT, GROUP
 from coverlake.operators.joins import join_on
 from coverlake.operators.running import running_totals, slice_by_order
 from coverlake.operators.skew import find_hot_keys

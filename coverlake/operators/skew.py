@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 
 Key = Sequence[Column | str]
 
-MAX_ROWS_SETTING = "spark.coverlake.maxRowsPerKey"
-DEFAULT_MAX_ROWS = 100_000
+MIN_ROWS_SETTING = "spark.coverlake.hotKeyMinRows"
+DEFAULT_MIN_ROWS = 50_000
 
-# A key that doesn't make this list holds less than a ten-thousandth of the rows.
-_MOST_HOT_KEYS = 10_000
-_SAMPLED_ROWS_AT_LIMIT = 100
+_KEYS_PER_TASK = 2
+_SAMPLED_ROWS_AT_MINIMUM = 100
 
 
 @dataclass(frozen=True)
@@ -36,32 +35,37 @@ class HotKeys:
         return cls(1, F.lit(True))
 
 
+def task_count(spark: SparkSession) -> int:
+    """Over how many tasks a shuffle spreads its rows."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def find_hot_keys(rows: DataFrame, keys: Key) -> HotKeys:
-    """Estimate which keys have more rows than ``spark.coverlake.maxRowsPerKey``.
+    """Estimate which keys would fill more than half of a task's fair share of the rows.
 
-    This runs one small job that reads only the key columns and counts a sample of them.
+    There can be at most two of them per task. Keys under ``spark.coverlake.hotKeyMinRows`` aren't
+    worth cutting. This runs one small job that reads only the key columns and counts a sample.
     """
     return find_hot_keys_by_level(rows, [keys])[0]
 
 
 def find_hot_keys_by_level(rows: DataFrame, levels: Sequence[Key]) -> list[HotKeys]:
     """Like :func:`find_hot_keys`, for several ways to key the rows in the same job."""
-    limit = int(rows.sparkSession.conf.get(MAX_ROWS_SETTING, str(DEFAULT_MAX_ROWS)))
-    fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
+    min_rows = int(rows.sparkSession.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
+    fraction = min(1.0, _SAMPLED_ROWS_AT_MINIMUM / min_rows)
+    most_hot = _KEYS_PER_TASK * task_count(rows.sparkSession)
+
+    # A last level with a single key counts the whole sample, and so comes out on top.
     fingerprints = [F.xxhash64(*keys) for keys in levels]
     largest = (
         rows.sample(fraction, seed=0)
-        .select(F.posexplode(F.array(fingerprints)).alias("level", "fingerprint"))
+        .select(F.posexplode(F.array(*fingerprints, F.lit(0))).alias("level", "fingerprint"))
         .groupBy("level", "fingerprint")
-        .count()
-        .where(F.col("count") > limit * fraction)
-        .orderBy(F.desc("count"))
-        .take(_MOST_HOT_KEYS * len(levels))
+        .agg(F.count("*").alias("rows"))
+        .where(F.col("rows") > min_rows * fraction)
+        .orderBy(F.desc("rows"))
+        .take(most_hot * len(levels) + 1)
     )
-    found = [[key.fingerprint for key in largest if key.level == n] for n in range(len(levels))]
-    return [HotKeys(len(hot), column.isin(hot)) for column, hot in zip(fingerprints, found)]
-
-
-def task_count(spark: SparkSession) -> int:
-    """Into how many pieces a hot key is cut."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    hot = [key for key in largest if key.rows * most_hot > largest[0].rows]
+    found = [[key.fingerprint for key in hot if key.level == n] for n in range(len(levels))]
+    return [HotKeys(len(keys), column.isin(keys)) for column, keys in zip(fingerprints, found)]

@@ -6,11 +6,12 @@ from functools import cache, cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coverlake.concurrency import side_by_side
 from coverlake.functions.codes import enterprise_size
 from coverlake.functions.money import exact_sum
-from coverlake.operators.allocation import CAP_EUR, GROUP, allocate_cap, plan_cuts
-from coverlake.operators.conform import MAPPINGS, POSITION_SCHEMA, conform, stack
-from coverlake.operators.flags import CLIENT, SECURED, attach_flag
+from coverlake.operators.allocation import CAP_EUR, allocate_cap, plan_cuts
+from coverlake.operators.conform import CLIENT, GROUP, MAPPINGS, POSITION_SCHEMA, conform, stack
+from coverlake.operators.flags import SECURED, SecuredFlags
 from coverlake.operators.latest import ARRIVAL_ORDER, standing_positions
 from coverlake.operators.rates import price
 from coverlake.operators.running import running_totals, slice_by_number
@@ -34,13 +35,8 @@ def with_size(positions: DataFrame) -> DataFrame:
     return positions.withColumn("enterprise_size", enterprise_size(F.col("number_of_employees")))
 
 
-def enrich(positions: DataFrame, rates: DataFrame, flags: DataFrame) -> DataFrame:
-    """Add the euro amount, the secured flag and the size band. This works on streams too."""
-    return with_size(attach_flag(price(positions, rates).drop("exchange_rate"), flags))
-
-
 class Book:
-    """Lazy views over one set of raw tables, which ``table`` reads by name."""
+    """Views over one set of raw tables, which ``table`` reads by name."""
 
     def __init__(self, table: Callable[[str], DataFrame]):
         self.table = cache(table)
@@ -64,10 +60,10 @@ class Book:
         """The exchange rate lookup."""
         return self.table("exchange_rates")
 
-    @property
-    def flags(self) -> DataFrame:
+    @cached_property
+    def flags(self) -> SecuredFlags:
         """The secured indicator lookup."""
-        return self.table("secured_flags")
+        return SecuredFlags(self.table("secured_flags"))
 
     @cached_property
     def positions(self) -> DataFrame:
@@ -82,7 +78,7 @@ class Book:
     @cached_property
     def enriched(self) -> DataFrame:
         """The priced positions with their secured flag and size band."""
-        return with_size(attach_flag(self.priced, self.flags))
+        return self.enrich(self.positions)
 
     @cached_property
     def daily(self) -> DataFrame:
@@ -94,6 +90,20 @@ class Book:
         """The daily position that stands for each client and snapshot date."""
         return standing_positions(self.daily)
 
+    def stages(self) -> dict[str, DataFrame]:
+        """The rows after each stage of the silver build, in order."""
+        return {
+            **{source: self.table(source) for source in SOURCES},
+            "combined": self.positions,
+            "after_rates": self.priced,
+            "after_flags": self.flags.attach(self.priced),
+            "after_size": self.enriched,
+        }
+
+    def enrich(self, positions: DataFrame) -> DataFrame:
+        """Add the rate, the euro amount, the flag and the size band to any positions or stream."""
+        return with_size(self.flags.attach(price(positions, self.rates)))
+
     def to_silver(
         self,
         positions: DataFrame,
@@ -102,12 +112,16 @@ class Book:
         tie_break: Sequence[str] = tuple(ENRICHED_SCHEMA),
     ) -> DataFrame:
         """Enrich positions with this book's lookups and allocate one cap per ``group``."""
-        enriched = enrich(positions, self.rates, self.flags)
-        return allocate_cap(enriched, tie_break, cap, plan_cuts(positions, enriched, group))
-
-    def silver(self) -> DataFrame:
+        enriched, cuts = side_by_side(
+            positions.sparkSession,
+            lambda: self.enrich(positions),
+            lambda: plan_cuts(positions, group),
+        )
+        return allocate_cap(enriched, tie_break, cap, cuts)
+
+    def silver(self, cap: float = CAP_EUR) -> DataFrame:
         """The silver rows of both systems, without publishing them."""
-        return self.to_silver(self.positions).select(*SILVER_SCHEMA)
+        return self.to_silver(self.positions, cap).select(*SILVER_SCHEMA)
 
     def claims(self, *aggregates: Column) -> DataFrame:
         """One row per group and secured client, with its euro amounts as a decimal ``claim``."""

@@ -2,10 +2,12 @@
 
 import re
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coverlake.concurrency import side_by_side
 from coverlake.operators.statistics import count_where, value_counts
 from coverlake.sources.layouts import FLAGS_CSV, LINE_TABLES, RATES_CSV, SOURCE1_CSV, read_csv
 from coverlake.sources.lines import restore_files
@@ -58,17 +60,17 @@ def read_feed(spark: SparkSession, feed: str, path: str) -> DataFrame:
 def load_bronze(warehouse: Warehouse, paths: Mapping[str, str]) -> dict[str, DataFrame]:
     """Replace the bronze table of each feed in ``paths`` and return the stored tables by feed.
 
-    Schemas are checked before anything is written, so that a bad delivery leaves the previous load
-    in place, and again on what was stored.
+    All schemas are checked before anything is written, so that a bad delivery leaves the whole
+    previous load in place, and again on the written files before they are published.
     """
     feeds = {feed: read_feed(warehouse.spark, feed, path) for feed, path in paths.items()}
     for feed, rows in feeds.items():
         require_schema(feed, rows)
-    stored = warehouse.replace_all({f"bronze.{feed}": rows for feed, rows in feeds.items()})
-    tables = dict(zip(feeds, stored.values()))
-    for feed, rows in tables.items():
-        require_schema(feed, rows)
-    return tables
+    loads = (
+        partial(warehouse.replace, f"bronze.{feed}", rows, check=partial(require_schema, feed))
+        for feed, rows in feeds.items()
+    )
+    return dict(zip(feeds, side_by_side(warehouse.spark, *loads)))
 
 
 def link_bronze(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -81,12 +83,17 @@ def link_bronze(spark: SparkSession, data_dir: str) -> Warehouse:
 
 def unpack_delivery(warehouse: Warehouse, data_dir: str, *feeds: str) -> dict[str, str]:
     """Restore the archived files of some feeds in a data folder, and say where each feed lies."""
-    paths = {feed: table_path(data_dir, feed) for feed in feeds}
-    for archive, layout in LINE_TABLES.items():
-        if layout.table in feeds:
-            paths[layout.table] = warehouse.folder(f"landing/{layout.table}")
-            restore_files(read_table(warehouse.spark, data_dir, archive), paths[layout.table])
-    return paths
+    archives = {layout.table: archive for archive, layout in LINE_TABLES.items()}
+
+    def unpack(feed: str) -> str:
+        if feed not in archives:
+            return table_path(data_dir, feed)
+        folder = warehouse.folder(f"landing/{feed}")
+        restore_files(read_table(warehouse.spark, data_dir, archives[feed]), folder)
+        return folder
+
+    paths = side_by_side(warehouse.spark, *(partial(unpack, feed) for feed in feeds))
+    return dict(zip(feeds, paths))
 
 
 def describe_tables(tables: Mapping[str, DataFrame]) -> DataFrame:

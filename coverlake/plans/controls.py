@@ -1,66 +1,45 @@
 """Controls on the silver build: where the lookups miss or multiply rows, and what that does."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverlake.functions.codes import decode_indicator
-from coverlake.functions.money import exact_sum, total
-from coverlake.operators.conform import stack
-from coverlake.operators.flags import CLIENT, SECURED, listed_flags, with_client_numbers
+from coverlake.functions.money import exact_multiple, exact_or_zero, exact_sum, total
+from coverlake.operators.conform import CLIENT, stack
+from coverlake.operators.flags import SECURED, listed_flags, with_client_numbers
 from coverlake.operators.joins import look_up
 from coverlake.operators.rates import RATE_KEY, is_home_currency, listed_rates
 from coverlake.plans.book import SILVER_SCHEMA, Book
 from coverlake.plans.silver import SILVER_TABLE
 from coverlake.sources.export import read_export
+from coverlake.sources.scratch import materialize
 from coverlake.sources.warehouse import Warehouse
 
 
-def _with_fan_out(book: Book) -> DataFrame:
-    """The positions with the rows that each becomes: ``priced_copies``, then ``copies``."""
+def _with_copies(book: Book) -> DataFrame:
+    """The positions with the number of ``copies`` that the two lookups make of each."""
     rates = listed_rates(book.rates).groupBy(*RATE_KEY).agg(F.count("*").alias("rates"))
-    flags = listed_flags(book.flags).groupBy(CLIENT).agg(F.count("*").alias("flags"))
+    pairs = listed_flags(book.table("secured_flags"))
+    flags = pairs.groupBy(CLIENT).agg(F.count("*").alias("flags"))
     matched = look_up(book.positions, rates.where(F.col("rates") > 1), RATE_KEY)
-    matched = look_up(matched, flags.where(F.col("flags") > 1), [CLIENT])
-    per_rate, per_flag = F.coalesce("rates", F.lit(1)), F.coalesce("flags", F.lit(1))
-    return matched.withColumns({"priced_copies": per_rate, "copies": per_rate * per_flag})
-
-
-def _sum_or_zero(count: str) -> Column:
-    return F.coalesce(F.sum(count), F.lit(0))
-
-
-def silver_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that each stage of the silver build has, in one pass over the key columns."""
-    stages = {
-        "source1": F.count_if(F.col("origin") == "source1"),
-        "source2": F.count_if(F.col("origin") == "source2"),
-        "combined": F.count("*"),
-        "after_rates": _sum_or_zero("priced_copies"),
-        "after_flags": _sum_or_zero("copies"),
-        "after_size": _sum_or_zero("copies"),
-    }
-    rows = [
-        F.struct(F.lit(number), F.lit(stage), count)
-        for number, (stage, count) in enumerate(stages.items(), start=1)
-    ]
-    counted = _with_fan_out(Book.from_folder(spark, data_dir)).agg(F.array(rows).alias("stages"))
-    return counted.select(F.inline("stages")).toDF("stage_no", "stage", "row_count")
+    matched = look_up(matched, materialize(flags.where(F.col("flags") > 1)), [CLIENT])
+    return matched.withColumn("copies", F.nvl("rates", F.lit(1)) * F.nvl("flags", F.lit(1)))
 
 
 def amount_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and original amounts per currency, before and after the lookups multiply positions."""
-    copies, positions = F.col("copies"), F.col("positions")
+    copies = F.col("copies")
+    surplus = F.when(copies > 1, exact_multiple("original_amount", copies - 1))
+    silver_total = exact_sum("original_amount") + exact_or_zero(F.sum(surplus))
     return (
-        _with_fan_out(Book.from_folder(spark, data_dir))
-        .groupBy("original_currency", copies)
-        .agg(F.count("*").alias("positions"), exact_sum("original_amount").alias("amount"))
+        _with_copies(Book.from_folder(spark, data_dir))
         .groupBy("original_currency")
         .agg(
-            F.sum(positions).alias("input_rows"),
-            total("amount").alias("input_total"),
-            F.sum(positions * copies).alias("silver_rows"),
-            total(F.col("amount") * copies).alias("silver_total"),
-            F.sum(F.when(copies > 1, positions).otherwise(0)).alias("multiplied_positions"),
+            F.count("*").alias("input_rows"),
+            total("original_amount").alias("input_total"),
+            F.sum(copies).alias("silver_rows"),
+            silver_total.cast("double").alias("silver_total"),
+            F.count_if(copies > 1).alias("multiplied_positions"),
             (F.max(copies) == 1).alias("balanced"),
         )
     )
@@ -86,7 +65,8 @@ def lookup_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     rates = _repeated_keys(listed_rates(book.rates), list(RATE_KEY), "exchange_rate").withColumns(
         {"origin": F.lit("exchange_rates"), "multiplies_rows": F.lit(True)}
     )
-    flags = _repeated_keys(with_client_numbers(book.flags), [CLIENT], SECURED).withColumns(
+    entries = with_client_numbers(book.table("secured_flags"))
+    flags = _repeated_keys(entries, [CLIENT], SECURED).withColumns(
         {"origin": F.lit("secured_flags"), "multiplies_rows": F.col("value_count") > 1}
     )
     return rates.unionByName(flags, allowMissingColumns=True).select(
@@ -128,7 +108,7 @@ def flag_lookup_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clients that the indicator lookup doesn't list or can't decode, and entries without one."""
     book = Book.from_folder(spark, data_dir)
     positions = with_client_numbers(book.positions).select(CLIENT, "origin")
-    entries = with_client_numbers(book.flags).select(
+    entries = with_client_numbers(book.table("secured_flags")).select(
         CLIENT, decode_indicator(F.col(SECURED)).isNotNull().alias("decodable")
     )
     position_count, flag_rows = F.count("origin"), F.count("decodable")

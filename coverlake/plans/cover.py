@@ -10,17 +10,10 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from coverlake.functions.codes import YES
 from coverlake.functions.money import exact, exact_or_zero, exact_sum, total
-from coverlake.operators.allocation import CAP_EUR, GROUP, client_cover, secured_claim
-from coverlake.operators.flags import (
-    CLIENT,
-    SECURED,
-    deciding_changes,
-    flag_after_change,
-    look_up_client,
-    with_client_numbers,
-)
+from coverlake.operators.allocation import CAP_EUR, client_cover, secured_claim
+from coverlake.operators.conform import CLIENT, GROUP
+from coverlake.operators.flags import SECURED
 from coverlake.operators.sharing import share_equally, share_pro_rata
 from coverlake.plans.book import Book
 
@@ -109,21 +102,6 @@ def allocate_equal_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return share_equally(_positive_claims(spark, data_dir))
 
 
-def _flags_before_and_after(book: Book) -> DataFrame:
-    """Per client, whether it is secured before the changes and after them."""
-    listed = with_client_numbers(book.flags).where(F.col(SECURED) == YES)
-    changed = deciding_changes(book.table("flag_changes"))
-    entries = listed.select(CLIENT, F.lit(True).alias("listed")).unionByName(
-        changed.select(CLIENT, flag_after_change().eqNullSafe(True).alias("changed_to")),
-        allowMissingColumns=True,
-    )
-    return entries.groupBy(CLIENT).agg(
-        F.max("listed").alias("was_secured"),
-        F.coalesce(F.max("changed_to"), F.max("listed")).alias("is_secured"),
-        F.max("changed_to").isNotNull().alias("has_change"),
-    )
-
-
 def reallocate_after_flag_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clients whose cover moves once the indicator changes apply, by their own or by others'.
 
@@ -132,7 +110,7 @@ def reallocate_after_flag_changes(spark: SparkSession, data_dir: str) -> DataFra
     book = Book.from_folder(spark, data_dir)
     amount = F.col("amount_eur")
     clients = (
-        look_up_client(book.priced, _flags_before_and_after(book))
+        book.flags.attach_before_and_after(book.priced, book.table("flag_changes"))
         .where(F.col("was_secured") | F.col("is_secured"))
         .groupBy(*GROUP, CLIENT, "has_change")
         .agg(

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverlake.operators.conform import MAPPINGS, stack
-from coverlake.operators.flags import CLIENT
+from coverlake.operators.conform import CLIENT, MAPPINGS, stack
 from coverlake.operators.latest import identified
 from coverlake.plans.book import Book, with_size
 

@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from coverlake.functions.money import exact_sum, total
-from coverlake.operators.allocation import GROUP, GROUP_DAY
-from coverlake.operators.flags import CLIENT, SECURED, attach_flag_as_of
+from coverlake.operators.conform import CLIENT, CLIENT_DAY, GROUP, GROUP_DAY
+from coverlake.operators.flags import SECURED
 from coverlake.operators.joins import look_up
-from coverlake.operators.latest import ARRIVAL_ORDER, CLIENT_DAY, identified
+from coverlake.operators.latest import ARRIVAL_ORDER, identified
 from coverlake.operators.rates import RATE_KEY, day_rates, price_strictly
 from coverlake.operators.running import all_rows
 from coverlake.plans.book import Book, with_size
@@ -137,7 +137,7 @@ def positions_as_known_at(
 def flag_as_of_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secured status that held for each daily position on its own snapshot date."""
     book = Book.from_folder(spark, data_dir)
-    flagged = attach_flag_as_of(book.daily, book.flags, book.table("flag_changes"))
+    flagged = book.flags.attach_as_of(book.daily, book.table("flag_changes"))
     return flagged.select("row_id", *CLIENT_DAY, "change_id", SECURED)
 
 

@@ -3,22 +3,31 @@
 Every step can be repeated without effect, so the answer to a failed run is to run it again.
 """
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverlake.operators.allocation import CAP_EUR, GROUP, GROUP_DAY
-from coverlake.operators.batches import cut_by_arrival, cut_into_batches
-from coverlake.operators.conform import POSITION_COLUMNS, SOURCE1_MAPPING, conform
-from coverlake.operators.flags import (
+from coverlake.operators.allocation import CAP_EUR
+from coverlake.operators.batches import cut_by_arrival, cut_into_batches, days_of, is_among_days
+from coverlake.operators.conform import (
     CLIENT,
-    DELETE,
-    SECURED,
-    listed_flags,
-    merge_changes,
-    valid_changes,
+    GROUP,
+    GROUP_DAY,
+    POSITION_SCHEMA,
+    SOURCE1_MAPPING,
+    conform,
 )
+from coverlake.operators.flags import DELETE, SECURED, deciding_changes, listed_flags, merge_changes
 from coverlake.operators.joins import join_on
-from coverlake.operators.latest import ARRIVAL_ORDER, NEWEST_LAST, identified, standing_positions
+from coverlake.operators.latest import (
+    ARRIVAL_ORDER,
+    ARRIVAL_SCHEMA,
+    NEWEST_LAST,
+    identified,
+    latest_per_key,
+    standing_positions,
+)
 from coverlake.operators.rates import RATE_KEY, apply_corrections, listed_rates
 from coverlake.plans.book import SILVER_SCHEMA, Book
 from coverlake.plans.bronze import link_bronze
@@ -35,31 +44,40 @@ RATE_TABLE = "bronze.exchange_rates"
 class CurrentPositions:
     """The newest position of every client that the first system has ever reported."""
 
+    TABLE = "silver.current_positions"
+
     def __init__(self, warehouse: Warehouse):
-        self._table = KeyedTable(warehouse, "silver.current_positions", [CLIENT])
+        schema = {"origin": "string", **ARRIVAL_SCHEMA, **POSITION_SCHEMA}
+        self._table = KeyedTable(warehouse, self.TABLE, schema, [CLIENT])
 
-    def merge_extract(self, extract: DataFrame) -> None:
-        """Merge a raw full extract. Having no time of arrival, it loses ties against daily rows."""
-        self._merge("source1", extract.withColumn("received_at", F.lit(None).cast("timestamp_ntz")))
+    def start_from(self, extract: DataFrame) -> None:
+        """Replace the table by a raw extract. Without a time of arrival, its rows lose all ties."""
+        timeless = extract.withColumn("received_at", F.lit(None).cast("timestamp_ntz"))
+        self._table.replace(latest_per_key(_offered("source1", timeless), [CLIENT], NEWEST_LAST))
 
-    def merge_delivery(self, delivery: DataFrame) -> None:
+    def merge(self, delivery: DataFrame) -> None:
         """Merge raw rows of the daily feed. A late row for an older date changes nothing."""
-        self._merge("source1_daily", delivery)
+        newest = latest_per_key(_offered("source1_daily", delivery), [CLIENT], NEWEST_LAST)
+        self._table.upsert(materialize(newest), NEWEST_LAST)
 
     def read(self) -> DataFrame:
         """One position per client, with the ``origin`` and ``row_id`` of the row it came from."""
-        return self._table.read().select("origin", "row_id", *POSITION_COLUMNS)
+        return self._table.read().drop("received_at")
 
-    def _merge(self, origin: str, raw: DataFrame) -> None:
-        positions = conform(raw, SOURCE1_MAPPING, [F.lit(origin).alias("origin"), *ARRIVAL_ORDER])
-        self._table.upsert(identified(positions), NEWEST_LAST)
 
+def _offered(origin: str, raw: DataFrame) -> DataFrame:
+    positions = identified(conform(raw, SOURCE1_MAPPING, ARRIVAL_ORDER))
+    return positions.withColumn("origin", F.lit(origin))
 
-class FlagLookup:
+
+class CurrentFlags:
     """The secured indicator lookup, kept current from its change log."""
 
+    TABLE = "silver.secured_flags"
+
     def __init__(self, warehouse: Warehouse):
-        self._table = KeyedTable(warehouse, "silver.secured_flags", [CLIENT])
+        schema = {**SCHEMAS["flag_changes"], CLIENT: "int"}
+        self._table = KeyedTable(warehouse, self.TABLE, schema, [CLIENT])
 
     def start_from(self, flags: DataFrame) -> None:
         """Replace the table by a full listing."""
@@ -72,7 +90,7 @@ class FlagLookup:
 
     def merge(self, changes: DataFrame) -> None:
         """Apply raw rows of the change log. The order in which batches come doesn't matter."""
-        self._table.merge(valid_changes(changes), merge_changes)
+        self._table.merge(materialize(deciding_changes(changes)), merge_changes)
 
     def read(self) -> DataFrame:
         """The listed clients with their indicators, and the change that set them, if any."""
@@ -88,46 +106,43 @@ class DailySilver:
     """
 
     TABLE = "silver.daily_positions"
-    RUN_LOG = "silver.daily_positions_runs"
+    PROGRESS = "silver.daily_positions_progress"
 
     def __init__(self, warehouse: Warehouse, lookups: Book, cap: float = CAP_EUR):
         self._warehouse = warehouse
         self._lookups = lookups
         self._cap = cap
+        warehouse.declare(self.TABLE, {**ARRIVAL_SCHEMA, **SILVER_SCHEMA}, ["snapshot_date"])
+        warehouse.declare(self.PROGRESS, ARRIVAL_SCHEMA)
 
     def catch_up(self, feed: DataFrame) -> None:
-        """Take in the raw rows that were received since the last run, and rebuild their dates."""
+        """Take in the raw rows that have arrived since the last run, and rebuild their dates."""
         arrived = identified(conform(self._unseen(feed), SOURCE1_MAPPING, ARRIVAL_ORDER))
-        days, received_until = arrived.agg(
-            F.collect_set(F.col("snapshot_date").cast("string")),
-            F.max("received_at").cast("string"),
-        ).first()
+        days = days_of(arrived, "snapshot_date")
         if not days:
             return
 
-        if self._warehouse.exists(self.TABLE):
-            touched = F.col("snapshot_date").isin([F.lit(day).cast("date") for day in days])
-            stored = self._warehouse.read(self.TABLE).where(touched)
-            arrived = arrived.unionByName(stored.select(arrived.columns))
-        standing = materialize(standing_positions(arrived))
+        stored = self._warehouse.read(self.TABLE).where(is_among_days("snapshot_date", days))
+        standing = materialize(standing_positions(arrived.union(stored.select(arrived.columns))))
         rebuilt = self._lookups.to_silver(standing, self._cap, GROUP_DAY)
-        self._warehouse.replace_partitions(self.TABLE, rebuilt, "snapshot_date")
+        self._warehouse.replace_partitions(self.TABLE, rebuilt.hint("rebalance", "snapshot_date"))
 
-        # Logged last: a run that fails before this line is done again in full.
-        run = self._warehouse.spark.range(1, numPartitions=1)
-        moment = F.lit(received_until).cast("timestamp_ntz")
-        self._warehouse.append(self.RUN_LOG, run.select(moment.alias("received_until")))
+        # Noted last: a run that fails before this line is done again in full.
+        last_arrival = arrived.select(*ARRIVAL_ORDER).orderBy(*ARRIVAL_ORDER, ascending=False)
+        self._warehouse.replace(self.PROGRESS, last_arrival.limit(1))
 
     def read(self) -> DataFrame:
         """The silver rows of all dates."""
         return self._warehouse.read(self.TABLE).select(*SILVER_SCHEMA)
 
     def _unseen(self, feed: DataFrame) -> DataFrame:
-        if not self._warehouse.exists(self.RUN_LOG):
+        # The time travels as text, because Python would give it a zone.
+        received, row_id = F.col("received_at"), F.col("row_id")
+        last = self._warehouse.read(self.PROGRESS).select(received.cast("string"), row_id).first()
+        if last is None:
             return feed
-        runs = self._warehouse.read(self.RUN_LOG)
-        seen_until = runs.agg(F.max("received_until").cast("string")).first()[0]
-        return feed.where(F.col("received_at") > F.lit(seen_until).cast("timestamp_ntz"))
+        moment = F.lit(last.received_at).cast("timestamp_ntz")
+        return feed.where((received > moment) | ((received == moment) & (row_id > last.row_id)))
 
 
 def restate_silver(warehouse: Warehouse, corrections: DataFrame, cap: float = CAP_EUR) -> DataFrame:
@@ -136,16 +151,14 @@ def restate_silver(warehouse: Warehouse, corrections: DataFrame, cap: float = CA
     A corrected amount shifts the cap for everyone behind it, so whole groups are rebuilt from
     bronze. The rows of all other groups are carried over as they are. Returns the restated table.
     """
-    corrected_rates = apply_corrections(warehouse.read(RATE_TABLE), corrections)
-    warehouse.replace(RATE_TABLE, materialize(corrected_rates))
+    warehouse.replace(RATE_TABLE, apply_corrections(warehouse.read(RATE_TABLE), corrections))
 
     book = Book.from_bronze(warehouse)
     corrected = book.positions.join(listed_rates(corrections), list(RATE_KEY), "left_semi")
     affected = materialize(corrected.select(*GROUP).distinct())
     rebuilt = book.to_silver(join_on(book.positions, affected, GROUP, "left_semi"), cap)
     unaffected = join_on(warehouse.read(SILVER_TABLE), affected, GROUP, "left_anti")
-    restated = unaffected.unionByName(rebuilt.select(*SILVER_SCHEMA))
-    return warehouse.replace(SILVER_TABLE, materialize(restated))
+    return warehouse.replace(SILVER_TABLE, unaffected.unionByName(rebuilt.select(*SILVER_SCHEMA)))
 
 
 def _with_last_twice(batches: list[DataFrame]) -> list[DataFrame]:
@@ -156,31 +169,32 @@ def _with_last_twice(batches: list[DataFrame]) -> list[DataFrame]:
 def upsert_current_positions(spark: SparkSession, data_dir: str, runs: int = BATCHES) -> DataFrame:
     """Start from the extract, merge the daily feed in batches, and return the current positions."""
     table = CurrentPositions(Warehouse.scratch(spark))
-    table.merge_extract(read_table(spark, data_dir, "source1"))
+    table.start_from(read_table(spark, data_dir, "source1"))
     deliveries = cut_by_arrival(read_table(spark, data_dir, "source1_daily"), runs)
     for delivery in _with_last_twice(deliveries):
-        table.merge_delivery(delivery)
+        table.merge(delivery)
     return table.read()
 
 
 def merge_flag_changes(spark: SparkSession, data_dir: str, runs: int = BATCHES) -> DataFrame:
     """Start from the indicator lookup, merge its change log in batches, and return the result."""
-    lookup = FlagLookup(Warehouse.scratch(spark))
-    lookup.start_from(read_table(spark, data_dir, "secured_flags"))
+    table = CurrentFlags(Warehouse.scratch(spark))
+    table.start_from(read_table(spark, data_dir, "secured_flags"))
     changes = read_table(spark, data_dir, "flag_changes")
     for batch in _with_last_twice(cut_into_batches(changes, F.col("change_id"), runs)):
-        lookup.merge(batch)
-    return lookup.read()
+        table.merge(batch)
+    return table.read()
 
 
 def incremental_silver_by_snapshot(
     spark: SparkSession, data_dir: str, runs: int = BATCHES
 ) -> DataFrame:
-    """Work off the daily feed in several runs, and return the daily silver table."""
+    """Catch up with the daily feed as it stood at several moments, and return the daily table."""
     book = Book.from_folder(spark, data_dir)
     table = DailySilver(Warehouse.scratch(spark), book)
-    for delivery in _with_last_twice(cut_by_arrival(book.table("source1_daily"), runs)):
-        table.catch_up(delivery)
+    deliveries = cut_by_arrival(book.table("source1_daily"), runs)
+    for feed_so_far in _with_last_twice(list(accumulate(deliveries, DataFrame.union))):
+        table.catch_up(feed_so_far)
     return table.read()
 
 

@@ -13,8 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverlake.functions.parsing import read_integer
-from coverlake.operators.conform import stack
-from coverlake.operators.flags import CLIENT
+from coverlake.operators.conform import CLIENT, stack
 from coverlake.operators.joins import join_on
 from coverlake.plans.book import Book
 from coverlake.sources.scratch import materialize
@@ -36,7 +35,7 @@ _COMBINATIONS = (*SIGNATURES, *zip(DETAILS), ())
 
 
 def _fingerprints(rows: DataFrame) -> DataFrame:
-    """Each row once per combination of details that it has in full, as ``kind``, ``fingerprint``."""
+    """Each row once per combination of details that it has, as ``kind`` and ``fingerprint``."""
 
     def fingerprint(details: Sequence[str]) -> Column:
         present = F.lit(True)

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverlake.functions.codes import enterprise_size
-from coverlake.operators.flags import CLIENT, SECURED, attach_agreed_flag
+from coverlake.operators.conform import CLIENT
+from coverlake.operators.flags import SECURED
 from coverlake.operators.joins import look_up
 from coverlake.operators.linear import fit_linear_score
 from coverlake.operators.rates import day_rates, is_home_currency, price_strictly
@@ -69,7 +70,7 @@ def predict_secured_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     numbers = _numbers(log_employees=F.log("number_of_employees"))
     facts = {"known_flag": F.col(SECURED), "held_out": F.col(SECURED).isNotNull() & is_held_out()}
     examples = materialize(
-        attach_agreed_flag(_roughly_priced(book), book.flags)
+        book.flags.attach_agreed(_roughly_priced(book))
         .withColumns({**facts, **numbers})
         .select("row_id", CLIENT, *facts, *numbers, *_CATEGORIES)
     )
@@ -95,9 +96,9 @@ def impute_head_count(spark: SparkSession, data_dir: str) -> DataFrame:
     learner = LinearRegression(solver="normal", regParam=0.001)
     label = F.when(~F.col("held_out"), F.log("known_employees"))
     logarithm = fit_linear_score(learner, examples, label, list(numbers), _CATEGORIES)
-    return examples.select(
-        "row_id", CLIENT, *facts, F.greatest(F.exp(logarithm), F.lit(1)).alias("predicted_employees")
-    ).withColumn("predicted_size", enterprise_size(F.col("predicted_employees")))
+    estimate = F.greatest(F.exp(logarithm), F.lit(1)).alias("predicted_employees")
+    size = enterprise_size(F.col("predicted_employees"))
+    return examples.select("row_id", CLIENT, *facts, estimate).withColumn("predicted_size", size)
 
 
 def segment_positions(spark: SparkSession, data_dir: str) -> DataFrame:

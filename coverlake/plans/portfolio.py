@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from coverlake.functions.codes import LARGE, SIZE_LIMITS, decode_indicator
 from coverlake.functions.money import exact_sum, total
-from coverlake.operators.allocation import GROUP
 from coverlake.operators.components import connected_components
-from coverlake.operators.flags import CLIENT, SECURED
+from coverlake.operators.conform import CLIENT, GROUP
+from coverlake.operators.flags import SECURED
 from coverlake.operators.joins import join_on, look_up
 from coverlake.operators.running import running_totals, slice_by_order
 from coverlake.operators.skew import HotKeys

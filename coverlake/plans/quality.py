@@ -9,9 +9,8 @@ from coverlake.functions.codes import names_where
 from coverlake.functions.dates import read_repaired_date, text_shape
 from coverlake.functions.money import exact
 from coverlake.functions.parsing import is_unreadable, read_as, read_date
-from coverlake.operators.conform import COMMON_MAPPING, stack
-from coverlake.operators.flags import CLIENT
-from coverlake.operators.latest import CLIENT_DAY, identified, latest_per_key
+from coverlake.operators.conform import CLIENT, CLIENT_DAY, COMMON_MAPPING, stack
+from coverlake.operators.latest import identified, latest_per_key
 from coverlake.operators.statistics import count_where, stratified_sample, value_counts
 from coverlake.plans.book import SOURCES, Book, with_size
 from coverlake.plans.bronze import BRONZE_SCHEMAS

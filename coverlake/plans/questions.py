@@ -47,9 +47,9 @@ BUSINESS_NAMES = {
 def create_business_view(warehouse: Warehouse) -> None:
     """Offer silver as ``silver.final`` too, under the column names that existing reports use."""
     warehouse.read(SILVER_TABLE)
-    view, table = warehouse.catalog_name(BUSINESS_VIEW), warehouse.catalog_name(SILVER_TABLE)
     columns = ", ".join(f"{name} AS {alias}" for name, alias in BUSINESS_NAMES.items())
-    warehouse.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM {table}")
+    silver = warehouse.catalog_name(SILVER_TABLE)
+    warehouse.create_view(BUSINESS_VIEW, f"SELECT {columns} FROM {silver}")
 
 
 def ask(warehouse: Warehouse, question: str, **parameters: object) -> DataFrame:

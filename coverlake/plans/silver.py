@@ -4,19 +4,20 @@ import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coverlake.concurrency import side_by_side
 from coverlake.functions.dates import has_date_shape
-from coverlake.operators.allocation import CAP_EUR, GROUP, allocate_cap, fill_cap, plan_cuts
-from coverlake.operators.conform import MAPPINGS, POSITION_COLUMNS, conform, stack
-from coverlake.operators.flags import CLIENT, SECURED, attach_agreed_flag, attach_flag
-from coverlake.operators.rates import price, price_strictly
+from coverlake.operators.allocation import CAP_EUR, fill_cap
+from coverlake.operators.conform import CLIENT, GROUP, POSITION_COLUMNS, stack
+from coverlake.operators.flags import SECURED
+from coverlake.operators.rates import price_strictly
 from coverlake.operators.skew import find_hot_keys
 from coverlake.plans.book import ENRICHED_SCHEMA, SILVER_SCHEMA, SOURCES, Book, with_size
 from coverlake.plans.bronze import BRONZE_SCHEMAS, link_bronze, load_bronze, unpack_delivery
 from coverlake.sources.export import export_csv, read_export
-from coverlake.sources.scratch import materialize, new_scratch_folder
+from coverlake.sources.scratch import new_scratch_folder
 from coverlake.sources.warehouse import Warehouse
 
 SILVER_TABLE = "silver.positions"
@@ -36,45 +37,39 @@ class BuildReport:
     malformed_dates: Mapping[str, int]
 
 
-class _StageCounter:
-    """Counts rows as they flow through the one job that writes the table."""
+def count_stages(stages: Mapping[str, DataFrame]) -> DataFrame:
+    """The ``row_count`` of each stage, and its ``malformed_dates`` while those are still text.
 
-    def __init__(self) -> None:
-        self._stages: dict[str, Observation] = {}
-
-    def __call__(self, stage: str, rows: DataFrame, *metrics: Column) -> DataFrame:
-        self._stages[stage] = Observation()
-        return rows.observe(self._stages[stage], F.count("*").alias("rows"), *metrics)
+    These are counts of their own, which read only the join keys. Metrics that ride on the write
+    would count a task twice if it has to be repeated after the loss of an executor.
+    """
 
-    def report(self) -> BuildReport:
-        # Spark drops a stage that turns out empty from the plan, along with its metrics.
-        seen = {stage: observation.get for stage, observation in self._stages.items()}
-        return BuildReport(
-            {stage: metrics.get("rows", 0) for stage, metrics in seen.items()},
-            {source: seen[source].get("malformed_dates", 0) for source in SOURCES},
+    def counted(number: int, rows: DataFrame) -> DataFrame:
+        is_raw = "client_since" in rows.columns
+        is_malformed = ~has_date_shape(F.col("client_since")) if is_raw else F.lit(False)
+        return rows.agg(
+            F.lit(number).alias("stage_no"),
+            F.count("*").alias("row_count"),
+            F.count_if(is_malformed).alias("malformed_dates"),
         )
 
+    numbered = enumerate(stages.items(), start=1)
+    return stack({stage: counted(number, rows) for number, (stage, rows) in numbered}, "stage")
 
-def publish_silver(warehouse: Warehouse, cap: float = CAP_EUR) -> BuildReport:
-    """Build silver from the four bronze tables and replace the published table."""
-    book, counted = Book.from_bronze(warehouse), _StageCounter()
-    malformed = F.count_if(~has_date_shape(F.col("client_since"))).alias("malformed_dates")
-    sources = {
-        source: conform(counted(source, book.table(source), malformed), MAPPINGS[source])
-        for source in SOURCES
-    }
-    combined = counted("combined", stack(sources))
-    priced = counted("after_rates", price(combined, book.rates))
-    flagged = counted("after_flags", attach_flag(priced, book.flags))
-    enriched = counted("after_size", with_size(flagged).select(*ENRICHED_SCHEMA))
-
-    # Filters don't pass a counter, so the cuts come from the book's own, uncounted rows.
-    cuts = plan_cuts(book.positions, book.enriched)
-    warehouse.replace(SILVER_TABLE, allocate_cap(enriched, list(ENRICHED_SCHEMA), cap, cuts))
-
-    report = counted.report()
-    _log.info("Published %s: %s", warehouse.catalog_name(SILVER_TABLE), report)
-    return report
+
+def _report(book: Book, published: DataFrame) -> BuildReport:
+    # Nothing after the flag lookup adds or drops rows, and counting stored rows costs no scan.
+    stages = {**book.stages(), "after_flags": published, "after_size": published}
+    counts = {row.stage: row for row in count_stages(stages).collect()}
+    return BuildReport(
+        {stage: counts[stage].row_count for stage in stages},
+        {source: counts[source].malformed_dates for source in SOURCES},
+    )
+
+
+def publish_silver(warehouse: Warehouse, cap: float = CAP_EUR) -> DataFrame:
+    """Build silver from the four bronze tables, replace the published table and return it."""
+    return warehouse.replace(SILVER_TABLE, Book.from_bronze(warehouse).silver(cap))
 
 
 def refresh_silver(
@@ -83,12 +78,16 @@ def refresh_silver(
     cap: float = CAP_EUR,
     export: Callable[[DataFrame, str], None] = export_csv,
 ) -> BuildReport:
-    """Publish silver and export what was published, by default as CSV.
+    """Publish silver, export what was published, by default as CSV, and report on the stages.
 
-    Both steps replace whatever they find, so a run that stopped at any point is just started again.
+    Both outputs replace whatever they find, so a run that stopped anywhere is just started again.
     """
-    report = publish_silver(warehouse, cap)
-    export(warehouse.read(SILVER_TABLE), export_folder)
+    book = Book.from_bronze(warehouse)
+    published = warehouse.replace(SILVER_TABLE, book.silver(cap))
+    _, report = side_by_side(
+        warehouse.spark, lambda: export(published, export_folder), lambda: _report(book, published)
+    )
+    _log.info("Published %s: %s", warehouse.catalog_name(SILVER_TABLE), report)
     return report
 
 
@@ -106,25 +105,31 @@ def strict_silver(book: Book, cap: float = CAP_EUR) -> DataFrame:
     Lookups can't multiply rows, an amount without a rate is null, a contradicted flag is unknown,
     and no row is secured above its own amount.
     """
-    enriched = with_size(attach_agreed_flag(price_strictly(book.positions, book.rates), book.flags))
+    flagged, hot = side_by_side(
+        book.positions.sparkSession,
+        lambda: book.flags.attach_agreed(price_strictly(book.positions, book.rates)),
+        lambda: find_hot_keys(book.positions, GROUP),
+    )
     return fill_cap(
-        enriched.select(*ENRICHED_SCHEMA),
+        with_size(flagged).select(*ENRICHED_SCHEMA),
         claim=F.when(F.col(SECURED), F.col("amount_eur")),
         group=GROUP,
         order=[CLIENT, *(name for name in POSITION_COLUMNS if name not in (*GROUP, CLIENT))],
-        hot=find_hot_keys(book.positions, GROUP),
+        hot=hot,
         cap=cap,
     )
 
 
 def publish_strict_silver(warehouse: Warehouse, cap: float = CAP_EUR) -> DataFrame:
-    """Build strict silver aside, and publish it only if it has one row per source row."""
+    """Build strict silver, and publish it only if it has one row per source row."""
     book = Book.from_bronze(warehouse)
-    candidate = materialize(strict_silver(book, cap))
-    expected, built = book.positions.count(), candidate.count()
-    if built != expected:
-        raise RowCountMismatch(f"{expected} source rows became {built} silver rows")
-    return warehouse.replace(SILVER_TABLE, candidate)
+
+    def require_all_rows(written: DataFrame) -> None:
+        expected, built = side_by_side(warehouse.spark, book.positions.count, written.count)
+        if built != expected:
+            raise RowCountMismatch(f"{expected} source rows became {built} silver rows")
+
+    return warehouse.replace(SILVER_TABLE, strict_silver(book, cap), check=require_all_rows)
 
 
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,6 +144,12 @@ def silver_build_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_strict_silver(link_bronze(spark, data_dir))
 
 
+def silver_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that each stage of the silver build has, without building the table."""
+    counts = count_stages(Book.from_folder(spark, data_dir).stages())
+    return counts.select("stage_no", "stage", "row_count")
+
+
 def silver_export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the silver rows as CSV, and return them as a consumer reads them back."""
     folder = f"{new_scratch_folder(spark)}/export"

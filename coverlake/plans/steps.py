@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverlake.functions.dates import has_date_shape, read_repaired_date, repair_date
-from coverlake.operators.conform import stack
-from coverlake.operators.flags import CLIENT, SECURED, attach_flag
+from coverlake.operators.conform import CLIENT, stack
+from coverlake.operators.flags import SECURED
 from coverlake.operators.rates import RATE_KEY, price, price_at_latest_rate, rate_calendar
 from coverlake.plans.book import SOURCES, Book, with_size
 from coverlake.sources.tables import read_table
@@ -69,7 +69,7 @@ def fill_rate_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_secured_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the client of each row of the first system is secured: true, false or unknown."""
     book = Book.from_folder(spark, data_dir)
-    return attach_flag(book.conformed("source1", "row_id").select("row_id", CLIENT), book.flags)
+    return book.flags.attach(book.conformed("source1", "row_id").select("row_id", CLIENT))
 
 
 def classify_enterprise_size(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,9 @@ _FORMAT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# The names that an export leaves in its folder, finished or not.
+_EXPORT_FILES = "{part-*.csv*,_SUCCESS,_temporary,.spark-staging-*}"
+
 
 class IncompleteExport(RuntimeError):
     """The last export to a folder didn't run to its end."""
@@ -24,8 +27,12 @@ class IncompleteExport(RuntimeError):
 def export_csv(rows: DataFrame, folder: str) -> None:
     """Write the rows as CSV files with headers, in place of any earlier export.
 
-    Null is written as nothing and empty text as ``""``.
+    Null is written as nothing and empty text as ``""``. A folder that holds anything but an export
+    is refused, so that a mistyped path can't cost anyone their files.
     """
+    spark = rows.sparkSession
+    if files.count_entries(spark, folder) > files.count_entries(spark, folder, _EXPORT_FILES):
+        raise FileExistsError(f"{folder} holds files that aren't part of an export")
     rows.write.options(**_FORMAT).csv(folder, mode="overwrite")
 
 

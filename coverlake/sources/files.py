@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
@@ -20,6 +20,32 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(located).toString()
 
 
+def count_entries(spark: SparkSession, folder: str, pattern: str = "*") -> int:
+    """How many names in a folder match a glob pattern; 0 if there is no such folder."""
+    file_system, located = _locate(spark, folder)
+    matching = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    return len(file_system.listStatus(located, matching)) if file_system.exists(located) else 0
+
+
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files in and below a folder."""
+    file_system, located = _locate(spark, folder)
+    return file_system.getContentSummary(located).getLength()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder if it is absent."""
+    file_system, located = _locate(spark, path)
+    file_system.mkdirs(located)
+
+
+def make_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file. This fails if the path is taken."""
+    file_system, located = _locate(spark, path)
+    overwrite = False
+    file_system.create(located, overwrite).close()
+
+
 def make_transient_folder(spark: SparkSession, path: str) -> None:
     """Create a new folder that goes away again when the application ends."""
     file_system, located = _locate(spark, path)

@@ -1,70 +1,69 @@
 """A warehouse table that batches of changes are merged into by key."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from coverlake.operators.joins import join_on
 from coverlake.operators.latest import latest_per_key
+from coverlake.sources.tables import Schema
 from coverlake.sources.warehouse import Warehouse
 
-BUCKET = "key_bucket"
+# The size of the recent part, as a share of the base, from which the two are folded into one.
+FOLD_SHARE = 0.5
 
 
-@dataclass(frozen=True)
 class KeyedTable:
-    """Rows partitioned by a hash of their key, so that a merge rewrites only the buckets it hits.
+    """A large ``base`` and a small ``recent`` part, whose keys override it, behind one view.
 
-    Partitions are named like ``key_bucket=3of8``, which lets every later run find the number of
-    buckets in the table itself. ``buckets`` matters only for a new table and defaults to the number
-    of cores. A merge can't remove keys: a deletion has to stay as a row that readers filter out.
+    Changes are scattered over all keys, so no partitioning could spare a merge from rewriting
+    everything. Here a merge writes only the keys that changed since the last fold. Pass batches
+    that are stored: Spark then knows their size and needn't shuffle the base for a small one.
     """
 
-    warehouse: Warehouse
-    table: str
-    keys: Sequence[str]
-    buckets: int | None = None
+    def __init__(self, warehouse: Warehouse, table: str, schema: Schema, keys: Sequence[str]):
+        self._warehouse, self._table, self._schema, self._keys = warehouse, table, schema, keys
+        self._base, self._recent = f"{table}_base", f"{table}_recent"
+        warehouse.declare(self._base, schema)
+        warehouse.declare(self._recent, schema)
+        base, recent = warehouse.catalog_name(self._base), warehouse.catalog_name(self._recent)
+        same_key = " AND ".join(f"base.{key} <=> recent.{key}" for key in keys)
+        warehouse.create_view(
+            table,
+            f"SELECT * FROM {base} AS base ANTI JOIN {recent} AS recent ON {same_key} "
+            f"UNION ALL SELECT * FROM {recent}",
+        )
 
     def read(self) -> DataFrame:
         """All stored rows."""
-        return self.warehouse.read(self.table).drop(BUCKET)
+        return self._warehouse.read(self._table)
 
-    def read_near(self, batch: DataFrame) -> DataFrame:
-        """The stored rows of the buckets that the keys of a batch fall in."""
-        if not self.warehouse.exists(self.table):
-            return batch.limit(0)
-        hit = batch.agg(F.collect_set(self._bucket(self._bucket_count()))).first()[0]
-        return self.warehouse.read(self.table).where(F.col(BUCKET).isin(hit)).drop(BUCKET)
+    def rows_of(self, batch: DataFrame) -> DataFrame:
+        """The stored rows with the keys of a batch."""
+        return join_on(self.read(), batch, self._keys, "left_semi")
 
     def replace(self, rows: DataFrame) -> None:
         """Start the table anew from these rows."""
-        self.warehouse.replace(self.table, self._laid_out(rows, self._new_bucket_count()), BUCKET)
+        base = self._warehouse.replace(self._base, rows.select(*self._schema))
+        if self._warehouse.size_in_bytes(self._recent):
+            self._warehouse.replace(self._recent, base.limit(0))
 
     def merge(self, batch: DataFrame, resolve: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Rewrite the buckets that a batch hits with ``resolve(their stored rows, batch)``."""
-        merged = resolve(self.read_near(batch), batch)
-        self.warehouse.replace_partitions(
-            self.table, self._laid_out(merged, self._bucket_count()), BUCKET
-        )
+        """Replace stored rows, among them all with the batch's keys, by ``resolve(them, batch)``.
+
+        ``resolve`` must return rows for every key that it is given, or the base would show through.
+        A deletion therefore stays as a row that readers filter out.
+        """
+        size_of = self._warehouse.size_in_bytes
+        if size_of(self._recent) >= FOLD_SHARE * size_of(self._base):
+            self.replace(resolve(self.read(), batch))
+            return
+        recent = self._warehouse.read(self._recent)
+        stored = self.rows_of(batch).unionByName(join_on(recent, batch, self._keys, "left_anti"))
+        self._warehouse.replace(self._recent, resolve(stored, batch).select(*self._schema))
 
     def upsert(self, batch: DataFrame, order: Sequence[str]) -> None:
         """Keep the highest row of each key by ``order``. Repeating a batch changes nothing."""
         self.merge(
-            batch, lambda stored, new: latest_per_key(stored.unionByName(new), self.keys, order)
+            batch, lambda stored, new: latest_per_key(stored.unionByName(new), self._keys, order)
         )
-
-    def _new_bucket_count(self) -> int:
-        return self.buckets or self.warehouse.spark.sparkContext.defaultParallelism
-
-    def _bucket_count(self) -> int:
-        stored = self.warehouse.exists(self.table)
-        any_row = self.warehouse.read(self.table).select(BUCKET).first() if stored else None
-        return int(any_row[BUCKET].partition("of")[2]) if any_row else self._new_bucket_count()
-
-    def _bucket(self, count: int) -> Column:
-        number = F.pmod(F.xxhash64(*self.keys), F.lit(count))
-        return F.concat(number.cast("string"), F.lit(f"of{count}"))
-
-    def _laid_out(self, rows: DataFrame, count: int) -> DataFrame:
-        return rows.withColumn(BUCKET, self._bucket(count)).hint("rebalance", BUCKET)

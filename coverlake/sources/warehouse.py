@@ -1,24 +1,29 @@
 """Parquet tables under one root folder, registered in the session's catalog."""
 
 import uuid
-from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
+from coverlake.concurrency import side_by_side
 from coverlake.sources import files
 from coverlake.sources.scratch import new_scratch_folder
 from coverlake.sources.tables import Schema, as_ddl
 
+_SIDES = ("blue", "green")
+
 
 class Warehouse:
-    """Tables named ``layer.table``, each stored in ``<root>/<layer>/<table>``.
+    """Tables named ``layer.table``, each stored below ``<root>/<layer>/<table>``.
+
+    Plain Parquet has no transactions, so tables are replaced blue/green: the new rows go to the
+    side that isn't being read, and an empty marker file then switches sides. A run that fails
+    leaves the table as it was. Each table takes one writer at a time.
 
     The folders are the record and the catalog only names them, so a later application finds the
-    tables again even without a shared metastore. ``prefix`` goes before the layer in the catalog
-    and keeps several warehouses in one catalog apart.
+    tables again even without a metastore. ``prefix`` goes before the layer in the catalog and keeps
+    several warehouses in one catalog apart.
     """
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
@@ -35,81 +40,100 @@ class Warehouse:
         """The name of a table in SQL."""
         return self.prefix + table
 
-    def location(self, table: str) -> str:
-        """The folder of a table."""
-        return self.folder(table.replace(".", "/"))
-
     def folder(self, name: str) -> str:
         """A folder beside the tables, for exports, landing zones and stream checkpoints."""
         return f"{self.root}/{name}"
 
-    def exists(self, table: str) -> bool:
-        """Whether a write to the table has ever been completed."""
-        markers = ("_SUCCESS", "_spark_metadata")
-        return any(files.exists(self.spark, f"{self.location(table)}/{name}") for name in markers)
+    def location(self, table: str) -> str:
+        """The folder that holds the rows of a table now."""
+        return self._side(table, self._release(table))
+
+    def size_in_bytes(self, table: str) -> int:
+        """The size of a table's files."""
+        return files.size_in_bytes(self.spark, self.location(table))
 
     def read(self, table: str) -> DataFrame:
-        """Read a table by name, as it is stored now."""
+        """Read a table or view by name, as it is stored now."""
         name, catalog = self.catalog_name(table), self.spark.catalog
         if not catalog.tableExists(name):
-            self.create_namespace(table)
-            catalog.createTable(name, path=self.location(table), source="parquet")
-            if any(column.isPartition for column in catalog.listColumns(name)):
-                catalog.recoverPartitions(name)
+            self._register(table, self.location(table))
         catalog.refreshTable(name)
         return self.spark.table(name)
 
-    def create_namespace(self, table: str) -> None:
-        """Create the namespace of the table's layer if it is absent."""
-        layer = table.partition(".")[0]
-        self.spark.sql(
-            "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :folder",
-            {"name": self.catalog_name(layer), "folder": self.folder(layer)},
-        )
+    def declare(self, table: str, schema: Schema, partition_by: Sequence[str] = ()) -> None:
+        """Make a table known, with the rows that earlier runs stored in it or else empty."""
+        if not self.spark.catalog.tableExists(self.catalog_name(table)):
+            location = self.location(table)
+            files.make_folder(self.spark, location)
+            self._register(table, location, schema, partition_by)
 
     def link(self, table: str, path: str, schema: Schema) -> None:
         """Make Parquet files that lie elsewhere readable as a table. They are never written to."""
-        self.create_namespace(table)
-        columns = StructType.fromDDL(as_ddl(schema))
-        self.spark.catalog.createTable(
-            self.catalog_name(table), files.qualified(self.spark, path), "parquet", columns
-        )
+        self._register(table, files.qualified(self.spark, path), schema)
 
-    def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Create the table or replace all of it, and return it as stored."""
-        self.create_namespace(table)
-        rows.write.saveAsTable(
-            self.catalog_name(table),
-            format="parquet",
-            mode="overwrite",
-            partitionBy=partition_by,
-            path=self.location(table),
-        )
-        return self.read(table)
+    def create_view(self, view: str, query: str) -> None:
+        """Name a query over tables of the view's layer."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name(view)} AS {query}")
+
+    def replace(
+        self, table: str, rows: DataFrame, check: Callable[[DataFrame], None] | None = None
+    ) -> DataFrame:
+        """Create the table or replace all of it, and return it as stored.
+
+        The rows may be derived from the table itself. ``check`` sees them as written, before anyone
+        else does, and can keep them from being published by raising an error.
+        """
+        release, schema = self._release(table) + 1, dict(rows.dtypes)
+        spare = self._side(table, release)
+        rows.write.parquet(spare, mode="overwrite")
+        if check:
+            check(self.spark.read.parquet(spare))
+        files.make_marker(self.spark, f"{self._home(table)}/_releases/{release}")
+        self._register(table, spare, schema)
+        return self.spark.table(self.catalog_name(table))
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Replace independent tables side by side, so that small ones don't idle the cluster."""
-        with ThreadPoolExecutor(len(tables)) as pool:
-            replace = inheritable_thread_target(self.spark)(self.replace)
-            return dict(zip(tables, pool.map(replace, tables.keys(), tables.values())))
+        """Replace independent tables side by side."""
+        steps = (partial(self.replace, table, rows) for table, rows in tables.items())
+        return dict(zip(tables, side_by_side(self.spark, *steps)))
 
-    def replace_partitions(self, table: str, rows: DataFrame, partition_by: str) -> None:
-        """Replace the partitions that occur in the rows and leave the others alone.
+    def replace_partitions(self, table: str, rows: DataFrame) -> None:
+        """Replace the partitions of a declared table that occur in the rows, and keep the others.
 
         The rows may be derived from the table itself: Spark stages them and swaps the partitions
         in only after all tasks have succeeded.
         """
-        if not self.exists(table):
-            self.replace(table, rows, partition_by)
-            return
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.location(table), mode="overwrite", partitionBy=partition_by)
-        if self.spark.catalog.tableExists(self.catalog_name(table)):
-            self.spark.catalog.recoverPartitions(self.catalog_name(table))
-
-    def append(self, table: str, rows: DataFrame) -> None:
-        """Add rows to an unpartitioned table, creating it if it is absent."""
-        if self.exists(table):
-            rows.write.parquet(self.location(table), mode="append")
+        name = self.catalog_name(table)
+        rows.select(self.spark.table(name).columns).write.insertInto(name, overwrite=True)
+
+    def _home(self, table: str) -> str:
+        return self.folder(table.replace(".", "/"))
+
+    def _release(self, table: str) -> int:
+        return files.count_entries(self.spark, f"{self._home(table)}/_releases")
+
+    def _side(self, table: str, release: int) -> str:
+        return f"{self._home(table)}/{_SIDES[release % len(_SIDES)]}"
+
+    def _register(
+        self, table: str, path: str, schema: Schema | None = None, partition_by: Sequence[str] = ()
+    ) -> None:
+        """Point a name at a folder. The tables are external, so dropping one removes no files."""
+        name, layer, catalog = self.catalog_name(table), table.partition(".")[0], self.spark.catalog
+        if catalog.tableExists(name):
+            self.spark.sql(f"DROP TABLE {name}")
         else:
-            self.replace(table, rows)
+            self.spark.sql(
+                f"CREATE DATABASE IF NOT EXISTS {self.catalog_name(layer)} LOCATION :folder",
+                {"folder": self.folder(layer)},
+            )
+        columns = f"({as_ddl(schema)})" if schema else ""
+        partitions = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+        self.spark.sql(
+            f"CREATE TABLE {name} {columns} USING parquet {partitions} "
+            "OPTIONS (partitionOverwriteMode 'dynamic') LOCATION :path",
+            {"path": path},
+        )
+        inferred = [] if schema else catalog.listColumns(name)
+        if partition_by or any(column.isPartition for column in inferred):
+            catalog.recoverPartitions(name)

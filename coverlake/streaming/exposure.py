@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from coverlake.functions.money import exact_sum, total
-from coverlake.operators.allocation import GROUP, GROUP_DAY
-from coverlake.operators.conform import SOURCE1_MAPPING, conform
-from coverlake.operators.flags import CLIENT
+from coverlake.functions.money import EXACT_TYPE, exact_sum, total
+from coverlake.operators.conform import CLIENT, GROUP, GROUP_DAY, SOURCE1_MAPPING, conform
 from coverlake.operators.joins import join_on, look_up
-from coverlake.operators.latest import ARRIVAL_ORDER, NEWEST_LAST, identified, latest_per_key
+from coverlake.operators.latest import (
+    ARRIVAL_ORDER,
+    ARRIVAL_SCHEMA,
+    NEWEST_LAST,
+    identified,
+    latest_per_key,
+)
 from coverlake.operators.rates import price_strictly
 from coverlake.sources.keyed_table import KeyedTable
 from coverlake.sources.scratch import materialize
@@ -20,7 +24,21 @@ from coverlake.sources.warehouse import Warehouse
 from coverlake.streaming.feeds import DELIVERIES, replay_daily_feed
 from coverlake.streaming.sinks import BATCH_ID, each_batch
 
-_HOLDING = (*NEWEST_LAST, "client_group", "amount_eur")
+# What is kept of a client's position, in the order that tells which of two is newer.
+_HOLDING = {
+    "snapshot_date": "date",
+    **ARRIVAL_SCHEMA,
+    "client_group": "string",
+    "amount_eur": "double",
+}
+_TOTALS = {
+    "client_group": "string",
+    "snapshot_date": "date",
+    "client_count": "bigint",
+    "unpriced_count": "bigint",
+    "exposure": EXACT_TYPE,
+    BATCH_ID: "bigint",
+}
 
 
 class GroupExposure:
@@ -34,8 +52,9 @@ class GroupExposure:
     TABLE = "live.group_exposure"
 
     def __init__(self, warehouse: Warehouse):
-        self._holdings = KeyedTable(warehouse, "live.client_exposure", [CLIENT])
-        self._totals = KeyedTable(warehouse, self.TABLE, GROUP_DAY)
+        holding = {CLIENT: "int", **_HOLDING}
+        self._holdings = KeyedTable(warehouse, "live.client_exposure", holding, [CLIENT])
+        self._totals = KeyedTable(warehouse, self.TABLE, _TOTALS, GROUP_DAY)
 
     def apply(self, positions: DataFrame, batch_id: int) -> None:
         """Take in a batch of priced positions.
@@ -43,11 +62,11 @@ class GroupExposure:
         The totals go first and remember their batch. If the job stops between the two writes, the
         repeated batch finds the same moves again and skips the totals that have them already.
         """
-        offered = latest_per_key(positions, [CLIENT], NEWEST_LAST)
-        moves = _moves(self._holdings.read_near(positions), offered)
-        stamped = materialize(moves.withColumn(BATCH_ID, F.lit(batch_id)))
+        offered = materialize(latest_per_key(positions, [CLIENT], NEWEST_LAST))
+        moves = _moves(self._holdings.rows_of(offered), offered)
+        stamped = materialize(moves.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint")))
         self._totals.merge(stamped, partial(_add_once, batch_id=batch_id))
-        self._holdings.upsert(positions, NEWEST_LAST)
+        self._holdings.upsert(offered, NEWEST_LAST)
 
     def read(self) -> DataFrame:
         """One row per group that has clients."""
@@ -88,11 +107,9 @@ def _moves(stored: DataFrame, offered: DataFrame) -> DataFrame:
 
 
 def _add_once(totals: DataFrame, moves: DataFrame, batch_id: int) -> DataFrame:
-    has_this_batch = F.col(BATCH_ID) == batch_id
-    outstanding = join_on(moves, totals.where(has_this_batch), GROUP_DAY, "left_anti")
+    outstanding = join_on(moves, totals.where(F.col(BATCH_ID) == batch_id), GROUP_DAY, "left_anti")
     return (
-        totals.where(has_this_batch | (F.col("client_count") > 0))
-        .unionByName(outstanding)
+        totals.unionByName(outstanding)
         .groupBy(*GROUP_DAY)
         .agg(
             F.sum("client_count").alias("client_count"),
@@ -108,14 +125,14 @@ def track_group_exposure(
 ) -> DataStreamWriter:
     """Keep :class:`GroupExposure` current as daily rows arrive."""
     positions = price_strictly(identified(conform(feed, SOURCE1_MAPPING, ARRIVAL_ORDER)), rates)
-    exposure = GroupExposure(warehouse)
-    return each_batch(positions.select(CLIENT, *_HOLDING), warehouse, exposure.TABLE, exposure.apply)
+    holdings = positions.select(CLIENT, *_HOLDING)
+    return each_batch(holdings, warehouse, GroupExposure.TABLE, GroupExposure(warehouse).apply)
 
 
 def stream_group_exposure(
     spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
 ) -> DataFrame:
-    """Replay the daily feed, and return each group's exposure over its clients' newest positions."""
+    """Replay the daily feed, and return each group's exposure by its clients' newest positions."""
     warehouse = Warehouse.scratch(spark)
     job = partial(track_group_exposure, rates=read_table(spark, data_dir, "exchange_rates"))
     replay_daily_feed(warehouse, data_dir, job, deliveries)

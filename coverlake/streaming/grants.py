@@ -10,39 +10,55 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from coverlake.concurrency import side_by_side
 from coverlake.functions.money import exact_sum
-from coverlake.operators.allocation import CAP_EUR, GROUP_DAY, fill_cap
-from coverlake.operators.batches import span_of
-from coverlake.operators.conform import SOURCE1_MAPPING, conform
-from coverlake.operators.flags import CLIENT, SECURED, attach_agreed_flag
+from coverlake.operators.allocation import CAP_EUR, fill_cap
+from coverlake.operators.batches import days_of
+from coverlake.operators.conform import CLIENT, GROUP_DAY, SOURCE1_MAPPING, conform
+from coverlake.operators.flags import SECURED
 from coverlake.operators.joins import join_on
 from coverlake.operators.latest import ARRIVAL_ORDER, first_per_key, identified
 from coverlake.operators.rates import price_strictly
 from coverlake.operators.skew import find_hot_keys
 from coverlake.plans.book import Book
+from coverlake.sources.scratch import materialize
 from coverlake.sources.warehouse import Warehouse
 from coverlake.streaming.feeds import DELIVERIES, replay_daily_feed
 from coverlake.streaming.sinks import BATCH_ID, BatchLog, each_batch
 
 GRANTS_TABLE = "live.cap_grants"
+GRANT_SCHEMA = {
+    "row_id": "bigint",
+    "client_group": "string",
+    "snapshot_date": "date",
+    "client_number": "int",
+    "amount_eur": "double",
+    "secured_amount": "double",
+}
 
 _CLAIMANT = (*GROUP_DAY, CLIENT)
-_GRANT = ("row_id", *_CLAIMANT, "amount_eur", "secured_amount")
+
+
+def grant_log(warehouse: Warehouse) -> BatchLog:
+    """The grants made so far."""
+    return BatchLog(warehouse, GRANTS_TABLE, GRANT_SCHEMA, dated_by="snapshot_date")
 
 
 def serve_claims(grants: BatchLog, claims: DataFrame, batch_id: int, cap: float = CAP_EUR) -> None:
     """Store a grant for the first claim of each client that its group and day hasn't served yet."""
-    hot = find_hot_keys(claims, GROUP_DAY)
-    waiting, used = first_per_key(claims, _CLAIMANT, ARRIVAL_ORDER), None
-    if batch_id > 0:
-        # Batches hold few dates each, so Parquet statistics skip nearly all earlier ones.
-        same_days = F.col("snapshot_date").between(*span_of(claims, "snapshot_date"))
-        earlier = grants.read().where((F.col(BATCH_ID) < batch_id) & same_days)
-        taken = earlier.groupBy(*GROUP_DAY).agg(exact_sum("amount_eur").alias("claimed_earlier"))
-        unserved = join_on(waiting, earlier, _CLAIMANT, "left_anti")
-        waiting, used = join_on(unserved, taken, GROUP_DAY, "left"), F.col("claimed_earlier")
-    served = fill_cap(waiting, F.col("amount_eur"), GROUP_DAY, ARRIVAL_ORDER, hot, cap, used)
-    grants.write(served.select(*_GRANT), batch_id)
+    firsts = materialize(first_per_key(claims, _CLAIMANT, ARRIVAL_ORDER))
+    days, hot = side_by_side(
+        claims.sparkSession,
+        lambda: days_of(firsts, "snapshot_date"),
+        lambda: find_hot_keys(firsts, GROUP_DAY),
+    )
+    earlier = grants.read_days(days).where(F.col(BATCH_ID) < batch_id)
+    taken = earlier.groupBy(*GROUP_DAY).agg(exact_sum("amount_eur").alias("claimed_earlier"))
+    waiting = join_on(join_on(firsts, earlier, _CLAIMANT, "left_anti"), taken, GROUP_DAY, "left")
+    served = fill_cap(
+        waiting, F.col("amount_eur"), GROUP_DAY, ARRIVAL_ORDER, hot, cap, F.col("claimed_earlier")
+    )
+    grants.write(served, batch_id)
 
 
 def grant_caps(
@@ -51,11 +67,11 @@ def grant_caps(
     """Serve secured positions with a positive euro amount as they arrive. Grants are final."""
     positions = identified(conform(feed, SOURCE1_MAPPING, ARRIVAL_ORDER))
     claims = (
-        attach_agreed_flag(price_strictly(positions, lookups.rates), lookups.flags)
+        lookups.flags.attach_agreed(price_strictly(positions, lookups.rates))
         .where(F.col(SECURED) & (F.col("amount_eur") > 0))
         .select(*ARRIVAL_ORDER, *_CLAIMANT, "amount_eur")
     )
-    serve = partial(serve_claims, BatchLog(warehouse, GRANTS_TABLE), cap=cap)
+    serve = partial(serve_claims, grant_log(warehouse), cap=cap)
     return each_batch(claims, warehouse, GRANTS_TABLE, serve)
 
 
@@ -66,4 +82,4 @@ def stream_cap_allocation(
     warehouse = Warehouse.scratch(spark)
     job = partial(grant_caps, lookups=Book.from_folder(spark, data_dir))
     replay_daily_feed(warehouse, data_dir, job, deliveries)
-    return warehouse.read(GRANTS_TABLE).drop(BATCH_ID)
+    return grant_log(warehouse).read()

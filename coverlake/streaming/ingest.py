@@ -8,13 +8,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from coverlake.operators.batches import cut_into_batches
 from coverlake.operators.conform import SOURCE1_MAPPING, conform
-from coverlake.plans.book import Book, enrich
+from coverlake.plans.book import Book
 from coverlake.sources.layouts import SOURCE1_CSV
 from coverlake.sources.lines import restore_files, restored_file_name, scanned_file_name
-from coverlake.sources.tables import SOURCE1_TEXT, read_table
+from coverlake.sources.tables import SCHEMAS, SOURCE1_TEXT, read_table
 from coverlake.sources.warehouse import Warehouse
 from coverlake.streaming.feeds import DELIVERIES, replay_daily_feed
-from coverlake.streaming.sinks import BATCH_ID, BatchLog, append_to, drain, each_batch
+from coverlake.streaming.sinks import BatchLog, append_to, drain, each_batch
 
 LANDED_TABLE = "bronze.source1_landed"
 FIRST_COPIES_TABLE = "bronze.source1_daily"
@@ -31,13 +31,17 @@ def ingest_files(
     return append_to(records.select(name.alias("file_name"), "*"), warehouse, LANDED_TABLE)
 
 
+def first_copy_log(warehouse: Warehouse) -> BatchLog:
+    """The daily rows that have been passed on so far."""
+    return BatchLog(warehouse, FIRST_COPIES_TABLE, SCHEMAS["source1"])
+
+
 def drop_resent_rows(warehouse: Warehouse, feed: DataFrame) -> DataStreamWriter:
     """Store each daily row once, however much later its copies arrive.
 
     The state is that of an aggregation and not of ``dropDuplicates``, because an aggregation merges
     copies before the shuffle. A row is new if all its sightings carry the time of one batch.
     """
-    log = BatchLog(warehouse, FIRST_COPIES_TABLE)
     first_copies = (
         feed.withColumn("batch_time", F.current_timestamp())
         .groupBy(*SOURCE1_TEXT)
@@ -48,13 +52,13 @@ def drop_resent_rows(warehouse: Warehouse, feed: DataFrame) -> DataStreamWriter:
         .where("is_new")
         .select("row_id", *SOURCE1_TEXT)
     )
-    return each_batch(first_copies, warehouse, log.table, log.write)
+    return each_batch(first_copies, warehouse, FIRST_COPIES_TABLE, first_copy_log(warehouse).write)
 
 
 def enrich_arrivals(warehouse: Warehouse, feed: DataFrame, lookups: Book) -> DataStreamWriter:
     """Append every daily row as a typed position with its euro amount, flag and size."""
     positions = conform(feed, SOURCE1_MAPPING, ["row_id"])
-    return append_to(enrich(positions, lookups.rates, lookups.flags), warehouse, ENRICHED_TABLE)
+    return append_to(lookups.enrich(positions).drop("exchange_rate"), warehouse, ENRICHED_TABLE)
 
 
 def stream_bronze_files(
@@ -76,7 +80,7 @@ def stream_drop_resent_rows(
     """Replay the daily feed, and return its rows without those that were merely sent again."""
     warehouse = Warehouse.scratch(spark)
     replay_daily_feed(warehouse, data_dir, drop_resent_rows, deliveries)
-    return warehouse.read(FIRST_COPIES_TABLE).drop(BATCH_ID)
+    return first_copy_log(warehouse).read()
 
 
 def stream_enrich_positions(

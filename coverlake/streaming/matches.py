@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from coverlake.operators.batches import cut_by_arrival, cut_into_batches, span_of
-from coverlake.operators.flags import CLIENT, valid_changes, with_client_numbers
+from coverlake.concurrency import side_by_side
+from coverlake.operators.batches import cut_by_arrival, cut_into_batches, days_of
+from coverlake.operators.conform import CLIENT
+from coverlake.operators.flags import valid_changes, with_client_numbers
 from coverlake.operators.joins import join_on
 from coverlake.sources.tables import read_table
 from coverlake.sources.warehouse import Warehouse
@@ -25,6 +27,27 @@ EVENTS_TABLE = "live.flag_change_events"
 CHANGE_FEED = "flag_changes"
 REACH = timedelta(days=1)
 
+EVENT_SCHEMA = {
+    "client_number": "int",
+    "event_time": "timestamp_ntz",
+    "row_id": "bigint",
+    "change_id": "bigint",
+    "change_type": "string",
+}
+MATCH_SCHEMA = {
+    "row_id": "bigint",
+    "change_id": "bigint",
+    "client_number": "int",
+    "received_at": "timestamp_ntz",
+    "change_type": "string",
+    "changed_at": "timestamp_ntz",
+}
+
+
+def match_log(warehouse: Warehouse) -> BatchLog:
+    """The matches found so far."""
+    return BatchLog(warehouse, MATCHES_TABLE, MATCH_SCHEMA)
+
 
 def _pairs(events: DataFrame) -> DataFrame:
     """All matches among the events, each with the ``batch_id`` that completed it."""
@@ -55,12 +78,13 @@ def _pairs(events: DataFrame) -> DataFrame:
 
 def match_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
     """Store a batch of events, and the matches that have at least one side in it."""
-    events = BatchLog(warehouse, EVENTS_TABLE)
-    events.write(batch, batch_id)
-    earliest, latest = span_of(batch, "event_time")
-    in_reach = events.read().where(F.col("event_time").between(earliest - REACH, latest + REACH))
-    new_matches = _pairs(in_reach).where(F.col(BATCH_ID) == batch_id)
-    BatchLog(warehouse, MATCHES_TABLE).write(new_matches, batch_id)
+    events = BatchLog(warehouse, EVENTS_TABLE, EVENT_SCHEMA, dated_by="event_time")
+    _, days = side_by_side(
+        warehouse.spark, lambda: events.write(batch, batch_id), lambda: days_of(batch, "event_time")
+    )
+    in_reach = {day + step for day in days for step in range(-REACH.days, REACH.days + 1)}
+    matches = _pairs(events.read_days(sorted(in_reach)))
+    match_log(warehouse).write(matches.where(F.col(BATCH_ID) == batch_id), batch_id)
 
 
 def match_flag_changes(
@@ -89,4 +113,4 @@ def stream_flag_change_matches(
     ):
         streams = land(warehouse, DAILY_FEED, positions), land(warehouse, CHANGE_FEED, changes)
         drain(match_flag_changes(warehouse, *streams))
-    return warehouse.read(MATCHES_TABLE).drop(BATCH_ID)
+    return match_log(warehouse).read()

@@ -11,10 +11,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from coverlake.functions.dates import has_date_shape
 from coverlake.functions.money import total
 from coverlake.operators.conform import SOURCE1_MAPPING, conform
-from coverlake.sources.keyed_table import BUCKET, KeyedTable
 from coverlake.sources.warehouse import Warehouse
 from coverlake.streaming.feeds import DELIVERIES, replay_daily_feed
-from coverlake.streaming.sinks import BATCH_ID, upsert_into
+from coverlake.streaming.sinks import mirror_to
 
 TOTALS_TABLE = "live.snapshot_totals"
 QUALITY_TABLE = "live.hourly_quality"
@@ -23,12 +22,12 @@ DEADLINE_DAYS = 3
 
 def track_snapshot_totals(warehouse: Warehouse, feed: DataFrame) -> DataStreamWriter:
     """Count and total the positions per date and currency, those past the deadline apart."""
-    key, amount = ["snapshot_date", "original_currency"], F.col("original_amount")
+    amount = F.col("original_amount")
     is_late = F.datediff(F.col("received_at").cast("date"), "snapshot_date") > DEADLINE_DAYS
     totals = (
         conform(feed, SOURCE1_MAPPING, ["received_at"])
         .dropna(subset=["snapshot_date"])
-        .groupBy(key)
+        .groupBy("snapshot_date", "original_currency")
         .agg(
             F.count_if(~is_late).alias("on_time_rows"),
             total(F.when(~is_late, amount)).alias("on_time_total"),
@@ -36,7 +35,7 @@ def track_snapshot_totals(warehouse: Warehouse, feed: DataFrame) -> DataStreamWr
             total(F.when(is_late, amount)).alias("late_total"),
         )
     )
-    return upsert_into(totals, KeyedTable(warehouse, TOTALS_TABLE, key, buckets=1))
+    return mirror_to(totals, warehouse, TOTALS_TABLE)
 
 
 def track_quality(warehouse: Warehouse, feed: DataFrame) -> DataStreamWriter:
@@ -52,7 +51,7 @@ def track_quality(warehouse: Warehouse, feed: DataFrame) -> DataStreamWriter:
             F.count_if(F.isnull("snapshot_date")).alias("missing_date"),
         )
     )
-    return upsert_into(hours, KeyedTable(warehouse, QUALITY_TABLE, ["hour_start"], buckets=1))
+    return mirror_to(hours, warehouse, QUALITY_TABLE)
 
 
 def stream_snapshot_totals(
@@ -61,7 +60,7 @@ def stream_snapshot_totals(
     """Replay the daily feed, and return its timely and late totals per date and currency."""
     warehouse = Warehouse.scratch(spark)
     replay_daily_feed(warehouse, data_dir, track_snapshot_totals, deliveries)
-    return warehouse.read(TOTALS_TABLE).drop(BUCKET, BATCH_ID)
+    return warehouse.read(TOTALS_TABLE)
 
 
 def stream_quality_windows(
@@ -70,4 +69,4 @@ def stream_quality_windows(
     """Replay the daily feed, and return its counts of faulty values hour by hour."""
     warehouse = Warehouse.scratch(spark)
     replay_daily_feed(warehouse, data_dir, track_quality, deliveries)
-    return warehouse.read(QUALITY_TABLE).drop(BUCKET, BATCH_ID)
+    return warehouse.read(QUALITY_TABLE)

@@ -4,18 +4,22 @@ Jobs return their writer unstarted, so that the caller chooses the trigger. Each
 checkpoint in the warehouse, under the name of the table that it fills.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from coverlake.sources.keyed_table import KeyedTable
+from coverlake.sources.tables import Schema
 from coverlake.sources.warehouse import Warehouse
 
 BATCH_ID = "batch_id"
 
+_PERIOD = "period"
+_DAYS_PER_PERIOD = 14
+
+BatchHandler = Callable[[DataFrame, int], None]
+
 
 def _writer(rows: DataFrame, warehouse: Warehouse, table: str) -> DataStreamWriter:
     return rows.writeStream.option("checkpointLocation", warehouse.folder(f"checkpoints/{table}"))
@@ -23,51 +27,57 @@ def _writer(rows: DataFrame, warehouse: Warehouse, table: str) -> DataStreamWrit
 
 def append_to(rows: DataFrame, warehouse: Warehouse, table: str) -> DataStreamWriter:
     """Append to a table. Spark's file sink shows readers only the files of committed batches."""
+    warehouse.declare(table, dict(rows.dtypes))
     writer = _writer(rows, warehouse, table)
     return writer.format("parquet").option("path", warehouse.location(table))
 
 
-def each_batch(
-    rows: DataFrame, warehouse: Warehouse, table: str, handle: Callable[[DataFrame, int], None]
-) -> DataStreamWriter:
-    """Pass each batch and its number to ``handle``, which may see the last one again after a stop.
-
-    The batch is cached meanwhile, so that using it twice doesn't compute it twice.
-    """
-
-    def handle_cached(batch: DataFrame, batch_id: int) -> None:
-        try:
-            handle(batch.persist(), batch_id)
-        finally:
-            batch.unpersist()
-
-    return _writer(rows, warehouse, table).outputMode("update").foreachBatch(handle_cached)
+def mirror_to(aggregates: DataFrame, warehouse: Warehouse, table: str) -> DataStreamWriter:
+    """Keep a table equal to a streaming aggregation whose keys don't grow with the rows."""
 
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        warehouse.replace(table, batch)
 
-def upsert_into(aggregates: DataFrame, target: KeyedTable) -> DataStreamWriter:
-    """Keep a table equal to a streaming aggregation by merging in the rows that a batch changed."""
+    warehouse.declare(table, dict(aggregates.dtypes))
+    return _writer(aggregates, warehouse, table).outputMode("complete").foreachBatch(publish)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        target.upsert(batch.withColumn(BATCH_ID, F.lit(batch_id)), [BATCH_ID])
 
-    return each_batch(aggregates, target.warehouse, target.table, upsert)
+def each_batch(
+    rows: DataFrame, warehouse: Warehouse, table: str, handle: BatchHandler
+) -> DataStreamWriter:
+    """Pass each batch and its number to ``handle``, which may get the last again after a stop."""
+    return _writer(rows, warehouse, table).outputMode("update").foreachBatch(handle)
 
 
-@dataclass(frozen=True)
 class BatchLog:
-    """A table that grows by one partition per batch, so that a repeated batch replaces itself."""
+    """A table to which each batch adds partitions, so that a repeated batch replaces itself.
+
+    With ``dated_by``, a date or time column, it is partitioned by fortnight too. Looking back a few
+    days then costs the same however long the table has grown.
+    """
 
-    warehouse: Warehouse
-    table: str
+    def __init__(
+        self, warehouse: Warehouse, table: str, schema: Schema, dated_by: str | None = None
+    ):
+        self._warehouse, self._table, self._schema = warehouse, table, schema
+        self._day = F.unix_date(F.col(dated_by).cast("date")) if dated_by else F.lit(0)
+        partitions = {_PERIOD: "bigint", BATCH_ID: "bigint"}
+        warehouse.declare(table, {**schema, **partitions}, list(partitions))
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of a batch."""
-        stamped = rows.withColumn(BATCH_ID, F.lit(batch_id))
-        self.warehouse.replace_partitions(self.table, stamped, BATCH_ID)
+        partitions = {_PERIOD: F.floor(self._day / _DAYS_PER_PERIOD), BATCH_ID: F.lit(batch_id)}
+        self._warehouse.replace_partitions(self._table, rows.withColumns(partitions))
 
     def read(self) -> DataFrame:
-        """All stored rows, with their ``batch_id``."""
-        return self.warehouse.read(self.table)
+        """All stored rows."""
+        return self._warehouse.read(self._table).select(*self._schema)
+
+    def read_days(self, days: Sequence[int]) -> DataFrame:
+        """The stored rows of some days, counted from 1970, with their ``batch_id``."""
+        periods = list({day // _DAYS_PER_PERIOD for day in days})
+        is_wanted = F.col(_PERIOD).isin(periods) & self._day.isin(list(days))
+        return self._warehouse.read(self._table).where(is_wanted).drop(_PERIOD)
 
 
 def drain(job: DataStreamWriter) -> None:

@@ -116,6 +116,7 @@ def awkward_tables(seed):
     """All input tables as lists of dicts."""
     rng = random.Random(seed)
     hot_row = {"client_group": ["A"], "client_number": ["2"], "client_amount": ["30000"]}
+    hot_flag = {"client_number": "2", "client_secured_ind": "Y"}
     one_series = {"client_number": ["3"], "currency": ["USD"]}
     daily = {**_SOURCE1, "received_at": _MOMENTS}
     change = {**_FLAGS, "change_type": [*"UUUDX", None], "changed_at": [*_MOMENTS, None]}
@@ -127,7 +128,7 @@ def awkward_tables(seed):
         "source1_daily": _numbered(_draw(rng, daily, 400) + _draw(rng, daily | one_series, 80)),
         "exchange_rates": _numbered(_draw(rng, _RATES, 70)),
         "rate_corrections": _numbered(_draw(rng, _RATES, 8)),
-        "secured_flags": [*_draw(rng, _FLAGS, 50), {"client_number": "2", "client_secured_ind": "Y"}],
+        "secured_flags": [*_draw(rng, _FLAGS, 50), hot_flag],
         "flag_changes": changes + rng.choices(changes, k=10),
         **{name: _files(rng, layout, line_pools[name]) for name, layout in LINE_TABLES.items()},
     }
