@@ -12,7 +12,6 @@ NUMBER_LIMIT = 1e15
 
 _INTEGER = r"[+-]?[0-9]++(?:\.[0-9]*+)?"
 _NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
-_NUMBER_WITHIN_LIMIT = r"\A[0-9]{1,14}+(?:\.[0-9]*+)?\z"
 _DATE = r"(?!0000)[0-9]{4}(?:-[0-9]{1,2}(?:-[0-9]{1,2}(?s:[ T].*)?)?)?"
 
 
@@ -32,18 +31,12 @@ def plausible_number(number: Column) -> Column:
 
 def read_number(text: Column) -> Column:
     """A double written with a decimal point and an optional exponent."""
-    number = text.try_cast("double")
-    # Checking the limit converts the text a second time, which ordinary amounts are spared.
-    ordinary = F.when(text.rlike(_NUMBER_WITHIN_LIMIT), number)
-    return ordinary.when(_spells(text, _NUMBER), plausible_number(number))
+    return F.when(_spells(text, _NUMBER), plausible_number(text.try_cast("double")))
 
 
 def read_date(text: Column) -> Column:
     """A real day written as ``yyyy``, ``yyyy-m`` or ``yyyy-m-d``. A time of day is ignored."""
-    # Between a four-digit year and a final digit, Spark is as strict as the slower pattern.
-    starts_with_year = (F.instr(text, "-") == 5) & (text >= "0001")
-    ends_in_digit = F.lit("0123456789").contains(F.substring(text, -1, 1))
-    return F.when(starts_with_year & ends_in_digit | _spells(text, _DATE), F.try_to_date(text))
+    return F.when(_spells(text, _DATE), F.try_to_date(text))
 
 
 _READERS = {"int": read_integer, "double": read_number, "date": read_date}

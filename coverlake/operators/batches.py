@@ -6,22 +6,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def cut_into_batches(rows: DataFrame, number: Column, count: int) -> list[DataFrame]:
-    """``count`` batches of similar size by ascending ``number``.
+def batch_number(rows: DataFrame, number: Column, count: int) -> Column:
+    """Divide the rows into ``count`` batches of similar size by ascending ``number``, from 0.
 
-    Every row is in exactly one batch, rows with equal numbers are in the same one, and rows without
-    a number are in the first.
+    Rows with equal numbers are in the same batch, and rows without a number are in the first.
     """
     shares = [step / count for step in range(1, count)]
     limits = rows.agg(F.percentile_approx(number, shares, 100)).first()[0] if shares else None
-    batch_no = sum((F.when(number > limit, 1).otherwise(0) for limit in limits or []), F.lit(0))
+    return sum((F.when(number > limit, 1).otherwise(0) for limit in limits or []), F.lit(0))
+
+
+def cut_into_batches(rows: DataFrame, number: Column, count: int) -> list[DataFrame]:
+    """The batches of :func:`batch_number`, in order."""
+    batch_no = batch_number(rows, number, count)
     return [rows.where(batch_no == step) for step in range(count)]
 
 
+def arrival_second() -> Column:
+    """When a row of the daily feed was received, as a number."""
+    return (F.col("received_at") - F.lit("1970-01-01").cast("timestamp_ntz")).cast("long")
+
+
 def cut_by_arrival(feed: DataFrame, count: int) -> list[DataFrame]:
     """Cut the daily feed into batches by the time at which its rows were received."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return cut_into_batches(feed, (F.col("received_at") - epoch).cast("long"), count)
+    return cut_into_batches(feed, arrival_second(), count)
 
 
 def days_of(batch: DataFrame, column: str) -> list[int]:

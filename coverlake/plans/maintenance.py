@@ -3,13 +3,18 @@
 Every step can be repeated without effect, so the answer to a failed run is to run it again.
 """
 
-from itertools import accumulate
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverlake.operators.allocation import CAP_EUR
-from coverlake.operators.batches import cut_by_arrival, cut_into_batches, days_of, is_among_days
+from coverlake.operators.batches import (
+    arrival_second,
+    batch_number,
+    cut_by_arrival,
+    cut_into_batches,
+    days_of,
+    is_among_days,
+)
 from coverlake.operators.conform import (
     CLIENT,
     GROUP,
@@ -117,7 +122,8 @@ class DailySilver:
 
     def catch_up(self, feed: DataFrame) -> None:
         """Take in the raw rows that have arrived since the last run, and rebuild their dates."""
-        arrived = identified(conform(self._unseen(feed), SOURCE1_MAPPING, ARRIVAL_ORDER))
+        unseen = self._unseen(feed)
+        arrived = conform(unseen, SOURCE1_MAPPING, ARRIVAL_ORDER)
         days = days_of(arrived, "snapshot_date")
         if not days:
             return
@@ -128,7 +134,7 @@ class DailySilver:
         self._warehouse.replace_partitions(self.TABLE, rebuilt.hint("rebalance", "snapshot_date"))
 
         # Noted last: a run that fails before this line is done again in full.
-        last_arrival = arrived.select(*ARRIVAL_ORDER).orderBy(*ARRIVAL_ORDER, ascending=False)
+        last_arrival = unseen.select(*ARRIVAL_ORDER).orderBy(*ARRIVAL_ORDER, ascending=False)
         self._warehouse.replace(self.PROGRESS, last_arrival.limit(1))
 
     def read(self) -> DataFrame:
@@ -192,8 +198,9 @@ def incremental_silver_by_snapshot(
     """Catch up with the daily feed as it stood at several moments, and return the daily table."""
     book = Book.from_folder(spark, data_dir)
     table = DailySilver(Warehouse.scratch(spark), book)
-    deliveries = cut_by_arrival(book.table("source1_daily"), runs)
-    for feed_so_far in _with_last_twice(list(accumulate(deliveries, DataFrame.union))):
+    feed = book.table("source1_daily")
+    run_no = batch_number(feed, arrival_second(), runs)
+    for feed_so_far in _with_last_twice([feed.where(run_no <= run) for run in range(runs)]):
         table.catch_up(feed_so_far)
     return table.read()
 

@@ -109,10 +109,10 @@ def recover_lost_client_numbers(spark: SparkSession, data_dir: str) -> DataFrame
         "source1_daily": book.conformed("source1_daily", "row_id", as_sent),
     }
     shown = ["origin", "row_id", "client_number_text", *DETAILS[1:], "snapshot_date"]
-    positions = materialize(stack(feeds, allow_missing=True).select(*shown, CLIENT))
+    positions = stack(feeds, allow_missing=True).select(*shown, CLIENT)
 
     is_known = F.coalesce(CLIENT, F.lit(0)) > 0
     last_digits = F.regexp_extract("client_number_text", r"([0-9]{1,9})\s*\z", 1)
-    lost = positions.where(~is_known).withColumn("digits", read_integer(last_digits))
+    lost = materialize(positions.where(~is_known).withColumn("digits", read_integer(last_digits)))
     known = positions.where(is_known).withColumn("digits", F.col(CLIENT))
     return propose_clients(lost, known).drop(CLIENT, "digits")

@@ -1,10 +1,5 @@
 """Models that fill gaps in the first system's data, trained with Spark ML on all eligible rows."""
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +7,7 @@ from coverlake.functions.codes import enterprise_size
 from coverlake.operators.conform import CLIENT
 from coverlake.operators.flags import SECURED
 from coverlake.operators.joins import look_up
-from coverlake.operators.linear import fit_linear_score
+from coverlake.operators.learning import fit_linear_score, fit_segments
 from coverlake.operators.rates import day_rates, is_home_currency, price_strictly
 from coverlake.plans.book import Book
 from coverlake.sources.scratch import materialize
@@ -50,7 +45,7 @@ def _numbers(**further_measures: Column) -> dict[str, Column]:
     """The numeric inputs of a model. A missing measure counts as 0 and sets an indicator."""
     measures = {
         "log_amount": F.log(F.abs("amount_eur")),
-        "tenure_years": tenure_days() / 365.25,
+        "tenure_decades": tenure_days() / 3652.5,
         **further_measures,
     }
     numbers = {}
@@ -69,14 +64,9 @@ def predict_secured_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     book = Book.from_folder(spark, data_dir)
     numbers = _numbers(log_employees=F.log("number_of_employees"))
     facts = {"known_flag": F.col(SECURED), "held_out": F.col(SECURED).isNotNull() & is_held_out()}
-    examples = materialize(
-        book.flags.attach_agreed(_roughly_priced(book))
-        .withColumns({**facts, **numbers})
-        .select("row_id", CLIENT, *facts, *numbers, *_CATEGORIES)
-    )
-    learner = LogisticRegression(family="binomial", regParam=0.0001, maxIter=30, tol=1e-4)
+    examples = book.flags.attach_agreed(_roughly_priced(book)).withColumns({**facts, **numbers})
     label = F.when(~F.col("held_out"), F.col("known_flag"))
-    log_odds = fit_linear_score(learner, examples, label, list(numbers), _CATEGORIES)
+    log_odds = fit_linear_score(examples, "binomial", label, list(numbers), _CATEGORIES)
     probability = 1 / (1 + F.exp(-log_odds))
     return examples.select("row_id", CLIENT, *facts, probability.alias("probability"))
 
@@ -84,18 +74,13 @@ def predict_secured_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_head_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimated head count and size band for each position, so that unknown needn't mean large.
 
-    A linear regression on the logarithm is solved in one pass. A fifth of the clients is held out.
+    A linear regression estimates the logarithm. A fifth of the clients is held out.
     """
     head_count, numbers = F.col("number_of_employees"), _numbers()
     facts = {"known_employees": F.when(head_count > 0, head_count), "held_out": is_held_out()}
-    examples = materialize(
-        _roughly_priced(Book.from_folder(spark, data_dir))
-        .withColumns({**facts, **numbers})
-        .select("row_id", CLIENT, *facts, *numbers, *_CATEGORIES)
-    )
-    learner = LinearRegression(solver="normal", regParam=0.001)
+    examples = _roughly_priced(Book.from_folder(spark, data_dir)).withColumns({**facts, **numbers})
     label = F.when(~F.col("held_out"), F.log("known_employees"))
-    logarithm = fit_linear_score(learner, examples, label, list(numbers), _CATEGORIES)
+    logarithm = fit_linear_score(examples, "gaussian", label, list(numbers), _CATEGORIES)
     estimate = F.greatest(F.exp(logarithm), F.lit(1)).alias("predicted_employees")
     size = enterprise_size(F.col("predicted_employees"))
     return examples.select("row_id", CLIENT, *facts, estimate).withColumn("predicted_size", size)
@@ -114,11 +99,4 @@ def segment_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     priced = price_strictly(book.conformed("source1", "row_id"), book.rates)
     points = materialize(priced.withColumns(measures).select("row_id", *measures)).dropna()
-    if points.isEmpty():
-        return points.withColumn("segment_no", F.lit(1))
-
-    vectors = points.withColumn("measures", array_to_vector(F.array(*measures)))
-    scaler = StandardScaler(inputCol="measures", outputCol="features", withMean=True)
-    scaled = scaler.fit(vectors).transform(vectors)
-    segmented = KMeans(k=SEGMENTS, seed=_SEED, maxIter=30, tol=0.01).fit(scaled).transform(scaled)
-    return segmented.select(*points.columns, (F.col("prediction") + 1).alias("segment_no"))
+    return points.withColumn("segment_no", fit_segments(points, list(measures), SEGMENTS))

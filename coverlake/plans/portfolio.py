@@ -142,27 +142,46 @@ def onboarding_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _clients_by_home(members: DataFrame) -> DataFrame:
+    """Count each client at its lowest group only, so that the counts of a cluster's groups add up.
+
+    Clients with several groups keep their number and a row of their own. Rows without a client
+    are kept apart by group, so that their group shows up with no ``clients``.
+    """
+    group = F.col("client_group")
+    return (
+        members.groupBy(CLIENT, F.when(F.col(CLIENT).isNull(), group))
+        .agg(F.min(group).alias("home"), (F.min(group) < F.max(group)).alias("is_shared"))
+        .groupBy(
+            F.col("home").alias("client_group"),
+            F.when(F.col("is_shared"), F.col(CLIENT)).alias("shared_client"),
+        )
+        .agg(F.count(CLIENT).alias("clients"))
+        .withColumnRenamed("shared_client", CLIENT)
+    )
+
+
 def cluster_groups(positions: DataFrame) -> DataFrame:
     """One row per client group, with the cluster of groups that shared clients tie it into.
 
     A client links each of its groups to the lowest of them, which connects them all without
     forming pairs. The placeholder client 0 and groups without a code link nothing.
     """
-    group, real_client = F.col("client_group"), F.when(F.col(CLIENT) > 0, F.col(CLIENT))
-    members = materialize(positions.where(group != "").select(group, real_client.alias(CLIENT)))
-    homes = members.dropna().groupBy(CLIENT).agg(F.min(group).alias("home"))
-    links = join_on(members, homes, [CLIENT]).select(group.alias("a"), F.col("home").alias("b"))
+    group, client = F.col("client_group"), F.col(CLIENT)
+    members = positions.where(group != "").select(group, F.when(client > 0, client).alias(CLIENT))
+    homes = materialize(_clients_by_home(members))
+    shared = materialize(homes.dropna(subset=[CLIENT]).select(CLIENT, group.alias("home")))
+    links = look_up(members, shared, [CLIENT]).select(group.alias("a"), F.col("home").alias("b"))
     components = connected_components(links).withColumnRenamed("node", "client_group")
 
-    # Counting each client at its lowest group only makes the counts of a cluster's groups add up.
-    groups = (
-        members.select(group)
-        .unionByName(homes.withColumnRenamed("home", "client_group"), allowMissingColumns=True)
+    placed = materialize(
+        homes.unionByName(components, allowMissingColumns=True)
         .groupBy(group)
-        .agg(F.count(CLIENT).alias("clients"))
+        .agg(
+            F.coalesce(F.max("component"), group).alias("component"),
+            F.sum("clients").alias("clients"),
+        )
     )
-    placed = look_up(groups, components, GROUP)
-    placed = materialize(placed.withColumn("component", F.coalesce("component", group)))
     clusters = placed.groupBy("component").agg(
         F.min(group).alias("cluster_id"),
         F.count("*").alias("group_count"),

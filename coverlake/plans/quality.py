@@ -10,11 +10,13 @@ from coverlake.functions.dates import read_repaired_date, text_shape
 from coverlake.functions.money import exact
 from coverlake.functions.parsing import is_unreadable, read_as, read_date
 from coverlake.operators.conform import CLIENT, CLIENT_DAY, COMMON_MAPPING, stack
+from coverlake.operators.joins import join_on
 from coverlake.operators.latest import identified, latest_per_key
 from coverlake.operators.statistics import count_where, stratified_sample, value_counts
 from coverlake.plans.book import SOURCES, Book, with_size
 from coverlake.plans.bronze import BRONZE_SCHEMAS
 from coverlake.plans.silver import RowCountMismatch
+from coverlake.sources.scratch import materialize
 from coverlake.sources.tables import Schema, read_table, table_path
 from coverlake.sources.warehouse import Warehouse
 
@@ -146,13 +148,17 @@ def date_shape_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clients reported more than once for a day, and so counted more than once against the cap."""
+    """Clients reported more than once for a day, and so counted more than once against the cap.
+
+    A plain count finds them first, so that only their rows go through the two distinct counts.
+    """
     book = Book.from_folder(spark, data_dir)
     spelling = F.col(CLIENT).alias("spelling")
     positions = stack({source: book.conformed(source, spelling) for source in SOURCES})
+    repeated = identified(positions).groupBy(*CLIENT_DAY).count().where(F.col("count") > 1)
     version = F.struct("client_group", "original_amount", "original_currency")
     return (
-        identified(positions)
+        join_on(positions, materialize(repeated), CLIENT_DAY, "left_semi")
         .groupBy(*CLIENT_DAY)
         .agg(
             F.count("*").alias("position_count"),
@@ -160,7 +166,6 @@ def repeated_positions(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_distinct(version).alias("version_count"),
             F.count_distinct("spelling").alias("spelling_count"),
         )
-        .where(F.col("position_count") > 1)
     )
 
 

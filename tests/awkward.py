@@ -8,6 +8,7 @@ import random
 from datetime import date, datetime, timedelta
 
 from coverlake.sources.layouts import LINE_TABLES
+from tests.support import numbered
 
 DAYS = [date(2024, 3, day) for day in (4, 5, 6, 8, 10, 11, 18, 19)]
 
@@ -70,10 +71,6 @@ def _draw(rng, pools, count):
     return rows
 
 
-def _numbered(rows, name="row_id"):
-    return [{**row, name: number} for number, row in enumerate(rows)]
-
-
 def _line(rng, values, separator):
     def field(value):
         text = "" if value is None else str(value)
@@ -109,7 +106,7 @@ def _files(rng, layout, pools):
         for number, text in enumerate(lines, start=1)
     ]
     rng.shuffle(rows)
-    return _numbered(rows, "line_id")
+    return numbered(rows, "line_id")
 
 
 def awkward_tables(seed):
@@ -120,14 +117,14 @@ def awkward_tables(seed):
     one_series = {"client_number": ["3"], "currency": ["USD"]}
     daily = {**_SOURCE1, "received_at": _MOMENTS}
     change = {**_FLAGS, "change_type": [*"UUUDX", None], "changed_at": [*_MOMENTS, None]}
-    changes = _numbered(_draw(rng, change, 60), "change_id")
+    changes = numbered(_draw(rng, change, 60), "change_id")
     line_pools = {"source1_lines": _SOURCE1, "rate_lines": _RATES, "flag_lines": _FLAGS}
     return {
-        "source1": _numbered(_draw(rng, _SOURCE1, 250) + _draw(rng, _SOURCE1 | hot_row, 2) * 40),
+        "source1": numbered(_draw(rng, _SOURCE1, 250) + _draw(rng, _SOURCE1 | hot_row, 2) * 40),
         "source2": _draw(rng, _SOURCE2, 100),
-        "source1_daily": _numbered(_draw(rng, daily, 400) + _draw(rng, daily | one_series, 80)),
-        "exchange_rates": _numbered(_draw(rng, _RATES, 70)),
-        "rate_corrections": _numbered(_draw(rng, _RATES, 8)),
+        "source1_daily": numbered(_draw(rng, daily, 400) + _draw(rng, daily | one_series, 80)),
+        "exchange_rates": numbered(_draw(rng, _RATES, 70)),
+        "rate_corrections": numbered(_draw(rng, _RATES, 8)),
         "secured_flags": [*_draw(rng, _FLAGS, 50), hot_flag],
         "flag_changes": changes + rng.choices(changes, k=10),
         **{name: _files(rng, layout, line_pools[name]) for name, layout in LINE_TABLES.items()},

@@ -2,6 +2,7 @@
 
 import math
 from contextlib import contextmanager
+from datetime import datetime
 
 import duckdb
 import pyarrow as pa
@@ -27,6 +28,41 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+def read_tables(data_dir):
+    """All input tables of a folder as lists of dicts."""
+    return {name: pq.read_table(table_path(data_dir, name)).to_pylist() for name in SCHEMAS}
+
+
+def raw_row(client, amount, **others):
+    """A well-formed row that fits all three feeds, but for the values that are given."""
+    return {
+        "data_source": "Source1",
+        "source_system": "Source2",
+        "client_group": "A",
+        "client_number": None if client is None else str(client),
+        "client_amount": None if amount is None else str(amount),
+        "currency": "EUR",
+        "number_of_employees": "10",
+        "client_location": "NL",
+        "client_since": "2020-01-01",
+        "eligible_for_discount": "Yes",
+        "has_loan": "No",
+        "snapshot_date": "2024-03-04",
+        "received_at": datetime(2024, 3, 5, 6),
+        **others,
+    }
+
+
+def flag(client, indicator):
+    """A row of the secured indicator lookup."""
+    return {"client_number": str(client), "client_secured_ind": indicator}
+
+
+def numbered(rows, name="row_id", start=0):
+    """The rows with a running number."""
+    return [{**row, name: number} for number, row in enumerate(rows, start)]
+
+
 def table_of(spark, name, rows):
     """A DataFrame in the schema of an input table, from a list of dicts."""
     values = [tuple(row.get(column) for column in SCHEMAS[name]) for row in rows]
