@@ -1,43 +1,82 @@
-"""The command line: load bronze, build silver, query it, and run any other job by name."""
+"""Load, build, maintain and query a warehouse, or run any job on a folder of input tables."""
 
 import argparse
 import inspect
+import re
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
 from coverlake.jobs import all_jobs
 from coverlake.operators.allocation import CAP_EUR
+from coverlake.plans.book import Book
 from coverlake.plans.bronze import BRONZE_SCHEMAS, load_bronze
 from coverlake.plans.file_checks import check_headers
-from coverlake.plans.questions import create_business_view
+from coverlake.plans.maintenance import CurrentFlags, CurrentPositions, DailySilver, restate_silver
+from coverlake.plans.questions import BUSINESS_VIEW, create_business_view
 from coverlake.plans.silver import BuildReport, publish_strict_silver, refresh_all, refresh_silver
 from coverlake.session import build_session
 from coverlake.sources.export import export_csv
 from coverlake.sources.layouts import LINE_TABLES
 from coverlake.sources.lines import read_lines
+from coverlake.sources.tables import read_delivery
 from coverlake.sources.warehouse import Warehouse
-from coverlake.streaming.ingest import ingest_files
+from coverlake.streaming.exposure import GroupExposure, track_group_exposure
+from coverlake.streaming.feeds import CHANGE_FEED, DAILY_FEED, watch
+from coverlake.streaming.grants import grant_caps
+from coverlake.streaming.ingest import drop_resent_rows, enrich_arrivals, ingest_files
+from coverlake.streaming.matches import match_flag_changes
+from coverlake.streaming.monitors import track_quality, track_snapshot_totals
 from coverlake.streaming.sinks import drain
 
 _CSV_FEEDS = {layout.table: layout for layout in LINE_TABLES.values()}
 
+_TABLE_NAME = re.compile(r"\b(?:bronze|silver|live|quality)\.\w+")
+_VIEWS = {
+    BUSINESS_VIEW: create_business_view,
+    **{table.TABLE: table for table in (CurrentPositions, CurrentFlags, GroupExposure)},
+}
+
+_DAILY_STREAMS = {
+    "drop-resent": drop_resent_rows,
+    "snapshot-totals": track_snapshot_totals,
+    "quality": track_quality,
+}
+_DAILY_STREAMS_WITH_LOOKUPS = {
+    "enrich": enrich_arrivals,
+    "group-exposure": track_group_exposure,
+    "grant-caps": grant_caps,
+}
+
 
 def _warehouse(args: argparse.Namespace) -> Warehouse:
-    return Warehouse(build_session(), args.warehouse)
+    return Warehouse(build_session(), args.warehouse, args.prefix)
 
 
 def _feed_paths(args: argparse.Namespace) -> dict[str, str]:
     return {feed: getattr(args, feed) for feed in BRONZE_SCHEMAS}
 
 
-def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
+def _delivery(args: argparse.Namespace, layout: str) -> DataFrame:
+    return read_delivery(build_session(), args.path, layout)
+
+
+def _hand_over(rows: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         rows.write.parquet(args.output)
     else:
         rows.show(args.show, truncate=False)
 
 
+def _follow(job: DataStreamWriter, args: argparse.Namespace) -> None:
+    if args.every:
+        job.trigger(processingTime=args.every).start().awaitTermination()
+    else:
+        drain(job)
+
+
 def _print_report(report: BuildReport) -> None:
     for stage, rows in report.rows.items():
         print(f"{stage}: {rows} rows")
@@ -64,26 +103,79 @@ def _refresh(args: argparse.Namespace) -> None:
     _print_report(refresh_all(_warehouse(args), _feed_paths(args), args.export, args.cap))
 
 
+def _restate(args: argparse.Namespace) -> None:
+    """Apply corrected rates to bronze, to the groups they affect in silver, and to the export."""
+    restated = restate_silver(_warehouse(args), _delivery(args, "rate_corrections"), args.cap)
+    export_csv(restated, args.export)
+
+
+def _merge_positions(args: argparse.Namespace) -> None:
+    """Merge daily rows into silver.current_positions, or start it from an extract."""
+    table = CurrentPositions(_warehouse(args))
+    if args.start:
+        table.start_from(_delivery(args, "source1"))
+    else:
+        table.merge(_delivery(args, DAILY_FEED))
+
+
+def _merge_flags(args: argparse.Namespace) -> None:
+    """Merge changes into silver.secured_flags, or start it from a full listing."""
+    table = CurrentFlags(_warehouse(args))
+    if args.start:
+        table.start_from(_delivery(args, "secured_flags"))
+    else:
+        table.merge(_delivery(args, CHANGE_FEED))
+
+
+def _catch_up(args: argparse.Namespace) -> None:
+    """Bring silver.daily_positions up to date with the daily feed."""
+    warehouse = _warehouse(args)
+    table = DailySilver(warehouse, Book.from_bronze(warehouse), args.cap)
+    table.catch_up(_delivery(args, DAILY_FEED))
+
+
+def _ingest(args: argparse.Namespace) -> None:
+    """Append the first system's CSV files to bronze.source1_landed as they land."""
+    _follow(ingest_files(_warehouse(args), args.path), args)
+
+
+def _stream(args: argparse.Namespace) -> None:
+    """Run a streaming job on the landing folder of the daily feed."""
+    warehouse = _warehouse(args)
+    feed = watch(warehouse.spark, args.path, DAILY_FEED)
+    if args.job in _DAILY_STREAMS:
+        job = _DAILY_STREAMS[args.job](warehouse, feed)
+    else:
+        job = _DAILY_STREAMS_WITH_LOOKUPS[args.job](warehouse, feed, Book.from_bronze(warehouse))
+    _follow(job, args)
+
+
+def _match_changes(args: argparse.Namespace) -> None:
+    """Match the landing daily feed with the landing flag changes."""
+    warehouse = _warehouse(args)
+    feed = watch(warehouse.spark, args.path, DAILY_FEED)
+    changes = watch(warehouse.spark, args.changes, CHANGE_FEED)
+    _follow(match_flag_changes(warehouse, feed, changes), args)
+
+
 def _sql(args: argparse.Namespace) -> None:
-    """Query silver.positions, or silver.final with its business column names."""
+    """Query the tables of the warehouse."""
     warehouse = _warehouse(args)
-    create_business_view(warehouse)
-    _deliver(warehouse.spark.sql(args.statement), args)
+    for table in set(_TABLE_NAME.findall(args.statement.lower().replace(args.prefix, ""))):
+        if table in _VIEWS:
+            _VIEWS[table](warehouse)
+        warehouse.read(table)
+    _hand_over(warehouse.spark.sql(args.statement), args)
 
 
 def _check_headers(args: argparse.Namespace) -> None:
     """Compare the headers of delivered CSV files with their feed's layout."""
-    _deliver(check_headers(read_lines(build_session(), args.folder), _CSV_FEEDS[args.feed]), args)
-
-
-def _ingest(args: argparse.Namespace) -> None:
-    """Append the first system's files that have landed since the last call to bronze."""
-    drain(ingest_files(_warehouse(args), args.folder))
+    _hand_over(check_headers(read_lines(build_session(), args.path), _CSV_FEEDS[args.feed]), args)
 
 
 def _run(args: argparse.Namespace) -> None:
     """Run a job on a folder of input tables."""
-    _deliver(all_jobs()[args.job](build_session(), args.data_dir), args)
+    _hand_over(all_jobs()[args.job](build_session(), args.data_dir), args)
 
 
 def _list_jobs(args: argparse.Namespace) -> None:
@@ -93,20 +185,32 @@ def _list_jobs(args: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    warehouse, feeds, silver, result = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    options = partial(argparse.ArgumentParser, add_help=False)
+    warehouse = options()
     warehouse.add_argument("--warehouse", required=True, help="root folder of the tables")
+    warehouse.add_argument("--prefix", default="", help="put before the layers in the catalog")
+    feeds = options()
     for feed in BRONZE_SCHEMAS:
         feeds.add_argument(f"--{feed.replace('_', '-')}", required=True, help="file or folder")
-    silver.add_argument("--export", required=True, help="folder that the CSV export replaces")
-    silver.add_argument("--cap", type=float, default=CAP_EUR, help="euros secured per group")
+    path = options()
+    path.add_argument("path", help="file or folder to read")
+    cap = options()
+    cap.add_argument("--cap", type=float, default=CAP_EUR, help="euros secured per group")
+    silver = options(parents=[cap])
+    silver.add_argument("--export", required=True, help="folder of the CSV export")
+    start = options()
+    start.add_argument("--start", action="store_true", help="replace the table by a full listing")
+    trigger = options()
+    trigger.add_argument("--every", help='keep running at an interval such as "5 minutes"')
+    result = options()
     result.add_argument("--output", help="new folder for the whole result as Parquet")
     result.add_argument("--show", type=int, default=20, help="rows to print without --output")
 
     parser = argparse.ArgumentParser(prog="coverlake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name, action, *options) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, parents=options, help=action.__doc__)
+    def command(name, action, *parents) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, parents=parents, help=action.__doc__)
         added.set_defaults(action=action)
         return added
 
@@ -115,11 +219,21 @@ def _parser() -> argparse.ArgumentParser:
         "--strict", action="store_true", help="one row per source row, no unconverted amounts"
     )
     command("refresh", _refresh, warehouse, feeds, silver)
+    command("restate", _restate, warehouse, path, silver)
+    command("merge-positions", _merge_positions, warehouse, path, start)
+    command("merge-flags", _merge_flags, warehouse, path, start)
+    command("catch-up", _catch_up, warehouse, path, cap)
+    command("ingest", _ingest, warehouse, path, trigger)
+    command("stream", _stream, warehouse, path, trigger).add_argument(
+        "--job", required=True, choices=[*_DAILY_STREAMS, *_DAILY_STREAMS_WITH_LOOKUPS]
+    )
+    command("match-changes", _match_changes, warehouse, path, trigger).add_argument(
+        "changes", help="landing folder of the flag changes"
+    )
     command("sql", _sql, warehouse, result).add_argument("statement")
-    headers = command("check-headers", _check_headers, result)
-    headers.add_argument("feed", choices=_CSV_FEEDS)
-    headers.add_argument("folder")
-    command("ingest", _ingest, warehouse).add_argument("folder")
+    command("check-headers", _check_headers, path, result).add_argument(
+        "--feed", required=True, choices=_CSV_FEEDS
+    )
     run = command("run", _run, result)
     run.add_argument("job", choices=sorted(all_jobs()), metavar="job")
     run.add_argument("data_dir")

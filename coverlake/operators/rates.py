@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from coverlake.functions.money import at_rate
 from coverlake.functions.parsing import plausible_number
+from coverlake.operators.conform import GROUP
 from coverlake.operators.joins import in_force_on, join_on, look_up
 from coverlake.operators.latest import latest_per_key
+from coverlake.sources.scratch import materialize
 
 HOME_CURRENCY = "EUR"
 RATE_KEY = ("original_currency", "snapshot_date")
@@ -99,3 +101,9 @@ def apply_corrections(rates: DataFrame, corrections: DataFrame) -> DataFrame:
     final = latest_per_key(corrections.dropna(subset=key), key, ["row_id"])
     as_stored = [F.col(name).cast(data_type) for name, data_type in rates.dtypes]
     return join_on(rates, final, key, "left_anti").unionByName(final.select(as_stored))
+
+
+def corrected_groups(positions: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The groups in which some position has a corrected currency and day, as a stored table."""
+    corrected = positions.join(listed_rates(corrections), list(RATE_KEY), "left_semi")
+    return materialize(corrected.select(*GROUP).distinct())

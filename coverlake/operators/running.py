@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from coverlake.operators.skew import HotKeys, task_count
+from coverlake.operators.skew import HotKeys, min_hot_rows
 from coverlake.sources.scratch import materialize
 
 SLICE = "_slice"
@@ -54,15 +54,17 @@ def slice_by_order(
 ) -> DataFrame:
     """Slice the hot groups evenly along any order, cutting through runs of equal rows too.
 
-    Spark draws the boundaries from a sample, so the sliced rows are stored to pin them down.
+    The hot rows are sorted across the cluster and counted off. Spark draws the boundaries of such a
+    sort from a sample, so the sliced rows are stored to pin them down.
     """
     if not hot:
         return rows
+    place = F.monotonically_increasing_id()
     sliced = (
         rows.where(hot.matches)
         .withColumn(SLICE, F.spark_partition_id())
-        .repartitionByRange(task_count(rows.sparkSession), *group, *order, SLICE)
-        .withColumn(SLICE, F.spark_partition_id())
+        .orderBy(*group, *order, SLICE)
+        .withColumn(SLICE, F.floor(place / min_hot_rows(rows.sparkSession)))
     )
     return rows.where(~hot.matches).unionByName(materialize(sliced), allowMissingColumns=True)
 

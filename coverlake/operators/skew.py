@@ -35,25 +35,25 @@ class HotKeys:
         return cls(1, F.lit(True))
 
 
-def task_count(spark: SparkSession) -> int:
-    """Over how many tasks a shuffle spreads its rows."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def min_hot_rows(spark: SparkSession) -> int:
+    """The number of rows up to which a key isn't worth cutting."""
+    return int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
 
 
 def find_hot_keys(rows: DataFrame, keys: Key) -> HotKeys:
     """Estimate which keys would fill more than half of a task's fair share of the rows.
 
-    There can be at most two of them per task. Keys under ``spark.coverlake.hotKeyMinRows`` aren't
-    worth cutting. This runs one small job that reads only the key columns and counts a sample.
+    There can be at most two of them per task. This runs one small job, which reads only the key
+    columns and counts a sample of them.
     """
     return find_hot_keys_by_level(rows, [keys])[0]
 
 
 def find_hot_keys_by_level(rows: DataFrame, levels: Sequence[Key]) -> list[HotKeys]:
     """Like :func:`find_hot_keys`, for several ways to key the rows in the same job."""
-    min_rows = int(rows.sparkSession.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
+    min_rows = min_hot_rows(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_AT_MINIMUM / min_rows)
-    most_hot = _KEYS_PER_TASK * task_count(rows.sparkSession)
+    most_hot = _KEYS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     # A last level with a single key counts the whole sample, and so comes out on top.
     fingerprints = [F.xxhash64(*keys) for keys in levels]

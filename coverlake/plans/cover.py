@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from coverlake.functions.money import exact, exact_or_zero, exact_sum, total
 from coverlake.operators.allocation import CAP_EUR, client_cover, secured_claim
-from coverlake.operators.conform import CLIENT, GROUP
+from coverlake.operators.conform import CLIENT, GROUP, stack
 from coverlake.operators.flags import SECURED
+from coverlake.operators.joins import join_on
+from coverlake.operators.rates import apply_corrections, corrected_groups, price
 from coverlake.operators.sharing import share_equally, share_pro_rata
 from coverlake.plans.book import Book
 
@@ -132,6 +134,36 @@ def reallocate_after_flag_changes(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
+def rate_correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the rate corrections would do to each group's exposure and cover, before restating.
+
+    Groups in which neither moves are left out.
+    """
+    book = Book.from_folder(spark, data_dir)
+    corrections = book.table("rate_corrections")
+    affected = corrected_groups(book.positions, corrections)
+    positions = join_on(book.positions, affected, GROUP, "left_semi")
+    rates = {"old": book.rates, "new": apply_corrections(book.rates, corrections)}
+    priced = stack({name: price(positions, table) for name, table in rates.items()}, "rates")
+    amount, is_new = F.col("amount_eur"), F.col("rates") == "new"
+    clients = (
+        book.flags.attach(priced)
+        .groupBy(*GROUP, CLIENT)
+        .agg(
+            exact_or_zero(exact_sum(F.when(is_new, amount).otherwise(-amount))).alias("change"),
+            exact_sum(F.when(~is_new, secured_claim())).alias("old_claim"),
+            exact_sum(F.when(is_new, secured_claim())).alias("new_claim"),
+        )
+    )
+    gain = client_cover("new_claim") - client_cover("old_claim")
+    return (
+        book.ledger(clients, "old_claim", "new_claim")
+        .groupBy(*GROUP)
+        .agg(total("change").alias("exposure_change_eur"), total(gain).alias("secured_change_eur"))
+        .where("exposure_change_eur <> 0 OR secured_change_eur <> 0")
+    )
+
+
 def _shocked_claim(shock: int) -> Column:
     change = exact(F.col("converted") * (Decimal(shock) / 100))
     return F.greatest(exact(F.col("claim") + change), F.lit(0))

@@ -1,6 +1,6 @@
 """Quick estimates from mergeable sketches. Each reads its input once and shuffles only sketches."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverlake.operators.conform import CLIENT, MAPPINGS, stack
@@ -10,12 +10,19 @@ from coverlake.plans.book import Book, with_size
 PERCENT_POINTS = (1, 25, 50, 75, 95, 99)
 HEAVY_SHARE = 0.004
 
-# Sketch sizes: a standard error of 0.6 percent for distinct counts, a rank error of at most one
-# in 10,000 for quantiles, and a count error below 0.1 percent of all rows for frequent groups.
+# Sketch sizes: a standard error of 0.6 percent for distinct counts, a rank error of about one in
+# 5,000 for quantiles, and a count error below 0.1 percent of all rows for frequent groups.
 _DISTINCT_SKETCH_BITS = 15
-_QUANTILE_ACCURACY = 10_000
+_QUANTILE_SKETCH_SIZE = 16_384
 _GROUPS_TRACKED = 4_000
 
+_MERGERS = 256
+
+
+def _merger() -> Column:
+    """A first level of merging, without which one task would get the sketches of all others."""
+    return F.spark_partition_id() % _MERGERS
+
 
 def approx_distinct_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of different clients per day, per month and overall, across all three feeds."""
@@ -24,7 +31,7 @@ def approx_distinct_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     level = F.grouping_id()
     kind = F.when(level == 0, "day").when(level == 1, "month").otherwise("all")
     return (
-        positions.groupBy(F.col("snapshot_date").alias("day"))
+        positions.groupBy(F.col("snapshot_date").alias("day"), _merger())
         .agg(
             F.count("*").alias("positions"),
             F.hll_sketch_agg(CLIENT, _DISTINCT_SKETCH_BITS).alias("clients"),
@@ -43,15 +50,19 @@ def approx_distinct_clients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_exposure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentiles of the euro amounts in each size band."""
-    shares = [point / 100 for point in PERCENT_POINTS]
+    shares = F.lit([point / 100 for point in PERCENT_POINTS])
+    quantiles = F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("sketch"), shares)
     point = F.lit(list(PERCENT_POINTS))[F.col("place")]
     return (
         with_size(Book.from_folder(spark, data_dir).priced)
-        .groupBy("enterprise_size")
+        .dropna(subset=["amount_eur"])
+        .groupBy("enterprise_size", _merger())
         .agg(
-            F.count("amount_eur").alias("value_count"),
-            F.percentile_approx("amount_eur", shares, _QUANTILE_ACCURACY).alias("quantiles"),
+            F.count("*").alias("amounts"),
+            F.kll_sketch_agg_double("amount_eur", _QUANTILE_SKETCH_SIZE).alias("sketch"),
         )
+        .groupBy("enterprise_size")
+        .agg(F.sum("amounts").alias("value_count"), quantiles.alias("quantiles"))
         .select("*", F.posexplode("quantiles").alias("place", "quantile_eur"))
         .select("enterprise_size", point.alias("percent_point"), "value_count", "quantile_eur")
     )
@@ -59,14 +70,19 @@ def approx_exposure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The client groups that hold about 0.4 percent of all rows or more, with estimated counts."""
+    tracked = F.lit(_GROUPS_TRACKED)
+    sketch = F.call_function("approx_top_k_accumulate", "client_group", tracked)
+    merged = F.call_function("approx_top_k_combine", "sketch", tracked)
     # Twice as many groups as can reach the share, so the length of the list decides nothing.
-    listed = F.lit(round(2 / HEAVY_SHARE))
-    frequent = F.call_function("approx_top_k", "client_group", listed, F.lit(_GROUPS_TRACKED))
+    frequent = F.call_function("approx_top_k_estimate", "sketch", F.lit(round(2 / HEAVY_SHARE)))
     return (
         Book.from_folder(spark, data_dir)
         .positions.dropna(subset=["client_group"])
-        .agg(frequent.alias("frequent"), F.count("*").alias("total_rows"))
-        .select(F.inline("frequent"), "total_rows")
+        .groupBy(_merger())
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        .groupBy(F.lit("all"))
+        .agg(merged.alias("sketch"), F.sum("rows").alias("total_rows"))
+        .select(F.inline(frequent), "total_rows")
         .toDF("client_group", "row_estimate", "total_rows")
         .where(F.col("row_estimate") >= HEAVY_SHARE * F.col("total_rows"))
     )

@@ -7,10 +7,11 @@ bound by the calendar and not by the number of rows that a client or group has.
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from coverlake.functions.money import exact_sum, total
+from coverlake.functions.money import exact, exact_or_zero, exact_sum, total
+from coverlake.operators.allocation import CAP_EUR, secured_claim
 from coverlake.operators.conform import CLIENT, CLIENT_DAY, GROUP, GROUP_DAY
 from coverlake.operators.flags import SECURED
-from coverlake.operators.joins import look_up
+from coverlake.operators.joins import join_on, look_up
 from coverlake.operators.latest import ARRIVAL_ORDER, identified
 from coverlake.operators.rates import RATE_KEY, day_rates, price_strictly
 from coverlake.operators.running import all_rows
@@ -168,6 +169,62 @@ def group_exposure_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cap_breach_spells(spark: SparkSession, data_dir: str, cap: float = CAP_EUR) -> DataFrame:
+    """The runs of snapshots in which a group's secured clients hold more than its cap.
+
+    A spell ends on the group's next snapshot within the cap; ``ended_on`` is null while it lasts.
+    Amounts without a rate and clients with contradictory flags don't count.
+    """
+    book = Book.from_folder(spark, data_dir)
+    excess = F.col("excess")
+    backwards = Window.partitionBy(*GROUP).orderBy(F.desc("snapshot_date"))
+    next_day_within = F.min(F.when(excess <= 0, F.col("snapshot_date"))).over(backwards)
+    return (
+        book.flags.attach_agreed(price_strictly(book.standing, book.rates))
+        .groupBy(*GROUP_DAY)
+        .agg((exact_or_zero(F.sum(secured_claim())) - exact(F.lit(cap))).alias("excess"))
+        .withColumn("ended_on", next_day_within)
+        .where(excess > 0)
+        .groupBy(*GROUP, "ended_on")
+        .agg(
+            F.min("snapshot_date").alias("started_on"),
+            F.count("*").alias("snapshot_count"),
+            F.max(excess).cast("double").alias("peak_excess_eur"),
+        )
+        .select(*GROUP, "started_on", "ended_on", "snapshot_count", "peak_excess_eur")
+    )
+
+
+def snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each day's mix of currencies, countries, sizes and amounts is from the whole feed's.
+
+    ``drift`` is the share of the day's rows that would need another value to give the usual mix.
+    It exposes a delivery that is incomplete or in the wrong unit although each row looks right.
+    """
+    digits = F.length(F.floor(F.abs("original_amount"))).cast("string").alias("amount_digits")
+    counts = (
+        with_size(Book.from_folder(spark, data_dir).daily)
+        .select("snapshot_date", "original_currency", "country", "enterprise_size", digits)
+        .dropna(subset=["snapshot_date"])
+        .unpivot("snapshot_date", None, "attribute", "value")
+        .groupBy("snapshot_date", "attribute", "value")
+        .count()
+    )
+    margins = {
+        "position_count": ["attribute", "snapshot_date"],
+        "with_value": ["attribute", "value"],
+        "overall": ["attribute"],
+    }
+    compared = counts
+    for name, keys in margins.items():
+        margin = counts.groupBy(keys).agg(F.sum("count").alias(name))
+        compared = join_on(compared, margin, keys, "left")
+    surplus = F.col("count") / F.col("position_count") - F.col("with_value") / F.col("overall")
+    return compared.groupBy("snapshot_date", "attribute", "position_count").agg(
+        F.sum(F.greatest(surplus, F.lit(0.0))).alias("drift")
+    )
+
+
 def fx_effect_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each day's change in euro exposure into the effect of rates and that of amounts.
 

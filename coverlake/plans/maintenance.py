@@ -33,7 +33,7 @@ from coverlake.operators.latest import (
     latest_per_key,
     standing_positions,
 )
-from coverlake.operators.rates import RATE_KEY, apply_corrections, listed_rates
+from coverlake.operators.rates import apply_corrections, corrected_groups
 from coverlake.plans.book import SILVER_SCHEMA, Book
 from coverlake.plans.bronze import link_bronze
 from coverlake.plans.silver import SILVER_TABLE, publish_silver
@@ -79,10 +79,20 @@ class CurrentFlags:
     """The secured indicator lookup, kept current from its change log."""
 
     TABLE = "silver.secured_flags"
+    _WITH_DELETIONS = "silver.flag_entries"
 
     def __init__(self, warehouse: Warehouse):
         schema = {**SCHEMAS["flag_changes"], CLIENT: "int"}
-        self._table = KeyedTable(warehouse, self.TABLE, schema, [CLIENT])
+        self._warehouse = warehouse
+        self._table = KeyedTable(warehouse, self._WITH_DELETIONS, schema, [CLIENT])
+        warehouse.create_view(
+            self.TABLE,
+            f"""
+            SELECT client_number, client_secured_ind, change_id
+            FROM {warehouse.catalog_name(self._WITH_DELETIONS)}
+            WHERE change_type IS DISTINCT FROM '{DELETE}'
+            """,
+        )
 
     def start_from(self, flags: DataFrame) -> None:
         """Replace the table by a full listing."""
@@ -99,8 +109,7 @@ class CurrentFlags:
 
     def read(self) -> DataFrame:
         """The listed clients with their indicators, and the change that set them, if any."""
-        listed = self._table.read().where(~F.col("change_type").eqNullSafe(DELETE))
-        return listed.select(CLIENT, SECURED, "change_id")
+        return self._warehouse.read(self.TABLE)
 
 
 class DailySilver:
@@ -160,8 +169,7 @@ def restate_silver(warehouse: Warehouse, corrections: DataFrame, cap: float = CA
     warehouse.replace(RATE_TABLE, apply_corrections(warehouse.read(RATE_TABLE), corrections))
 
     book = Book.from_bronze(warehouse)
-    corrected = book.positions.join(listed_rates(corrections), list(RATE_KEY), "left_semi")
-    affected = materialize(corrected.select(*GROUP).distinct())
+    affected = corrected_groups(book.positions, corrections)
     rebuilt = book.to_silver(join_on(book.positions, affected, GROUP, "left_semi"), cap)
     unaffected = join_on(warehouse.read(SILVER_TABLE), affected, GROUP, "left_anti")
     return warehouse.replace(SILVER_TABLE, unaffected.unionByName(rebuilt.select(*SILVER_SCHEMA)))

@@ -20,18 +20,27 @@ from coverlake.sources.scratch import materialize
 
 # "digits" is a known row's client number, and what is left of the number in a garbled one.
 DETAILS = ("digits", "client_group", "onboarding_date", "original_amount", "number_of_employees")
-SIGNATURES = (
-    ("digits", "client_group"),
-    ("digits", "onboarding_date"),
-    ("client_group", "onboarding_date"),
-    ("client_group", "onboarding_date", "number_of_employees"),
-    ("client_group", "onboarding_date", "original_amount"),
-    ("client_group", "original_amount", "number_of_employees"),
-    ("onboarding_date", "original_amount", "number_of_employees"),
-)
+
+# Clients keep their currency, so all counting and matching happens within one.
+BLOCK = "original_currency"
+
+# Each signature with a rough chance that it is the best tie between a lost row and its client.
+SIGNATURES = {
+    ("digits", "client_group"): 0.3,
+    ("digits", "onboarding_date"): 0.1,
+    ("client_group", "onboarding_date", "number_of_employees"): 0.3,
+    ("client_group", "onboarding_date"): 0.1,
+    ("client_group", "original_amount"): 0.02,
+    ("client_group", "number_of_employees"): 0.02,
+    ("onboarding_date", "original_amount"): 0.02,
+    ("onboarding_date", "number_of_employees"): 0.02,
+    ("original_amount", "number_of_employees"): 0.01,
+}
+LEAST_CONFIDENCE = 0.2
 
 # Single details give the frequency of each value, and the empty combination the number of rows.
 _COMBINATIONS = (*SIGNATURES, *zip(DETAILS), ())
+_PROFILE = (BLOCK, *DETAILS)
 
 
 def _fingerprints(rows: DataFrame) -> DataFrame:
@@ -41,13 +50,13 @@ def _fingerprints(rows: DataFrame) -> DataFrame:
         present = F.lit(True)
         for name in details:
             present &= F.col(name).isNotNull()
-        return F.when(present, F.xxhash64(F.lit(0), *details))
+        return F.when(present, F.xxhash64(BLOCK, *details))
 
     each = F.posexplode(F.array([fingerprint(details) for details in _COMBINATIONS]))
     return rows.select("*", each.alias("kind", "fingerprint")).dropna(subset=["fingerprint"])
 
 
-def _proposal(signature: Sequence[str]) -> Column:
+def _proposal(signature: tuple[str, ...]) -> Column:
     """The client that a signature points to, from a row's ``evidence`` by kind of combination."""
 
     def evidence(*details: str) -> Column:
@@ -56,7 +65,7 @@ def _proposal(signature: Sequence[str]) -> Column:
     all_rows, match = evidence()["rows"], evidence(*signature)
     by_chance = all_rows * prod(evidence(name)["rows"] / all_rows for name in signature)
     proposal = F.struct(
-        (1 / (match["clients"] + by_chance)).alias("confidence"),
+        (1 / (match["clients"] + by_chance / SIGNATURES[signature])).alias("confidence"),
         match["likeliest"].alias("proposed_client_number"),
         F.lit(",".join(signature)).alias("matched_on"),
     )
@@ -66,13 +75,13 @@ def _proposal(signature: Sequence[str]) -> Column:
 def propose_clients(lost: DataFrame, known: DataFrame) -> DataFrame:
     """Add ``proposed_client_number``, ``confidence`` and ``matched_on`` to the lost rows.
 
-    Both inputs have the columns in ``DETAILS``. All three are null if no client shares a signature.
+    Both inputs have ``BLOCK`` and the ``DETAILS``. All three are null if no client is likely.
     """
     key = ["kind", "fingerprint"]
-    wanted = materialize(_fingerprints(lost.select(*DETAILS).distinct()))
+    wanted = materialize(_fingerprints(lost.select(*_PROFILE).distinct()))
     candidate = F.when(F.col("kind") < len(SIGNATURES), F.col("digits")).alias("candidate")
     tallies = (
-        join_on(_fingerprints(known.select(*DETAILS)), wanted.select(key).distinct(), key)
+        join_on(_fingerprints(known.select(*_PROFILE)), wanted.select(key).distinct(), key)
         .groupBy(*key, candidate)
         .count()
         .groupBy(key)
@@ -86,11 +95,12 @@ def propose_clients(lost: DataFrame, known: DataFrame) -> DataFrame:
     )
     proposals = (
         join_on(wanted, tallies, key)
-        .groupBy(*DETAILS)
+        .groupBy(*_PROFILE)
         .agg(F.map_from_entries(F.collect_list(F.struct("kind", "tally"))).alias("evidence"))
-        .select(*DETAILS, F.greatest(*map(_proposal, SIGNATURES)).alias("best"))
+        .select(*_PROFILE, F.greatest(*map(_proposal, SIGNATURES)).alias("best"))
+        .where(F.col("best.confidence") >= LEAST_CONFIDENCE)
     )
-    return join_on(lost, proposals, DETAILS, "left").select(
+    return join_on(lost, proposals, _PROFILE, "left").select(
         *lost.columns, "best.proposed_client_number", "best.confidence", "best.matched_on"
     )
 
@@ -108,7 +118,7 @@ def recover_lost_client_numbers(spark: SparkSession, data_dir: str) -> DataFrame
         "source2": book.conformed("source2", as_sent),
         "source1_daily": book.conformed("source1_daily", "row_id", as_sent),
     }
-    shown = ["origin", "row_id", "client_number_text", *DETAILS[1:], "snapshot_date"]
+    shown = ["origin", "row_id", "client_number_text", *DETAILS[1:], BLOCK, "snapshot_date"]
     positions = stack(feeds, allow_missing=True).select(*shown, CLIENT)
 
     is_known = F.coalesce(CLIENT, F.lit(0)) > 0

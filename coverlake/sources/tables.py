@@ -74,6 +74,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def read_delivery(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read Parquet files under a table's declared schema, which spares the job that infers one."""
+    return spark.read.schema(as_ddl(SCHEMAS[name])).parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table under its declared schema, which also spares the job that infers one."""
-    return spark.read.schema(as_ddl(SCHEMAS[name])).parquet(table_path(data_dir, name))
+    """Read an input table from a data folder."""
+    return read_delivery(spark, table_path(data_dir, name), name)

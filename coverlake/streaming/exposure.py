@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from coverlake.functions.money import EXACT_TYPE, exact_sum, total
-from coverlake.operators.conform import CLIENT, GROUP, GROUP_DAY, SOURCE1_MAPPING, conform
+from coverlake.functions.money import EXACT_TYPE, exact_sum
+from coverlake.operators.conform import CLIENT, GROUP_DAY, SOURCE1_MAPPING, conform
 from coverlake.operators.joins import join_on, look_up
 from coverlake.operators.latest import (
     ARRIVAL_ORDER,
@@ -17,9 +17,9 @@ from coverlake.operators.latest import (
     latest_per_key,
 )
 from coverlake.operators.rates import price_strictly
+from coverlake.plans.book import Book
 from coverlake.sources.keyed_table import KeyedTable
 from coverlake.sources.scratch import materialize
-from coverlake.sources.tables import read_table
 from coverlake.sources.warehouse import Warehouse
 from coverlake.streaming.feeds import DELIVERIES, replay_daily_feed
 from coverlake.streaming.sinks import BATCH_ID, each_batch
@@ -39,6 +39,16 @@ _TOTALS = {
     "exposure": EXACT_TYPE,
     BATCH_ID: "bigint",
 }
+_BY_GROUP = """
+    SELECT client_group,
+           sum(client_count) AS client_count,
+           sum(unpriced_count) AS unpriced_count,
+           double(sum(exposure) FILTER (WHERE client_count > unpriced_count)) AS total_eur,
+           max(snapshot_date) AS latest_date
+    FROM {}
+    WHERE client_count > 0
+    GROUP BY client_group
+"""
 
 
 class GroupExposure:
@@ -50,11 +60,14 @@ class GroupExposure:
     """
 
     TABLE = "live.group_exposure"
+    _BY_DAY = "live.group_day_exposure"
 
     def __init__(self, warehouse: Warehouse):
         holding = {CLIENT: "int", **_HOLDING}
+        self._warehouse = warehouse
         self._holdings = KeyedTable(warehouse, "live.client_exposure", holding, [CLIENT])
-        self._totals = KeyedTable(warehouse, self.TABLE, _TOTALS, GROUP_DAY)
+        self._totals = KeyedTable(warehouse, self._BY_DAY, _TOTALS, GROUP_DAY)
+        warehouse.create_view(self.TABLE, _BY_GROUP.format(warehouse.catalog_name(self._BY_DAY)))
 
     def apply(self, positions: DataFrame, batch_id: int) -> None:
         """Take in a batch of priced positions.
@@ -70,18 +83,7 @@ class GroupExposure:
 
     def read(self) -> DataFrame:
         """One row per group that has clients."""
-        clients, unpriced = F.sum("client_count"), F.sum("unpriced_count")
-        return (
-            self._totals.read()
-            .where(F.col("client_count") > 0)
-            .groupBy(*GROUP)
-            .agg(
-                clients.alias("client_count"),
-                unpriced.alias("unpriced_count"),
-                F.when(clients > unpriced, total("exposure")).alias("total_eur"),
-                F.max("snapshot_date").alias("latest_date"),
-            )
-        )
+        return self._warehouse.read(self.TABLE)
 
 
 def _moves(stored: DataFrame, offered: DataFrame) -> DataFrame:
@@ -120,12 +122,10 @@ def _add_once(totals: DataFrame, moves: DataFrame, batch_id: int) -> DataFrame:
     )
 
 
-def track_group_exposure(
-    warehouse: Warehouse, feed: DataFrame, rates: DataFrame
-) -> DataStreamWriter:
+def track_group_exposure(warehouse: Warehouse, feed: DataFrame, lookups: Book) -> DataStreamWriter:
     """Keep :class:`GroupExposure` current as daily rows arrive."""
-    positions = price_strictly(identified(conform(feed, SOURCE1_MAPPING, ARRIVAL_ORDER)), rates)
-    holdings = positions.select(CLIENT, *_HOLDING)
+    positions = identified(conform(feed, SOURCE1_MAPPING, ARRIVAL_ORDER))
+    holdings = price_strictly(positions, lookups.rates).select(CLIENT, *_HOLDING)
     return each_batch(holdings, warehouse, GroupExposure.TABLE, GroupExposure(warehouse).apply)
 
 
@@ -134,6 +134,6 @@ def stream_group_exposure(
 ) -> DataFrame:
     """Replay the daily feed, and return each group's exposure by its clients' newest positions."""
     warehouse = Warehouse.scratch(spark)
-    job = partial(track_group_exposure, rates=read_table(spark, data_dir, "exchange_rates"))
+    job = partial(track_group_exposure, lookups=Book.from_folder(spark, data_dir))
     replay_daily_feed(warehouse, data_dir, job, deliveries)
     return GroupExposure(warehouse).read()

@@ -19,12 +19,11 @@ from coverlake.operators.flags import valid_changes, with_client_numbers
 from coverlake.operators.joins import join_on
 from coverlake.sources.tables import read_table
 from coverlake.sources.warehouse import Warehouse
-from coverlake.streaming.feeds import DAILY_FEED, DELIVERIES, land
+from coverlake.streaming.feeds import CHANGE_FEED, DAILY_FEED, DELIVERIES, land
 from coverlake.streaming.sinks import BATCH_ID, BatchLog, drain, each_batch
 
 MATCHES_TABLE = "live.flag_change_matches"
 EVENTS_TABLE = "live.flag_change_events"
-CHANGE_FEED = "flag_changes"
 REACH = timedelta(days=1)
 
 EVENT_SCHEMA = {

@@ -1,11 +1,13 @@
 import os
 
+import pyarrow.parquet as pq
 import pytest
 
+from coverlake.cli import main
 from coverlake.session import build_session
 from coverlake.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import reopened, rows_of, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -48,3 +50,30 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def command(warehouse, capsys):
+    """Run a command on the warehouse as a new application would, and return what it prints."""
+
+    def command(name, *arguments):
+        capsys.readouterr()
+        place = ["--warehouse", warehouse.root, "--prefix", reopened(warehouse).prefix]
+        main([name, *map(str, arguments), *place])
+        return capsys.readouterr().out
+
+    return command
+
+
+@pytest.fixture
+def query(warehouse, tmp_path):
+    """Query the warehouse as a new application would, and return the rows."""
+
+    def query(statement):
+        prefix = reopened(warehouse).prefix
+        place = ["--warehouse", warehouse.root, "--prefix", prefix]
+        output = str(tmp_path / prefix)
+        main(["sql", statement.replace("FROM ", f"FROM {prefix}"), *place, "--output", output])
+        return rows_of(pq.read_table(output))
+
+    return query

@@ -1,14 +1,20 @@
 """Helpers to build input tables and to compare results."""
 
 import math
+import uuid
 from contextlib import contextmanager
 from datetime import datetime
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 from coverlake.sources.tables import SCHEMAS, as_ddl, table_path
+from coverlake.sources.warehouse import Warehouse
+
+# Spreads even a few rows over all tasks, as happens to many rows.
+MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -19,12 +25,18 @@ _ARROW_TYPES = {
 }
 
 
-def write_tables(folder, **tables):
+def write_rows(path, name, rows):
+    """Write a list of dicts as one Parquet file in the schema of an input table."""
+    schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in SCHEMAS[name].items()])
+    Path(path).parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(rows, schema), path)
+    return str(path)
+
+
+def write_tables(folder, leave_out=(), **tables):
     """Write all input tables from lists of dicts. Unnamed tables are empty, unnamed values null."""
-    for name, columns in SCHEMAS.items():
-        schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in columns.items()])
-        rows = pa.Table.from_pylist(tables.get(name, []), schema)
-        pq.write_table(rows, table_path(folder, name))
+    for name in SCHEMAS.keys() - set(leave_out):
+        write_rows(table_path(folder, name), name, tables.get(name, []))
     return str(folder)
 
 
@@ -69,6 +81,16 @@ def table_of(spark, name, rows):
     return spark.createDataFrame(values, as_ddl(SCHEMAS[name]))
 
 
+def reopened(warehouse):
+    """The warehouse as a later application finds it: the same folders, but an empty catalog."""
+    return Warehouse(warehouse.spark, warehouse.root, f"later{uuid.uuid4().hex}_")
+
+
+def lose_storage(*arguments):
+    """Stands in for a write that fails."""
+    raise OSError("made-up loss of storage")
+
+
 def run_sql(statement, data_dir):
     """The result of a statement over the input tables in DuckDB, as an Arrow table."""
     with duckdb.connect() as connection:
@@ -77,7 +99,8 @@ def run_sql(statement, data_dir):
         return pa.table(connection.sql(statement).arrow())
 
 
-def _sort_key(row):
+def nulls_first(row):
+    """A key to sort rows by."""
     rounded = (round(value, 4) if isinstance(value, float) else value for value in row)
     return [(value is not None, value) for value in rounded]
 
@@ -85,7 +108,7 @@ def _sort_key(row):
 def rows_of(result):
     """The rows of a DataFrame or an Arrow table as sorted tuples, nulls first."""
     table = result if isinstance(result, pa.Table) else result.toArrow()
-    return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sort_key)
+    return sorted(zip(*(column.to_pylist() for column in table.columns)), key=nulls_first)
 
 
 def _is_same(left, right):
