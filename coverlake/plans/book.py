@@ -16,6 +16,7 @@ from coverlake.operators.latest import ARRIVAL_ORDER, standing_positions
 from coverlake.operators.rates import price
 from coverlake.operators.running import running_totals, slice_by_number
 from coverlake.operators.skew import find_hot_keys
+from coverlake.sources import files
 from coverlake.sources.tables import read_table
 from coverlake.sources.warehouse import Warehouse
 
@@ -43,14 +44,21 @@ class Book:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> "Book":
-        """The book of the input tables in a folder."""
-        return cls(lambda name: read_table(spark, data_dir, name))
+        """The book of the input tables in a folder, or of bronze if it is a warehouse's root."""
+        if not files.exists(spark, f"{data_dir}/bronze"):
+            return cls(lambda name: read_table(spark, data_dir, name))
+        warehouse = Warehouse(spark, data_dir)
+        return cls(lambda name: spark.read.parquet(warehouse.location(f"bronze.{name}")))
 
     @classmethod
     def from_bronze(cls, warehouse: Warehouse) -> "Book":
         """The book of a warehouse's bronze tables."""
         return cls(lambda name: warehouse.read(f"bronze.{name}"))
 
+    def sources(self, *columns: Column | str) -> dict[str, DataFrame]:
+        """The raw tables of both systems by name, or some of their columns."""
+        return {source: self.table(source).select(list(columns) or "*") for source in SOURCES}
+
     def conformed(self, source: str, *keep: Column | str) -> DataFrame:
         """The positions of one source table, with some of its raw columns."""
         return conform(self.table(source), MAPPINGS[source], keep)
@@ -93,7 +101,7 @@ class Book:
     def stages(self) -> dict[str, DataFrame]:
         """The rows after each stage of the silver build, in order."""
         return {
-            **{source: self.table(source) for source in SOURCES},
+            **self.sources(),
             "combined": self.positions,
             "after_rates": self.priced,
             "after_flags": self.flags.attach(self.priced),

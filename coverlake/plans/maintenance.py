@@ -131,8 +131,7 @@ class DailySilver:
 
     def catch_up(self, feed: DataFrame) -> None:
         """Take in the raw rows that have arrived since the last run, and rebuild their dates."""
-        unseen = self._unseen(feed)
-        arrived = conform(unseen, SOURCE1_MAPPING, ARRIVAL_ORDER)
+        arrived = identified(conform(self._unseen(feed), SOURCE1_MAPPING, ARRIVAL_ORDER))
         days = days_of(arrived, "snapshot_date")
         if not days:
             return
@@ -143,7 +142,7 @@ class DailySilver:
         self._warehouse.replace_partitions(self.TABLE, rebuilt.hint("rebalance", "snapshot_date"))
 
         # Noted last: a run that fails before this line is done again in full.
-        last_arrival = unseen.select(*ARRIVAL_ORDER).orderBy(*ARRIVAL_ORDER, ascending=False)
+        last_arrival = standing.select(*ARRIVAL_ORDER).orderBy(*ARRIVAL_ORDER, ascending=False)
         self._warehouse.replace(self.PROGRESS, last_arrival.limit(1))
 
     def read(self) -> DataFrame:

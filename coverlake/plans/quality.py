@@ -17,7 +17,7 @@ from coverlake.plans.book import SOURCES, Book, with_size
 from coverlake.plans.bronze import BRONZE_SCHEMAS
 from coverlake.plans.silver import RowCountMismatch
 from coverlake.sources.scratch import materialize
-from coverlake.sources.tables import Schema, read_table, table_path
+from coverlake.sources.tables import Schema, table_path
 from coverlake.sources.warehouse import Warehouse
 
 QUARANTINE_TABLE = "quality.quarantined_rows"
@@ -95,8 +95,7 @@ def quarantine(warehouse: Warehouse, sources: Mapping[str, DataFrame]) -> DataFr
 
 def quarantine_unreadable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the source rows that lack a value the enrichment needs, naming those columns."""
-    sources = {source: read_table(spark, data_dir, source) for source in SOURCES}
-    quarantined = quarantine(Warehouse.scratch(spark), sources)
+    quarantined = quarantine(Warehouse.scratch(spark), Book.from_folder(spark, data_dir).sources())
     return quarantined.select("origin", *REQUIRED_VALUES, "failed_columns")
 
 
@@ -105,7 +104,8 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each different value is parsed once, however often it occurs.
     """
-    texts = {source: read_table(spark, data_dir, source).drop("row_id") for source in SOURCES}
+    sources = Book.from_folder(spark, data_dir).sources()
+    texts = {source: raw.drop("row_id") for source, raw in sources.items()}
     value = F.col("value")
     gives_null = F.coalesce(
         *(
@@ -134,7 +134,7 @@ def date_shape_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The layouts in which onboarding dates arrive, and how many are readable once repaired."""
     since = F.col("client_since")
     return (
-        stack({source: read_table(spark, data_dir, source).select(since) for source in SOURCES})
+        stack(Book.from_folder(spark, data_dir).sources(since))
         .groupBy("origin", since)
         .count()
         .groupBy("origin", text_shape(since).alias("shape"))

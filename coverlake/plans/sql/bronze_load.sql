@@ -6,7 +6,10 @@ cells AS (
     UNION ALL
     SELECT 'source2', * FROM source2 UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
     UNION ALL
-    SELECT 'exchange_rates', * FROM (SELECT COLUMNS(*)::VARCHAR FROM loaded_rates)
+    SELECT 'exchange_rates', *
+    FROM (SELECT COLUMNS(*)::VARCHAR
+          FROM (SELECT * REPLACE (if(exchange_rate = 0, 0, exchange_rate) AS exchange_rate)
+                FROM loaded_rates))
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
     UNION ALL
     SELECT 'secured_flags', * FROM (SELECT COLUMNS(*)::VARCHAR FROM loaded_flags)

@@ -7,21 +7,19 @@ from coverlake.functions.dates import has_date_shape, read_repaired_date, repair
 from coverlake.operators.conform import CLIENT, stack
 from coverlake.operators.flags import SECURED
 from coverlake.operators.rates import RATE_KEY, price, price_at_latest_rate, rate_calendar
-from coverlake.plans.book import SOURCES, Book, with_size
-from coverlake.sources.tables import read_table
+from coverlake.plans.book import Book, with_size
 
 
 def date_format_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the onboarding date of each row of the first system has the shape ``yyyy-MM-dd``."""
-    return read_table(spark, data_dir, "source1").select(
-        "row_id", "client_since", has_date_shape(F.col("client_since")).alias("is_valid")
-    )
+    raw, since = Book.from_folder(spark, data_dir).table("source1"), F.col("client_since")
+    return raw.select("row_id", since, has_date_shape(since).alias("is_valid"))
 
 
 def date_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every malformed onboarding date, with the text and the date that its repair gives."""
     since = F.col("client_since")
-    raw = {source: read_table(spark, data_dir, source).select(CLIENT, since) for source in SOURCES}
+    raw = Book.from_folder(spark, data_dir).sources(CLIENT, since)
     repair = {
         "repaired_since": repair_date(since),
         "was_cut": repair_date(since) != since,
@@ -63,7 +61,7 @@ def convert_with_latest_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_rate_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rate in force on every calendar day for each currency, with suspicious jumps marked."""
-    return rate_calendar(read_table(spark, data_dir, "exchange_rates"))
+    return rate_calendar(Book.from_folder(spark, data_dir).rates)
 
 
 def attach_secured_flag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The few folder operations that the DataFrame API lacks, on whatever storage the cluster uses."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -46,10 +48,17 @@ def make_marker(spark: SparkSession, path: str) -> None:
     file_system.create(located, overwrite).close()
 
 
-def make_transient_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that goes away again when the application ends."""
-    file_system, located = _locate(spark, path)
-    if file_system.exists(located):
-        raise FileExistsError(path)
-    file_system.mkdirs(located)
-    file_system.deleteOnExit(located)
+class TemporaryFolder:
+    """A new folder with a unique name, which goes away when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent.rstrip('/')}/coverlake-{uuid.uuid4().hex}"
+        self._file_system, self._made = _locate(spark, self.path)
+        self._file_system.mkdirs(self._made)
+        self._file_system.deleteOnExit(self._made)
+
+    def remove(self) -> None:
+        """Remove the folder now, with what was put in it."""
+        recursive = True
+        self._file_system.delete(self._made, recursive)
+        self._file_system.cancelDeleteOnExit(self._made)

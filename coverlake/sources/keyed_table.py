@@ -38,9 +38,11 @@ class KeyedTable:
         """All stored rows."""
         return self._warehouse.read(self._table)
 
-    def rows_of(self, batch: DataFrame) -> DataFrame:
-        """The stored rows with the keys of a batch."""
-        return join_on(self.read(), batch, self._keys, "left_semi")
+    def read_for(self, batch: DataFrame) -> DataFrame:
+        """A small part of the stored rows, among them all that have the keys of a batch."""
+        recent = self._warehouse.read(self._recent)
+        from_base = join_on(self._warehouse.read(self._base), batch, self._keys, "left_semi")
+        return recent.unionByName(join_on(from_base, recent, self._keys, "left_anti"))
 
     def replace(self, rows: DataFrame) -> None:
         """Start the table anew from these rows."""
@@ -49,7 +51,7 @@ class KeyedTable:
             self._warehouse.replace(self._recent, base.limit(0))
 
     def merge(self, batch: DataFrame, resolve: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace stored rows, among them all with the batch's keys, by ``resolve(them, batch)``.
+        """Replace stored rows, at least those of the batch's keys, by ``resolve(them, batch)``.
 
         ``resolve`` must return rows for every key that it is given, or the base would show through.
         A deletion therefore stays as a row that readers filter out.
@@ -57,10 +59,9 @@ class KeyedTable:
         size_of = self._warehouse.size_in_bytes
         if size_of(self._recent) >= FOLD_SHARE * size_of(self._base):
             self.replace(resolve(self.read(), batch))
-            return
-        recent = self._warehouse.read(self._recent)
-        stored = self.rows_of(batch).unionByName(join_on(recent, batch, self._keys, "left_anti"))
-        self._warehouse.replace(self._recent, resolve(stored, batch).select(*self._schema))
+        else:
+            merged = resolve(self.read_for(batch), batch)
+            self._warehouse.replace(self._recent, merged.select(*self._schema))
 
     def upsert(self, batch: DataFrame, order: Sequence[str]) -> None:
         """Keep the highest row of each key by ``order``. Repeating a batch changes nothing."""

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +12,8 @@ from coverlake.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
@@ -23,10 +28,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder on shared storage that lasts as long as the application."""
-    folder = f"{shared_folder(spark).rstrip('/')}/coverlake-{uuid.uuid4().hex}"
-    files.make_transient_folder(spark, folder)
-    return folder
+    """A new folder on shared storage that lasts as long as the application or the current scope."""
+    if scope := _scope_folder.get():
+        return f"{scope}/{uuid.uuid4().hex}"
+    return files.TemporaryFolder(spark, shared_folder(spark)).path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give back the scratch space of a block at its end, as an application that never ends must."""
+    folder = files.TemporaryFolder(spark, shared_folder(spark))
+    token = _scope_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

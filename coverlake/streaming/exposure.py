@@ -76,7 +76,7 @@ class GroupExposure:
         repeated batch finds the same moves again and skips the totals that have them already.
         """
         offered = materialize(latest_per_key(positions, [CLIENT], NEWEST_LAST))
-        moves = _moves(self._holdings.rows_of(offered), offered)
+        moves = _moves(self._holdings.read_for(offered), offered)
         stamped = materialize(moves.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint")))
         self._totals.merge(stamped, partial(_add_once, batch_id=batch_id))
         self._holdings.upsert(offered, NEWEST_LAST)

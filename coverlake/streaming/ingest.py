@@ -1,8 +1,9 @@
 """Streams that pass rows on: into bronze, without resent copies, or enriched."""
 
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -10,25 +11,24 @@ from coverlake.operators.batches import cut_into_batches
 from coverlake.operators.conform import SOURCE1_MAPPING, conform
 from coverlake.plans.book import Book
 from coverlake.sources.layouts import SOURCE1_CSV
-from coverlake.sources.lines import restore_files, restored_file_name, scanned_file_name
+from coverlake.sources.lines import restore_files, with_archived_names, with_file_names
 from coverlake.sources.tables import SCHEMAS, SOURCE1_TEXT, read_table
 from coverlake.sources.warehouse import Warehouse
 from coverlake.streaming.feeds import DELIVERIES, replay_daily_feed
 from coverlake.streaming.sinks import BatchLog, append_to, drain, each_batch
 
 LANDED_TABLE = "bronze.source1_landed"
-FIRST_COPIES_TABLE = "bronze.source1_daily"
+FIRST_COPIES_TABLE = "live.first_copies"
 ENRICHED_TABLE = "live.enriched_positions"
 
 
 def ingest_files(
-    warehouse: Warehouse, folder: str, file_name: Column | None = None
+    warehouse: Warehouse, folder: str, named: Callable[[DataFrame], DataFrame] = with_file_names
 ) -> DataStreamWriter:
     """Append each CSV file of the first system that lands in a folder to bronze, once."""
     reader = warehouse.spark.readStream.schema(SOURCE1_CSV.text_schema)
     records = reader.options(**SOURCE1_CSV.options).csv(folder)
-    name = scanned_file_name() if file_name is None else file_name
-    return append_to(records.select(name.alias("file_name"), "*"), warehouse, LANDED_TABLE)
+    return append_to(named(records), warehouse, LANDED_TABLE)
 
 
 def first_copy_log(warehouse: Warehouse) -> BatchLog:
@@ -70,7 +70,7 @@ def stream_bronze_files(
     lines = read_table(spark, data_dir, "source1_lines")
     for delivery in cut_into_batches(lines, F.hash("file_name"), deliveries):
         restore_files(delivery, folder)
-        drain(ingest_files(warehouse, folder, restored_file_name()))
+        drain(ingest_files(warehouse, folder, partial(with_archived_names, lines=delivery)))
     return warehouse.read(LANDED_TABLE)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from coverlake.sources.scratch import scratch_scope
 from coverlake.sources.tables import Schema
 from coverlake.sources.warehouse import Warehouse
 
@@ -46,7 +47,12 @@ def each_batch(
     rows: DataFrame, warehouse: Warehouse, table: str, handle: BatchHandler
 ) -> DataStreamWriter:
     """Pass each batch and its number to ``handle``, which may get the last again after a stop."""
-    return _writer(rows, warehouse, table).outputMode("update").foreachBatch(handle)
+
+    def handle_and_tidy_up(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(warehouse.spark):
+            handle(batch, batch_id)
+
+    return _writer(rows, warehouse, table).outputMode("update").foreachBatch(handle_and_tidy_up)
 
 
 class BatchLog:

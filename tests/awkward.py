@@ -16,10 +16,10 @@ CLIENTS = [str(number) for number in range(1, 25)] + [
     *("0", "007", " 8 ", "9.9", "+3", "-4", "6991", "70000", "140000", "2147483647"),
     *("-2147483648", "2147483648", "C-12", "1e1", "１２", "", None),
 ]
-GROUPS = ["A"] * 6 + [*"BCDEFGH", "a", "A ", "", "é", "é", "～", "😀", 'x,"y"\n\\', None]
+GROUPS = ["A"] * 6 + [*"BCDEFGH", "a", "A ", "", "é", "e\u0301", "～", "😀", 'x,"y"\n\\', None]
 AMOUNTS = ["100000", "50000", "200000", "250000", "500000", "0.1", "0.2", "0.3", "1.005"] * 2 + [
     *("499999.7", "600000", "-200000", "-450000", "0", "-0", ".5", "5.", "1e3", " 12 "),
-    *("0.123456789", "1,5", "NaN", "Infinity", "1e15", "12d", "", None),
+    *("0.123456789", "1e-7", "1,5", "NaN", "Infinity", "1e15", "12d", "5\x00", "", None),
 ]
 CURRENCIES = ["EUR"] * 8 + ["USD"] * 5 + ["GBP", "JPY", "usd", "EUR ", "XXX", "", None]
 HEAD_COUNTS = ["-1", "0", "5", "99", "100", "999", "1000", "70000", "99.9", "50-99", "", None]
@@ -28,11 +28,13 @@ ONBOARDING = [
     *("1900-01-01", "0000-00-00", "0001-01-01", "9999-12-31", "2010-05-11\n", " 2010-05-11"),
     *("2010-05-11 10:00", "soon", "", None),
 ]
-SNAPSHOTS = [str(day) for day in DAYS] * 3 + ["2024-3-4", "2024-03-05T01", "2024-13-01", "", None]
+SNAPSHOTS = [str(day) for day in DAYS] * 3 + [
+    *("2024-3-4", "2024-03-05T01", "2024-13-01", "1582-10-10", "9999-12-31", "", None),
+]
 ANSWERS = ["Yes", "No", "Yes", "No", "yes", " No", "👍 ok", "", None]
 COUNTRIES = ["NL", "NL", "DE", " NL ", "日本", "a\r\nb", "c\r", '"', "\\", "#", "\\N", "", None]
 INDICATORS = ["Y"] * 6 + ["N", "N", "y", "?", "", None]
-RATES = [0.5, 1.0, 2.0, 0.9873, 10.0, 0.0, -1.0, float("nan"), float("inf"), 1e15, None]
+RATES = [0.5, 1.0, 2.0, 0.9873, 10.0, 0.0, -0.0, -1.0, float("nan"), float("inf"), 1e15, None]
 
 _SHARED = {
     "client_group": GROUPS,
@@ -57,6 +59,7 @@ _RATES = {
 }
 _FLAGS = {"client_number": CLIENTS, "client_secured_ind": INDICATORS}
 _MOMENTS = [datetime(2024, 3, 8) + timedelta(minutes=150 * step) for step in range(0, 130, 2)] + [
+    datetime(1969, 12, 31, 23, 30),
     datetime(2024, 3, 10, 2, 30),
     datetime(2024, 3, 19),
     datetime(2024, 3, 20),
@@ -98,8 +101,8 @@ def _files(rng, layout, pools):
             lines.append(_line(rng, values[:length], layout.separator) + rng.choice(["", "\r"]))
             lines += rng.choice([[]] * 12 + [[""], ["  \r"], [lines[0]], [layout.separator]])
         files[file_name] = lines
-    files["plain.csv"][0] = "﻿" + files["plain.csv"][0]
-    files["swapped.csv"][:0] = ["﻿", " "]
+    files["plain.csv"][0] = "\ufeff" + files["plain.csv"][0]
+    files["swapped.csv"][:0] = ["\ufeff", " "]
     rows = [
         {"file_name": file_name, "line_no": number, "line_text": text}
         for file_name, lines in files.items()

@@ -11,6 +11,8 @@ from coverlake.cli import main
 from coverlake.jobs import all_jobs
 from coverlake.plans.book import SILVER_SCHEMA
 from coverlake.plans.bronze import BRONZE_SCHEMAS, SchemaMismatch, load_bronze
+from coverlake.plans.controls import missing_rate_report
+from coverlake.plans.cover import group_cap_utilisation
 from coverlake.sources.export import read_export
 from tests.support import rows_of, write_rows
 
@@ -126,6 +128,14 @@ def test_a_bad_delivery_leaves_the_previous_load(warehouse, delivery, tmp_path,
     assert warehouse.read("bronze.source1").count() == 5
 
 
+def test_reports_run_on_a_loaded_warehouse(spark, warehouse, delivery):
+    load_bronze(warehouse, delivery)
+    used = group_cap_utilisation(spark, warehouse.root).select("client_group", "secured_total")
+    assert rows_of(used) == [("21", 500000), ("22", 1111.1)]
+    unconverted = rows_of(missing_rate_report(spark, warehouse.root))
+    assert unconverted == [("SEK", MONDAY, "unknown_currency", 1, 700.5)]
+
+
 def test_headers_of_real_files_can_be_checked(spark, tmp_path, capsys):
     (tmp_path / "swapped.csv").write_text("client_secured_ind;client_number\nY;1\n")
     main(["check-headers", str(tmp_path), "--feed", "secured_flags"])

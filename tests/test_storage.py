@@ -9,12 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from coverlake.operators.conform import CLIENT
+from coverlake.sources import files
 from coverlake.sources.export import IncompleteExport, export_csv, read_export
 from coverlake.sources.keyed_table import KeyedTable
 from coverlake.sources.layouts import FLAGS_CSV, read_csv
-from coverlake.sources.lines import read_lines, restore_files, restored_file_name
-from coverlake.sources.scratch import CHECKPOINT_SETTING, materialize, shared_folder
+from coverlake.sources.lines import read_lines, restore_files, with_archived_names
+from coverlake.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_scope, shared_folder
 from coverlake.sources.tables import SCHEMAS
 from tests.support import flag, numbered, reopened, rows_of, settings, table_of, write_rows
 
@@ -24,7 +24,7 @@ def numbers(spark, *values):
 
 
 def test_csv_records_are_read_by_position_and_never_lost(spark, tmp_path):
-    lines = ["﻿Who;What", "007;Y", "", "8", "x;N;surplus", '"9";"a;b"', '10;""']
+    lines = ["\ufeffWho;What", "007;Y", "", "8", "x;N;surplus", '"9";"a;b"', '10;""']
     (tmp_path / "flags.csv").write_bytes("\r\n".join(lines).encode())
     records = read_csv(spark, str(tmp_path), FLAGS_CSV)
     assert rows_of(records) == [(None, "N"), (7, "Y"), (8, None), (9, "a;b"), (10, None)]
@@ -40,11 +40,14 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
 
 def test_a_long_file_is_restored_in_parts_without_losing_records(spark, tmp_path):
     texts = ["", " ", "", "", "", "number;flag", *(f"{number};Y" for number in range(20))]
-    lines = numbered([{"file_name": "_a/é.csv", "line_text": text} for text in texts], "line_no", 1)
-    restore_files(table_of(spark, "flag_lines", lines), str(tmp_path), lines_per_part=4)
-    records = read_csv(spark, str(tmp_path), FLAGS_CSV).select(restored_file_name(), CLIENT)
+    name = "_no file system/takes this " + "é" * 300
+    rows = numbered([{"file_name": name, "line_text": text} for text in texts], "line_no", 1)
+    lines = table_of(spark, "flag_lines", rows)
+    restore_files(lines, str(tmp_path), lines_per_part=4)
+    records = read_csv(spark, str(tmp_path), FLAGS_CSV)
     assert len(records.inputFiles()) > 5
-    assert rows_of(records) == [("_a/é.csv", number) for number in range(20)]
+    assert rows_of(records) == [(number, "Y") for number in range(20)]
+    assert {row[0] for row in rows_of(with_archived_names(records, lines))} == {name}
 
 
 def test_an_export_is_standard_csv(spark, tmp_path):
@@ -87,6 +90,14 @@ def test_scratch_files_go_to_the_checkpoint_folder(spark, tmp_path):
     assert rows_of(stored) == [(1,)]
 
 
+def test_a_scope_gives_back_its_own_scratch_space_only(spark):
+    outside = materialize(numbers(spark, 1))
+    with scratch_scope(spark):
+        inside = materialize(numbers(spark, 2)).inputFiles()
+    assert inside and not any(files.exists(spark, name) for name in inside)
+    assert rows_of(outside) == [(1,)]
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
