@@ -11,6 +11,9 @@ kept out of the windows altogether, as all its rows share the same totals.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import takewhile
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,7 +29,6 @@ from coverlake.operators.running import (
     preceding_rows,
     range_start,
     running_totals,
-    slice_by_order,
 )
 from coverlake.operators.skew import HotKeys, find_hot_keys_by_level
 from coverlake.sources.scratch import materialize
@@ -67,27 +69,39 @@ def secured_claim() -> Column:
 class GroupCuts:
     """How the groups that share a cap are cut into pieces that fit a task.
 
-    ``slice_start`` is the lowest client number of a row's slice, and null in groups that stay
-    whole. A hot client is a slice of its own. Each expression is absent if no row needs it.
+    ``hot`` holds the hot groups, and then the hot slices of each width. The narrowest are clients.
     """
 
-    group: Sequence[str] = GROUP
-    slice_start: Column | None = None
-    is_hot_client: Column | None = None
+    group: Sequence[str]
+    hot: Sequence[HotKeys]
+
+    @property
+    def hot_groups(self) -> HotKeys:
+        """The groups that are cut."""
+        return self.hot[0]
+
+    @property
+    def has_hot_clients(self) -> bool:
+        """Whether some client is too large for a task even as a slice of its own."""
+        return all(self.hot)
+
+    def is_hot_client(self) -> Column:
+        """True on the rows of such clients."""
+        return reduce(and_, (level.matches for level in self.hot))
+
+    def slice(self, rows: DataFrame) -> DataFrame:
+        """Slice the hot groups. A row gets a narrower slice as long as all around it is hot."""
+        start, all_hot = None, F.lit(True)
+        for wider, width in zip(takewhile(bool, self.hot), _SLICE_WIDTHS):
+            all_hot &= wider.matches
+            start = F.when(all_hot, range_start(CLIENT, width)).otherwise(start)
+        return rows if start is None else rows.withColumn(SLICE, start)
 
 
 def plan_cuts(positions: DataFrame, group: Sequence[str] = GROUP) -> GroupCuts:
     """Decide how to cut the groups of some positions, which needn't be enriched yet."""
-    starts = [range_start(CLIENT, width) for width in _SLICE_WIDTHS]
-    hot = find_hot_keys_by_level(positions, [group, *([*group, start] for start in starts)])
-
-    # A row moves on to a narrower slice only as long as everything around it is hot.
-    slice_start, all_hot = None, F.lit(True)
-    for wider, start in zip(hot, starts):
-        all_hot &= wider.matches
-        if wider:
-            slice_start = F.when(all_hot, start).otherwise(slice_start)
-    return GroupCuts(group, slice_start, all_hot & hot[-1].matches if all(hot) else None)
+    slices = ([*group, range_start(CLIENT, width)] for width in _SLICE_WIDTHS)
+    return GroupCuts(group, find_hot_keys_by_level(positions, [group, *slices]))
 
 
 def allocate_cap(
@@ -109,21 +123,22 @@ def allocate_cap(
 
 def _with_totals(enriched: DataFrame, tie_break: Sequence[str], cuts: GroupCuts) -> DataFrame:
     """Add the total ``_through`` each client and, on its ``_first`` row, the total ``_before``."""
-    queue = [*cuts.group, SECURED]
-    rows = enriched.withColumns({_TURN: nulls_lowest(CLIENT), _CLAIM: secured_claim()})
-    if cuts.slice_start is None:
+    queue, is_hot = [*cuts.group, SECURED], cuts.hot_groups.matches
+    rows = cuts.slice(enriched).withColumns({_TURN: nulls_lowest(CLIENT), _CLAIM: secured_claim()})
+    if not cuts.hot_groups:
         return _totals_in_order(rows, queue, tie_break)
 
     piece = [*queue, SLICE]
-    rows = rows.withColumn(SLICE, cuts.slice_start)
-    openings = opening_balances(rows, queue, [_CLAIM])
-    if cuts.is_hot_client is None:
+    if not cuts.has_hot_clients:
+        openings = opening_balances(rows.where(is_hot).where(SECURED), queue, [_CLAIM])
         return _totals_in_order(_below(openings, rows), piece, tie_break)
 
-    openings = materialize(openings)
+    stored = materialize(rows.where(is_hot))
+    openings = opening_balances(stored.where(SECURED), queue, [_CLAIM])
+    others = _below(rows.where(~is_hot), stored.where(~cuts.is_hot_client()))
     return _below(
-        _totals_in_order(_below(openings, rows.where(~cuts.is_hot_client)), piece, tie_break),
-        _totals_of_hot_clients(rows.where(cuts.is_hot_client), openings, piece, tie_break),
+        _totals_in_order(_below(openings, others), piece, tie_break),
+        _totals_of_hot_clients(stored.where(cuts.is_hot_client()), openings, piece, tie_break),
     )
 
 
@@ -145,19 +160,19 @@ def _totals_in_order(rows: DataFrame, piece: Sequence[str], tie_break: Sequence[
 
 
 def _totals_of_hot_clients(
-    rows: DataFrame, openings: DataFrame, piece: Sequence[str], tie_break: Sequence[str]
+    stored: DataFrame, openings: DataFrame, piece: Sequence[str], tie_break: Sequence[str]
 ) -> DataFrame:
-    """Storing the rows gives each an address, which makes exactly one of equal rows the first."""
+    """Stored rows have an address, which makes exactly one of many equal rows the first."""
     rank = F.struct(*tie_break, "_metadata.row_index", "_metadata.file_name")
-    stored = materialize(rows.drop(_CLAIM)).withColumn("_rank", rank)
-    lowest = stored.where(SECURED).groupBy(*piece).agg(F.min("_rank").alias("_lowest"))
+    ranked = stored.withColumn("_rank", rank)
+    lowest = ranked.where(SECURED).groupBy(*piece).agg(F.min("_rank").alias("_lowest"))
     per_client = join_on(lowest, openings, piece).select(
         *piece,
         "_lowest",
         F.col(_CLAIM).alias("_before"),
         F.col(f"{_CLAIM}_closing").alias("_through"),
     )
-    matched = join_on(stored, materialize(per_client), piece, "left")
+    matched = join_on(ranked, materialize(per_client), piece, "left")
     return matched.withColumn("_first", F.col("_rank") == F.col("_lowest"))
 
 
@@ -166,19 +181,19 @@ def fill_cap(
     claim: Column,
     group: Sequence[str],
     order: Sequence[str],
-    hot: HotKeys,
     cap: float = CAP_EUR,
     used: Column | None = None,
 ) -> DataFrame:
     """Add ``secured_amount``: row by row, the lesser of the claim and what is left of the cap.
 
     Only positive claims are served, so no row gets more than it claims and no group more than the
-    cap. ``used`` is what the row's group had taken of its cap before any of these rows.
+    cap. ``used`` is what the row's group had taken of its cap before any of these rows. Slice the
+    rows first if a group can be large.
     """
-    asking = slice_by_order(rows.withColumn("_asked", F.when(claim > 0, claim)), hot, group, order)
-    summed = running_totals(asking.withColumn(_CLAIM, exact("_asked")), group, order, [_CLAIM])
+    asked = F.when(claim > 0, claim)
+    summed = running_totals(rows.withColumn(_CLAIM, exact(asked)), group, order, [_CLAIM])
     taken = exact_or_zero(f"{_CLAIM}_before")
     if used is not None:
         taken += exact_or_zero(used)
-    secured = F.least(F.coalesce("_asked", F.lit(0.0)), left_of_cap(taken, cap).cast("double"))
-    return summed.select(*rows.columns, secured.alias("secured_amount"))
+    secured = F.least(F.coalesce(asked, F.lit(0.0)), left_of_cap(taken, cap).cast("double"))
+    return summed.select(*rows.drop(SLICE).columns, secured.alias("secured_amount"))

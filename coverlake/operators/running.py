@@ -82,8 +82,7 @@ def opening_balances(rows: DataFrame, group: Sequence[str], amounts: Sequence[st
         for suffix, frame in frames.items()
     ]
     return (
-        rows.where(F.col(SLICE).isNotNull())
-        .groupBy(*group, SLICE)
+        rows.groupBy(*group, SLICE)
         .agg(*(F.sum(name).alias(name) for name in amounts))
         .select(*group, SLICE, *balances)
     )
@@ -101,7 +100,8 @@ def running_totals(
     sliced = SLICE in rows.columns
     kept = [name for name in rows.columns if name != SLICE]
     if sliced:
-        openings = opening_balances(rows, group, amounts).withColumn("_opens", F.lit(True))
+        in_slices = rows.where(F.col(SLICE).isNotNull())
+        openings = opening_balances(in_slices, group, amounts).withColumn("_opens", F.lit(True))
         rows = rows.unionByName(openings, allowMissingColumns=True)
         group, order = [*group, SLICE], [F.desc("_opens"), *order]
 

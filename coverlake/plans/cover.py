@@ -18,6 +18,7 @@ from coverlake.operators.joins import join_on
 from coverlake.operators.rates import apply_corrections, corrected_groups, price
 from coverlake.operators.sharing import share_equally, share_pro_rata
 from coverlake.plans.book import Book
+from coverlake.sources.scratch import materialize
 
 SCENARIO_CAPS = (100_000, 250_000, 500_000, 1_000_000)
 SCENARIO_SHOCKS = (-20, 0, 20)
@@ -146,7 +147,7 @@ def rate_correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     rates = {"old": book.rates, "new": apply_corrections(book.rates, corrections)}
     priced = stack({name: price(positions, table) for name, table in rates.items()}, "rates")
     amount, is_new = F.col("amount_eur"), F.col("rates") == "new"
-    clients = (
+    clients = materialize(
         book.flags.attach(priced)
         .groupBy(*GROUP, CLIENT)
         .agg(

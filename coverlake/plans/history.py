@@ -16,6 +16,7 @@ from coverlake.operators.latest import ARRIVAL_ORDER, identified
 from coverlake.operators.rates import RATE_KEY, day_rates, price_strictly
 from coverlake.operators.running import all_rows
 from coverlake.plans.book import Book, with_size
+from coverlake.sources.scratch import materialize
 from coverlake.sources.warehouse import Warehouse
 
 HISTORY_TABLE = "silver.client_history"
@@ -202,7 +203,7 @@ def snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     It exposes a delivery that is incomplete or in the wrong unit although each row looks right.
     """
     digits = F.length(F.floor(F.abs("original_amount"))).cast("string").alias("amount_digits")
-    counts = (
+    counts = materialize(
         with_size(Book.from_folder(spark, data_dir).daily)
         .select("snapshot_date", "original_currency", "country", "enterprise_size", digits)
         .dropna(subset=["snapshot_date"])

@@ -7,6 +7,7 @@ of Fellegi and Sunter, "A theory for record linkage" (1969).
 """
 
 from collections.abc import Sequence
+from itertools import starmap
 from math import prod
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,13 +47,13 @@ _PROFILE = (BLOCK, *DETAILS)
 def _fingerprints(rows: DataFrame) -> DataFrame:
     """Each row once per combination of details that it has, as ``kind`` and ``fingerprint``."""
 
-    def fingerprint(details: Sequence[str]) -> Column:
+    def fingerprint(kind: int, details: Sequence[str]) -> Column:
         present = F.lit(True)
         for name in details:
             present &= F.col(name).isNotNull()
-        return F.when(present, F.xxhash64(BLOCK, *details))
+        return F.when(present, F.xxhash64(F.lit(kind), BLOCK, *details))
 
-    each = F.posexplode(F.array([fingerprint(details) for details in _COMBINATIONS]))
+    each = F.posexplode(F.array(*starmap(fingerprint, enumerate(_COMBINATIONS))))
     return rows.select("*", each.alias("kind", "fingerprint")).dropna(subset=["fingerprint"])
 
 
@@ -77,7 +78,7 @@ def propose_clients(lost: DataFrame, known: DataFrame) -> DataFrame:
 
     Both inputs have ``BLOCK`` and the ``DETAILS``. All three are null if no client is likely.
     """
-    key = ["kind", "fingerprint"]
+    key = ["fingerprint"]
     wanted = materialize(_fingerprints(lost.select(*_PROFILE).distinct()))
     candidate = F.when(F.col("kind") < len(SIGNATURES), F.col("digits")).alias("candidate")
     tallies = (

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from coverlake.concurrency import side_by_side
 from coverlake.functions.dates import has_date_shape
-from coverlake.operators.allocation import CAP_EUR, fill_cap
+from coverlake.operators.allocation import CAP_EUR, fill_cap, plan_cuts
 from coverlake.operators.conform import CLIENT, GROUP, POSITION_COLUMNS, stack
 from coverlake.operators.flags import SECURED
 from coverlake.operators.rates import price_strictly
-from coverlake.operators.skew import find_hot_keys
+from coverlake.operators.running import slice_by_order
 from coverlake.plans.book import ENRICHED_SCHEMA, SILVER_SCHEMA, SOURCES, Book, with_size
 from coverlake.plans.bronze import BRONZE_SCHEMAS, link_bronze, load_bronze, unpack_delivery
 from coverlake.sources.export import export_csv, read_export
@@ -105,19 +105,18 @@ def strict_silver(book: Book, cap: float = CAP_EUR) -> DataFrame:
     Lookups can't multiply rows, an amount without a rate is null, a contradicted flag is unknown,
     and no row is secured above its own amount.
     """
-    flagged, hot = side_by_side(
+    flagged, cuts = side_by_side(
         book.positions.sparkSession,
         lambda: book.flags.attach_agreed(price_strictly(book.positions, book.rates)),
-        lambda: find_hot_keys(book.positions, GROUP),
-    )
-    return fill_cap(
-        with_size(flagged).select(*ENRICHED_SCHEMA),
-        claim=F.when(F.col(SECURED), F.col("amount_eur")),
-        group=GROUP,
-        order=[CLIENT, *(name for name in POSITION_COLUMNS if name not in (*GROUP, CLIENT))],
-        hot=hot,
-        cap=cap,
+        lambda: plan_cuts(book.positions),
     )
+    enriched = with_size(flagged).select(*ENRICHED_SCHEMA)
+    order = [CLIENT, *(name for name in POSITION_COLUMNS if name not in (*GROUP, CLIENT))]
+    if cuts.has_hot_clients:
+        sliced = slice_by_order(enriched, cuts.hot_groups, GROUP, order)
+    else:
+        sliced = cuts.slice(enriched)
+    return fill_cap(sliced, F.when(F.col(SECURED), F.col("amount_eur")), GROUP, order, cap)
 
 
 def publish_strict_silver(warehouse: Warehouse, cap: float = CAP_EUR) -> DataFrame:

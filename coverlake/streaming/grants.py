@@ -19,6 +19,7 @@ from coverlake.operators.flags import SECURED
 from coverlake.operators.joins import join_on
 from coverlake.operators.latest import ARRIVAL_ORDER, first_per_key, identified
 from coverlake.operators.rates import price_strictly
+from coverlake.operators.running import slice_by_order
 from coverlake.operators.skew import find_hot_keys
 from coverlake.plans.book import Book
 from coverlake.sources.scratch import materialize
@@ -53,11 +54,10 @@ def serve_claims(grants: BatchLog, claims: DataFrame, batch_id: int, cap: float
         lambda: find_hot_keys(firsts, GROUP_DAY),
     )
     earlier = grants.read_days(days).where(F.col(BATCH_ID) < batch_id)
-    taken = earlier.groupBy(*GROUP_DAY).agg(exact_sum("amount_eur").alias("claimed_earlier"))
+    taken = earlier.groupBy(*GROUP_DAY).agg(exact_sum("amount_eur").alias("taken"))
     waiting = join_on(join_on(firsts, earlier, _CLAIMANT, "left_anti"), taken, GROUP_DAY, "left")
-    served = fill_cap(
-        waiting, F.col("amount_eur"), GROUP_DAY, ARRIVAL_ORDER, hot, cap, F.col("claimed_earlier")
-    )
+    sliced = slice_by_order(waiting, hot, GROUP_DAY, ARRIVAL_ORDER)
+    served = fill_cap(sliced, F.col("amount_eur"), GROUP_DAY, ARRIVAL_ORDER, cap, F.col("taken"))
     grants.write(served, batch_id)
 
 

@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from coverlake.functions.money import exact
-from coverlake.operators.allocation import CAP_EUR, GroupCuts, allocate_cap, fill_cap, plan_cuts
+from coverlake.operators.allocation import CAP_EUR, allocate_cap, fill_cap, plan_cuts
 from coverlake.operators.conform import CLIENT, GROUP
 from coverlake.operators.flags import SECURED
+from coverlake.operators.running import slice_by_order
 from coverlake.operators.sharing import share_equally
 from coverlake.operators.skew import MIN_ROWS_SETTING, find_hot_keys
 from tests.support import MANY_TASKS, nulls_first, rows_of, settings
@@ -46,7 +47,7 @@ def euros(thousands):
 def test_worked_examples(spark, example):
     expected = [(*row[:3], *map(euros, row[3:])) for row in EXAMPLES[example]]
     enriched = spark.createDataFrame([row[:4] for row in expected], SCHEMA)
-    allocated = allocate_cap(enriched, ["amount_eur"], cuts=GroupCuts())
+    allocated = allocate_cap(enriched, ["amount_eur"])
     assert Counter(rows_of(allocated)) == Counter(expected)
 
 
@@ -76,21 +77,20 @@ def random_book(seed, hot_clients):
 
 
 @pytest.mark.parametrize(
-    "hot_clients, has_hot_client",
+    "hot_clients, hot_levels",
     [
-        pytest.param(range(-(2**31), 2**31, 10**7), False, id="scattered"),
-        pytest.param(range(0, 70_000, 300), False, id="in one wide range"),
-        pytest.param(range(200, 400), False, id="consecutive"),
-        pytest.param([None, 5, 300, 70_000] * 40 + [*range(0, 10**5, 999)], True, id="few"),
+        pytest.param(range(-(2**31), 2**31, 10**7), 1, id="scattered"),
+        pytest.param(range(0, 70_000, 300), 2, id="in one wide range"),
+        pytest.param(range(200, 400), 3, id="consecutive"),
+        pytest.param([None, 5, 300, 70_000] * 40 + [*range(0, 10**5, 999)], 4, id="few"),
     ],
 )
-def test_cut_groups_agree_with_a_plain_loop(spark, hot_clients, has_hot_client):
+def test_cut_groups_agree_with_a_plain_loop(spark, hot_clients, hot_levels):
     rows = random_book(5, hot_clients)
     enriched = spark.createDataFrame(rows, SCHEMA)
     with settings(spark, CUT_EVERYTHING):
         cuts = plan_cuts(enriched)
-    assert cuts.slice_start is not None
-    assert (cuts.is_hot_client is not None) == has_hot_client
+    assert sum(map(bool, cuts.hot)) == hot_levels
     allocated = allocate_cap(enriched, ["amount_eur"], 10, cuts)
     assert Counter(rows_of(allocated)) == Counter(by_plain_loop(rows, 10))
 
@@ -119,8 +119,8 @@ def test_no_task_gets_a_whole_hot_group(spark, hot_client, strict):
     book = lopsided_book(spark, hot_client)
     with settings(spark, CUT_EVERYTHING | MANY_TASKS):
         if strict:
-            hot = find_hot_keys(book, GROUP)
-            allocated = fill_cap(book, F.col("amount_eur"), GROUP, [CLIENT], hot)
+            sliced = slice_by_order(book, find_hot_keys(book, GROUP), GROUP, [CLIENT])
+            allocated = fill_cap(sliced, F.col("amount_eur"), GROUP, [CLIENT])
         else:
             allocated = allocate_cap(book, ["amount_eur"])
         tasks = allocated.select("*", F.spark_partition_id().alias("task")).toArrow().to_pandas()
