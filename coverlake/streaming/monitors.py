@@ -1,7 +1,8 @@
 """Running figures on the daily feed.
 
 Neither aggregation has a watermark, because no row may be dropped for being late. Their state is
-one row per date and currency, or per hour, and doesn't grow with the number of positions.
+one row per date and currency, or per hour, and doesn't grow with the number of positions. Start
+them with few shuffle partitions, as Spark commits a state file for each of these in every batch.
 """
 
 from pyspark.sql import DataFrame, SparkSession
