@@ -40,22 +40,26 @@ def is_home_currency() -> Column:
     return F.col("original_currency").eqNullSafe(HOME_CURRENCY)
 
 
-def _converted() -> Column:
-    return at_rate(F.col("original_amount"), F.col("exchange_rate"))
-
-
 def _converted_unless_home() -> Column:
-    return F.when(is_home_currency(), F.col("original_amount")).otherwise(_converted())
+    amount = F.col("original_amount")
+    return F.when(is_home_currency(), amount).otherwise(at_rate(amount, F.col("exchange_rate")))
 
 
-def price(positions: DataFrame, rates: DataFrame) -> DataFrame:
+def price(
+    positions: DataFrame,
+    rates: DataFrame,
+    amount: str = "original_amount",
+    currency: str = "original_currency",
+    day: str = "snapshot_date",
+) -> DataFrame:
     """Add ``exchange_rate`` and ``amount_eur`` by the rate of the exact currency and day.
 
     Without a rate the amount passes unchanged, whatever its currency; euros rely on that. A rate
     that is listed twice gives the position twice.
     """
-    matched = look_up(positions, listed_rates(rates), RATE_KEY)
-    return matched.withColumn("amount_eur", F.coalesce(_converted(), F.col("original_amount")))
+    keyed = listed_rates(rates).toDF(currency, day, "exchange_rate")
+    in_euros = F.coalesce(at_rate(F.col(amount), F.col("exchange_rate")), amount)
+    return look_up(positions, keyed, [currency, day]).withColumn("amount_eur", in_euros)
 
 
 def price_strictly(positions: DataFrame, rates: DataFrame) -> DataFrame:

@@ -80,6 +80,7 @@ def approx_heavy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         .positions.dropna(subset=["client_group"])
         .groupBy(_merger())
         .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        # A constant key yields no row without input, where merging nothing would fail.
         .groupBy(F.lit("all"))
         .agg(merged.alias("sketch"), F.sum("rows").alias("total_rows"))
         .select(F.inline(frequent), "total_rows")

@@ -38,9 +38,10 @@ SIGNATURES = {
     ("original_amount", "number_of_employees"): 0.01,
 }
 LEAST_CONFIDENCE = 0.2
+PROPOSAL = ("proposed_client_number", "confidence", "matched_on")
 
 # Single details give the frequency of each value, and the empty combination the number of rows.
-_COMBINATIONS = (*SIGNATURES, *zip(DETAILS), ())
+_COMBINATIONS = (*SIGNATURES, *((name,) for name in DETAILS), ())
 _PROFILE = (BLOCK, *DETAILS)
 
 
@@ -57,6 +58,24 @@ def _fingerprints(rows: DataFrame) -> DataFrame:
     return rows.select("*", each.alias("kind", "fingerprint")).dropna(subset=["fingerprint"])
 
 
+def _tallies(known: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Per wanted fingerprint, how many known rows and clients have it, and which client most."""
+    fingerprints = wanted.select("fingerprint").distinct()
+    candidate = F.when(F.col("kind") < len(SIGNATURES), F.col("digits")).alias("candidate")
+    tally = F.struct(
+        F.sum("count").alias("rows"),
+        F.count("candidate").alias("clients"),
+        F.max_by("candidate", F.struct("count", -F.col("candidate"))).alias("likeliest"),
+    )
+    return (
+        join_on(_fingerprints(known.select(*_PROFILE)), fingerprints, ["fingerprint"])
+        .groupBy("fingerprint", candidate)
+        .count()
+        .groupBy("fingerprint")
+        .agg(tally.alias("tally"))
+    )
+
+
 def _proposal(signature: tuple[str, ...]) -> Column:
     """The client that a signature points to, from a row's ``evidence`` by kind of combination."""
 
@@ -78,32 +97,18 @@ def propose_clients(lost: DataFrame, known: DataFrame) -> DataFrame:
 
     Both inputs have ``BLOCK`` and the ``DETAILS``. All three are null if no client is likely.
     """
-    key = ["fingerprint"]
     wanted = materialize(_fingerprints(lost.select(*_PROFILE).distinct()))
-    candidate = F.when(F.col("kind") < len(SIGNATURES), F.col("digits")).alias("candidate")
-    tallies = (
-        join_on(_fingerprints(known.select(*_PROFILE)), wanted.select(key).distinct(), key)
-        .groupBy(*key, candidate)
-        .count()
-        .groupBy(key)
-        .agg(
-            F.struct(
-                F.sum("count").alias("rows"),
-                F.count("candidate").alias("clients"),
-                F.max_by("candidate", F.struct("count", -F.col("candidate"))).alias("likeliest"),
-            ).alias("tally")
-        )
-    )
+    # A profile has one fingerprint of each kind, which bounds the list.
+    evidence = F.map_from_entries(F.collect_list(F.struct("kind", "tally")))
     proposals = (
-        join_on(wanted, tallies, key)
+        join_on(wanted, _tallies(known, wanted), ["fingerprint"])
         .groupBy(*_PROFILE)
-        .agg(F.map_from_entries(F.collect_list(F.struct("kind", "tally"))).alias("evidence"))
+        .agg(evidence.alias("evidence"))
         .select(*_PROFILE, F.greatest(*map(_proposal, SIGNATURES)).alias("best"))
-        .where(F.col("best.confidence") >= LEAST_CONFIDENCE)
-    )
-    return join_on(lost, proposals, _PROFILE, "left").select(
-        *lost.columns, "best.proposed_client_number", "best.confidence", "best.matched_on"
     )
+    likely = F.when(F.col("best.confidence") >= LEAST_CONFIDENCE, F.col("best"))
+    added = (likely[name].alias(name) for name in PROPOSAL)
+    return join_on(lost, proposals, _PROFILE, "left").select(*lost.columns, *added)
 
 
 def recover_lost_client_numbers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The make-up of the whole book: by segment, by group, by year of onboarding and by cluster."""
 
+from collections import Counter
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,8 +20,28 @@ from coverlake.sources.scratch import materialize
 
 CUBE_DIMENSIONS = ("source_system", "country", "enterprise_size", SECURED)
 
-_SIZES = (*SIZE_LIMITS, LARGE)
-_FLAGS = (True, False, None)
+# One bit for each combination of the last two dimensions.
+_BITS = {
+    (size, flag): 1 << place
+    for place, (size, flag) in enumerate(product([*SIZE_LIMITS, LARGE], [True, False, None]))
+}
+
+
+def _own_bit() -> Column:
+    sizes, flags = F.col("enterprise_size"), F.col(SECURED)
+    fits = ((sizes == size) & flags.eqNullSafe(flag) for size, flag in _BITS)
+    return F.coalesce(*map(F.when, fits, _BITS.values()))
+
+
+def _cells_by_size_and_flag() -> Column:
+    """The cube of the last two dimensions as an array, each cell with the bits that it covers."""
+    covered = Counter()
+    for (size, flag), bit in _BITS.items():
+        for level, values in enumerate(product([size, None], [flag, None])):
+            covered[(level, *values)] += bit
+    cells = F.array([F.struct(*map(F.lit, (*cell, bits))) for cell, bits in covered.items()])
+    fields = f"low_level int, enterprise_size string, {SECURED} boolean, cell_bits int"
+    return cells.cast(f"array<struct<{fields}>>")
 
 
 def _clients_per_cube_cell(enriched: DataFrame) -> DataFrame:
@@ -30,33 +51,17 @@ def _clients_per_cube_cell(enriched: DataFrame) -> DataFrame:
     have only nine combinations, so those of a client fit in a bit set. That leaves four levels to
     shuffle, and the others are read off the counted bit sets.
     """
-    bits = {pair: 1 << place for place, pair in enumerate(product(_SIZES, _FLAGS))}
-    own_bit = F.coalesce(
-        *(
-            F.when((F.col("enterprise_size") == size) & F.col(SECURED).eqNullSafe(flag), bit)
-            for (size, flag), bit in bits.items()
-        )
-    )
-    cells = [
-        F.struct(
-            F.lit(2 * (sizes == _SIZES) + (flags == _FLAGS)).alias("low_level"),
-            F.lit(None if sizes == _SIZES else sizes[0]).cast("string").alias("enterprise_size"),
-            F.lit(None if flags == _FLAGS else flags[0]).cast("boolean").alias(SECURED),
-            F.lit(sum(bits[pair] for pair in product(sizes, flags))).alias("cell_bits"),
-        )
-        for sizes, flags in product([*zip(_SIZES), _SIZES], [*zip(_FLAGS), _FLAGS])
-    ]
     system, country = CUBE_DIMENSIONS[:2]
     levels = [[CLIENT, system, country], [CLIENT, system], [CLIENT, country], [CLIENT]]
     level_id = (4 * F.col("high_level") + F.col("low_level")).cast("int")
     return (
         enriched.dropna(subset=[CLIENT])
-        .select(CLIENT, system, country, own_bit.alias("bits"))
+        .select(CLIENT, system, country, _own_bit().alias("bits"))
         .groupingSets(levels, CLIENT, system, country)
         .agg(F.grouping_id().alias("high_level"), F.bit_or("bits").alias("bits"))
         .groupBy("high_level", system, country, "bits")
         .count()
-        .select("*", F.inline(F.array(cells)))
+        .select("*", F.inline(_cells_by_size_and_flag()))
         .where(F.col("bits").bitwiseAND(F.col("cell_bits")) != 0)
         .groupBy(level_id.alias("level_id"), *CUBE_DIMENSIONS)
         .agg(F.sum("count").alias("client_count"))

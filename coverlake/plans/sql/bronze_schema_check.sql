@@ -13,6 +13,7 @@ SELECT table_name, column_name,
        replace(lower(column_type), 'varchar', 'string') AS actual_type,
        expected_type = actual_type AS type_ok,
        CASE WHEN expected_type = 'int'
-            THEN (SELECT count(client_number) - count(read_integer(client_number)) FROM secured_flags)
+            THEN (SELECT count(client_number) - count(read_integer(client_number))
+                  FROM secured_flags)
             ELSE 0 END AS lost_values
 FROM stored

@@ -9,7 +9,8 @@ filled AS (
     SELECT c.original_currency AS currency, calendar_date,
            arg_max(exchange_rate, snapshot_date) AS exchange_rate, max(snapshot_date) AS rate_date
     FROM calendar AS c
-    JOIN day_rates AS r ON r.original_currency = c.original_currency AND snapshot_date <= calendar_date
+    JOIN day_rates AS r
+        ON r.original_currency = c.original_currency AND snapshot_date <= calendar_date
     GROUP BY ALL
 )
 SELECT *, coalesce(exchange_rate > 2 * lag(exchange_rate) OVER by_day

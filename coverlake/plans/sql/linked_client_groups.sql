@@ -10,12 +10,16 @@ links AS (
 reached (start_group, client_group) AS (
     SELECT DISTINCT client_group, client_group FROM members
     UNION
-    SELECT start_group, there FROM reached JOIN links ON here = client_group WHERE there > start_group
+    SELECT start_group, there FROM reached JOIN links ON here = client_group
+    WHERE there > start_group
+),
+clustered AS (
+    SELECT client_group, min(start_group) AS cluster_id FROM reached GROUP BY client_group
 ),
-clustered AS (SELECT client_group, min(start_group) AS cluster_id FROM reached GROUP BY client_group),
 sizes AS (
     SELECT cluster_id, count(DISTINCT client_group) AS group_count,
            count(DISTINCT client) AS client_count
     FROM clustered JOIN members USING (client_group) GROUP BY cluster_id
 )
-SELECT client_group, cluster_id, group_count, client_count FROM clustered JOIN sizes USING (cluster_id)
+SELECT client_group, cluster_id, group_count, client_count
+FROM clustered JOIN sizes USING (cluster_id)

@@ -10,7 +10,8 @@ changed_silver AS (
     SELECT * FROM silver
 ),
 both_states AS (
-    SELECT client_group, client_number, as_decimal(secured_amount) AS earlier, 0 AS later FROM silver
+    SELECT client_group, client_number, as_decimal(secured_amount) AS earlier, 0 AS later
+    FROM silver
     UNION ALL
     SELECT client_group, client_number, 0, as_decimal(secured_amount) FROM changed_silver
 )

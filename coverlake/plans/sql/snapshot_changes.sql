@@ -1,6 +1,7 @@
 WITH $positions,
 steps AS (
-    SELECT snapshot_date AS later_day, lag(snapshot_date) OVER (ORDER BY snapshot_date) AS earlier_day
+    SELECT snapshot_date AS later_day,
+           lag(snapshot_date) OVER (ORDER BY snapshot_date) AS earlier_day
     FROM (SELECT DISTINCT snapshot_date FROM standing)
     QUALIFY earlier_day IS NOT NULL
 ),

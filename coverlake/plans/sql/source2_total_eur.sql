@@ -1,2 +1,3 @@
 WITH $positions, $lookups, $enriched
-SELECT sum(as_decimal(amount_eur))::DOUBLE AS total_eur FROM enriched WHERE source_system = 'Source2'
+SELECT sum(as_decimal(amount_eur))::DOUBLE AS total_eur
+FROM enriched WHERE source_system = 'Source2'

@@ -2,13 +2,15 @@
 running AS (
     SELECT *,
            sum(as_decimal(amount_eur)) OVER (queue RANGE UNBOUNDED PRECEDING) AS through,
-           sum(as_decimal(amount_eur)) OVER (queue RANGE UNBOUNDED PRECEDING EXCLUDE GROUP) AS below,
+           sum(as_decimal(amount_eur)) OVER (queue RANGE UNBOUNDED PRECEDING EXCLUDE GROUP)
+               AS below,
            row_number() OVER (
                PARTITION BY client_group, cap_day, client_secured_ind, client_number
                ORDER BY precedence, source_system NULLS FIRST, original_amount NULLS FIRST,
                         original_currency NULLS FIRST, number_of_employees NULLS FIRST,
                         onboarding_date NULLS FIRST, loan_check NULLS FIRST, country NULLS FIRST,
-                        discount_check NULLS FIRST, snapshot_date NULLS FIRST, amount_eur NULLS FIRST
+                        discount_check NULLS FIRST, snapshot_date NULLS FIRST,
+                        amount_eur NULLS FIRST
            ) AS place
     FROM claimants
     WINDOW queue AS (

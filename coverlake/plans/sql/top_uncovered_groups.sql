@@ -1,7 +1,8 @@
 WITH $positions, $lookups, $enriched, $silver,
 clients AS (
     SELECT client_group, client_number,
-           sum(coalesce(as_decimal(amount_eur), 0) - coalesce(as_decimal(secured_amount), 0)) AS bare
+           sum(coalesce(as_decimal(amount_eur), 0) - coalesce(as_decimal(secured_amount), 0))
+               AS bare
     FROM silver WHERE client_group IS NOT NULL GROUP BY ALL
 )
 SELECT (row_number() OVER (ORDER BY sum(bare) DESC, client_group))::INT AS rank_no,

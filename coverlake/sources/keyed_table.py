@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from coverlake.operators.joins import join_on
 from coverlake.operators.latest import latest_per_key
@@ -12,6 +12,8 @@ from coverlake.sources.warehouse import Warehouse
 # The size of the recent part, as a share of the base, from which the two are folded into one.
 FOLD_SHARE = 0.5
 
+Resolver = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 class KeyedTable:
     """A large ``base`` and a small ``recent`` part, whose keys override it, behind one view.
@@ -50,15 +52,16 @@ class KeyedTable:
         if self._warehouse.size_in_bytes(self._recent):
             self._warehouse.replace(self._recent, base.limit(0))
 
-    def merge(self, batch: DataFrame, resolve: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    def merge(self, batch: DataFrame, resolve: Resolver, keep: Column | None = None) -> None:
         """Replace stored rows, at least those of the batch's keys, by ``resolve(them, batch)``.
 
         ``resolve`` must return rows for every key that it is given, or the base would show through.
-        A deletion therefore stays as a row that readers filter out.
+        A deletion therefore stays as a row, until a fold drops the rows that don't meet ``keep``.
         """
         size_of = self._warehouse.size_in_bytes
         if size_of(self._recent) >= FOLD_SHARE * size_of(self._base):
-            self.replace(resolve(self.read(), batch))
+            merged = resolve(self.read(), batch)
+            self.replace(merged if keep is None else merged.where(keep))
         else:
             merged = resolve(self.read_for(batch), batch)
             self._warehouse.replace(self._recent, merged.select(*self._schema))

@@ -78,7 +78,8 @@ class GroupExposure:
         offered = materialize(latest_per_key(positions, [CLIENT], NEWEST_LAST))
         moves = _moves(self._holdings.read_for(offered), offered)
         stamped = materialize(moves.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint")))
-        self._totals.merge(stamped, partial(_add_once, batch_id=batch_id))
+        is_needed = (F.col("client_count") > 0) | (F.col(BATCH_ID) == batch_id)
+        self._totals.merge(stamped, partial(_add_once, batch_id=batch_id), keep=is_needed)
         self._holdings.upsert(offered, NEWEST_LAST)
 
     def read(self) -> DataFrame:

@@ -61,9 +61,7 @@ def enrich_arrivals(warehouse: Warehouse, feed: DataFrame, lookups: Book) -> Dat
     return append_to(lookups.enrich(positions).drop("exchange_rate"), warehouse, ENRICHED_TABLE)
 
 
-def stream_bronze_files(
-    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
-) -> DataFrame:
+def stream_bronze_files(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
     """Let the archived files land in several deliveries, and return the bronze table they fill."""
     warehouse = Warehouse.scratch(spark)
     folder = warehouse.folder("landing/source1")

@@ -5,8 +5,11 @@ from collections import Counter
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
+from coverlake.functions.codes import decode_indicator
 from coverlake.operators.flags import SecuredFlags
+from coverlake.operators.joins import look_up
 from coverlake.operators.rates import price, price_at_latest_rate, price_strictly
 from coverlake.sources.tables import SCHEMAS, as_ddl
 from tests.support import flag, rows_of, settings, table_of
@@ -65,6 +68,17 @@ def test_the_latest_rate_bridges_gaps_forwards_only(spark):
     assert converted(spark, price_at_latest_rate) == [case[3] for case in CONVERSIONS]
 
 
+def test_the_lookups_work_on_other_columns_too(spark):
+    invoices = spark.createDataFrame(
+        [("c1", 100.0, "USD", FRIDAY), ("c2", 5.0, "EUR", FRIDAY)], ["who", "net", "unit", "due"]
+    )
+    rates = spark.createDataFrame([(0, *RATES[0])], as_ddl(SCHEMAS["exchange_rates"]))
+    listing = spark.createDataFrame([("c1", "Y")], ["who", "insured"])
+    matched = look_up(price(invoices, rates, "net", "unit", "due"), listing, ["who"])
+    enriched = matched.select("who", "amount_eur", decode_indicator(F.col("insured")))
+    assert rows_of(enriched) == [("c1", 95.0, True), ("c2", 5.0, None)]
+
+
 def clients(spark, numbers):
     return spark.createDataFrame(list(zip(numbers)), "client_number int")
 
