@@ -106,17 +106,18 @@ def exposure_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*GROUP)
         .agg(exact_sum("amount_eur").alias("exposure"), F.lit(1).cast("long").alias("groups"))
         .where(F.col("exposure") > 0)
+        .withColumn("total_eur", F.col("exposure").cast("double"))
     )
-    ranking = [F.desc("exposure"), *GROUP]
+    # Doubles sort in the same order and much faster, so the decimals only settle their ties.
+    ranking = [F.desc("total_eur"), F.desc("exposure"), *GROUP]
     sliced = slice_by_order(groups, HotKeys.everything(), [], ranking)
-    own, so_far, whole = (
-        F.col(name).cast("double") for name in ("exposure", "exposure_through", "exposure_overall")
-    )
+    so_far = F.col("exposure_through").cast("double")
+    whole = F.col("exposure_overall").cast("double")
     return running_totals(sliced, [], ranking, ["exposure", "groups"]).select(
         *GROUP,
         F.col("groups_through").alias("rank_no"),
-        own.alias("total_eur"),
-        (own / whole).alias("book_share"),
+        "total_eur",
+        (F.col("total_eur") / whole).alias("book_share"),
         (so_far / whole).alias("cumulative_share"),
     )
 
