@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from coverlake.functions.money import exact, exact_or_zero
 from coverlake.operators.conform import CLIENT, GROUP
 from coverlake.operators.flags import SECURED
-from coverlake.operators.joins import join_on
+from coverlake.operators.joins import join_on, stored_lookup
 from coverlake.operators.running import (
     SLICE,
     nulls_lowest,
@@ -172,7 +172,7 @@ def _totals_of_hot_clients(
         F.col(_CLAIM).alias("_before"),
         F.col(f"{_CLAIM}_closing").alias("_through"),
     )
-    matched = join_on(ranked, materialize(per_client), piece, "left")
+    matched = join_on(ranked, stored_lookup(per_client), piece, "left")
     return matched.withColumn("_first", F.col("_rank") == F.col("_lowest"))
 
 

@@ -1,9 +1,8 @@
 """Sets of client numbers, packed into bits.
 
 A lookup with a row per client grows with the positions, and joining it shuffles them all. Packed,
-one row answers for a block of 512 consecutive numbers and a client takes a byte or two. Once the
-packed rows are stored, Spark goes by their real size: it broadcasts them while they are under its
-threshold and shuffles by block beyond that.
+one row answers for a block of 512 consecutive numbers and a client takes a byte or two. That keeps
+it small enough to broadcast for millions of clients; beyond the limit it is shuffled by block.
 """
 
 from collections.abc import Mapping, Sequence

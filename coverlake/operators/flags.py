@@ -9,9 +9,8 @@ from coverlake.functions.codes import NO, YES, decode_indicator
 from coverlake.functions.parsing import read_integer
 from coverlake.operators.client_sets import look_up_members, mark_members, pack_clients
 from coverlake.operators.conform import CLIENT, CLIENT_DAY
-from coverlake.operators.joins import in_force_on, join_on, look_up
+from coverlake.operators.joins import in_force_on, join_on, look_up, stored_lookup
 from coverlake.operators.latest import latest_per_key
-from coverlake.sources.scratch import materialize
 
 SECURED = "client_secured_ind"
 
@@ -101,15 +100,15 @@ class SecuredFlags:
         }
         both = self._entries.unionByName(deciding_changes(changes), allowMissingColumns=True)
         after = F.when(F.col("has_change"), F.col("_changed_to")).otherwise(F.col("was_secured"))
-        marked = mark_members(positions, materialize(pack_clients(both, sets)))
+        marked = mark_members(positions, stored_lookup(pack_clients(both, sets)))
         return marked.withColumn("is_secured", after).drop("_changed_to")
 
     @cached_property
     def _by_indicator(self) -> DataFrame:
         packed = pack_clients(self._entries, {"_listed": F.lit(True)}, by=[SECURED])
-        return materialize(packed.withColumn(SECURED, decode_indicator(F.col(SECURED))))
+        return stored_lookup(packed.withColumn(SECURED, decode_indicator(F.col(SECURED))))
 
     @cached_property
     def _yes_and_no(self) -> DataFrame:
         sets = {"_yes": F.col(SECURED) == YES, "_no": F.col(SECURED) == NO}
-        return materialize(pack_clients(self._entries, sets))
+        return stored_lookup(pack_clients(self._entries, sets))

@@ -1,16 +1,40 @@
 """Joins that stay safe when one key holds a large share of the rows.
 
-Nothing here forces a broadcast. Spark broadcasts a side if its size is under
-``spark.sql.autoBroadcastJoinThreshold`` and shuffles it otherwise.
+A side is broadcast only after its size has been checked. Beyond that the join is shuffled, in a
+form that lets adaptive execution split the partitions of hot keys.
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from coverlake.sources import files
 from coverlake.sources.scratch import materialize
 
+BROADCAST_SETTING = "spark.coverlake.broadcastMaxBytes"
+DEFAULT_BROADCAST_BYTES = 16 * 1024**2
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a table for broadcast if its files are within ``spark.coverlake.broadcastMaxBytes``.
+
+    The table may filter or aggregate what is in the files, but not multiply it. To have a small
+    result of large files broadcast, store it first.
+    """
+    spark = table.sparkSession
+    limit = int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    paths = table.inputFiles()
+    sizes_so_far = accumulate(files.size_in_bytes(spark, unquote(path)) for path in paths)
+    return F.broadcast(table) if paths and all(size <= limit for size in sizes_so_far) else table
+
+
+def stored_lookup(rows: DataFrame) -> DataFrame:
+    """Store rows that are probably few, and mark them for broadcast if they are."""
+    return broadcast_if_small(materialize(rows))
+
 
 def join_on(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -29,17 +53,17 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame
     """Add the columns of a lookup table to every row.
 
     A null key matches nothing, a row without a match gets nulls, and a row with several matches
-    comes out once for each.
+    comes out once for each. The table goes through :func:`broadcast_if_small`.
     """
-    return join_on(rows, table.dropna(subset=list(keys)), keys, "left")
+    return join_on(rows, broadcast_if_small(table).dropna(subset=list(keys)), keys, "left")
 
 
 def in_force_on(rows: DataFrame, events: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
     """A lookup table that holds, for each key and day of ``rows``, the latest event up to that day.
 
     ``events`` has at most one row per key and day. Both sides meet on one timeline per key, which
-    is as short as the calendar however many rows the key has. The result is stored, so that Spark
-    sees its size and leaves the rows unshuffled if it is small.
+    is as short as the calendar however many rows the key has. The result is stored, so that
+    :func:`look_up` can check its size.
     """
     values = [name for name in events.columns if name not in (*keys, day)]
     questions = join_on(rows.select(*keys, day), events, keys, "left_semi").distinct()

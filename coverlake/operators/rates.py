@@ -6,9 +6,14 @@ from pyspark.sql import functions as F
 from coverlake.functions.money import at_rate
 from coverlake.functions.parsing import plausible_number
 from coverlake.operators.conform import GROUP
-from coverlake.operators.joins import in_force_on, join_on, look_up
+from coverlake.operators.joins import (
+    broadcast_if_small,
+    in_force_on,
+    join_on,
+    look_up,
+    stored_lookup,
+)
 from coverlake.operators.latest import latest_per_key
-from coverlake.sources.scratch import materialize
 
 HOME_CURRENCY = "EUR"
 RATE_KEY = ("original_currency", "snapshot_date")
@@ -108,6 +113,7 @@ def apply_corrections(rates: DataFrame, corrections: DataFrame) -> DataFrame:
 
 
 def corrected_groups(positions: DataFrame, corrections: DataFrame) -> DataFrame:
-    """The groups in which some position has a corrected currency and day, as a stored table."""
-    corrected = positions.join(listed_rates(corrections), list(RATE_KEY), "left_semi")
-    return materialize(corrected.select(*GROUP).distinct())
+    """The groups in which some position has a corrected currency and day, as a stored lookup."""
+    keys = broadcast_if_small(listed_rates(corrections))
+    corrected = positions.join(keys, list(RATE_KEY), "left_semi")
+    return stored_lookup(corrected.select(*GROUP).distinct())

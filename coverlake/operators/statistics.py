@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverlake.operators.conform import stack
-from coverlake.operators.joins import join_on
+from coverlake.operators.joins import join_on, stored_lookup
 from coverlake.operators.running import running_totals, slice_by_number
 from coverlake.operators.skew import HotKeys
-from coverlake.sources.scratch import materialize
 
 _LOT_BITS = 14
 
@@ -58,7 +57,7 @@ def stratified_sample(
     place = F.col("_ahead") + F.row_number().over(Window.partitionBy(lot).orderBy(ticket, row_key))
     weight = F.col("stratum_rows") / F.col("_quota")
     return (
-        join_on(entrants, materialize(winning_lots), lot)
+        join_on(entrants, stored_lookup(winning_lots), lot)
         .withColumn("_place", place)
         .where(F.col("_place") <= F.col("_quota"))
         .select(*rows.columns, "stratum_rows", weight.alias("sample_weight"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from coverlake.functions.parsing import read_integer
 from coverlake.operators.conform import CLIENT, stack
-from coverlake.operators.joins import join_on
+from coverlake.operators.joins import broadcast_if_small, join_on
 from coverlake.plans.book import Book
 from coverlake.sources.scratch import materialize
 
@@ -60,7 +60,7 @@ def _fingerprints(rows: DataFrame) -> DataFrame:
 
 def _tallies(known: DataFrame, wanted: DataFrame) -> DataFrame:
     """Per wanted fingerprint, how many known rows and clients have it, and which client most."""
-    fingerprints = wanted.select("fingerprint").distinct()
+    fingerprints = broadcast_if_small(wanted.select("fingerprint").distinct())
     candidate = F.when(F.col("kind") < len(SIGNATURES), F.col("digits")).alias("candidate")
     tally = F.struct(
         F.sum("count").alias("rows"),

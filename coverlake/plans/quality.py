@@ -10,13 +10,12 @@ from coverlake.functions.dates import read_repaired_date, text_shape
 from coverlake.functions.money import exact
 from coverlake.functions.parsing import is_unreadable, read_as, read_date
 from coverlake.operators.conform import CLIENT, CLIENT_DAY, COMMON_MAPPING, stack
-from coverlake.operators.joins import join_on
+from coverlake.operators.joins import join_on, stored_lookup
 from coverlake.operators.latest import identified, latest_per_key
 from coverlake.operators.statistics import count_where, stratified_sample, value_counts
 from coverlake.plans.book import SOURCES, Book, with_size
 from coverlake.plans.bronze import BRONZE_SCHEMAS
 from coverlake.plans.silver import RowCountMismatch
-from coverlake.sources.scratch import materialize
 from coverlake.sources.tables import Schema, table_path
 from coverlake.sources.warehouse import Warehouse
 
@@ -158,7 +157,7 @@ def repeated_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     repeated = identified(positions).groupBy(*CLIENT_DAY).count().where(F.col("count") > 1)
     version = F.struct("client_group", "original_amount", "original_currency")
     return (
-        join_on(positions, materialize(repeated), CLIENT_DAY, "left_semi")
+        join_on(positions, stored_lookup(repeated), CLIENT_DAY, "left_semi")
         .groupBy(*CLIENT_DAY)
         .agg(
             F.count("*").alias("position_count"),

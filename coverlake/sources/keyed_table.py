@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 
-from coverlake.operators.joins import join_on
+from coverlake.operators.joins import broadcast_if_small, join_on
 from coverlake.operators.latest import latest_per_key
 from coverlake.sources.tables import Schema
 from coverlake.sources.warehouse import Warehouse
@@ -20,7 +20,7 @@ class KeyedTable:
 
     Changes are scattered over all keys, so no partitioning could spare a merge from rewriting
     everything. Here a merge writes only the keys that changed since the last fold. Pass batches
-    that are stored: Spark then knows their size and needn't shuffle the base for a small one.
+    that are stored: their size is then known, and the base needn't be shuffled for a small one.
     """
 
     def __init__(self, warehouse: Warehouse, table: str, schema: Schema, keys: Sequence[str]):
@@ -42,8 +42,8 @@ class KeyedTable:
 
     def read_for(self, batch: DataFrame) -> DataFrame:
         """A small part of the stored rows, among them all that have the keys of a batch."""
-        recent = self._warehouse.read(self._recent)
-        from_base = join_on(self._warehouse.read(self._base), batch, self._keys, "left_semi")
+        base, recent = self._warehouse.read(self._base), self._warehouse.read(self._recent)
+        from_base = join_on(base, broadcast_if_small(batch), self._keys, "left_semi")
         return recent.unionByName(join_on(from_base, recent, self._keys, "left_anti"))
 
     def replace(self, rows: DataFrame) -> None:

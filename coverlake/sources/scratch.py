@@ -49,8 +49,8 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, store them as Parquet and continue from there.
 
-    This cuts the lineage in a way that survives the loss of executors, and it shows the planner the
-    real size of the rows, so that it broadcasts them only if they are small.
+    This cuts the lineage in a way that survives the loss of executors, and it makes the real size
+    of the rows known before they are joined.
     """
     spark = rows.sparkSession
     path = f"{new_scratch_folder(spark)}/rows"

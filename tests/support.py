@@ -10,11 +10,13 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from coverlake.operators.joins import BROADCAST_SETTING
 from coverlake.sources.tables import SCHEMAS, as_ddl, table_path
 from coverlake.sources.warehouse import Warehouse
 
 # Spreads even a few rows over all tasks, as happens to many rows.
 MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+NO_BROADCASTS = {BROADCAST_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 _ARROW_TYPES = {
     "string": pa.string(),

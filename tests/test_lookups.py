@@ -12,7 +12,7 @@ from coverlake.operators.flags import SecuredFlags
 from coverlake.operators.joins import look_up
 from coverlake.operators.rates import price, price_at_latest_rate, price_strictly
 from coverlake.sources.tables import SCHEMAS, as_ddl
-from tests.support import flag, rows_of, settings, table_of
+from tests.support import NO_BROADCASTS, flag, rows_of, settings, table_of
 
 FRIDAY, SATURDAY, MONDAY = date(2024, 3, 1), date(2024, 3, 2), date(2024, 3, 4)
 
@@ -90,8 +90,8 @@ def test_flags_are_true_false_or_unknown(spark):
     assert rows_of(flagged) == [(None, None), (1, True), (2, False), (3, None), (4, None)]
 
 
-@pytest.mark.parametrize("threshold", ["10MB", "-1"])
-def test_packed_flags_agree_with_a_dictionary(spark, threshold):
+@pytest.mark.parametrize("joins", [{}, NO_BROADCASTS], ids=["broadcast", "shuffled"])
+def test_packed_flags_agree_with_a_dictionary(spark, joins):
     edges = [-(2**31), -513, -512, -65, -64, -1, 0, 63, 64, 511, 512, 2**31 - 1]
     numbers, rng = sorted({*edges, *range(400, 700)}), random.Random(3)
     texts = {number: rng.sample(["Y", "N", "y", None], rng.randrange(4)) for number in numbers}
@@ -99,7 +99,7 @@ def test_packed_flags_agree_with_a_dictionary(spark, threshold):
     listing = [flag(number, text) for number in numbers for text in texts[number]] * 2
     decoded = {"Y": True, "N": False}
 
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+    with settings(spark, joins):
         flags = SecuredFlags(table_of(spark, "secured_flags", listing))
         every = rows_of(flags.attach(clients(spark, numbers)))
         agreed = rows_of(flags.attach_agreed(clients(spark, numbers)))

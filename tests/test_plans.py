@@ -5,9 +5,10 @@ from collections import Counter
 
 import pytest
 
+from coverlake.operators.joins import BROADCAST_SETTING
 from coverlake.plans import questions, steps
 from coverlake.plans.book import Book
-from tests.support import settings
+from tests.support import NO_BROADCASTS, settings
 
 
 @pytest.fixture
@@ -31,11 +32,11 @@ def test_silver_shuffles_and_sorts_its_rows_once(spark, small_dir, plan_of):
     assert "Python" not in plan
 
 
-def test_lookups_beyond_the_threshold_are_not_broadcast(spark, small_dir, plan_of):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
-        plan = plan_of(Book.from_folder(spark, small_dir).silver())
-    assert operators(plan)["SortMergeJoin"] == 2
-    assert "Broadcast" not in plan
+@pytest.mark.parametrize("limit, shuffled", [(1_000, 2), (1_000_000, 0)])
+def test_lookups_are_broadcast_up_to_the_limit_only(spark, small_dir, plan_of, limit, shuffled):
+    with settings(spark, NO_BROADCASTS | {BROADCAST_SETTING: str(limit)}):
+        counts = operators(plan_of(Book.from_folder(spark, small_dir).silver()))
+    assert (counts["SortMergeJoin"], counts["BroadcastExchange"]) == (shuffled, 2 - shuffled)
 
 
 @pytest.mark.parametrize("job", [steps.convert_with_latest_rate, steps.attach_secured_flag])

@@ -7,13 +7,13 @@ import pytest
 from coverlake.jobs import all_jobs
 from coverlake.operators.skew import MIN_ROWS_SETTING
 from coverlake.specs import all_specs
-from tests.support import assert_same_rows, run_sql, settings
+from tests.support import NO_BROADCASTS, assert_same_rows, run_sql, settings
 
 JOBS = all_jobs()
 SPECS = all_specs()
 
 # Makes small tables take the paths of large ones: hot keys are cut up and joins are shuffled.
-AS_IF_LARGE = {MIN_ROWS_SETTING: "10", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+AS_IF_LARGE = {MIN_ROWS_SETTING: "10", **NO_BROADCASTS}
 
 ROWS_WITHOUT_INPUT = {
     "bronze_load": 26,

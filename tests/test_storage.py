@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from coverlake.operators.joins import look_up
 from coverlake.sources import files
 from coverlake.sources.export import IncompleteExport, export_csv, read_export
 from coverlake.sources.keyed_table import KeyedTable
@@ -16,6 +17,7 @@ from coverlake.sources.layouts import FLAGS_CSV, read_csv
 from coverlake.sources.lines import read_lines, restore_files, with_archived_names
 from coverlake.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_scope, shared_folder
 from coverlake.sources.tables import SCHEMAS
+from coverlake.sources.warehouse import Warehouse
 from tests.support import flag, numbered, reopened, rows_of, settings, table_of, write_rows
 
 
@@ -125,6 +127,12 @@ def test_a_failed_or_refused_write_leaves_the_table_as_it_was(spark, warehouse):
     assert rows_of(reopened(warehouse).read("silver.t")) == [(1,)]
 
 
+def test_folders_may_have_awkward_names(spark, warehouse, tmp_path):
+    elsewhere = Warehouse(spark, str(tmp_path / "a b+é's 100%"), warehouse.prefix)
+    stored = elsewhere.replace("silver.t", numbers(spark, 1).selectExpr("n", "'one' AS name"))
+    assert rows_of(look_up(numbers(spark, 1, 2), stored, ["n"])) == [(1, "one"), (2, None)]
+
+
 def test_linked_files_are_never_written_to(spark, warehouse, tmp_path):
     path = write_rows(tmp_path / "flags.parquet", "secured_flags", [flag(1, "Y")])
     warehouse.link("bronze.flags", path, SCHEMAS["secured_flags"])

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from coverlake.jobs import all_jobs
 from coverlake.operators.conform import CLIENT, SOURCE1_MAPPING, conform
@@ -100,3 +101,20 @@ def test_either_feed_may_be_far_ahead(command, query, awkward_dir, tmp_path, ord
         command("match-changes", tmp_path / DAILY_FEED, tmp_path / CHANGE_FEED)
     expected = rows_of(run_sql(SPECS["stream_flag_change_matches"], awkward_dir))
     assert expected and query(f"SELECT {', '.join(MATCH_SCHEMA)} FROM {MATCHES_TABLE}") == expected
+
+
+def test_a_stream_can_keep_running(command, query, tmp_path, monkeypatch):
+    def deliver_twice_and_stop(running):
+        for number in range(2):
+            rows = numbered([raw_row(number, 10)], start=number)
+            Path(write_rows(tmp_path / "sent", DAILY_FEED, rows)).rename(landing / f"part{number}")
+            # The first wait can end with a look at the folder that began before the file landed.
+            running.processAllAvailable()
+            running.processAllAvailable()
+        running.stop()
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    monkeypatch.setattr(StreamingQuery, "awaitTermination", deliver_twice_and_stop)
+    command("stream", landing, "--job", "snapshot-totals", "--every", "1 second")
+    assert query("SELECT on_time_rows, on_time_total FROM live.snapshot_totals") == [(2, 20)]
