@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 SIZE_LIMITS = {"S": 100, "M": 1000}
 LARGE = "L"
 
+# The only two indicator texts that have a meaning.
 YES = "Y"
 NO = "N"
 

@@ -8,8 +8,10 @@ pay for an exception on every number that they refuse.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# No amount or rate is this large.
 NUMBER_LIMIT = 1e15
 
+# The accepted spellings, without the white space that may surround them.
 _INTEGER = r"[+-]?[0-9]++(?:\.[0-9]*+)?"
 _NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _DATE = r"(?!0000)[0-9]{4}(?:-[0-9]{1,2}(?:-[0-9]{1,2}(?s:[ T].*)?)?)?"

@@ -14,6 +14,7 @@ from coverlake.operators.latest import latest_per_key
 
 SECURED = "client_secured_ind"
 
+# The types of change, and the order in which changes apply.
 UPDATE = "U"
 DELETE = "D"
 CHANGE_ORDER = ("changed_at", "change_id")

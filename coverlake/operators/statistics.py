@@ -67,21 +67,24 @@ def stratified_sample(
 def value_counts(tables: Mapping[str, DataFrame], label: str = "origin") -> DataFrame:
     """How often each ``value`` occurs in each ``column_name`` of each table, in one scan per table.
 
-    Values are given as text. Every column has a row for null, if only with ``count`` 0, so that the
+    Values are given as text. Every column has an extra row for null with ``count`` 0, so that the
     columns of empty tables show up too.
     """
-    cells = {name: _cells(rows) for name, rows in tables.items()}
-    counted = stack(cells, label).groupBy(label, "column_name", "value")
-    return counted.agg(F.sum("count").alias("count"))
+    return stack({name: _counted_cells(rows) for name, rows in tables.items()}, label)
 
 
-def _cells(rows: DataFrame) -> DataFrame:
-    texts = rows.select([_as_text(name, data_type).alias(name) for name, data_type in rows.dtypes])
+def _counted_cells(rows: DataFrame) -> DataFrame:
+    names, texts = F.lit(rows.columns), F.array([_as_text(*column) for column in rows.dtypes])
     placeholders = rows.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(rows.columns)), F.lit(None), F.lit(0)
+        F.explode(names), F.lit(None), F.lit(0)
+    )
+    return (
+        rows.select(F.posexplode(texts).alias("place", "value"))
+        .groupBy("place", "value")
+        .count()
+        .select(names[F.col("place")].alias("column_name"), "value", "count")
+        .union(placeholders)
     )
-    cells = texts.unpivot([], None, "column_name", "value").withColumn("count", F.lit(1))
-    return cells.union(placeholders)
 
 
 def _as_text(name: str, data_type: str) -> Column:

@@ -20,12 +20,14 @@ from coverlake.operators.sharing import share_equally, share_pro_rata
 from coverlake.plans.book import Book
 from coverlake.sources.scratch import materialize
 
+# The stress scenarios: caps in euros, and changes of all exchange rates in percent.
 SCENARIO_CAPS = (100_000, 250_000, 500_000, 1_000_000)
 SCENARIO_SHOCKS = (-20, 0, 20)
+# A cover that changes by no more than this many euros counts as unchanged.
 SMALLEST_MOVE = Decimal("0.001")
 
 
-def _covered_clients(book: Book) -> DataFrame:
+def covered_clients(book: Book) -> DataFrame:
     """Per group and client, in decimals: ``exposure``, the secured ``claim`` and its ``cover``."""
     clients = book.enriched.groupBy(*GROUP, CLIENT).agg(
         exact_or_zero(exact_sum("amount_eur")).alias("exposure"),
@@ -52,7 +54,7 @@ def group_cap_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each group's exposure, the part of it that is eligible, and the share of the cap it uses."""
     eligible = exact_sum(exact_or_zero("claim"))
     return (
-        _covered_clients(Book.from_folder(spark, data_dir))
+        covered_clients(Book.from_folder(spark, data_dir))
         .groupBy(*GROUP)
         .agg(
             F.count(CLIENT).alias("client_count"),
@@ -72,7 +74,7 @@ def top_uncovered_groups(spark: SparkSession, data_dir: str, top: int = 100) ->
     contender = F.struct(uncovered.alias("uncovered"), F.bitwise_not(CLIENT), CLIENT)
     ranking = [F.desc("uncovered"), *GROUP]
     return (
-        _covered_clients(Book.from_folder(spark, data_dir))
+        covered_clients(Book.from_folder(spark, data_dir))
         .dropna(subset=list(GROUP))
         .groupBy(*GROUP)
         .agg(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from coverlake.functions.codes import LARGE, SIZE_LIMITS, decode_indicator
 from coverlake.functions.money import exact_sum, total
+from coverlake.operators.allocation import CAP_EUR
 from coverlake.operators.components import connected_components
 from coverlake.operators.conform import CLIENT, GROUP
 from coverlake.operators.flags import SECURED
@@ -16,6 +17,7 @@ from coverlake.operators.running import running_totals, slice_by_order
 from coverlake.operators.skew import HotKeys
 from coverlake.operators.statistics import integer_median
 from coverlake.plans.book import Book, with_size
+from coverlake.plans.cover import covered_clients
 from coverlake.sources.scratch import materialize
 
 CUBE_DIMENSIONS = ("source_system", "country", "enterprise_size", SECURED)
@@ -199,3 +201,19 @@ def cluster_groups(positions: DataFrame) -> DataFrame:
 def linked_client_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clusters of groups that share clients, and so let those clients draw on several caps."""
     return cluster_groups(Book.from_folder(spark, data_dir).positions)
+
+
+def linked_cluster_cover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clusters of linked groups that together are secured for more than a single cap."""
+    linked = linked_client_groups(spark, data_dir).where(F.col("group_count") > 1)
+    covers = covered_clients(Book.from_folder(spark, data_dir)).groupBy(*GROUP)
+    secured = exact_sum("cover")
+    return (
+        linked.join(covers.agg(secured.alias("cover")), list(GROUP))
+        .groupBy("cluster_id", "group_count", "client_count")
+        .agg(
+            secured.cast("double").alias("secured_total"),
+            (secured - CAP_EUR).cast("double").alias("beyond_one_cap"),
+        )
+        .where(F.col("beyond_one_cap") > 0)
+    )

@@ -9,7 +9,7 @@ from coverlake.functions.codes import names_where
 from coverlake.functions.dates import read_repaired_date, text_shape
 from coverlake.functions.money import exact
 from coverlake.functions.parsing import is_unreadable, read_as, read_date
-from coverlake.operators.conform import CLIENT, CLIENT_DAY, COMMON_MAPPING, stack
+from coverlake.operators.conform import CLIENT, CLIENT_DAY, COMMON_MAPPING, POSITION_COLUMNS, stack
 from coverlake.operators.joins import join_on, stored_lookup
 from coverlake.operators.latest import identified, latest_per_key
 from coverlake.operators.statistics import count_where, stratified_sample, value_counts
@@ -38,8 +38,11 @@ SHARED_DETAILS = (
     "number_of_employees",
     "onboarding_date",
 )
+# How far from its median an amount is suspect, and how many days a median needs.
 OUTLIER_FACTOR = 10
 SHORTEST_SERIES = 5
+# A daily row is late if it is received more than this many days after its snapshot date.
+DEADLINE_DAYS = 3
 
 
 def compare_schema(rows: DataFrame, declared: Schema) -> DataFrame:
@@ -208,6 +211,35 @@ def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def delivery_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon each daily snapshot was complete, which tells how long to wait before using one.
+
+    A client's position was resent if it came again unchanged, and revised if it came with other
+    values. ``days_to_settle`` is the delay of the snapshot's last row.
+    """
+    delay = F.datediff(F.col("received_at").cast("date"), "snapshot_date")
+    content, first_delay = F.struct(*POSITION_COLUMNS), F.col("first_delay")
+    return (
+        identified(Book.from_folder(spark, data_dir).daily)
+        .groupBy(*CLIENT_DAY)
+        .agg(
+            F.min(delay).alias("first_delay"),
+            F.max(delay).alias("last_delay"),
+            (F.count("*") > 1).alias("came_again"),
+            (F.min(content) != F.max(content)).alias("was_revised"),
+        )
+        .groupBy("snapshot_date")
+        .agg(
+            F.count("*").alias("client_count"),
+            F.avg((first_delay <= 1).cast("int")).alias("next_day_share"),
+            F.avg((first_delay <= DEADLINE_DAYS).cast("int")).alias("on_time_share"),
+            F.count_if(F.col("came_again") & ~F.col("was_revised")).alias("resent_count"),
+            F.count_if("was_revised").alias("revised_count"),
+            F.max("last_delay").alias("days_to_settle"),
+        )
+    )
+
+
 def audit_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """A repeatable one percent of the first system's rows from every currency and size band."""
     strata = ["original_currency", "enterprise_size"]

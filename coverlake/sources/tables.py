@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 Schema = Mapping[str, str]
 """Column names with their Spark types, in order."""
 
+# The columns that each system delivers, in their order.
 SOURCE1_TEXT = (
     "data_source",
     "client_group",

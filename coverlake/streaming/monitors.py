@@ -12,13 +12,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from coverlake.functions.dates import has_date_shape
 from coverlake.functions.money import total
 from coverlake.operators.conform import SOURCE1_MAPPING, conform
+from coverlake.plans.quality import DEADLINE_DAYS
 from coverlake.sources.warehouse import Warehouse
 from coverlake.streaming.feeds import DELIVERIES, replay_daily_feed
 from coverlake.streaming.sinks import mirror_to
 
 TOTALS_TABLE = "live.snapshot_totals"
 QUALITY_TABLE = "live.hourly_quality"
-DEADLINE_DAYS = 3
 
 
 def track_snapshot_totals(warehouse: Warehouse, feed: DataFrame) -> DataStreamWriter:
