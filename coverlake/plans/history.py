@@ -12,8 +12,8 @@ from coverlake.operators.allocation import CAP_EUR, secured_claim
 from coverlake.operators.conform import CLIENT, CLIENT_DAY, GROUP, GROUP_DAY
 from coverlake.operators.flags import SECURED
 from coverlake.operators.joins import join_on, look_up
-from coverlake.operators.latest import ARRIVAL_ORDER, identified
-from coverlake.operators.rates import RATE_KEY, day_rates, price_strictly
+from coverlake.operators.latest import ARRIVAL_ORDER, identified, standing_positions
+from coverlake.operators.rates import RATE_KEY, day_rates, price_at_latest_rate, price_strictly
 from coverlake.operators.running import all_rows
 from coverlake.plans.book import Book, with_size
 from coverlake.sources.scratch import materialize
@@ -174,14 +174,14 @@ def cap_breach_spells(spark: SparkSession, data_dir: str, cap: float = CAP_EUR)
     """The runs of snapshots in which a group's secured clients hold more than its cap.
 
     A spell ends on the group's next snapshot within the cap; ``ended_on`` is null while it lasts.
-    Amounts without a rate and clients with contradictory flags don't count.
+    Amounts count at the latest rate, so that a weekend without rates doesn't end a spell.
     """
     book = Book.from_folder(spark, data_dir)
     excess = F.col("excess")
     backwards = Window.partitionBy(*GROUP).orderBy(F.desc("snapshot_date"))
     next_day_within = F.min(F.when(excess <= 0, F.col("snapshot_date"))).over(backwards)
     return (
-        book.flags.attach_agreed(price_strictly(book.standing, book.rates))
+        book.flags.attach_agreed(standing_positions(price_at_latest_rate(book.daily, book.rates)))
         .groupBy(*GROUP_DAY)
         .agg((exact_or_zero(F.sum(secured_claim())) - exact(F.lit(cap))).alias("excess"))
         .withColumn("ended_on", next_day_within)

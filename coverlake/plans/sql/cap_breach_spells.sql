@@ -1,8 +1,16 @@
-WITH $positions, $lookups, $enriched,
+WITH $positions, $lookups,
+valued AS (
+    SELECT client_group, standing.snapshot_date, client_secured_ind,
+           CASE WHEN standing.original_currency = 'EUR' THEN original_amount
+                ELSE to_cents(original_amount * exchange_rate) END AS amount_eur
+    FROM standing
+    ASOF LEFT JOIN day_rates USING (original_currency, snapshot_date)
+    LEFT JOIN agreed_flags USING (client_number)
+),
 days AS (
     SELECT client_group, snapshot_date,
            coalesce(sum(as_decimal(amount_eur)) FILTER (client_secured_ind), 0) AS claim
-    FROM strict_standing GROUP BY ALL
+    FROM valued GROUP BY ALL
 ),
 breaches AS (
     SELECT *, (SELECT min(later.snapshot_date) FROM days AS later
