@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 NUMBER_LIMIT = 1e15
 
 # The accepted spellings, without the white space that may surround them.
-_INTEGER = r"[+-]?[0-9]++(?:\.[0-9]*+)?"
+_INTEGER = r"[+-]?0*[12]?[0-9]{1,9}+(?:\.[0-9]*+)?"
 _NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _DATE = r"(?!0000)[0-9]{4}(?:-[0-9]{1,2}(?:-[0-9]{1,2}(?s:[ T].*)?)?)?"
 

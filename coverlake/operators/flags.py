@@ -11,6 +11,7 @@ from coverlake.operators.client_sets import look_up_members, mark_members, pack_
 from coverlake.operators.conform import CLIENT, CLIENT_DAY
 from coverlake.operators.joins import in_force_on, join_on, look_up, stored_lookup
 from coverlake.operators.latest import latest_per_key
+from coverlake.sources.scratch import materialize
 
 SECURED = "client_secured_ind"
 
@@ -80,6 +81,14 @@ class SecuredFlags:
         marked = mark_members(positions, self._yes_and_no)
         return marked.select(*positions.columns, F.when(yes != no, yes).alias(SECURED))
 
+    def attach_text_count(self, positions: DataFrame) -> DataFrame:
+        """Add ``indicator_texts``, the number of different texts that the client is listed with."""
+        is_unusual = decode_indicator(F.col(SECURED)).isNull()
+        unusual = listed_flags(self._entries.where(is_unusual)).groupBy(CLIENT).count()
+        counted = look_up(mark_members(positions, self._yes_and_no), materialize(unusual), [CLIENT])
+        texts = F.col("_yes").cast("int") + F.col("_no").cast("int") + F.nvl("count", F.lit(0))
+        return counted.select(*positions.columns, texts.alias("indicator_texts"))
+
     def attach_as_of(self, positions: DataFrame, changes: DataFrame) -> DataFrame:
         """Add the flag that held at the end of each snapshot date, and its ``change_id``."""
         dated = valid_changes(changes).withColumn("snapshot_date", F.col("changed_at").cast("date"))

@@ -6,21 +6,22 @@ Both take one row per group and client with a positive decimal ``claim``.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverlake.functions.money import exact, exact_or_zero, exact_sum
+from coverlake.functions.money import exact, exact_or_zero
 from coverlake.operators.allocation import CAP_EUR
 from coverlake.operators.conform import CLIENT, GROUP
-from coverlake.operators.joins import join_on
-from coverlake.operators.running import running_totals, slice_by_order
+from coverlake.operators.joins import join_on, stored_lookup
+from coverlake.operators.running import running_totals, slice_by_number, slice_by_order
 from coverlake.operators.skew import find_hot_keys
 from coverlake.sources.scratch import materialize
 
 
 def share_pro_rata(claims: DataFrame, cap: float = CAP_EUR) -> DataFrame:
     """Scale all claims of an oversubscribed group down by the same factor."""
-    totals = claims.groupBy(*GROUP).agg(exact_sum("claim").alias("group_claim"))
-    claim, group_claim = F.col("claim").cast("double"), F.col("group_claim").cast("double")
-    fits = F.col("group_claim") <= exact(F.lit(cap))
-    return join_on(claims, totals, GROUP).select(
+    claims = materialize(claims)
+    sliced = slice_by_number(claims, find_hot_keys(claims, GROUP), CLIENT)
+    claim, group_claim = F.col("claim").cast("double"), F.col("claim_overall").cast("double")
+    fits = F.col("claim_overall") <= exact(F.lit(cap))
+    return running_totals(sliced, GROUP, [CLIENT], ["claim"]).select(
         *GROUP,
         CLIENT,
         claim.alias("claim_eur"),
@@ -41,7 +42,7 @@ def share_equally(claims: DataFrame, cap: float = CAP_EUR) -> DataFrame:
     sliced = slice_by_order(counted, find_hot_keys(claims, GROUP), GROUP, ["claim"])
     unpaid = exact(F.lit(cap)) - exact_or_zero("claim_before")
     waiting = F.col("clients_overall") - F.col("clients_through") + 1
-    levels = (
+    levels = stored_lookup(
         running_totals(sliced, GROUP, ["claim"], ["claim", "clients"])
         .where(F.col("claim_overall") > exact(F.lit(cap)))
         .groupBy(*GROUP)

@@ -6,24 +6,21 @@ from pyspark.sql import functions as F
 from coverlake.functions.codes import decode_indicator
 from coverlake.functions.money import exact_multiple, exact_or_zero, exact_sum, total
 from coverlake.operators.conform import CLIENT, stack
-from coverlake.operators.flags import SECURED, listed_flags, with_client_numbers
+from coverlake.operators.flags import SECURED, with_client_numbers
 from coverlake.operators.joins import look_up
 from coverlake.operators.rates import RATE_KEY, is_home_currency, listed_rates
 from coverlake.plans.book import SILVER_SCHEMA, Book
 from coverlake.plans.silver import SILVER_TABLE
 from coverlake.sources.export import read_export
-from coverlake.sources.scratch import materialize
 from coverlake.sources.warehouse import Warehouse
 
 
 def _with_copies(book: Book) -> DataFrame:
     """The positions with the number of ``copies`` that the two lookups make of each."""
     rates = listed_rates(book.rates).groupBy(*RATE_KEY).agg(F.count("*").alias("rates"))
-    pairs = listed_flags(book.table("secured_flags"))
-    flags = pairs.groupBy(CLIENT).agg(F.count("*").alias("flags"))
-    matched = look_up(book.positions, rates.where(F.col("rates") > 1), RATE_KEY)
-    matched = look_up(matched, materialize(flags.where(F.col("flags") > 1)), [CLIENT])
-    return matched.withColumn("copies", F.nvl("rates", F.lit(1)) * F.nvl("flags", F.lit(1)))
+    matched = look_up(book.flags.attach_text_count(book.positions), rates, RATE_KEY)
+    per_rate, per_flag = F.nvl("rates", F.lit(1)), F.greatest("indicator_texts", F.lit(1))
+    return matched.withColumn("copies", per_rate * per_flag)
 
 
 def amount_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -163,7 +163,8 @@ def restate_silver(warehouse: Warehouse, corrections: DataFrame, cap: float = CA
     """Merge corrected rates into bronze, and redo the groups that they affect in silver.
 
     A corrected amount shifts the cap for everyone behind it, so whole groups are rebuilt from
-    bronze. The rows of all other groups are carried over as they are. Returns the restated table.
+    bronze, by the lenient rules. The rows of all other groups are carried over as they are, so the
+    cap must be the one that silver was built with. Returns the restated table.
     """
     warehouse.replace(RATE_TABLE, apply_corrections(warehouse.read(RATE_TABLE), corrections))
 

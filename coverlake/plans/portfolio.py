@@ -185,17 +185,24 @@ def cluster_groups(positions: DataFrame) -> DataFrame:
     placed = materialize(
         homes.unionByName(components, allowMissingColumns=True)
         .groupBy(group)
+        .agg(F.max("component").alias("component"), F.sum("clients").alias("clients"))
+    )
+    clusters = materialize(
+        placed.dropna(subset=["component"])
+        .groupBy("component")
         .agg(
-            F.coalesce(F.max("component"), group).alias("component"),
-            F.sum("clients").alias("clients"),
+            F.min(group).alias("lowest_group"),
+            F.count("*").alias("all_groups"),
+            F.sum("clients").alias("all_clients"),
         )
     )
-    clusters = placed.groupBy("component").agg(
-        F.min(group).alias("cluster_id"),
-        F.count("*").alias("group_count"),
-        F.sum("clients").alias("client_count"),
+    # A group without links has no component and is a cluster of its own.
+    return look_up(placed, clusters, ["component"]).select(
+        group,
+        F.coalesce("lowest_group", group).alias("cluster_id"),
+        F.coalesce("all_groups", F.lit(1)).alias("group_count"),
+        F.coalesce("all_clients", "clients").alias("client_count"),
     )
-    return join_on(placed, clusters, ["component"]).drop("component", "clients")
 
 
 def linked_client_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,8 +36,10 @@ def unreadable(*texts):
 def test_integers(check, either_ansi_mode):
     readable = {"0042": 42, " 12\t": 12, "+3": 3, "-4": -4, "12.7": 12, "-0.9": 0, "5.": 5}
     ends = {"2147483647": 2**31 - 1, "-2147483648": -(2**31), "000000000000000000007": 7}
-    others = unreadable("2147483648", ".5", "1e3", "12d", "1 2", "50-99", "１２", "12\x00", "1.2.3")
-    check(read_integer, readable | ends | others)
+    short = {"0": 0, "000": 0, "1": 1, "02": 2}
+    too_large = unreadable("2147483648", "-2147483649", "9999999999", "10000000000")
+    others = unreadable(".5", "1e3", "12d", "1 2", "50-99", "１２", "12\x00", "1.2.3")
+    check(read_integer, readable | ends | short | too_large | others)
 
 
 def test_numbers(check, either_ansi_mode):
