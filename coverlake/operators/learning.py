@@ -68,13 +68,23 @@ def fit_linear_score(
     return sum(terms, F.lit(model.intercept))
 
 
+def _standardised(points: DataFrame, measures: Sequence[str]) -> dict[str, Column]:
+    """The measures that vary. Rounding can give a constant a tiny spread, so its ends decide."""
+    summaries = (
+        F.when(F.min(name) < F.max(name), F.array(F.avg(name), F.stddev(name)))
+        for name in measures
+    )
+    found = zip(measures, points.agg(*summaries).first())
+    varying = {name: summary for name, summary in found if summary}
+    return {name: (F.col(name) - mean) / spread for name, (mean, spread) in varying.items()}
+
+
 def fit_segments(points: DataFrame, measures: Sequence[str], count: int) -> Column:
     """Learn up to ``count`` k-means segments, and return the number of the nearest, from 1.
 
     Each measure counts in its own standard deviations. The best of several starts is kept.
     """
-    spreads = points.agg(*map(F.stddev, measures)).first()
-    scaled = {name: F.col(name) / spread for name, spread in zip(measures, spreads) if spread}
+    scaled = _standardised(points, measures)
     if not scaled:
         return F.lit(1)
 

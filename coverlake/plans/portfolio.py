@@ -1,103 +1,16 @@
-"""The make-up of the whole book: by segment, by group, by year of onboarding and by cluster."""
-
-from collections import Counter
-from itertools import product
+"""The make-up of the whole book: by group and by year of onboarding."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverlake.functions.codes import LARGE, SIZE_LIMITS, decode_indicator
-from coverlake.functions.money import exact_sum, total
-from coverlake.operators.allocation import CAP_EUR
-from coverlake.operators.components import connected_components
+from coverlake.functions.codes import decode_indicator
+from coverlake.functions.money import exact_sum
 from coverlake.operators.conform import CLIENT, GROUP
-from coverlake.operators.flags import SECURED
-from coverlake.operators.joins import join_on, look_up
+from coverlake.operators.joins import join_on
 from coverlake.operators.running import running_totals, slice_by_order
 from coverlake.operators.skew import HotKeys
 from coverlake.operators.statistics import integer_median
 from coverlake.plans.book import Book, with_size
-from coverlake.plans.cover import covered_clients
-from coverlake.sources.scratch import materialize
-
-CUBE_DIMENSIONS = ("source_system", "country", "enterprise_size", SECURED)
-
-# One bit for each combination of the last two dimensions.
-_BITS = {
-    (size, flag): 1 << place
-    for place, (size, flag) in enumerate(product([*SIZE_LIMITS, LARGE], [True, False, None]))
-}
-
-
-def _own_bit() -> Column:
-    sizes, flags = F.col("enterprise_size"), F.col(SECURED)
-    fits = ((sizes == size) & flags.eqNullSafe(flag) for size, flag in _BITS)
-    return F.coalesce(*map(F.when, fits, _BITS.values()))
-
-
-def _cells_by_size_and_flag() -> Column:
-    """The cube of the last two dimensions as an array, each cell with the bits that it covers."""
-    covered = Counter()
-    for (size, flag), bit in _BITS.items():
-        for level, values in enumerate(product([size, None], [flag, None])):
-            covered[(level, *values)] += bit
-    cells = F.array([F.struct(*map(F.lit, (*cell, bits))) for cell, bits in covered.items()])
-    fields = f"low_level int, enterprise_size string, {SECURED} boolean, cell_bits int"
-    return cells.cast(f"array<struct<{fields}>>")
-
-
-def _clients_per_cube_cell(enriched: DataFrame) -> DataFrame:
-    """The exact ``client_count`` of every cell of the cube.
-
-    A distinct count over a cube shuffles every row once per level, 16 times here. Size and flag
-    have only nine combinations, so those of a client fit in a bit set. That leaves four levels to
-    shuffle, and the others are read off the counted bit sets.
-    """
-    system, country = CUBE_DIMENSIONS[:2]
-    levels = [[CLIENT, system, country], [CLIENT, system], [CLIENT, country], [CLIENT]]
-    level_id = (4 * F.col("high_level") + F.col("low_level")).cast("int")
-    return (
-        enriched.dropna(subset=[CLIENT])
-        .select(CLIENT, system, country, _own_bit().alias("bits"))
-        .groupingSets(levels, CLIENT, system, country)
-        .agg(F.grouping_id().alias("high_level"), F.bit_or("bits").alias("bits"))
-        .groupBy("high_level", system, country, "bits")
-        .count()
-        .select("*", F.inline(_cells_by_size_and_flag()))
-        .where(F.col("bits").bitwiseAND(F.col("cell_bits")) != 0)
-        .groupBy(level_id.alias("level_id"), *CUBE_DIMENSIONS)
-        .agg(F.sum("count").alias("client_count"))
-    )
-
-
-def exposure_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver totalled by every combination of source system, country, size and secured status.
-
-    ``level_id`` adds 8, 4, 2 and 1 for the dimensions that a subtotal leaves out.
-    """
-    book = Book.from_folder(spark, data_dir)
-    totals = (
-        book.silver()
-        .groupBy(*CUBE_DIMENSIONS)
-        .agg(
-            F.count("*").alias("rows"),
-            exact_sum("amount_eur").alias("exposure"),
-            exact_sum("secured_amount").alias("cover"),
-        )
-        .cube(*CUBE_DIMENSIONS)
-        .agg(
-            F.grouping_id().cast("int").alias("level_id"),
-            F.sum("rows").alias("row_count"),
-            total("exposure").alias("total_eur"),
-            total("cover").alias("total_secured"),
-        )
-    )
-    cell = ["level_id", *CUBE_DIMENSIONS]
-    return (
-        join_on(totals, _clients_per_cube_cell(book.enriched), cell, "left")
-        .fillna({"client_count": 0})
-        .select(*cell, "row_count", "client_count", "total_eur", "total_secured")
-    )
 
 
 def exposure_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,79 +61,3 @@ def onboarding_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_on(positions.groupBy(cohort).agg(*figures), medians, cohort, "left").select(
         *cohort, *counts, F.col("median").alias("median_employees"), *shares
     )
-
-
-def _clients_by_home(members: DataFrame) -> DataFrame:
-    """Count each client at its lowest group only, so that the counts of a cluster's groups add up.
-
-    Clients with several groups keep their number and a row of their own. Rows without a client
-    are kept apart by group, so that their group shows up with no ``clients``.
-    """
-    group = F.col("client_group")
-    return (
-        members.groupBy(CLIENT, F.when(F.col(CLIENT).isNull(), group))
-        .agg(F.min(group).alias("home"), (F.min(group) < F.max(group)).alias("is_shared"))
-        .groupBy(
-            F.col("home").alias("client_group"),
-            F.when(F.col("is_shared"), F.col(CLIENT)).alias("shared_client"),
-        )
-        .agg(F.count(CLIENT).alias("clients"))
-        .withColumnRenamed("shared_client", CLIENT)
-    )
-
-
-def cluster_groups(positions: DataFrame) -> DataFrame:
-    """One row per client group, with the cluster of groups that shared clients tie it into.
-
-    A client links each of its groups to the lowest of them, which connects them all without
-    forming pairs. The placeholder client 0 and groups without a code link nothing.
-    """
-    group, client = F.col("client_group"), F.col(CLIENT)
-    members = positions.where(group != "").select(group, F.when(client > 0, client).alias(CLIENT))
-    homes = materialize(_clients_by_home(members))
-    shared = materialize(homes.dropna(subset=[CLIENT]).select(CLIENT, group.alias("home")))
-    links = look_up(members, shared, [CLIENT]).select(group.alias("a"), F.col("home").alias("b"))
-    components = connected_components(links).withColumnRenamed("node", "client_group")
-
-    placed = materialize(
-        homes.unionByName(components, allowMissingColumns=True)
-        .groupBy(group)
-        .agg(F.max("component").alias("component"), F.sum("clients").alias("clients"))
-    )
-    clusters = materialize(
-        placed.dropna(subset=["component"])
-        .groupBy("component")
-        .agg(
-            F.min(group).alias("lowest_group"),
-            F.count("*").alias("all_groups"),
-            F.sum("clients").alias("all_clients"),
-        )
-    )
-    # A group without links has no component and is a cluster of its own.
-    return look_up(placed, clusters, ["component"]).select(
-        group,
-        F.coalesce("lowest_group", group).alias("cluster_id"),
-        F.coalesce("all_groups", F.lit(1)).alias("group_count"),
-        F.coalesce("all_clients", "clients").alias("client_count"),
-    )
-
-
-def linked_client_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clusters of groups that share clients, and so let those clients draw on several caps."""
-    return cluster_groups(Book.from_folder(spark, data_dir).positions)
-
-
-def linked_cluster_cover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clusters of linked groups that together are secured for more than a single cap."""
-    linked = linked_client_groups(spark, data_dir).where(F.col("group_count") > 1)
-    covers = covered_clients(Book.from_folder(spark, data_dir)).groupBy(*GROUP)
-    secured = exact_sum("cover")
-    return (
-        linked.join(covers.agg(secured.alias("cover")), list(GROUP))
-        .groupBy("cluster_id", "group_count", "client_count")
-        .agg(
-            secured.cast("double").alias("secured_total"),
-            (secured - CAP_EUR).cast("double").alias("beyond_one_cap"),
-        )
-        .where(F.col("beyond_one_cap") > 0)
-    )

@@ -3,7 +3,9 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from coverlake.operators.learning import fit_segments
 from coverlake.plans import models
 from coverlake.specs import expand
 from tests.support import (
@@ -12,6 +14,7 @@ from tests.support import (
     numbered,
     raw_row,
     read_tables,
+    rows_of,
     run_sql,
     write_tables,
 )
@@ -96,6 +99,15 @@ def test_segments_cover_exactly_the_complete_positions(spark, awkward_dir):
     assert_same_rows(segmented.drop("segment_no"), run_sql(complete, awkward_dir))
 
 
+def test_a_constant_measure_is_ignored(spark):
+    side = F.col("id") % 2
+    constants = {f"log_of_{number}": F.log(F.lit(number)) for number in range(2, 12)}
+    points = spark.range(1003, numPartitions=7).withColumns({"side": side, **constants})
+    segment = fit_segments(points, ["side", *constants], 2)
+    pairs = rows_of(points.select("side", segment).distinct())
+    assert pairs in ([(0, 1), (1, 2)], [(0, 2), (1, 1)])
+
+
 def test_malformed_rows_get_estimates_too(spark, awkward_dir):
     assert run(models.predict_secured_flag, spark, awkward_dir)["probability"].between(0, 1).all()
     assert (run(models.impute_head_count, spark, awkward_dir)["predicted_employees"] >= 1).all()
