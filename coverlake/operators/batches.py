@@ -1,7 +1,5 @@
 """Cut a stored feed into consecutive batches, and tell which days a batch touches."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,11 +30,11 @@ def cut_by_arrival(feed: DataFrame, count: int) -> list[DataFrame]:
     return cut_into_batches(feed, arrival_second(), count)
 
 
-def days_of(batch: DataFrame, column: str) -> list[int]:
-    """The different days in a date or time column, counted from 1970. The calendar bounds them."""
-    return batch.agg(F.collect_set(F.unix_date(F.col(column).cast("date")))).first()[0]
+def day_number(moment: Column) -> Column:
+    """The day of a date or time, counted from 1970."""
+    return F.unix_date(moment.cast("date"))
 
 
-def is_among_days(column: str, days: Iterable[int]) -> Column:
-    """Whether a date is one of some :func:`days_of`, in a form by which Spark prunes partitions."""
-    return F.unix_date(column).isin(list(days))
+def days_of(batch: DataFrame, moment: Column) -> list[int]:
+    """The different values of :func:`day_number` in a batch. The calendar bounds them."""
+    return batch.agg(F.collect_set(day_number(moment))).first()[0]

@@ -12,8 +12,8 @@ from coverlake.operators.batches import (
     batch_number,
     cut_by_arrival,
     cut_into_batches,
+    day_number,
     days_of,
-    is_among_days,
 )
 from coverlake.operators.conform import (
     CLIENT,
@@ -132,11 +132,12 @@ class DailySilver:
     def catch_up(self, feed: DataFrame) -> None:
         """Take in the raw rows that have arrived since the last run, and rebuild their dates."""
         arrived = identified(conform(self._unseen(feed), SOURCE1_MAPPING, ARRIVAL_ORDER))
-        days = days_of(arrived, "snapshot_date")
+        day = F.col("snapshot_date")
+        days = days_of(arrived, day)
         if not days:
             return
 
-        stored = self._warehouse.read(self.TABLE).where(is_among_days("snapshot_date", days))
+        stored = self._warehouse.read(self.TABLE).where(day_number(day).isin(days))
         standing = materialize(standing_positions(arrived.union(stored.select(arrived.columns))))
         rebuilt = self._lookups.to_silver(standing, self._cap, GROUP_DAY)
         self._warehouse.replace_partitions(self.TABLE, rebuilt.hint("rebalance", "snapshot_date"))

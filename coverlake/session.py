@@ -10,10 +10,6 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One build nearly fills the default cache of generated classes, and evicted ones start cold.
     "spark.sql.codegen.cache.maxEntries": "1000",
-    # Recognising resent rows takes more state than fits on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 

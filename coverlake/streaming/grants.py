@@ -42,7 +42,7 @@ _CLAIMANT = (*GROUP_DAY, CLIENT)
 
 def grant_log(warehouse: Warehouse) -> BatchLog:
     """The grants made so far."""
-    return BatchLog(warehouse, GRANTS_TABLE, GRANT_SCHEMA, dated_by="snapshot_date")
+    return BatchLog(warehouse, GRANTS_TABLE, GRANT_SCHEMA, dated_by=F.col("snapshot_date"))
 
 
 def serve_claims(grants: BatchLog, claims: DataFrame, batch_id: int, cap: float = CAP_EUR) -> None:
@@ -50,7 +50,7 @@ def serve_claims(grants: BatchLog, claims: DataFrame, batch_id: int, cap: float
     firsts = materialize(first_per_key(claims, _CLAIMANT, ARRIVAL_ORDER))
     days, hot = side_by_side(
         claims.sparkSession,
-        lambda: days_of(firsts, "snapshot_date"),
+        lambda: days_of(firsts, F.col("snapshot_date")),
         lambda: find_hot_keys(firsts, GROUP_DAY),
     )
     earlier = grants.read_days(days).where(F.col(BATCH_ID) < batch_id)

@@ -3,11 +3,12 @@
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from coverlake.operators.batches import cut_into_batches
+from coverlake.functions.parsing import read_date
+from coverlake.operators.batches import cut_into_batches, days_of
 from coverlake.operators.conform import SOURCE1_MAPPING, conform
 from coverlake.plans.book import Book
 from coverlake.sources.layouts import SOURCE1_CSV
@@ -15,7 +16,7 @@ from coverlake.sources.lines import restore_files, with_archived_names, with_fil
 from coverlake.sources.tables import SCHEMAS, SOURCE1_TEXT, read_table
 from coverlake.sources.warehouse import Warehouse
 from coverlake.streaming.feeds import DELIVERIES, replay_daily_feed
-from coverlake.streaming.sinks import BatchLog, append_to, drain, each_batch
+from coverlake.streaming.sinks import BATCH_ID, BatchLog, append_to, drain, each_batch
 
 LANDED_TABLE = "bronze.source1_landed"
 FIRST_COPIES_TABLE = "live.first_copies"
@@ -31,28 +32,36 @@ def ingest_files(
     return append_to(named(records), warehouse, LANDED_TABLE)
 
 
+def _snapshot_day() -> Column:
+    """The snapshot date of a raw row. Rows without a readable one are filed under 1970."""
+    return F.coalesce(read_date(F.col("snapshot_date")), F.date_from_unix_date(F.lit(0)))
+
+
 def first_copy_log(warehouse: Warehouse) -> BatchLog:
     """The daily rows that have been passed on so far."""
-    return BatchLog(warehouse, FIRST_COPIES_TABLE, SCHEMAS["source1"])
+    return BatchLog(warehouse, FIRST_COPIES_TABLE, SCHEMAS["source1"], dated_by=_snapshot_day())
+
+
+def pass_first_copies(passed: BatchLog, batch: DataFrame, batch_id: int) -> None:
+    """Store one copy of each row of a batch that no earlier batch had."""
+    earlier = passed.read_days(days_of(batch, _snapshot_day())).where(F.col(BATCH_ID) < batch_id)
+    unseen = (
+        batch.unionByName(earlier, allowMissingColumns=True)
+        .groupBy(*SOURCE1_TEXT)
+        .agg(F.min("row_id").alias("row_id"), F.count(BATCH_ID).alias("earlier_copies"))
+        .where(F.col("earlier_copies") == 0)
+    )
+    passed.write(unseen, batch_id)
 
 
 def drop_resent_rows(warehouse: Warehouse, feed: DataFrame) -> DataStreamWriter:
     """Store each daily row once, however much later its copies arrive.
 
-    The state is that of an aggregation and not of ``dropDuplicates``, because an aggregation merges
-    copies before the shuffle. A row is new if all its sightings carry the time of one batch.
+    Streaming state would have to hold the whole feed for that. Copies share their snapshot date, so
+    each batch is compared with the stored rows of its own dates instead.
     """
-    first_copies = (
-        feed.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*SOURCE1_TEXT)
-        .agg(
-            F.min("row_id").alias("row_id"),
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-        )
-        .where("is_new")
-        .select("row_id", *SOURCE1_TEXT)
-    )
-    return each_batch(first_copies, warehouse, FIRST_COPIES_TABLE, first_copy_log(warehouse).write)
+    handle = partial(pass_first_copies, first_copy_log(warehouse))
+    return each_batch(feed, warehouse, FIRST_COPIES_TABLE, handle)
 
 
 def enrich_arrivals(warehouse: Warehouse, feed: DataFrame, lookups: Book) -> DataStreamWriter:

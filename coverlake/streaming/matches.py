@@ -77,9 +77,10 @@ def _pairs(events: DataFrame) -> DataFrame:
 
 def match_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
     """Store a batch of events, and the matches that have at least one side in it."""
-    events = BatchLog(warehouse, EVENTS_TABLE, EVENT_SCHEMA, dated_by="event_time")
+    moment = F.col("event_time")
+    events = BatchLog(warehouse, EVENTS_TABLE, EVENT_SCHEMA, dated_by=moment)
     _, days = side_by_side(
-        warehouse.spark, lambda: events.write(batch, batch_id), lambda: days_of(batch, "event_time")
+        warehouse.spark, lambda: events.write(batch, batch_id), lambda: days_of(batch, moment)
     )
     in_reach = {day + step for day in days for step in range(-REACH.days, REACH.days + 1)}
     matches = _pairs(events.read_days(sorted(in_reach)))

@@ -6,10 +6,11 @@ checkpoint in the warehouse, under the name of the table that it fills.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from coverlake.operators.batches import day_number
 from coverlake.sources.scratch import scratch_scope
 from coverlake.sources.tables import Schema
 from coverlake.sources.warehouse import Warehouse
@@ -58,15 +59,15 @@ def each_batch(
 class BatchLog:
     """A table to which each batch adds partitions, so that a repeated batch replaces itself.
 
-    With ``dated_by``, a date or time column, it is partitioned by fortnight too. Looking back a few
-    days then costs the same however long the table has grown.
+    With ``dated_by``, a date or time, it is partitioned by fortnight too. Looking back a few days
+    then costs the same however long the table has grown.
     """
 
     def __init__(
-        self, warehouse: Warehouse, table: str, schema: Schema, dated_by: str | None = None
+        self, warehouse: Warehouse, table: str, schema: Schema, dated_by: Column | None = None
     ):
         self._warehouse, self._table, self._schema = warehouse, table, schema
-        self._day = F.unix_date(F.col(dated_by).cast("date")) if dated_by else F.lit(0)
+        self._day = F.lit(0) if dated_by is None else day_number(dated_by)
         partitions = {_PERIOD: "bigint", BATCH_ID: "bigint"}
         warehouse.declare(table, {**schema, **partitions}, list(partitions))
 
