@@ -8,27 +8,60 @@ from collections.abc import Sequence
 from itertools import accumulate
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from coverlake.sources import files
 from coverlake.sources.scratch import materialize
 
 BROADCAST_SETTING = "spark.coverlake.broadcastMaxBytes"
-DEFAULT_BROADCAST_BYTES = 16 * 1024**2
+DEFAULT_BROADCAST_BYTES = 128 * 1024**2
 
+# What a broadcast hash table spends on each entry beside its values, and on each value at least.
+_ENTRY_BYTES = 80
+_SLOT_BYTES = 8
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a table for broadcast if its files are within ``spark.coverlake.broadcastMaxBytes``.
 
-    The table may filter or aggregate what is in the files, but not multiply it. To have a small
-    result of large files broadcast, store it first.
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most memory that one broadcast table may take, in bytes."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def size_in_memory(table: DataFrame) -> int:
+    """The bytes that the rows take as a broadcast table. This runs a job over them."""
+    widths = (_width(table[field.name], field.dataType) for field in table.schema)
+    return table.agg(F.sum(sum(widths, F.lit(_ENTRY_BYTES)))).collect()[0][0] or 0
+
+
+def _width(value: Column, kind: T.DataType) -> Column | int:
+    if isinstance(kind, T.StructType):
+        content = sum(_width(value[field.name], field.dataType) for field in kind)
+    elif isinstance(kind, T.ArrayType):
+        content = F.aggregate(value, F.lit(0), lambda n, item: n + _width(item, kind.elementType))
+    elif isinstance(kind, (T.StringType, T.BinaryType)):
+        content = F.octet_length(value)
+    else:
+        return 3 * _SLOT_BYTES if isinstance(kind, T.DecimalType) else _SLOT_BYTES
+    return F.nvl(F.lit(content), F.lit(0)) + 3 * _SLOT_BYTES
+
+
+def can_broadcast(table: DataFrame) -> bool:
+    """Whether a table that is read from files fits ``spark.coverlake.broadcastMaxBytes`` in memory.
+
+    Compressed files say little about that, so the rows are measured, unless the files alone are
+    beyond the limit. To have a small result of large files broadcast, store it first.
     """
-    spark = table.sparkSession
-    limit = int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    paths = table.inputFiles()
+    spark, paths = table.sparkSession, table.inputFiles()
+    limit = broadcast_limit(spark)
     sizes_so_far = accumulate(files.size_in_bytes(spark, unquote(path)) for path in paths)
-    return F.broadcast(table) if paths and all(size <= limit for size in sizes_so_far) else table
+    has_small_files = bool(paths) and all(size <= limit for size in sizes_so_far)
+    return has_small_files and size_in_memory(table.coalesce(1)) <= limit
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a table for broadcast if :func:`can_broadcast` allows it."""
+    return F.broadcast(table) if can_broadcast(table) else table
 
 
 def stored_lookup(rows: DataFrame) -> DataFrame:
