@@ -1 +1,8 @@
-"""Layered client exposure tables on Spark: raw files to bronze, bronze to silver, and reports."""
+"""Layered client exposure tables on Apache Spark."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# What tasks run of this package travels with them, so executors needn't have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,13 +1,15 @@
 """Connected components by repeated contraction.
 
-In each pass the nodes get random priorities. Every task joins up the edges that it happens to hold
-and proposes the best node of each piece; a node follows the best proposal it gets. Nodes that
-follow the same node become one. The graph shrinks by a constant factor per pass, so even long
-chains take only logarithmically many, and a hub's edges are spread over tasks like any others. See
-Boegeholz, Brand and Todor, "In-database connected component analysis" (2020).
+In each pass the nodes get random priorities. Every task joins up the edges that it happens to hold,
+a bounded number at a time, and proposes the best node of each piece; a node follows the best
+proposal it gets. Nodes that follow the same node become one. The graph shrinks by a constant factor
+per pass, so even long chains take only logarithmically many, and a hub's edges are spread over
+tasks like any others. See Boegeholz, Brand and Todor, "In-database connected component analysis"
+(2020).
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,28 +19,43 @@ from pyspark.sql import functions as F
 from coverlake.operators.joins import join_on
 from coverlake.sources.scratch import materialize
 
+EDGES_SETTING = "spark.coverlake.edgesInMemory"
+DEFAULT_EDGES = 500_000
+
 Batches = Iterator[pa.RecordBatch]
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """From edges ``a``, ``b`` to rows ``node``, ``component`` for every node that has a neighbour.
 
-    A component is named after one of its nodes; which one is arbitrary.
+    A component is named after one of its nodes; which one is arbitrary. No task holds more than
+    about ``spark.coverlake.edgesInMemory`` edges, and contraction ends once so few are left.
     """
+    limit = int(edges.sparkSession.conf.get(EDGES_SETTING, str(DEFAULT_EDGES)))
     edges = materialize(_simplified(edges))
     passes = []
-    while not edges.isEmpty():
-        leaders = materialize(_choose_leaders(edges, seed=len(passes)))
+    while edges.count() > limit:
+        leaders = materialize(_choose_leaders(edges, limit, seed=len(passes)))
         edges = materialize(_simplified(_follow(_follow(edges, "a", leaders), "b", leaders)))
         passes.append(leaders)
 
     # Resolving from the last pass backwards keeps every join as small as the graph was then.
-    resolved = passes.pop() if passes else edges.toDF("node", "leader")
+    resolved = materialize(_proposals(edges.coalesce(1), limit, len(passes)).drop("priority"))
     for leaders in reversed(passes):
         resolved = materialize(_follow(leaders, "leader", resolved))
     return resolved.withColumnRenamed("leader", "component")
 
 
+def lowest_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """For nodes numbered from 0, the lowest number that each can reach over the edges."""
+    root = np.arange(nodes)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _simplified(edges: DataFrame) -> DataFrame:
     proper = edges.where(F.col("a") != F.col("b"))
     return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
@@ -49,44 +66,41 @@ def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     return matched.withColumn(column, F.coalesce("_next", column)).drop("_next")
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _choose_leaders(edges: DataFrame, limit: int, seed: int) -> DataFrame:
+    both_ways = edges.union(edges.select("b", "a")).hint("rebalance", "a").sortWithinPartitions("a")
+    best = F.min(F.struct("priority", "leader"))["leader"]
+    return _proposals(both_ways, limit, seed).groupBy("node").agg(best.alias("leader"))
+
+
+def _proposals(edges: DataFrame, limit: int, seed: int) -> DataFrame:
     node_type = edges.schema["a"].dataType.simpleString()
     priorities = {f"{end}_priority": F.xxhash64(F.lit(seed), end) for end in ("a", "b")}
-    proposals = (
-        edges.union(edges.select("b", "a"))
-        .hint("rebalance", "a")
-        .withColumns(priorities)
-        .mapInArrow(_proposer(), f"node {node_type}, leader {node_type}, priority bigint")
+    return edges.withColumns(priorities).mapInArrow(
+        partial(_propose, limit), f"node {node_type}, leader {node_type}, priority bigint"
+    )
+
+
+def _propose(limit: int, batches: Batches) -> Batches:
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) > limit:
+            yield _best_of_pieces(pa.Table.from_batches(held))
+            held = []
+    if held:
+        yield _best_of_pieces(pa.Table.from_batches(held))
+
+
+def _best_of_pieces(edges: pa.Table) -> pa.RecordBatch:
+    ends = pa.concat_arrays(edges["a"].chunks + edges["b"].chunks).dictionary_encode()
+    codes = ends.indices.to_numpy()
+    priority = np.empty(len(ends.dictionary), dtype=np.int64)
+    priority[codes] = np.concatenate([edges["a_priority"], edges["b_priority"]])
+
+    # Numbered by priority, the best node of a piece is the one with the lowest number.
+    ranked = np.argsort(priority)
+    root = lowest_connected(*np.split(np.argsort(ranked)[codes], 2), len(ranked))
+    nodes = ends.dictionary.take(ranked)
+    return pa.record_batch(
+        {"node": nodes, "leader": nodes.take(root), "priority": priority[ranked][root]}
     )
-    best = F.min(F.struct("priority", "leader"))["leader"]
-    return proposals.groupBy("node").agg(best.alias("leader"))
-
-
-def _proposer() -> Callable[[Batches], Batches]:
-    """The task's part. As a closure it is shipped whole, so executors needn't have this package."""
-
-    def propose(batches: Batches) -> Batches:
-        held = list(batches)
-        if not held:
-            return
-        edges = pa.Table.from_batches(held)
-        ends = pa.concat_arrays(edges["a"].chunks + edges["b"].chunks).dictionary_encode()
-        codes = ends.indices.to_numpy()
-        priority = np.empty(len(ends.dictionary), dtype=np.int64)
-        priority[codes] = np.concatenate([edges["a_priority"], edges["b_priority"]])
-
-        # Numbered by priority, the best node of a piece is the one with the lowest number.
-        ranked = np.argsort(priority)
-        a, b = np.split(np.argsort(ranked)[codes], 2)
-        root = np.arange(len(ranked))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root[root] != root).any():
-                root = root[root]
-
-        nodes = ends.dictionary.take(ranked)
-        yield pa.record_batch(
-            {"node": nodes, "leader": nodes.take(root), "priority": priority[ranked][root]}
-        )
-
-    return propose

@@ -40,5 +40,5 @@ def expand(statement: str) -> str:
 
 def all_specs() -> dict[str, str]:
     """The statement of every job that has one, by the name of the job."""
-    paths = sorted(_PACKAGE.glob("*/sql/*.sql"))
+    paths = sorted([*_PACKAGE.glob("plans/sql/*.sql"), *_PACKAGE.glob("streaming/sql/*.sql")])
     return {path.stem: expand(path.read_text(encoding="utf-8")) for path in paths}
