@@ -1,7 +1,7 @@
 """Helpers for the array work inside tasks."""
 
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -54,3 +54,15 @@ def eight_bytes_from(data: np.ndarray) -> np.ndarray:
     """For each place, the eight bytes from there on as a little-endian number; zeros follow."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     return np.ndarray(len(data), "<u8", padded, strides=(1,))
+
+
+def summed_by_key(batches: Batches, rows_at_once: int = 1 << 20) -> Batches:
+    """Merge batches of a key and a count as far as a bound allows, so that fewer rows leave."""
+    held = []
+    for batch in chain(batches, [None]):
+        if held and (batch is None or sum(map(len, held)) > rows_at_once):
+            key, count = names = held[0].schema.names
+            groups = pa.Table.from_batches(held).group_by(key, use_threads=False)
+            yield from groups.aggregate([(count, "sum")]).rename_columns(names).to_batches()
+            held = []
+        held.append(batch)

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coverlake.operators.joins import broadcast_if_small
 from coverlake.sources.tables import Schema, all_text, as_ddl, table_path
 
 SCHEMAS: Mapping[str, Schema] = {
@@ -16,6 +17,9 @@ SCHEMAS: Mapping[str, Schema] = {
     "embeddings": {"vec_id": "bigint", "embedding": "array<float>", "label": "int"},
 }
 
+DOCUMENT = "document"
+"""The column by which intermediate results refer to a document; see :func:`document_key`."""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a corpus table under its declared schema."""
@@ -32,6 +36,28 @@ def text_digest() -> Column:
     return F.xxhash64("text")
 
 
+def document_key() -> Column:
+    """What stands for a document once its text is left behind. It sorts by id, with nulls last."""
+    fields = F.isnull("doc_id").alias("is_unnamed"), "doc_id", text_digest().alias("digest")
+    return F.struct(*fields).alias(DOCUMENT)
+
+
+def matching(documents: DataFrame, listed: DataFrame) -> DataFrame:
+    """The rows of ``documents`` whose key is in a stored table."""
+    return _against(documents, listed, "left_semi")
+
+
+def without(documents: DataFrame, listed: DataFrame) -> DataFrame:
+    """The rows of ``documents`` whose key isn't in a stored table."""
+    return _against(documents, listed, "left_anti")
+
+
+def _against(documents: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+    """Packed into one column, the rows' own columns can't clash with the key."""
+    packed = documents.select(document_key(), F.struct("*").alias("row"))
+    return packed.join(broadcast_if_small(listed.select(DOCUMENT)), DOCUMENT, how).select("row.*")
+
+
 def is_held_out(folds: int) -> Column:
     """Whether a document is in the one of ``folds`` that no model learns from; null ids are."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == 0, F.lit(True))
