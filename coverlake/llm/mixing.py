@@ -81,8 +81,8 @@ def with_shuffle_keys(mixed: DataFrame, seed: int = 0) -> DataFrame:
 
     Sorting by the key restores the mix's order, which readers of its files don't keep.
     """
-    rows = mixed.drop(COPY, SHUFFLE_KEY)
-    counted = rows.groupBy(F.struct("*").alias("document")).agg(F.count("*").alias("copies"))
+    rows = mixed.drop(COPY, SHUFFLE_KEY).select(F.struct("*").alias("document"))
+    counted = rows.groupBy("document").agg(F.count("*").alias("copies"))
     return _copies(counted, seed, is_heavy=False)
 
 

@@ -3,16 +3,52 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coverlake.llm.attention import Network
+from coverlake.llm.decontamination import find_contamination, report_contamination
+from coverlake.llm.embeddings import find_near_vectors
+from coverlake.llm.language_model import fit_language_model, score_texts
 from coverlake.llm.mixing import mix_sources, repetition_rates
-from coverlake.llm.tables import read_table
+from coverlake.llm.quality import KEEP_FROM, fit_quality, quality_score
+from coverlake.llm.simhash import find_near_duplicates
+from coverlake.llm.tables import is_held_out, read_table
 from coverlake.llm.token_counts import count_tokens
 from coverlake.llm.token_files import read_token_files, write_token_files
 from coverlake.llm.tokenizer import default_tokenizer_path
+from coverlake.llm.url_filter import ALLOW, BLOCK, judge_urls, looks_bad
 from coverlake.sources.scratch import new_scratch_folder
 
 CONTEXT_TOKENS = 1024
 END_ID = 2
 
+# One document in so many is held out from learning, to measure the model on.
+QUALITY_FOLDS = 5
+LANGUAGE_MODEL_FOLDS = 10
+
+# The standing rules for URLs: host, path and verdict.
+URL_RULES = (
+    ("net", "/", BLOCK),
+    ("example.net", "/en/", ALLOW),
+    ("example.com", "/de/", BLOCK),
+    ("org", "/fr/", ALLOW),
+)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality score of every document, and whether it would be kept."""
+    documents = read_table(spark, data_dir, "documents")
+    scored = documents.select(
+        "doc_id",
+        is_held_out(QUALITY_FOLDS).alias("held_out"),
+        quality_score(learn_quality(documents, data_dir)).alias("score"),
+    )
+    return scored.withColumn("predicted", (F.col("score") >= KEEP_FROM).cast("int"))
+
+
+def learn_quality(documents: DataFrame, data_dir: str) -> Network:
+    """Fit the quality classifier on the folder's labels that aren't held out."""
+    labels = read_table(documents.sparkSession, data_dir, "labels")
+    return fit_quality(documents, labels.where(~is_held_out(QUALITY_FOLDS)))
+
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bytes and tokens of every document, and whether it is longer than a context."""
@@ -32,7 +68,50 @@ def pack_and_list(documents: DataFrame, folder: str, order: str = "doc_id") -> D
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page. Hosts are rated on weak labels from their pages' own content."""
+    pages = read_table(spark, data_dir, "pages")
+    outcomes = pages.select("url", looks_bad(F.col("html")).alias("is_bad"))
+    listed = F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))
+    rules = spark.range(1).select(F.inline(listed)).toDF("host", "path", "verdict")
+    return judge_urls(pages, outcomes, rules)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds an item of the benchmark, and which one most nearly."""
+    documents = read_table(spark, data_dir, "documents")
+    found = find_contamination(documents, read_table(spark, data_dir, "benchmark"))
+    return report_contamination(documents, found)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log probability of every document, under models of those that aren't held out."""
+    documents = read_table(spark, data_dir, "documents")
+    held_out = is_held_out(LANGUAGE_MODEL_FOLDS)
+    model = fit_language_model(documents.where(~held_out))
+    return score_texts(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.words.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "bits_per_byte",
+    )
+
+
+def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SimHash fingerprint of every document, and its group of near duplicates."""
+    return find_near_duplicates(read_table(spark, data_dir, "documents"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus remixed and shuffled, each source weighing the square root of its documents."""
     documents = read_table(spark, data_dir, "documents")
     return mix_sources(documents, repetition_rates(documents))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links of every embedding within its label, and its group of near duplicates."""
+    return find_near_vectors(read_table(spark, data_dir, "embeddings"))
