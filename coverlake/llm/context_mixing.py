@@ -2,22 +2,24 @@
 
 Every bit of a byte is predicted once for each context order, from the counts under a hash of the
 bytes before it and of the byte's earlier bits. A mixer adds up these log odds with weights that a
-gate selects: how many of the contexts are known at all. A last table corrects the sum by its size
-and by the bit's place. Weights and corrections go on learning from each segment once it is coded.
+gate selects: how many of the contexts are known at all. A refiner corrects the sum by its size and
+by the bits before. Both learn online: they predict a segment, and then take a step on its errors.
 
 A *gram* is a byte with the bytes of its longest context, packed into a number. Bytes are handled as
 two nibbles. A context has a row of 16 cells, one for each nibble that can follow, so that a single
 read gives the log odds of all four bits.
 """
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from coverlake.llm.arrays import GOLDEN, eight_bytes_from, raw_bytes
+from coverlake.llm.arrays import GOLDEN, eight_bytes_from, offsets_of, raw_bytes
 
-ORDERS = (1, 3, 4, 5)
+ORDERS = (1, 2, 3, 4, 5)
 LONGEST_ORDER = max(ORDERS)
 ROW_CELLS = 16
 
@@ -31,17 +33,19 @@ _LEVELS = _MOST_LOG_ODDS + 1
 _RATE = np.float32(0.05)
 _INITIAL_SQUARES = 100
 _SEGMENT_BYTES = 256
-_TEXTS_AT_ONCE = 24
+_TEXTS_AT_ONCE = 32
+_GRAMS_AT_ONCE = 4096
 
-# By nibble, its four bits as -1 or 1, and the node in the tree of nibbles at which each is decided.
-_SIGNS = (np.arange(ROW_CELLS)[:, None] >> [3, 2, 1, 0] & 1).astype(np.float32) * 2 - 1
-_NODES = np.arange(ROW_CELLS)[:, None] + ROW_CELLS >> [4, 3, 2, 1]
+# By byte, its bits as -1 or 1, and for each a number that stands for the nibble's bits before it.
+_SIGNS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.float32) * 2 - 1
+_IN_NIBBLE = np.arange(ROW_CELLS)[:, None] + ROW_CELLS >> [4, 3, 2, 1]
+_NODES = np.hstack([_IN_NIBBLE[np.arange(256) >> 4], _IN_NIBBLE[np.arange(256) & 15] + ROW_CELLS])
 # A nibble has an input for each order and bit. This says which bit each input predicts.
 _BIT_OF_INPUT = np.tile(np.eye(4, dtype=np.float32), (len(ORDERS), 1))
 
 
 class Weights(NamedTuple):
-    """``mixing`` by nibble, gate and input; ``correction`` by nibble, node and level."""
+    """``mixing`` by nibble, gate and input; ``correction`` by node and level."""
 
     mixing: np.ndarray
     correction: np.ndarray
@@ -50,7 +54,7 @@ class Weights(NamedTuple):
     def untrained(cls) -> "Weights":
         """The plain average of the predictors."""
         mixing = np.full((2, _GATES, 4 * len(ORDERS)), 1 / len(ORDERS), np.float32)
-        return cls(mixing, np.zeros((2, ROW_CELLS, _LEVELS), np.float32))
+        return cls(mixing, np.zeros(2 * ROW_CELLS * _LEVELS, np.float32))
 
     @classmethod
     def from_flat(cls, values: np.ndarray) -> "Weights":
@@ -101,77 +105,107 @@ def log_odds(counts: np.ndarray, leave_out: int = 0) -> np.ndarray:
         taken = nibbles >> 3 - place
         own = np.log(np.maximum(branches - leave_out, 0) + _PRIOR_COUNT)[:, taken]
         other = np.log(branches + _PRIOR_COUNT)[:, taken ^ 1]
-        steps = (own - other) * _SIGNS[:, place] * _STEPS_PER_NAT
+        steps = (own - other) * _SIGNS[nibbles, 4 + place] * _STEPS_PER_NAT
         odds[..., place] = np.clip(np.rint(steps), -127, 127)
     return odds.view(np.uint32).ravel()
 
 
-class Mixer:
-    """Codes several streams side by side. Each adapts its own copy of the weights."""
+class Prediction(NamedTuple):
+    """For the eight bits of some bytes: the log odds of a 1, the refiner's cell, and -1 or 1."""
 
-    def __init__(self, table: np.ndarray, start: Weights, streams: int):
+    log_odds: np.ndarray
+    cell: np.ndarray
+    sign: np.ndarray
+
+    def at(self, places: np.ndarray) -> "Prediction":
+        """The predictions for some of the bytes."""
+        return Prediction(*(array.take(places, axis=0) for array in self))
+
+
+class _Learner:
+    """Values that are learned by AdaGrad."""
+
+    def __init__(self, values: np.ndarray):
+        self.values, self._squares = values.copy(), np.full_like(values, _INITIAL_SQUARES)
+
+    def _step(self, slope: np.ndarray) -> None:
+        rows, slope = slice(len(slope)), slope.astype(np.float32)
+        self._squares[rows] += slope**2
+        self.values[rows] += _RATE * slope / np.sqrt(self._squares[rows])
+
+
+class Mixer(_Learner):
+    """Combines the predictors in a table with gated weights."""
+
+    def __init__(self, table: np.ndarray, weights: np.ndarray):
+        super().__init__(weights)
         self._table, self._row_bits = table, (len(table) // ROW_CELLS - ROW_CELLS).bit_length() - 1
-        nodes = np.arange(2 * streams)[:, None, None] * ROW_CELLS + _NODES
-        self._middle_level = ((nodes.reshape(-1, 4) + 0.5) * _LEVELS).astype(np.float32)
-        self._weights = Weights(*(np.repeat(array[None], streams, axis=0) for array in start))
-        self._squares = Weights(*(np.full_like(a, _INITIAL_SQUARES) for a in self._weights))
 
-    def weights(self, stream: int) -> Weights:
-        """What a stream has learned so far."""
-        return Weights(*(array[stream] for array in self._weights))
+    def mix(self, grams: np.ndarray, times: np.ndarray | None = None) -> Prediction:
+        """Predict the grams' bits. Then learn from them, if it is given how often each occurs."""
+        steps = self._table.take(cells_of(grams, self._row_bits)).view(np.int8)
+        gate = sum((steps[..., 4 * n] != 0).view(np.int8) for n in range(len(ORDERS)))
+        inputs = steps * np.float32(1 / _STEPS_PER_NAT)
+        weights = self.values.reshape(2 * _GATES, -1).take(gate + [[0], [_GATES]], axis=0)
+        mixed = np.hstack(weights * inputs @ _BIT_OF_INPUT).clip(-_MOST_LOG_ODDS, _MOST_LOG_ODDS)
+
+        byte = (grams >> 8 * LONGEST_ORDER).view(np.int64)
+        sign = _SIGNS.take(byte, axis=0)
+        if times is not None:
+            error = np.stack(np.hsplit(times[:, None] * sign / (1 + np.exp(sign * mixed)), 2))
+            in_gate = gate[:, None] == np.arange(_GATES)[:, None]
+            self._step(in_gate @ (inputs * np.tile(error, len(ORDERS))))
+        level = (_NODES * _LEVELS).astype(np.int16).take(byte, axis=0) + (mixed + _LEVELS) / 2
+        return Prediction(mixed, level.astype(np.int16), sign.astype(np.int8))
 
-    def code(self, grams: np.ndarray, times: np.ndarray) -> np.ndarray:
+
+class Refiner(_Learner):
+    """Codes several streams side by side. Each adapts its own copy of the corrections."""
+
+    def __init__(self, correction: np.ndarray, streams: int):
+        super().__init__(np.tile(correction, (streams, 1)))
+
+    def code(self, segments: Prediction, times: np.ndarray) -> np.ndarray:
         """The cost in bits of a segment of each of the first streams, from which they then learn.
 
-        Both arguments have a row per stream; ``times`` says how often each gram counts.
+        ``times`` says by stream and byte how often it counts.
         """
-        streams = len(grams)
-        mixing, correction = (array[:streams] for array in self._weights)
-        byte = (grams >> 8 * LONGEST_ORDER).view(np.int64)
-
-        # The arrays from here on go by stream, nibble and place in the segment.
-        nibbles = np.stack([byte >> 4, byte & 15], axis=1)
-        lane = np.arange(2 * streams).reshape(streams, 2, 1)
-        steps = self._table.take(cells_of(grams, self._row_bits)).view(np.int8).swapaxes(0, 1)
-        gate = sum((steps[..., 4 * n] != 0).view(np.int8) for n in range(len(ORDERS)))
-        inputs = steps.astype(np.float32, order="C")
-        terms = (mixing / _STEPS_PER_NAT).reshape(-1, inputs.shape[-1]).take(lane * _GATES + gate, 0)
-        terms *= inputs
-        mixed = (terms @ _BIT_OF_INPUT).clip(-_MOST_LOG_ODDS, _MOST_LOG_ODDS)
-
-        level = (self._middle_level.take(lane * ROW_CELLS + nibbles, 0) + mixed / 2).astype(np.intp)
-        sign = _SIGNS.take(nibbles, axis=0)
-        surprise = 1 + np.exp(-sign * (mixed + correction.take(level)))
-        counted = times.astype(np.float32).repeat(4).reshape(streams, 1, -1, 4)
+        streams, cells = len(times), self.values.shape[1]
+        log_odds, cell, sign = (array.reshape(streams, -1) for array in segments)
+        cell, sign = cell + cells * np.arange(streams)[:, None], sign.astype(np.float32)
+        counted = times.astype(np.float32).repeat(8, axis=1)
+        surprise = 1 + np.exp(-sign * (log_odds + self.values.take(cell)))
         error = counted * (sign - sign / surprise)
+        self._step(np.bincount(cell.ravel(), error.ravel(), streams * cells).reshape(streams, -1))
+        return np.einsum("ij,ij->i", counted, np.log2(surprise))
 
-        inputs *= np.matmul(error, _BIT_OF_INPUT.T.copy(), out=terms)
-        in_gate = (gate[:, :, None] == np.arange(_GATES, dtype=np.int8)[:, None]).astype(np.float32)
-        self._learn(
-            in_gate @ inputs / _STEPS_PER_NAT,
-            np.bincount(level.ravel(), error.ravel(), correction.size).reshape(correction.shape),
-        )
-        return (counted * np.log2(surprise)).reshape(streams, -1).sum(axis=1)
 
-    def _learn(self, *slopes: np.ndarray) -> None:
-        """One step of AdaGrad."""
-        for weights, squares, slope in zip(self._weights, self._squares, slopes):
-            slope = slope.astype(np.float32)
-            squares[: len(slope)] += slope**2
-            weights[: len(slope)] += _RATE * slope / np.sqrt(squares[: len(slope)])
+def learn_online(table: np.ndarray, steps: Iterable[tuple[np.ndarray, np.ndarray]]) -> Weights:
+    """Go once through portions of grams with their counts."""
+    start = Weights.untrained()
+    mixer, refiner = Mixer(table, start.mixing), Refiner(start.correction, streams=1)
+    for grams, counts in steps:
+        refiner.code(mixer.mix(grams, counts), counts[None])
+    return Weights(mixer.values, refiner.values[0])
 
 
-def code_lengths(texts: pa.Array, table: np.ndarray, start: Weights) -> np.ndarray:
-    """The bits that each text costs after its lead-in. Every text starts from the same weights."""
-    data, offsets = raw_bytes(texts)
-    windows, lengths = eight_bytes_from(data), np.diff(offsets) - LONGEST_ORDER
-    longest_first, bits = np.argsort(-lengths), np.zeros(len(texts))
+def code_lengths(texts: pa.Array, table: np.ndarray, learned: Weights) -> np.ndarray:
+    """The bits that each text costs after its lead-in.
+
+    Each different gram is mixed once. The refiner goes on adapting, anew for every text.
+    """
+    grams, mixer = pa.array(grams_of(texts)).dictionary_encode(), Mixer(table, learned.mixing)
+    distinct, which = grams.dictionary.to_numpy(), grams.indices.to_numpy()
+    portions = np.array_split(distinct, len(distinct) // _GRAMS_AT_ONCE + 1)
+    predicted = Prediction(*map(np.concatenate, zip(*map(mixer.mix, portions))))
+
+    lengths = pc.binary_length(texts).to_numpy() - LONGEST_ORDER
+    starts, longest_first, bits = offsets_of(lengths), np.argsort(-lengths), np.zeros(len(texts))
     for first in range(0, len(texts), _TEXTS_AT_ONCE):
         group = longest_first[first : first + _TEXTS_AT_ONCE]
-        mixer = Mixer(table, start, len(group))
+        refiner = Refiner(learned.correction, len(group))
         for done in range(0, lengths[group[0]], _SEGMENT_BYTES):
-            group = group[lengths[group] > done]
-            places = done + np.arange(_SEGMENT_BYTES)
-            at = np.minimum(offsets[group, None] + places, len(windows) - 1)
-            bits[group] += mixer.code(windows[at] & _GRAM_MASK, places < lengths[group, None])
+            group, places = group[lengths[group] > done], done + np.arange(_SEGMENT_BYTES)
+            segments = predicted.at(which.take(starts[group, None] + places, mode="clip"))
+            bits[group] += refiner.code(segments, places < lengths[group, None])
     return bits

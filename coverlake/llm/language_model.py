@@ -7,8 +7,8 @@ Learning is three aggregations, each over all training texts:
 3. Tasks run the mixer online over their share of the grams, and their weights are averaged. A gram
    is predicted without its own occurrence, or the mixer would trust long contexts too much.
 
-Scoring needs no shuffle of text. Every text starts from the learned weights and adapts them to
-itself as it is read, so its score is a true probability and doesn't depend on any other scored text.
+Scoring needs no shuffle of text. The refiner starts every text as it was learned and adapts to the
+part already read, so a score is a true probability and doesn't depend on any other scored text.
 """
 
 import math
@@ -25,11 +25,11 @@ from pyspark.sql import functions as F
 from coverlake.llm.arrays import Batches, by_text_size, summed_by_key
 from coverlake.llm.context_mixing import (
     LONGEST_ORDER,
-    Mixer,
     Weights,
     cells_of,
     code_lengths,
     grams_of,
+    learn_online,
     log_odds,
     table_cells,
 )
@@ -106,7 +106,7 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def spell_out(tokens: pa.ListArray) -> pa.Array:
-    """The bytes that the model sees: a lead-in that looks like the end of a text, and the tokens."""
+    """The bytes that the model sees: a lead-in like the end of a text, and then the tokens."""
     return pc.binary_join_element_wise(END * (LONGEST_ORDER - 1), pc.binary_join(tokens, " "), " ")
 
 
@@ -144,32 +144,29 @@ def _table(stripes: DataFrame, odds: str, row_bits: int) -> np.ndarray:
 
 
 def _learn_weights(grams: DataFrame, distinct: int, table: Broadcast) -> Weights:
-    lot = F.xxhash64("gram")
+    """The stored grams are spread by their hash, so every task gets a fair share of them."""
     learned = (
-        grams.repartition(math.ceil(distinct / _GRAMS_PER_TASK), lot)
-        .sortWithinPartitions(lot)
-        .mapInArrow(partial(_run_mixer, table), "place bigint, value double, bytes bigint")
+        grams.coalesce(math.ceil(distinct / _GRAMS_PER_TASK))
+        .sortWithinPartitions(F.xxhash64("gram"))
+        .mapInArrow(partial(_run_mixer, table), "place bigint, value double")
         .groupBy("place")
-        .agg((F.sum(F.col("value") * F.col("bytes")) / F.sum("bytes")).alias("value"))
+        .agg(F.avg("value").alias("value"))
     )
     return Weights.from_flat(learned.toArrow().sort_by("place")["value"].to_numpy())
 
 
 def _run_mixer(table: Broadcast, batches: Batches) -> Batches:
-    mixer, seen = Mixer(table.value, Weights.untrained(), streams=1), 0
-    for batch in batches:
-        grams, counts = batch["gram"].to_numpy().view(np.uint64), batch["count"].to_numpy()
-        for first in range(0, len(grams), _GRAMS_PER_STEP):
-            step = slice(first, first + _GRAMS_PER_STEP)
-            mixer.code(grams[None, step], counts[None, step])
-        seen += counts.sum()
-    values = mixer.weights(0).flat().astype(float)
-    places = np.arange(len(values))
-    yield pa.record_batch({"place": places, "value": values, "bytes": np.full_like(places, seen)})
+    steps = (
+        (step["gram"].to_numpy().view(np.uint64), step["count"].to_numpy())
+        for batch in batches
+        for step in pa.table(batch).to_batches(_GRAMS_PER_STEP)
+    )
+    values = learn_online(table.value, steps).flat().astype(float)
+    yield pa.record_batch({"place": np.arange(len(values)), "value": values})
 
 
 def _score(table: Broadcast, weights: Weights, frequent: Broadcast, batches: Batches) -> Batches:
-    for batch in by_text_size(batches, 2 * TEXT_BYTES_AT_ONCE):
+    for batch in by_text_size(batches, TEXT_BYTES_AT_ONCE):
         tokens = tokenize(batch["text"])
         spelled = spell_out(tokens)
         bits = code_lengths(spelled, table.value, weights)
