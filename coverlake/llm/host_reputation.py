@@ -4,6 +4,9 @@ Each host has an unknown share of bad pages. A beta prior around its registered
 shrinks what its own pages say; the domain is shrunk towards its public suffix, and the suffix
 towards the whole crawl. How strong each level's prior is, is estimated from how much its members
 differ. So one bad page doesn't condemn a host, while a new host of a bad domain starts out bad.
+
+Evidence goes up the levels first, discounted for that same spread: a domain with a million pages is
+still only one domain of its suffix. The posteriors then come down as the priors of the next level.
 """
 
 from collections.abc import Collection
@@ -25,7 +28,7 @@ COMMON_SUFFIXES = (
 # A name in the DNS has no more labels than this.
 MOST_LABELS = 127
 
-_LEVELS = ("suffix", "domain", "name")
+_LEVELS = ["crawl", "suffix", "domain", "name"]
 
 # A prior counts as at least and at most so many pages, and as the default where no data tell.
 _WEAKEST_PRIOR, _DEFAULT_PRIOR, _STRONGEST_PRIOR = 2.0, 10.0, 1000.0
@@ -61,16 +64,23 @@ def rate_hosts(
     }
     hosts = materialize(counts.withColumn("name", name).withColumns(levels))
 
-    overall = (F.sum("bad") + 0.5) / (F.sum("pages") + 1)
-    rated, keys = materialize(hosts.groupBy("crawl").agg(overall.alias("bad_share"))), ["crawl"]
-    for level in _LEVELS:
-        totals = hosts.groupBy(*keys, level).agg(*(F.sum(n).alias(n) for n in ("pages", "bad")))
-        priors = rated.select(*keys, F.col("bad_share").alias("prior"))
-        rated = _shrunk(materialize(look_up(totals, priors, keys)))
-        keys.append(level)
+    members, below = _totals(hosts, _LEVELS, F.lit(1)), []
+    for depth in range(len(_LEVELS) - 1, 0, -1):
+        parent = _LEVELS[:depth]
+        strength = _prior_strength(members, parent)
+        below.append((members, parent, strength))
+        members = _totals(members, parent, (strength + 1) / (strength + F.col("pages")))
+
+    rated = _posterior(members.withColumns({"prior": F.lit(0.5), "strength": F.lit(1)}))
+    for members, parent, strength in reversed(below):
+        # The doubt about a parent's own share weakens the prior that it hands down.
+        known = F.col("alpha") + F.col("beta")
+        weakened = (strength * known / (strength + known + 1)).alias("strength")
+        priors = materialize(rated.select(*parent, F.col("bad_share").alias("prior"), weakened))
+        rated = _posterior(look_up(members, priors, parent))
 
     bound = beta_lower_bound(F.col("alpha"), F.col("beta"), confidence)
-    bounded = rated.select("name", "bad_share", bound.alias("bad_share_at_least"))
+    bounded = materialize(rated.select("name", "bad_share", bound.alias("bad_share_at_least")))
     return look_up(hosts.select("host", "domain", "name"), bounded, ["name"]).drop("name")
 
 
@@ -89,19 +99,35 @@ def beta_lower_bound(alpha: Column, beta: Column, confidence: float) -> Column:
     return F.nvl(F.try_divide(alpha * top**3, alpha * top**3 + beta * bottom**3), F.lit(0.0))
 
 
-def _shrunk(members: DataFrame) -> DataFrame:
-    """Add the posterior ``alpha``, ``beta`` and mean to rows with counts and a ``prior`` mean.
+def _totals(rows: DataFrame, keys: list[str], discount: Column) -> DataFrame:
+    sums = (F.sum(F.col(count) * discount).alias(count) for count in ("pages", "bad"))
+    return materialize(rows.groupBy(keys).agg(*sums))
+
+
+def _prior_strength(members: DataFrame, parent: list[str]) -> float:
+    """The pages that a level's prior is worth, by the method of moments.
 
-    Under a beta-binomial, a count's squared standard score has the mean 1 + (pages - 1) / (strength
-    + 1). Summed over a level, that gives the strength by the method of moments.
+    Under a beta-binomial with mean m, the share among n pages varies by m (1 - m) (1 / n + (1 -
+    1 / n) / (strength + 1)). That is equated with the spread among siblings, over all parents.
     """
-    pages, bad, prior = F.col("pages"), F.col("bad"), F.col("prior")
-    excess = (bad - pages * prior) ** 2 / (pages * prior * (1 - prior)) - 1
-    correlation = members.where(pages > 1).agg(F.sum(excess) / F.sum(pages - 1)).first()[0]
+    share, others = F.col("bad") / F.col("pages"), F.count("*") - 1
+    scale, noise = others * F.avg(share) * (1 - F.avg(share)), F.avg(1 / F.col("pages"))
+    excess = F.count("*") * F.var_pop(share) - scale * noise
+    correlation = (
+        members.where(F.col("pages") > 0)
+        .groupBy(parent)
+        .agg(excess.alias("excess"), (scale * (1 - noise)).alias("most"))
+        .agg(F.try_divide(F.sum("excess"), F.sum("most")))
+        .first()[0]
+    )
     if correlation is None:
-        strength = _DEFAULT_PRIOR
-    else:
-        strength = max(1 / max(correlation, 1 / (_STRONGEST_PRIOR + 1)) - 1, _WEAKEST_PRIOR)
-    alpha, beta = strength * prior + bad, strength * (1 - prior) + (pages - bad)
+        return _DEFAULT_PRIOR
+    return max(1 / max(correlation, 1 / (_STRONGEST_PRIOR + 1)) - 1, _WEAKEST_PRIOR)
+
+
+def _posterior(members: DataFrame) -> DataFrame:
+    """Add the posterior's ``alpha``, ``beta`` and mean to rows with counts and a prior."""
+    alpha = F.col("strength") * F.col("prior") + F.col("bad")
+    beta = F.col("strength") * (1 - F.col("prior")) + (F.col("pages") - F.col("bad"))
     mean = F.least(F.greatest(alpha / (alpha + beta), F.lit(1e-6)), F.lit(1 - 1e-6))
     return members.withColumns({"alpha": alpha, "beta": beta, "bad_share": mean})
