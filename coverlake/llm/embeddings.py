@@ -124,7 +124,7 @@ class _Search:
     cores: tuple[tuple[int, np.ndarray], ...] = ()
 
     def with_cores(self, nodes: DataFrame) -> "_Search":
-        """Take the centres of the first table's fullest buckets, but none inside an earlier core."""
+        """Take the centres of the first table's fullest buckets, unless inside an earlier core."""
         first_table = replace(self.family, signs=self.family.signs[:1], probes=1)
 
         @F.arrow_udf("bigint")

@@ -104,9 +104,9 @@ def serialise_chats(chats: Chats, messages_per_part: int = 256) -> DataFrame:
 
 
 def sort_calls(calls: Column) -> Column:
-    """Kahn's algorithm on the calls of one message: those ``ready`` in order, and those ``waiting``.
+    """Kahn's algorithm on a message's calls: those ``ready`` in order, and those ``waiting``.
 
-    Each round releases the calls that depend on none still waiting. What is left depends on a cycle.
+    Each step releases the calls that depend on none still waiting. The rest depend on a cycle.
     """
 
     def release(state: Column, _: Column) -> Column:
