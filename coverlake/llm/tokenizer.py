@@ -1,7 +1,9 @@
 """Run a tokenizer of the ``tokenizers`` library in tasks."""
 
+import codecs
 import json
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import chain
 from pathlib import Path
@@ -25,6 +27,13 @@ _REMEMBERED_BYTES = 48 << 20
 _BLANKS = " \n"
 _STOPS = ",."
 
+# A piece of Latin letters is a single word, so it can go straight to the library's model.
+_ONE_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
+
+# A byte-level model spells visible Latin-1 bytes as they are, and the others from U+0100 on.
+_INVISIBLE = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+_SPELLING = "".join(chr(256 + _INVISIBLE.index(b) if b in _INVISIBLE else b) for b in range(256))
+
 
 def default_tokenizer_path() -> str:
     """The default tokenizer, in the folder that the environment variable TOKENIZER_DIR names."""
@@ -55,6 +64,7 @@ class TokenizerFile:
             and splitter.get("type") == "ByteLevel"
             and splitter.get("use_regex", True)
             and not splitter["add_prefix_space"]
+            and not any(token["content"].isalpha() for token in added)
             and not any(token["rstrip"] or token["single_word"] for token in added)
             and not any(set(token["content"]) & set(_BLANKS + _STOPS) for token in added)
         )
@@ -82,7 +92,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. No text may be null."""
         if not self._has_pieces:
-            return self._ask_library(texts)
+            return _in_portions(self._of_texts, texts)
         data, text_offsets = raw_bytes(texts)
         cuts = _piece_offsets(data, text_offsets)
         pieces = cut_bytes(data, cuts, pa.string()).dictionary_encode()
@@ -99,22 +109,34 @@ class Encoder:
 
     def _recall(self, pieces: pa.Array) -> pa.ListArray:
         place = pc.index_in(pieces, self._known).fill_null(-1).to_numpy().copy()
-        is_new = place < 0
-        new = pieces.filter(is_new)
-        place[is_new] = len(self._known) + np.arange(len(new))
-        ids = pa.concat_arrays([self._known_ids, self._ask_library(new)])
-        if self._known.nbytes + new.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
-            self._known, self._known_ids = pa.concat_arrays([self._known, new]), ids
+        unknown = np.flatnonzero(place < 0)
+        is_word = np.asarray(pc.match_substring_regex(pieces.take(unknown), _ONE_WORD))
+        words, others = unknown[is_word], unknown[~is_word]
+        place[np.concatenate([words, others])] = len(self._known) + np.arange(len(unknown))
+
+        new = pieces.take(words), pieces.take(others)
+        new_ids = map(_in_portions, (self._of_words, self._of_texts), new)
+        ids = pa.concat_arrays([self._known_ids, *new_ids])
+        if self._known.nbytes + pieces.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
+            self._known, self._known_ids = pa.concat_arrays([self._known, *new]), ids
         return ids.take(place)
 
-    def _ask_library(self, texts: pa.Array) -> pa.ListArray:
-        encoded = [self._known_ids[:0]]
-        for rows in portions(pc.binary_length(texts).to_numpy(), _LIBRARY_BYTES_AT_ONCE):
-            some = texts[rows].to_pylist()
-            ids = [e.ids for e in self._library.encode_batch_fast(some, add_special_tokens=False)]
-            offsets = offsets_of(list(map(len, ids))).astype(np.int32)
-            encoded.append(pa.ListArray.from_arrays(offsets, np.fromiter(chain(*ids), np.uint32)))
-        return pa.concat_arrays(encoded)
+    def _of_texts(self, texts: list[str]) -> list[list[int]]:
+        return [one.ids for one in self._library.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _of_words(self, words: list[str]) -> list[list[int]]:
+        spelled = codecs.charmap_decode("\n".join(words).encode(), "strict", _SPELLING)[0]
+        merged = map(self._library.model.tokenize, spelled.split(_SPELLING[ord("\n")]))
+        return [[token.id for token in tokens] for tokens in merged]
+
+
+def _in_portions(encode: Callable[[list[str]], list[list[int]]], texts: pa.Array) -> pa.ListArray:
+    encoded = [pa.array([], pa.list_(pa.uint32()))]
+    for rows in portions(pc.binary_length(texts).to_numpy(), _LIBRARY_BYTES_AT_ONCE):
+        ids = encode(texts[rows].to_pylist())
+        offsets = offsets_of(list(map(len, ids))).astype(np.int32)
+        encoded.append(pa.ListArray.from_arrays(offsets, np.fromiter(chain(*ids), np.uint32)))
+    return pa.concat_arrays(encoded)
 
 
 def _is_any(data: np.ndarray, characters: str) -> np.ndarray:
