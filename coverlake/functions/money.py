@@ -2,38 +2,110 @@
 
 Amounts are stored as doubles but added as decimals. A sum of doubles depends on the order in which
 partitions finish, so a client exactly at the cap could be covered in one run and not in the next.
+
+No decimal type spans all legal amounts, though. An *exact* value therefore has two parts, which are
+summed apart: ``fixed``, a decimal, takes every amount below 1e15 with up to ten decimal places, and
+``rest``, a double, takes the few that are larger or finer. So no sum overflows or loses an amount.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 # One digit short of Spark's widest decimal, so that adding two such values keeps the scale.
-EXACT_TYPE = "decimal(37,10)"
+_FIXED_TYPE = "decimal(37,10)"
+EXACT_TYPE = f"struct<fixed:{_FIXED_TYPE},rest:double>"
+
+_STEPS_PER_UNIT = 1e10
+_TOO_LARGE = 1e15
+# From this size on, a double has no more than ten decimal places that mean anything.
+_COARSE = 1e5
+
+
+def _column(value: Column | str | float) -> Column:
+    return F.col(value) if isinstance(value, str) else F.lit(value)
+
+
+def _parts(amount: Column | str | float) -> tuple[Column, Column]:
+    amount = _column(amount).cast("double")
+    is_round = F.rint(amount * _STEPS_PER_UNIT) / _STEPS_PER_UNIT == amount
+    fits = (F.abs(amount) < _TOO_LARGE) & ((F.abs(amount) >= _COARSE) | is_round)
+    rest = F.when(fits, 0.0).otherwise(amount)
+    return (amount - rest).cast(_FIXED_TYPE), rest
+
+
+def _from_parts(fixed: Column, rest: Column) -> Column:
+    return F.struct(fixed.cast(_FIXED_TYPE).alias("fixed"), rest.alias("rest"))
+
+
+def exact(amount: Column | str | float) -> Column:
+    """A double as an exact value. For null, both parts are null."""
+    if isinstance(amount, int):
+        return _from_parts(F.lit(amount), F.lit(0.0))
+    return _from_parts(*_parts(amount))
 
 
-def exact(amount: Column | str) -> Column:
-    """The amount as a decimal."""
-    return (F.col(amount) if isinstance(amount, str) else amount).cast(EXACT_TYPE)
+def as_double(value: Column | str) -> Column:
+    """An exact value as the nearest double, which has its sign."""
+    return _column(value).fixed.cast("double") + _column(value).rest
 
 
-def exact_or_zero(amount: Column | str) -> Column:
-    """The amount as a decimal, with 0 for null."""
-    return F.coalesce(exact(amount), exact(F.lit(0)))
+def or_zero(value: Column | str) -> Column:
+    """An exact value with 0 for null."""
+    value = _column(value)
+    return _from_parts(F.coalesce(value.fixed, F.lit(0)), F.coalesce(value.rest, F.lit(0.0)))
 
 
-def exact_multiple(amount: str, times: Column) -> Column:
-    """A delivered amount times a count, as a decimal. Wider factors would cost decimal places."""
-    return exact(F.col(amount).cast("decimal(25,10)") * times.cast("decimal(11,0)"))
+def plus(left: Column | str, right: Column | str) -> Column:
+    """The sum of two exact values."""
+    left, right = _column(left), _column(right)
+    return _from_parts(left.fixed + right.fixed, left.rest + right.rest)
+
+
+def minus(left: Column | str, right: Column | str) -> Column:
+    """The difference of two exact values."""
+    left, right = _column(left), _column(right)
+    return _from_parts(left.fixed - right.fixed, left.rest - right.rest)
+
+
+def percent_of(value: Column | str, percent: int) -> Column:
+    """A share of an exact value."""
+    value, factor = _column(value), F.lit(percent / 100).cast("decimal(4,2)")
+    # One product of the whole decimal would be too wide, and Spark would drop decimal places.
+    fraction = (value.fixed % 1).cast("decimal(11,10)")
+    whole = (value.fixed - fraction).cast("decimal(27,0)")
+    return _from_parts((whole * factor).cast(_FIXED_TYPE) + fraction * factor, value.rest * factor)
+
+
+def exceeds(left: Column | str, right: Column | str) -> Column:
+    """Whether one exact value is above another."""
+    left, right = _column(left), _column(right)
+    in_general = as_double(minus(left, right)) > 0
+    return F.when(left.rest == right.rest, left.fixed > right.fixed).otherwise(in_general)
+
+
+def add_up(value: Column | str, over: WindowSpec | None = None) -> Column:
+    """Aggregate or window function: the sum of exact values. Null without values."""
+    sums = F.sum(_column(value).fixed), F.sum(_column(value).rest)
+    return _from_parts(*(part if over is None else part.over(over) for part in sums))
 
 
 def exact_sum(amount: Column | str) -> Column:
-    """Aggregate: the decimal sum, for further arithmetic. Null without values."""
-    return exact(F.sum(exact(amount)))
+    """Aggregate: the exact sum of doubles, for further arithmetic."""
+    return _from_parts(*map(F.sum, _parts(amount)))
 
 
 def total(amount: Column | str) -> Column:
-    """Aggregate: the decimal sum as a double, for output. Null without values."""
-    return F.sum(exact(amount)).cast("double")
+    """Aggregate: the exact sum of doubles as a double, for output. Null without values."""
+    fixed, rest = map(F.sum, _parts(amount))
+    return fixed.cast("double") + rest
+
+
+def total_in_sql(amount: str) -> str:
+    """:func:`total` for a statement in SQL."""
+    is_round = f"rint({amount} * {_STEPS_PER_UNIT:e}) / {_STEPS_PER_UNIT:e} = {amount}"
+    fits = f"abs({amount}) < {_TOO_LARGE:e} AND (abs({amount}) >= {_COARSE:e} OR {is_round})"
+    rest = f"if({fits}, 0, {amount})"
+    return f"double(sum(CAST({amount} - {rest} AS {_FIXED_TYPE}))) + sum({rest})"
 
 
 def at_rate(amount: Column, rate: Column) -> Column:

@@ -18,7 +18,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coverlake.functions.money import exact, exact_or_zero
+from coverlake.functions.money import add_up, as_double, exact, exceeds, minus, or_zero, plus
 from coverlake.operators.conform import CLIENT, GROUP
 from coverlake.operators.flags import SECURED
 from coverlake.operators.joins import join_on, stored_lookup
@@ -44,25 +44,23 @@ _TURN = "_turn"
 
 
 def left_of_cap(used: Column | str, cap: float) -> Column:
-    """What remains of the cap once an amount is used, as a decimal that is never negative."""
-    return F.greatest(exact(F.lit(cap)) - exact_or_zero(used), F.lit(0))
-
-
-def cover(in_full: Column, beyond_cap: Column, through: Column, cap: float) -> Column:
-    """The cap rule, given the running group total ``through`` the client."""
-    within = through <= exact(F.lit(cap))
-    return F.when(within, in_full).when(~within, beyond_cap).otherwise(0)
+    """What remains of the cap once an exact value is used, as a double that is never negative."""
+    return F.greatest(as_double(minus(exact(cap), or_zero(used))), F.lit(0.0))
 
 
 def client_cover(claim: str, cap: float = CAP_EUR) -> Column:
-    """A client's whole secured amount as a decimal, from the running totals of its claim."""
-    remainder = left_of_cap(f"{claim}_before", cap)
-    return exact(cover(exact_or_zero(claim), remainder, F.col(f"{claim}_through"), cap))
+    """A client's whole secured amount as an exact value, from the running totals of its claim."""
+    before, is_beyond = or_zero(f"{claim}_before"), exceeds(f"{claim}_through", exact(cap))
+    return (
+        F.when(~is_beyond, or_zero(claim))
+        .when(is_beyond & exceeds(exact(cap), before), minus(exact(cap), before))
+        .otherwise(exact(0))
+    )
 
 
 def secured_claim() -> Column:
-    """What an enriched row claims from the cap, as a decimal; null unless the row is secured."""
-    return F.when(F.col(SECURED), exact("amount_eur"))
+    """What an enriched row claims from the cap; null unless the row is secured."""
+    return F.when(F.col(SECURED), F.col("amount_eur"))
 
 
 @dataclass(frozen=True)
@@ -116,15 +114,20 @@ def allocate_cap(
     of the cap, all of it goes to its first row by ``tie_break``.
     """
     totalled = _with_totals(enriched, tie_break, cuts or plan_cuts(enriched))
-    remainder = F.when(F.col("_first"), left_of_cap("_before", cap).cast("double")).otherwise(0.0)
-    secured = cover(F.col("amount_eur"), remainder, F.col("_through"), cap)
+    is_beyond = exceeds("_through", exact(cap))
+    secured = (
+        F.when(~is_beyond, F.col("amount_eur"))
+        .when(is_beyond & F.col("_first"), left_of_cap("_before", cap))
+        .otherwise(0.0)
+    )
     return totalled.select(*enriched.columns, secured.alias("secured_amount"))
 
 
 def _with_totals(enriched: DataFrame, tie_break: Sequence[str], cuts: GroupCuts) -> DataFrame:
     """Add the total ``_through`` each client and, on its ``_first`` row, the total ``_before``."""
     queue, is_hot = [*cuts.group, SECURED], cuts.hot_groups.matches
-    rows = cuts.slice(enriched).withColumns({_TURN: nulls_lowest(CLIENT), _CLAIM: secured_claim()})
+    added = {_TURN: nulls_lowest(CLIENT), _CLAIM: exact(secured_claim())}
+    rows = cuts.slice(enriched).withColumns(added)
     if not cuts.hot_groups:
         return _totals_in_order(rows, queue, tie_break)
 
@@ -151,10 +154,10 @@ def _totals_in_order(rows: DataFrame, piece: Sequence[str], tie_break: Sequence[
     by_row = Window.partitionBy(*piece).orderBy(_TURN, *tie_break)
     by_client = Window.partitionBy(*piece).orderBy(_TURN)
     starts_client = ~F.lag(_TURN).over(by_row).eqNullSafe(F.col(_TURN))
-    before = F.sum(_CLAIM).over(preceding_rows(by_row))
+    before = add_up(_CLAIM, preceding_rows(by_row))
     return (
         rows.withColumns({"_first": starts_client, "_before": before})
-        .withColumn("_through", F.sum(_CLAIM).over(by_client))
+        .withColumn("_through", add_up(_CLAIM, by_client))
         .where(F.col(_TURN).isNotNull())
     )
 
@@ -192,8 +195,8 @@ def fill_cap(
     """
     asked = F.when(claim > 0, claim)
     summed = running_totals(rows.withColumn(_CLAIM, exact(asked)), group, order, [_CLAIM])
-    taken = exact_or_zero(f"{_CLAIM}_before")
+    taken = f"{_CLAIM}_before"
     if used is not None:
-        taken += exact_or_zero(used)
-    secured = F.least(F.coalesce(asked, F.lit(0.0)), left_of_cap(taken, cap).cast("double"))
+        taken = plus(or_zero(taken), or_zero(used))
+    secured = F.least(F.coalesce(asked, F.lit(0.0)), left_of_cap(taken, cap))
     return summed.select(*rows.drop(SLICE).columns, secured.alias("secured_amount"))

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from coverlake.functions.money import EXACT_TYPE, add_up
 from coverlake.operators.skew import HotKeys, min_hot_rows
 from coverlake.sources.scratch import materialize
 
@@ -69,6 +70,13 @@ def slice_by_order(
     return rows.where(~hot.matches).unionByName(materialize(sliced), allowMissingColumns=True)
 
 
+def _sum(rows: DataFrame, name: str, frame: WindowSpec | None = None) -> Column:
+    """The sum of a column of exact values or of longs."""
+    if rows.schema[name].dataType.simpleString() == EXACT_TYPE:
+        return add_up(name, frame)
+    return F.sum(name) if frame is None else F.sum(name).over(frame)
+
+
 def opening_balances(rows: DataFrame, group: Sequence[str], amounts: Sequence[str]) -> DataFrame:
     """One row per slice, whose amounts are the totals of the group's earlier slices.
 
@@ -77,13 +85,13 @@ def opening_balances(rows: DataFrame, group: Sequence[str], amounts: Sequence[st
     in_order = Window.partitionBy(*group).orderBy(SLICE)
     frames = {"": preceding_rows(in_order), "_closing": in_order, "_of_group": all_rows(in_order)}
     balances = [
-        F.sum(name).over(frame).cast(rows.schema[name].dataType).alias(name + suffix)
+        _sum(rows, name, frame).alias(name + suffix)
         for name in amounts
         for suffix, frame in frames.items()
     ]
     return (
         rows.groupBy(*group, SLICE)
-        .agg(*(F.sum(name).alias(name) for name in amounts))
+        .agg(*(_sum(rows, name).alias(name) for name in amounts))
         .select(*group, SLICE, *balances)
     )
 
@@ -109,13 +117,12 @@ def running_totals(
     up_to_here = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     totals = {}
     for name in amounts:
-        overall = F.sum(name).over(all_rows(in_order))
+        overall = _sum(rows, name, all_rows(in_order))
         if sliced:
             overall = F.coalesce(F.first(f"{name}_of_group").over(all_rows(in_order)), overall)
-        data_type = rows.schema[name].dataType
-        totals[f"{name}_before"] = F.sum(name).over(preceding_rows(in_order)).cast(data_type)
-        totals[f"{name}_through"] = F.sum(name).over(up_to_here).cast(data_type)
-        totals[f"{name}_overall"] = overall.cast(data_type)
+        totals[f"{name}_before"] = _sum(rows, name, preceding_rows(in_order))
+        totals[f"{name}_through"] = _sum(rows, name, up_to_here)
+        totals[f"{name}_overall"] = overall
 
     summed = rows.withColumns(totals)
     return (summed.where(F.col("_opens").isNull()) if sliced else summed).select(*kept, *totals)

@@ -1,12 +1,12 @@
 """Ways to share a group's cap that don't depend on the order of its clients.
 
-Both take one row per group and client with a positive decimal ``claim``.
+Both take one row per group and client with a positive exact ``claim``.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverlake.functions.money import exact, exact_or_zero
+from coverlake.functions.money import as_double, exact, exceeds, minus, or_zero
 from coverlake.operators.allocation import CAP_EUR
 from coverlake.operators.conform import CLIENT, GROUP
 from coverlake.operators.joins import join_on, stored_lookup
@@ -19,8 +19,8 @@ def share_pro_rata(claims: DataFrame, cap: float = CAP_EUR) -> DataFrame:
     """Scale all claims of an oversubscribed group down by the same factor."""
     claims = materialize(claims)
     sliced = slice_by_number(claims, find_hot_keys(claims, GROUP), CLIENT)
-    claim, group_claim = F.col("claim").cast("double"), F.col("claim_overall").cast("double")
-    fits = F.col("claim_overall") <= exact(F.lit(cap))
+    claim, group_claim = as_double("claim"), as_double("claim_overall")
+    fits = ~exceeds("claim_overall", exact(cap))
     return running_totals(sliced, GROUP, [CLIENT], ["claim"]).select(
         *GROUP,
         CLIENT,
@@ -38,17 +38,17 @@ def share_equally(claims: DataFrame, cap: float = CAP_EUR) -> DataFrame:
     others. The level is the highest of these shares.
     """
     claims = materialize(claims)
-    counted = claims.select(*GROUP, "claim", F.lit(1).cast("long").alias("clients"))
-    sliced = slice_by_order(counted, find_hot_keys(claims, GROUP), GROUP, ["claim"])
-    unpaid = exact(F.lit(cap)) - exact_or_zero("claim_before")
+    claim, one = as_double("claim"), F.lit(1).cast("long")
+    counted = claims.select(*GROUP, "claim", claim.alias("size"), one.alias("clients"))
+    sliced = slice_by_order(counted, find_hot_keys(claims, GROUP), GROUP, ["size"])
+    unpaid = as_double(minus(exact(cap), or_zero("claim_before")))
     waiting = F.col("clients_overall") - F.col("clients_through") + 1
     levels = stored_lookup(
-        running_totals(sliced, GROUP, ["claim"], ["claim", "clients"])
-        .where(F.col("claim_overall") > exact(F.lit(cap)))
+        running_totals(sliced, GROUP, ["size"], ["claim", "clients"])
+        .where(exceeds("claim_overall", exact(cap)))
         .groupBy(*GROUP)
-        .agg(F.max(unpaid.cast("double") / waiting).alias("level_eur"))
+        .agg(F.max(unpaid / waiting).alias("level_eur"))
     )
-    claim = F.col("claim").cast("double")
     return join_on(claims, levels, GROUP, "left").select(
         *GROUP,
         CLIENT,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverlake.functions.money import exact_sum
+from coverlake.functions.money import add_up, as_double, exact, minus
 from coverlake.operators.allocation import CAP_EUR
 from coverlake.operators.components import connected_components
 from coverlake.operators.conform import CLIENT, GROUP
@@ -77,13 +77,13 @@ def linked_cluster_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clusters of linked groups that together are secured for more than a single cap."""
     linked = linked_client_groups(spark, data_dir).where(F.col("group_count") > 1)
     covers = covered_clients(Book.from_folder(spark, data_dir)).groupBy(*GROUP)
-    secured = exact_sum("cover")
+    secured = add_up("cover")
     return (
         linked.join(covers.agg(secured.alias("cover")), list(GROUP))
         .groupBy("cluster_id", "group_count", "client_count")
         .agg(
-            secured.cast("double").alias("secured_total"),
-            (secured - CAP_EUR).cast("double").alias("beyond_one_cap"),
+            as_double(secured).alias("secured_total"),
+            as_double(minus(secured, exact(CAP_EUR))).alias("beyond_one_cap"),
         )
         .where(F.col("beyond_one_cap") > 0)
     )

@@ -4,13 +4,22 @@ These reports need totals per client at most. They aggregate before they allocat
 the silver rows themselves.
 """
 
-from decimal import Decimal
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from coverlake.functions.money import exact, exact_or_zero, exact_sum, total
+from coverlake.functions.money import (
+    add_up,
+    as_double,
+    exact,
+    exact_sum,
+    exceeds,
+    minus,
+    or_zero,
+    percent_of,
+    plus,
+)
 from coverlake.operators.allocation import CAP_EUR, client_cover, secured_claim
 from coverlake.operators.conform import CLIENT, GROUP, stack
 from coverlake.operators.flags import SECURED
@@ -24,13 +33,13 @@ from coverlake.sources.scratch import materialize
 SCENARIO_CAPS = (100_000, 250_000, 500_000, 1_000_000)
 SCENARIO_SHOCKS = (-20, 0, 20)
 # A cover that changes by no more than this many euros counts as unchanged.
-SMALLEST_MOVE = Decimal("0.001")
+SMALLEST_MOVE = 0.001
 
 
 def covered_clients(book: Book) -> DataFrame:
-    """Per group and client, in decimals: ``exposure``, the secured ``claim`` and its ``cover``."""
+    """Per group and client, exactly: ``exposure``, the secured ``claim`` and its ``cover``."""
     clients = book.enriched.groupBy(*GROUP, CLIENT).agg(
-        exact_or_zero(exact_sum("amount_eur")).alias("exposure"),
+        or_zero(exact_sum("amount_eur")).alias("exposure"),
         exact_sum(secured_claim()).alias("claim"),
     )
     return book.ledger(clients, "claim").withColumn("cover", client_cover("claim"))
@@ -43,42 +52,46 @@ def group_cap_headroom(spark: SparkSession, data_dir: str) -> DataFrame:
         *GROUP,
         CLIENT,
         "row_count",
-        F.col("claim").cast("double").alias("client_eur"),
-        F.col("claim_through").cast("double").alias("running_eur"),
-        (CAP_EUR - F.col("claim_through")).cast("double").alias("remaining_eur"),
-        (CAP_EUR - F.col("claim_before")).cast("double").alias("previous_remaining_eur"),
+        as_double("claim").alias("client_eur"),
+        as_double("claim_through").alias("running_eur"),
+        as_double(minus(exact(CAP_EUR), "claim_through")).alias("remaining_eur"),
+        as_double(minus(exact(CAP_EUR), "claim_before")).alias("previous_remaining_eur"),
     )
 
 
 def group_cap_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each group's exposure, the part of it that is eligible, and the share of the cap it uses."""
-    eligible = exact_sum(exact_or_zero("claim"))
+    eligible, secured = or_zero(add_up("claim")), as_double(add_up("cover"))
     return (
         covered_clients(Book.from_folder(spark, data_dir))
         .groupBy(*GROUP)
         .agg(
             F.count(CLIENT).alias("client_count"),
-            total("exposure").alias("total_eur"),
-            eligible.cast("double").alias("eligible_eur"),
-            total("cover").alias("secured_total"),
-            (total("cover") / CAP_EUR).alias("utilisation"),
-            (eligible > CAP_EUR).alias("over_cap"),
+            as_double(add_up("exposure")).alias("total_eur"),
+            as_double(eligible).alias("eligible_eur"),
+            secured.alias("secured_total"),
+            (secured / CAP_EUR).alias("utilisation"),
+            exceeds(eligible, exact(CAP_EUR)).alias("over_cap"),
         )
     )
 
 
 def top_uncovered_groups(spark: SparkSession, data_dir: str, top: int = 100) -> DataFrame:
     """The groups with the most exposure beyond their cover, each with the client that has most."""
-    uncovered = exact(F.col("exposure") - F.col("cover"))
-    # The complement orders client numbers backwards, so that the lowest wins a tie.
-    contender = F.struct(uncovered.alias("uncovered"), F.bitwise_not(CLIENT), CLIENT)
-    ranking = [F.desc("uncovered"), *GROUP]
+    uncovered, of_group = F.col("uncovered"), add_up("uncovered")
+    # Decimals settle the ties of doubles, and the complement lets the lowest client win theirs.
+    contender = F.struct(
+        as_double(uncovered).alias("eur"), uncovered.fixed, F.bitwise_not(CLIENT), CLIENT
+    )
+    ranking = [F.desc("uncovered_eur"), F.desc("in_decimals"), *GROUP]
     return (
         covered_clients(Book.from_folder(spark, data_dir))
+        .withColumn("uncovered", minus("exposure", "cover"))
         .dropna(subset=list(GROUP))
         .groupBy(*GROUP)
         .agg(
-            F.sum(uncovered).alias("uncovered"),
+            as_double(of_group).alias("uncovered_eur"),
+            of_group.fixed.alias("in_decimals"),
             F.max(F.when(F.col(CLIENT).isNotNull(), contender)).alias("largest"),
         )
         .orderBy(ranking)
@@ -86,15 +99,15 @@ def top_uncovered_groups(spark: SparkSession, data_dir: str, top: int = 100) ->
         .select(
             F.row_number().over(Window.orderBy(ranking)).alias("rank_no"),
             *GROUP,
-            F.col("uncovered").cast("double").alias("uncovered_eur"),
+            "uncovered_eur",
             F.col("largest")[CLIENT].alias("top_client"),
-            F.col("largest.uncovered").cast("double").alias("top_client_eur"),
+            F.col("largest.eur").alias("top_client_eur"),
         )
     )
 
 
 def _positive_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Book.from_folder(spark, data_dir).claims().where(F.col("claim") > 0)
+    return Book.from_folder(spark, data_dir).claims().where(exceeds("claim", exact(0)))
 
 
 def allocate_pro_rata(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,15 +136,15 @@ def reallocate_after_flag_changes(spark: SparkSession, data_dir: str) -> DataFra
             exact_sum(F.when(F.col("is_secured"), amount)).alias("new_claim"),
         )
     )
-    before, after = client_cover("old_claim"), client_cover("new_claim")
+    covers = {"before": client_cover("old_claim"), "after": client_cover("new_claim")}
     return (
         book.ledger(clients, "old_claim", "new_claim")
-        .where(F.abs(after - before) > SMALLEST_MOVE)
+        .withColumns(covers)
+        .where(F.abs(as_double(minus("after", "before"))) > SMALLEST_MOVE)
         .select(
             *GROUP,
             CLIENT,
-            before.cast("double").alias("secured_before"),
-            after.cast("double").alias("secured_after"),
+            *(as_double(moment).alias(f"secured_{moment}") for moment in covers),
             "has_change",
         )
     )
@@ -153,33 +166,39 @@ def rate_correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
         book.flags.attach(priced)
         .groupBy(*GROUP, CLIENT)
         .agg(
-            exact_or_zero(exact_sum(F.when(is_new, amount).otherwise(-amount))).alias("change"),
+            or_zero(exact_sum(F.when(is_new, amount).otherwise(-amount))).alias("change"),
             exact_sum(F.when(~is_new, secured_claim())).alias("old_claim"),
             exact_sum(F.when(is_new, secured_claim())).alias("new_claim"),
         )
     )
-    gain = client_cover("new_claim") - client_cover("old_claim")
+    covers = {"before": client_cover("old_claim"), "after": client_cover("new_claim")}
     return (
         book.ledger(clients, "old_claim", "new_claim")
+        .withColumns(covers)
         .groupBy(*GROUP)
-        .agg(total("change").alias("exposure_change_eur"), total(gain).alias("secured_change_eur"))
+        .agg(
+            as_double(add_up("change")).alias("exposure_change_eur"),
+            as_double(add_up(minus("after", "before"))).alias("secured_change_eur"),
+        )
         .where("exposure_change_eur <> 0 OR secured_change_eur <> 0")
     )
 
 
 def _shocked_claim(shock: int) -> Column:
-    change = exact(F.col("converted") * (Decimal(shock) / 100))
-    return F.greatest(exact(F.col("claim") + change), F.lit(0))
+    return plus("claim", percent_of("converted", shock))
 
 
 def _scenario(cap: int, shock: int) -> Column:
-    claim, nothing = F.col(f"claim_at_{100 + shock}"), F.lit(0.0)
+    claim = F.col(f"claim_at_{100 + shock}")
+    is_capped = exceeds(claim, exact(cap))
+    claimed = or_zero(add_up(F.when(exceeds(claim, exact(0)) & ~is_capped, claim)))
+    in_caps = exact(F.count_if(is_capped) * cap)
     return F.struct(
         F.lit(cap).alias("cap_eur"),
         F.lit(shock).alias("shock_percent"),
-        F.count_if(claim > cap).alias("capped_groups"),
-        F.coalesce(total(F.least(claim, F.lit(cap))), nothing).alias("covered_eur"),
-        F.coalesce(total(F.when(claim > cap, claim - cap)), nothing).alias("excess_eur"),
+        F.count_if(is_capped).alias("capped_groups"),
+        as_double(plus(claimed, in_caps)).alias("covered_eur"),
+        as_double(minus(or_zero(add_up(F.when(is_capped, claim))), in_caps)).alias("excess_eur"),
     )
 
 
@@ -193,8 +212,8 @@ def cap_and_rate_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
         .enriched.where(SECURED)
         .groupBy(*GROUP)
         .agg(
-            exact_or_zero(exact_sum(amount)).alias("claim"),
-            exact_or_zero(exact_sum(F.when(is_converted, amount))).alias("converted"),
+            or_zero(exact_sum(amount)).alias("claim"),
+            or_zero(exact_sum(F.when(is_converted, amount))).alias("converted"),
         )
         .withColumns(shocked)
         .agg(F.array(scenarios).alias("scenarios"))

@@ -7,11 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverlake.functions.codes import LARGE, SIZE_LIMITS
-from coverlake.functions.money import exact_sum, total
+from coverlake.functions.money import add_up, as_double, exact_sum
 from coverlake.operators.conform import CLIENT
 from coverlake.operators.flags import SECURED
 from coverlake.operators.joins import join_on
 from coverlake.plans.book import Book
+from coverlake.sources.scratch import materialize
 
 CUBE_DIMENSIONS = ("source_system", "country", "enterprise_size", SECURED)
 
@@ -70,10 +71,10 @@ def exposure_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``level_id`` adds 8, 4, 2 and 1 for the dimensions that a subtotal leaves out.
     """
-    book = Book.from_folder(spark, data_dir)
+    needed = *CUBE_DIMENSIONS, CLIENT, "amount_eur", "secured_amount"
+    silver = materialize(Book.from_folder(spark, data_dir).silver().select(*needed))
     totals = (
-        book.silver()
-        .groupBy(*CUBE_DIMENSIONS)
+        silver.groupBy(*CUBE_DIMENSIONS)
         .agg(
             F.count("*").alias("rows"),
             exact_sum("amount_eur").alias("exposure"),
@@ -83,13 +84,13 @@ def exposure_cube(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.grouping_id().cast("int").alias("level_id"),
             F.sum("rows").alias("row_count"),
-            total("exposure").alias("total_eur"),
-            total("cover").alias("total_secured"),
+            as_double(add_up("exposure")).alias("total_eur"),
+            as_double(add_up("cover")).alias("total_secured"),
         )
     )
     cell = ["level_id", *CUBE_DIMENSIONS]
     return (
-        join_on(totals, _clients_per_cube_cell(book.enriched), cell, "left")
+        join_on(totals, _clients_per_cube_cell(silver), cell, "left")
         .fillna({"client_count": 0})
         .select(*cell, "row_count", "client_count", "total_eur", "total_secured")
     )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverlake.functions.codes import decode_indicator
-from coverlake.functions.money import exact_sum
+from coverlake.functions.money import as_double, exact_sum
 from coverlake.operators.conform import CLIENT, GROUP
 from coverlake.operators.joins import join_on
 from coverlake.operators.running import running_totals, slice_by_order
@@ -20,14 +20,13 @@ def exposure_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
         .priced.dropna(subset=list(GROUP))
         .groupBy(*GROUP)
         .agg(exact_sum("amount_eur").alias("exposure"), F.lit(1).cast("long").alias("groups"))
-        .where(F.col("exposure") > 0)
-        .withColumn("total_eur", F.col("exposure").cast("double"))
+        .withColumns({"total_eur": as_double("exposure"), "in_decimals": F.col("exposure.fixed")})
+        .where(F.col("total_eur") > 0)
     )
     # Doubles sort in the same order and much faster, so the decimals only settle their ties.
-    ranking = [F.desc("total_eur"), F.desc("exposure"), *GROUP]
+    ranking = [F.desc("total_eur"), F.desc("in_decimals"), *GROUP]
     sliced = slice_by_order(groups, HotKeys.everything(), [], ranking)
-    so_far = F.col("exposure_through").cast("double")
-    whole = F.col("exposure_overall").cast("double")
+    so_far, whole = as_double("exposure_through"), as_double("exposure_overall")
     return running_totals(sliced, [], ranking, ["exposure", "groups"]).select(
         *GROUP,
         F.col("groups_through").alias("rank_no"),
