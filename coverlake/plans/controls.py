@@ -1,13 +1,13 @@
 """Controls on the silver build: where the lookups miss or multiply rows, and what that does."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverlake.functions.codes import decode_indicator
-from coverlake.functions.money import exact_multiple, exact_or_zero, exact_sum, total
+from coverlake.functions.money import total
 from coverlake.operators.conform import CLIENT, stack
 from coverlake.operators.flags import SECURED, with_client_numbers
-from coverlake.operators.joins import look_up
+from coverlake.operators.joins import join_on, look_up
 from coverlake.operators.rates import RATE_KEY, is_home_currency, listed_rates
 from coverlake.plans.book import SILVER_SCHEMA, Book
 from coverlake.plans.silver import SILVER_TABLE
@@ -23,25 +23,38 @@ def _with_copies(book: Book) -> DataFrame:
     return matched.withColumn("copies", per_rate * per_flag)
 
 
-def amount_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and original amounts per currency, before and after the lookups multiply positions."""
-    copies = F.col("copies")
-    surplus = F.when(copies > 1, exact_multiple("original_amount", copies - 1))
-    silver_total = exact_sum("original_amount") + exact_or_zero(F.sum(surplus))
+def reconcile(book: Book, silver: DataFrame) -> DataFrame:
+    """Rows and original amounts per currency, in a book's sources and in the silver built from it.
+
+    A currency is ``balanced`` if it has as many rows in both, so lost rows show as multiplied do.
+    """
+
+    def figures(rows: DataFrame, side: str, *more: Column) -> DataFrame:
+        counted = F.count("*").alias(f"{side}_rows")
+        summed = total("original_amount").alias(f"{side}_total")
+        return rows.groupBy("original_currency").agg(counted, summed, *more)
+
+    multiplied = F.count_if(F.col("copies") > 1).alias("multiplied_positions")
+    sources = figures(_with_copies(book), "input", multiplied)
     return (
-        _with_copies(Book.from_folder(spark, data_dir))
-        .groupBy("original_currency")
-        .agg(
-            F.count("*").alias("input_rows"),
-            total("original_amount").alias("input_total"),
-            F.sum(copies).alias("silver_rows"),
-            silver_total.cast("double").alias("silver_total"),
-            F.count_if(copies > 1).alias("multiplied_positions"),
-            (F.max(copies) == 1).alias("balanced"),
+        join_on(sources, figures(silver, "silver"), ["original_currency"], "left")
+        .fillna({"silver_rows": 0})
+        .select(
+            *sources.columns[:-1],
+            "silver_rows",
+            "silver_total",
+            "multiplied_positions",
+            (F.col("silver_rows") == F.col("input_rows")).alias("balanced"),
         )
     )
 
 
+def amount_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the silver rows, and reconcile them with the sources per currency."""
+    book = Book.from_folder(spark, data_dir)
+    return reconcile(book, book.silver())
+
+
 def _repeated_keys(lookup: DataFrame, keys: list[str], value: str) -> DataFrame:
     return (
         lookup.dropna(subset=keys)

@@ -7,7 +7,7 @@ bound by the calendar and not by the number of rows that a client or group has.
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from coverlake.functions.money import exact, exact_or_zero, exact_sum, total
+from coverlake.functions.money import add_up, as_double, exact, exact_sum, minus, total
 from coverlake.operators.allocation import CAP_EUR, secured_claim
 from coverlake.operators.conform import CLIENT, CLIENT_DAY, GROUP, GROUP_DAY
 from coverlake.operators.flags import SECURED
@@ -65,13 +65,11 @@ def client_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def _snapshot_calendar(daily: DataFrame) -> DataFrame:
     """The snapshot dates with their neighbours. Four-digit years bound it to 3.7 million rows."""
     in_order = Window.orderBy("snapshot_date")
-    days = identified(daily).select("snapshot_date").distinct()
-    return days.withColumns(
-        {
-            "previous_date": F.lag("snapshot_date").over(in_order),
-            "next_date": F.lead("snapshot_date").over(in_order),
-        }
-    )
+    neighbours = {
+        "previous_date": F.lag("snapshot_date").over(in_order),
+        "next_date": F.lead("snapshot_date").over(in_order),
+    }
+    return materialize(identified(daily).select("snapshot_date").distinct().withColumns(neighbours))
 
 
 def _change(day: str, previous_day: str, kind: Column, old: Column, new: Column) -> Column:
@@ -94,13 +92,14 @@ def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     book = Book.from_folder(spark, data_dir)
     timeline, amount = _client_timeline(), F.col("original_amount")
     state = F.struct("client_group", "original_currency", amount)
-    neighbours = book.standing.withColumns(
+    dated = look_up(book.standing, _snapshot_calendar(book.daily), ["snapshot_date"])
+    neighbours = dated.withColumns(
         {
             "seen_before": F.lag("snapshot_date").over(timeline),
             "seen_next": F.lead("snapshot_date").over(timeline),
             "old_state": F.lag(state).over(timeline),
         }
-    ).join(F.broadcast(_snapshot_calendar(book.daily)), "snapshot_date")
+    )
 
     was_there = F.col("seen_before").eqNullSafe(F.col("previous_date"))
     stays = F.col("seen_next").eqNullSafe(F.col("next_date"))
@@ -148,7 +147,7 @@ def group_exposure_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     book = Book.from_folder(spark, data_dir)
     timeline = Window.partitionBy(*GROUP).orderBy("day_no")
     week = timeline.rangeBetween(1 - DAYS_AVERAGED, Window.currentRow)
-    week_total = F.sum("exposure").over(week).cast("double")
+    week_total = as_double(add_up("exposure", week))
     return (
         price_strictly(book.standing, book.rates)
         .groupBy(*GROUP_DAY)
@@ -157,9 +156,7 @@ def group_exposure_trend(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(F.col("amount_eur").isNull()).alias("unpriced_count"),
             exact_sum("amount_eur").alias("exposure"),
         )
-        .withColumns(
-            {"total_eur": F.col("exposure").cast("double"), "day_no": F.unix_date("snapshot_date")}
-        )
+        .withColumns({"total_eur": as_double("exposure"), "day_no": F.unix_date("snapshot_date")})
         .withColumns(
             {
                 "previous_eur": F.lag("total_eur").over(timeline),
@@ -173,24 +170,28 @@ def group_exposure_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def cap_breach_spells(spark: SparkSession, data_dir: str, cap: float = CAP_EUR) -> DataFrame:
     """The runs of snapshots in which a group's secured clients hold more than its cap.
 
-    A spell ends on the group's next snapshot within the cap; ``ended_on`` is null while it lasts.
-    Amounts count at the latest rate, so that a weekend without rates doesn't end a spell.
+    A spell ends on the feed's next snapshot in which the group is within the cap or absent, and
+    ``ended_on`` is null while it lasts. Amounts count at the latest rate, so that a weekend without
+    rates doesn't end a spell.
     """
     book = Book.from_folder(spark, data_dir)
-    excess = F.col("excess")
-    backwards = Window.partitionBy(*GROUP).orderBy(F.desc("snapshot_date"))
-    next_day_within = F.min(F.when(excess <= 0, F.col("snapshot_date"))).over(backwards)
-    return (
+    breaches = (
         book.flags.attach_agreed(standing_positions(price_at_latest_rate(book.daily, book.rates)))
         .groupBy(*GROUP_DAY)
-        .agg((exact_or_zero(F.sum(secured_claim())) - exact(F.lit(cap))).alias("excess"))
-        .withColumn("ended_on", next_day_within)
-        .where(excess > 0)
+        .agg(as_double(minus(exact_sum(secured_claim()), exact(cap))).alias("excess"))
+        .where(F.col("excess") > 0)
+    )
+    backwards = Window.partitionBy(*GROUP).orderBy(F.desc("snapshot_date"))
+    goes_on = F.lag("snapshot_date").over(backwards).eqNullSafe(F.col("next_date"))
+    return (
+        look_up(breaches, _snapshot_calendar(book.daily), ["snapshot_date"])
+        .withColumn("relief", F.when(~goes_on, F.col("next_date")))
+        .withColumn("ended_on", F.min("relief").over(backwards))
         .groupBy(*GROUP, "ended_on")
         .agg(
             F.min("snapshot_date").alias("started_on"),
             F.count("*").alias("snapshot_count"),
-            F.max(excess).cast("double").alias("peak_excess_eur"),
+            F.max("excess").alias("peak_excess_eur"),
         )
         .select(*GROUP, "started_on", "ended_on", "snapshot_count", "peak_excess_eur")
     )

@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from coverlake.functions.codes import names_where
 from coverlake.functions.dates import read_repaired_date, text_shape
-from coverlake.functions.money import exact
+from coverlake.functions.money import exact, exceeds, percent_of
 from coverlake.functions.parsing import is_unreadable, read_as, read_date
 from coverlake.operators.conform import CLIENT, CLIENT_DAY, COMMON_MAPPING, POSITION_COLUMNS, stack
 from coverlake.operators.joins import join_on, stored_lookup
-from coverlake.operators.latest import identified, latest_per_key
+from coverlake.operators.latest import ARRIVAL_ORDER, identified, latest_per_key
 from coverlake.operators.statistics import count_where, stratified_sample, value_counts
 from coverlake.plans.book import SOURCES, Book, with_size
 from coverlake.plans.bronze import BRONZE_SCHEMAS
 from coverlake.plans.silver import RowCountMismatch
+from coverlake.sources.scratch import materialize
 from coverlake.sources.tables import Schema, table_path
 from coverlake.sources.warehouse import Warehouse
 
@@ -201,7 +202,8 @@ def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     series = Window.partitionBy(CLIENT, "original_currency")
     amount, median = F.col("original_amount"), F.col("median_amount")
     usual = {"median_amount": F.median(amount).over(series), "days": F.count("*").over(series)}
-    far_off = exact(F.greatest(amount, median)) > exact(F.least(amount, median)) * OUTLIER_FACTOR
+    limit = percent_of(exact(F.least(amount, median)), 100 * OUTLIER_FACTOR)
+    far_off = exceeds(exact(F.greatest(amount, median)), limit)
     return (
         Book.from_folder(spark, data_dir)
         .standing.where(amount > 0)
@@ -215,18 +217,35 @@ def delivery_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How soon each daily snapshot was complete, which tells how long to wait before using one.
 
     A client's position was resent if it came again unchanged, and revised if it came with other
-    values. ``days_to_settle`` is the delay of the snapshot's last row.
+    values. ``days_to_settle`` is the delay of the last row that added or changed a position.
     """
-    delay = F.datediff(F.col("received_at").cast("date"), "snapshot_date")
-    content, first_delay = F.struct(*POSITION_COLUMNS), F.col("first_delay")
+    arrival, first_delay = F.col("arrival"), F.col("first_delay")
+    rows = materialize(
+        identified(Book.from_folder(spark, data_dir).daily).select(
+            *CLIENT_DAY,
+            F.struct(*ARRIVAL_ORDER).alias("arrival"),
+            F.datediff(F.col("received_at").cast("date"), "snapshot_date").alias("delay"),
+            F.struct(*POSITION_COLUMNS).alias("content"),
+        )
+    )
+    # A position settles with the first row after the last one that differs from its final values.
+    last_first = Window.partitionBy(*CLIENT_DAY).orderBy(F.desc("last_differing"))
+    revised = (
+        rows.groupBy(*CLIENT_DAY, "content")
+        .agg(F.max(arrival).alias("last_differing"))
+        .withColumn("place", F.row_number().over(last_first))
+        .where(F.col("place") == 2)
+        .select(*CLIENT_DAY, "last_differing")
+    )
+    is_final = F.isnull("last_differing") | (arrival > F.col("last_differing"))
     return (
-        identified(Book.from_folder(spark, data_dir).daily)
+        join_on(rows, stored_lookup(revised), CLIENT_DAY, "left")
         .groupBy(*CLIENT_DAY)
         .agg(
-            F.min(delay).alias("first_delay"),
-            F.max(delay).alias("last_delay"),
+            F.min("delay").alias("first_delay"),
+            F.min(F.when(is_final, F.col("delay"))).alias("last_delay"),
             (F.count("*") > 1).alias("came_again"),
-            (F.min(content) != F.max(content)).alias("was_revised"),
+            (F.count("last_differing") > 0).alias("was_revised"),
         )
         .groupBy("snapshot_date")
         .agg(

@@ -9,7 +9,8 @@ compared AS (
 ),
 per_client AS (
     SELECT snapshot_date, client_number, count(*) AS versions, min(delay) AS first_delay,
-           max(delay) AS last_delay, bool_or(NOT is_first AND NOT is_same) AS was_revised
+           max(delay) FILTER (NOT is_same) AS last_delay,
+           bool_or(NOT is_first AND NOT is_same) AS was_revised
     FROM compared GROUP BY ALL
 )
 SELECT snapshot_date,
