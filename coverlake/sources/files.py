@@ -1,6 +1,7 @@
 """The few folder operations that the DataFrame API lacks, on whatever storage the cluster uses."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -41,11 +42,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(located)
 
 
-def make_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file. This fails if the path is taken."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, or write it anew."""
     file_system, located = _locate(spark, path)
-    overwrite = False
-    file_system.create(located, overwrite).close()
+    overwrite = True
+    with closing(file_system.create(located, overwrite)) as stream:
+        stream.write(content)
 
 
 class TemporaryFolder:

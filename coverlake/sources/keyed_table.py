@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 
 from coverlake.operators.joins import broadcast_if_small, join_on
 from coverlake.operators.latest import latest_per_key
+from coverlake.sources.scratch import materialize
 from coverlake.sources.tables import Schema
 from coverlake.sources.warehouse import Warehouse
 
@@ -38,13 +39,16 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """All stored rows."""
-        return self._warehouse.read(self._table)
+        return self._overlay(*map(self._warehouse.read, (self._base, self._recent)))
 
     def read_for(self, batch: DataFrame) -> DataFrame:
-        """A small part of the stored rows, among them all that have the keys of a batch."""
-        base, recent = self._warehouse.read(self._base), self._warehouse.read(self._recent)
-        from_base = join_on(base, broadcast_if_small(batch), self._keys, "left_semi")
-        return recent.unionByName(join_on(from_base, recent, self._keys, "left_anti"))
+        """The stored rows that have the keys of a batch. Both parts are cut down to those first."""
+        keys = broadcast_if_small(batch.select(*self._keys))
+        base, recent = (
+            join_on(self._warehouse.read(part), keys, self._keys, "left_semi")
+            for part in (self._base, self._recent)
+        )
+        return recent.unionByName(join_on(base, recent, self._keys, "left_anti"))
 
     def replace(self, rows: DataFrame) -> None:
         """Start the table anew from these rows."""
@@ -52,22 +56,30 @@ class KeyedTable:
         if self._warehouse.size_in_bytes(self._recent):
             self._warehouse.replace(self._recent, base.limit(0))
 
-    def merge(self, batch: DataFrame, resolve: Resolver, keep: Column | None = None) -> None:
-        """Replace stored rows, at least those of the batch's keys, by ``resolve(them, batch)``.
+    def put(self, rows: DataFrame, keep: Column | None = None) -> None:
+        """Store rows in place of all those with the same keys.
 
-        ``resolve`` must return rows for every key that it is given, or the base would show through.
-        A deletion therefore stays as a row, until a fold drops the rows that don't meet ``keep``.
+        A deletion has to stay as a row, or the base would show through, until a fold drops the rows
+        that don't meet ``keep``.
         """
         size_of = self._warehouse.size_in_bytes
         if size_of(self._recent) >= FOLD_SHARE * size_of(self._base):
-            merged = resolve(self.read(), batch)
+            merged = self._overlay(self.read(), rows)
             self.replace(merged if keep is None else merged.where(keep))
         else:
-            merged = resolve(self.read_for(batch), batch)
-            self._warehouse.replace(self._recent, merged.select(*self._schema))
+            merged = self._overlay(self._warehouse.read(self._recent), rows)
+            self._warehouse.replace(self._recent, merged)
+
+    def merge(self, batch: DataFrame, resolve: Resolver, keep: Column | None = None) -> None:
+        """Replace the stored rows of the batch's keys by ``resolve(them, batch)``."""
+        self.put(materialize(resolve(self.read_for(batch), batch)), keep)
 
     def upsert(self, batch: DataFrame, order: Sequence[str]) -> None:
         """Keep the highest row of each key by ``order``. Repeating a batch changes nothing."""
         self.merge(
             batch, lambda stored, new: latest_per_key(stored.unionByName(new), self._keys, order)
         )
+
+    def _overlay(self, lower: DataFrame, upper: DataFrame) -> DataFrame:
+        keys = broadcast_if_small(upper.select(*self._keys))
+        return join_on(lower, keys, self._keys, "left_anti").union(upper.select(*self._schema))

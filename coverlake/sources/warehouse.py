@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,16 +15,26 @@ from coverlake.sources.tables import Schema, as_ddl
 _SIDES = ("blue", "green")
 
 
+class StaleRows(RuntimeError):
+    """Rows were derived from a state of a table that has been replaced since."""
+
+
+def _reads_from(rows: DataFrame, folder: str) -> bool:
+    folders = {unquote(path).rpartition("/")[0] for path in rows.inputFiles()}
+    return any(files.qualified(rows.sparkSession, read) == folder for read in folders)
+
+
 class Warehouse:
     """Tables named ``layer.table``, each stored below ``<root>/<layer>/<table>``.
 
     Plain Parquet has no transactions, so tables are replaced blue/green: the new rows go to the
-    side that isn't being read, and an empty marker file then switches sides. A run that fails
-    leaves the table as it was. Each table takes one writer at a time.
+    side that isn't being read, and a marker file then switches sides. The marker is the only record
+    of the live side. It is empty for blue and holds one byte for green, so even a write that breaks
+    off leaves one or the other. Each table takes one writer at a time.
 
-    The folders are the record and the catalog only names them, so a later application finds the
-    tables again even without a metastore. ``prefix`` goes before the layer in the catalog and keeps
-    several warehouses in one catalog apart.
+    The catalog only names the folders, and is put right whenever it is found to disagree with the
+    marker. So a run can stop anywhere, and a later application finds the tables again even without
+    a metastore. ``prefix`` goes before the layer in the catalog and keeps warehouses apart.
     """
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
@@ -46,7 +57,11 @@ class Warehouse:
 
     def location(self, table: str) -> str:
         """The folder that holds the rows of a table now."""
-        return self._side(table, self._release(table))
+        return self._side(table, self._live_side(table) or 0)
+
+    def is_published(self, table: str) -> bool:
+        """Whether some run has completed a :meth:`replace` of the table."""
+        return self._live_side(table) is not None
 
     def size_in_bytes(self, table: str) -> int:
         """The size of a table's files."""
@@ -57,12 +72,16 @@ class Warehouse:
         name, catalog = self.catalog_name(table), self.spark.catalog
         if not catalog.tableExists(name):
             self._register(table, self.location(table))
+        else:
+            self._follow_marker(table)
         catalog.refreshTable(name)
         return self.spark.table(name)
 
     def declare(self, table: str, schema: Schema, partition_by: Sequence[str] = ()) -> None:
         """Make a table known, with the rows that earlier runs stored in it or else empty."""
-        if not self.spark.catalog.tableExists(self.catalog_name(table)):
+        if self.spark.catalog.tableExists(self.catalog_name(table)):
+            self._follow_marker(table)
+        else:
             location = self.location(table)
             files.make_folder(self.spark, location)
             self._register(table, location, schema, partition_by)
@@ -76,20 +95,28 @@ class Warehouse:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name(view)} AS {query}")
 
     def replace(
-        self, table: str, rows: DataFrame, check: Callable[[DataFrame], None] | None = None
+        self,
+        table: str,
+        rows: DataFrame,
+        check: Callable[[DataFrame], None] | None = None,
+        options: Mapping[str, str] | None = None,
     ) -> DataFrame:
         """Create the table or replace all of it, and return it as stored.
 
-        The rows may be derived from the table itself. ``check`` sees them as written, before anyone
-        else does, and can keep them from being published by raising an error.
+        The rows may be derived from the table as it is now, but not from an earlier state of it.
+        ``check`` sees them as written, before anyone else does, and can keep them from being
+        published by raising an error. ``options`` go to the Parquet writer.
         """
-        release, schema = self._release(table) + 1, dict(rows.dtypes)
-        spare = self._side(table, release)
-        rows.write.parquet(spare, mode="overwrite")
+        self._follow_marker(table)
+        side = 1 - (self._live_side(table) or 0)
+        spare = self._side(table, side)
+        if files.exists(self.spark, spare) and _reads_from(rows, spare):
+            raise StaleRows(f"The rows for {table} come from the files that they would overwrite.")
+        rows.write.options(**options or {}).parquet(spare, mode="overwrite")
         if check:
             check(self.spark.read.parquet(spare))
-        files.make_marker(self.spark, f"{self._home(table)}/_releases/{release}")
-        self._register(table, spare, schema)
+        files.write_bytes(self.spark, self._marker(table), bytes(side))
+        self._register(table, spare, dict(rows.dtypes))
         return self.spark.table(self.catalog_name(table))
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -106,21 +133,56 @@ class Warehouse:
         name = self.catalog_name(table)
         rows.select(self.spark.table(name).columns).write.insertInto(name, overwrite=True)
 
+    def rewrite_partitions(self, table: str, rows: DataFrame, by: str, file_rows: int) -> None:
+        """Like :meth:`replace_partitions` for partitions that exist, in files of limited size."""
+        writer = rows.write.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=file_rows)
+        writer.parquet(self.location(table), mode="overwrite", partitionBy=by)
+        self.spark.catalog.refreshTable(self.catalog_name(table))
+
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Add rows to a declared table."""
+        name = self.catalog_name(table)
+        rows.select(self.spark.table(name).columns).write.insertInto(name)
+
     def _home(self, table: str) -> str:
         return self.folder(table.replace(".", "/"))
 
-    def _release(self, table: str) -> int:
-        return files.count_entries(self.spark, f"{self._home(table)}/_releases")
+    def _marker(self, table: str) -> str:
+        return f"{self._home(table)}/_live"
 
-    def _side(self, table: str, release: int) -> str:
-        return f"{self._home(table)}/{_SIDES[release % len(_SIDES)]}"
+    def _live_side(self, table: str) -> int | None:
+        if files.exists(self.spark, self._marker(table)):
+            return files.size_in_bytes(self.spark, self._marker(table))
+        # Version 0.1 left one file for each replacement instead.
+        releases = files.count_entries(self.spark, f"{self._home(table)}/_releases")
+        return releases % len(_SIDES) if releases else None
+
+    def _side(self, table: str, side: int) -> str:
+        return f"{self._home(table)}/{_SIDES[side]}"
+
+    def _follow_marker(self, table: str) -> None:
+        """Finish the switch of a run that stopped between the marker and the catalog."""
+        name = self.catalog_name(table)
+        if self.is_published(table) and self.spark.catalog.tableExists(name):
+            details = dict(row[:2] for row in self.spark.sql(f"DESCRIBE EXTENDED {name}").collect())
+            live = self.location(table)
+            if files.qualified(self.spark, details["Location"]) != live:
+                self._register(table, live, dict(self.spark.read.parquet(live).dtypes))
 
     def _register(
         self, table: str, path: str, schema: Schema | None = None, partition_by: Sequence[str] = ()
     ) -> None:
-        """Point a name at a folder. The tables are external, so dropping one removes no files."""
+        """Point a name at a folder, in one step unless the columns change.
+
+        The tables are external, so dropping one removes no files.
+        """
         name, layer, catalog = self.catalog_name(table), table.partition(".")[0], self.spark.catalog
         if catalog.tableExists(name):
+            known = [row[:2] for row in self.spark.sql(f"DESCRIBE {name}").collect()]
+            if known == list(schema.items()):
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION :path", {"path": path})
+                catalog.refreshTable(name)
+                return
             self.spark.sql(f"DROP TABLE {name}")
         else:
             self.spark.sql(
