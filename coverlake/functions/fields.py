@@ -1,7 +1,7 @@
 """Split lines of delimited text into fields.
 
-Spark's CSV reader needs a schema and hides how many fields a line had. The checks on headers and
-malformed lines need exactly that, so they split with these expressions.
+Spark's CSV reader hides how many fields a line had, fails on very many, and skips lines of control
+characters. So the loads and the checks all read lines, and split them with these expressions.
 """
 
 import re
@@ -11,20 +11,27 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def is_filled(line: Column) -> Column:
+    """Whether a line holds anything but ASCII white space, and so is a header or a record."""
+    return line.rlike(r"\S")
+
+
 def split_fields(line: Column, separator: str) -> Column:
     """The line's fields as an array. Quotes around a field protect separators and are removed."""
     sep = re.escape(separator)
     content = F.rtrim(line, F.lit("\r"))
-    # After a separator, a quote opens a field only if the next quote also ends that field.
-    opening_quote = rf'(?:"(?=[^"]*+"(?:{sep}|\z)))?+'
-    field = rf'{sep}{opening_quote}((?<=")[^"]*+|[^{sep}]*+)'
+    # After a separator, a quote opens a field only if the next single quote also ends that field.
+    inside = '(?:[^"]++|"")*+'
+    opening_quote = rf'(?:"(?={inside}"(?:{sep}|\z)))?+'
+    field = rf'{sep}{opening_quote}((?<="){inside}|[^{sep}]*+)'
     quoted = F.regexp_extract_all(F.concat(F.lit(separator), content), F.lit(field), 1)
     return F.when(line.contains('"'), quoted).otherwise(F.split(content, sep))
 
 
 def field_at(fields: Column, place: Column | int) -> Column:
     """The field at a place counted from 1; null if it is empty or the line is too short."""
-    return F.nullif(F.try_element_at(fields, F.lit(place)), F.lit(""))
+    field = F.nullif(F.try_element_at(fields, F.lit(place)), F.lit(""))
+    return F.replace(field, F.lit('""'), F.lit('"'))
 
 
 def ascii_lower(text: Column) -> Column:

@@ -1,13 +1,16 @@
 """The declared layouts of the CSV feeds, and reading files by them."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coverlake.functions.fields import field_at, is_filled, split_fields
 from coverlake.functions.parsing import read_as
-from coverlake.sources.tables import SOURCE1_TEXT, Schema, all_text, as_ddl
+from coverlake.sources.tables import SOURCE1_TEXT, Schema, all_text
 
 
 @dataclass(frozen=True)
@@ -23,21 +26,9 @@ class CsvLayout:
         """The expected header. The running number of an export comes without a name."""
         return ["" if name == "row_id" else name for name in self.columns]
 
-    @property
-    def text_schema(self) -> str:
-        """The schema under which the files are scanned, before the values are typed."""
-        return as_ddl(all_text(*self.columns))
-
-    @property
-    def options(self) -> dict[str, str]:
-        """Options for Spark's CSV reader, batch or streaming."""
-        return {
-            "header": "true",
-            "sep": self.separator,
-            "escape": '"',
-            "mode": "PERMISSIVE",
-            "recursiveFileLookup": "true",
-        }
+    def by_position(self, fields: Column) -> list[Column]:
+        """One text for each of the layout's columns, from the array of a line's fields."""
+        return [field_at(fields, place + 1) for place in range(len(self.columns))]
 
     def typed(self, texts: Sequence[Column]) -> list[Column]:
         """The layout's columns, read from one text for each."""
@@ -59,12 +50,40 @@ FLAGS_CSV = CsvLayout(
 LINE_TABLES = {"source1_lines": SOURCE1_CSV, "rate_lines": RATES_CSV, "flag_lines": FLAGS_CSV}
 """The input tables that archive CSV files line by line, with the layout of those files."""
 
+LINE_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
+"""Options for Spark's text reader, batch or streaming."""
+
 
 def read_csv(spark: SparkSession, path: str, layout: CsvLayout) -> DataFrame:
-    """Read a CSV file or folder by field position, whatever the headers say.
+    """Read a CSV file or folder by field position, whatever the headers say."""
+    return records_of(spark.read.options(**LINE_OPTIONS).text(path), layout).drop("file_path")
+
+
+def records_of(scan: DataFrame, layout: CsvLayout) -> DataFrame:
+    """The records in a scan of text files, with their ``file_path``.
 
     No record is lost: short ones are padded with nulls, surplus fields are dropped, and an
     unreadable value becomes null while the rest of its record stays.
     """
-    records = spark.read.schema(layout.text_schema).options(**layout.options).csv(path)
-    return records.select(layout.typed([F.col(name) for name in layout.columns]))
+    line, path = F.col("value"), F.col("_metadata.file_path")
+    opened_file = F.when(F.col("_metadata.file_block_start") == 0, F.xxhash64(path))
+    starts_file = F.arrow_udf(_first_of_each_run, "boolean").asNondeterministic()
+    return (
+        scan.where(is_filled(line))
+        .select(line, path, starts_file(opened_file).alias("is_header"))
+        .where(~F.col("is_header"))
+        .select("file_path", split_fields(line, layout.separator).alias("fields"))
+        .select("file_path", *layout.typed(layout.by_position(F.col("fields"))))
+    )
+
+
+def _first_of_each_run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Whether a number isn't null and differs from the one that the task read before it.
+
+    A window could tell only after shuffling all lines. This way a number per line goes to Python.
+    """
+    last = pa.nulls(1, pa.int64())
+    for numbers in batches:
+        before = pa.concat_arrays([last, numbers])
+        yield pc.and_(numbers.is_valid(), pc.not_equal(numbers, before[:-1]).fill_null(True))
+        last = before[-1:]

@@ -3,6 +3,7 @@
 import csv
 import io
 from datetime import date
+from itertools import product
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -13,7 +14,7 @@ from coverlake.operators.joins import look_up
 from coverlake.sources import files
 from coverlake.sources.export import IncompleteExport, export_csv, read_export
 from coverlake.sources.keyed_table import KeyedTable
-from coverlake.sources.layouts import FLAGS_CSV, read_csv
+from coverlake.sources.layouts import FLAGS_CSV, LINE_OPTIONS, read_csv, records_of
 from coverlake.sources.lines import read_lines, restore_files, with_archived_names
 from coverlake.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_scope, shared_folder
 from coverlake.sources.tables import SCHEMAS
@@ -45,11 +46,28 @@ def test_a_long_file_is_restored_in_parts_without_losing_records(spark, tmp_path
     name = "_no file system/takes this " + "é" * 300
     rows = numbered([{"file_name": name, "line_text": text} for text in texts], "line_no", 1)
     lines = table_of(spark, "flag_lines", rows)
-    restore_files(lines, str(tmp_path), lines_per_part=4)
-    records = read_csv(spark, str(tmp_path), FLAGS_CSV)
+    restore_files(lines, str(tmp_path), part_bytes=16)
+    records = records_of(spark.read.options(**LINE_OPTIONS).text(str(tmp_path)), FLAGS_CSV)
     assert len(records.inputFiles()) > 5
-    assert rows_of(records) == [(number, "Y") for number in range(20)]
-    assert {row[0] for row in rows_of(with_archived_names(records, lines))} == {name}
+    named = with_archived_names(records, lines)
+    assert rows_of(named) == [(name, number, "Y") for number in range(20)]
+
+
+def test_only_the_first_block_of_each_file_has_a_header(spark, tmp_path):
+    for name in "ab":
+        records = "".join(f'{number};"{name}""s"\n' for number in range(100))
+        (tmp_path / name).write_text(f"number;flag\n{records}")
+    small = {"spark.sql.files.maxPartitionBytes": 300, "spark.sql.files.openCostInBytes": 0}
+    with settings(spark, small | {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        read = rows_of(read_csv(spark, str(tmp_path), FLAGS_CSV))
+    assert read == [(number, f'{name}"s') for number in range(100) for name in "ab"]
+
+
+def test_every_text_survives_an_export(spark, tmp_path):
+    texts = sorted(map("".join, product(["a", "\0", '"', "\\", ",", "\n", "\r", " "], repeat=3)))
+    export_csv(spark.createDataFrame(zip(texts, texts), "a string, b string"), str(tmp_path))
+    read = read_export(spark, str(tmp_path), {"a": "string", "b": "string"})
+    assert rows_of(read) == list(zip(texts, texts))
 
 
 def test_an_export_is_standard_csv(spark, tmp_path):
