@@ -3,20 +3,27 @@
 A lookup with a row per client grows with the positions, and joining it shuffles them all. Packed,
 one row answers for a block of 512 consecutive numbers and a client takes a byte or two. That keeps
 it small enough to broadcast for millions of clients; beyond the limit it is shuffled by block.
+Rows without a client number, and those in the block of the placeholder 0, are then salted.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverlake.operators.conform import CLIENT
+from coverlake.operators.joins import can_broadcast
+from coverlake.sources.scratch import materialize
 
 _BLOCK = "_client_block"
 _WORD_BITS = 6
 _BLOCK_BITS = 9
 _WORDS = 1 << (_BLOCK_BITS - _WORD_BITS)
 
+_SALT = "_salt"
+_SALTED_BY = ("client_group", "original_amount", "row_id")
+
 
 def _block() -> Column:
     return F.shiftright(CLIENT, _BLOCK_BITS)
@@ -35,28 +42,48 @@ def _is_in(name: str) -> Column:
     return F.col(name)[_word()].bitwiseAND(_bit()) != 0
 
 
-def pack_clients(rows: DataFrame, sets: Mapping[str, Column], by: Sequence[str] = ()) -> DataFrame:
-    """One column per named set, which holds the clients that have a row meeting its condition.
+@dataclass(frozen=True)
+class ClientSets:
+    """A stored table with one column of bits per set."""
+
+    packed: DataFrame
+    is_small: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame, sets: Mapping[str, Column], *by: str) -> "ClientSets":
+        """Each named set holds the clients that have a row meeting its condition.
 
-    Each value of the columns ``by`` gets sets of its own.
-    """
-    word, bit = _word(), _bit()
+        Each value of the columns ``by`` gets sets of its own.
+        """
+        word, bit = _word(), _bit()
 
-    def packed(is_member: Column) -> Column:
-        words = (F.when((word == place) & is_member, bit).otherwise(0) for place in range(_WORDS))
-        return F.array(*map(F.bit_or, words))
+        def packed(is_member: Column) -> Column:
+            words = (F.when((word == n) & is_member, bit).otherwise(0) for n in range(_WORDS))
+            return F.array(*map(F.bit_or, words))
 
-    blocks = rows.groupBy(_block().alias(_BLOCK), *by)
-    return blocks.agg(*(packed(condition).alias(name) for name, condition in sets.items()))
+        blocks = rows.groupBy(_block().alias(_BLOCK), *by)
+        stored = materialize(blocks.agg(*(packed(test).alias(name) for name, test in sets.items())))
+        return cls(stored, can_broadcast(stored))
 
+    def mark_members(self, rows: DataFrame) -> DataFrame:
+        """For sets without ``by``, add a column each that says whether it holds the client."""
+        names = [name for name in self.packed.columns if name != _BLOCK]
+        marks = [_is_in(name).eqNullSafe(True).alias(name) for name in names]
+        return self._join(rows).select(*rows.columns, *marks)
 
-def mark_members(rows: DataFrame, packed: DataFrame) -> DataFrame:
-    """For sets packed without ``by``, add a column each that says whether it holds the client."""
-    names = [name for name in packed.columns if name != _BLOCK]
-    marks = [_is_in(name).eqNullSafe(True).alias(name) for name in names]
-    return rows.join(packed, _block() == F.col(_BLOCK), "left").select(*rows.columns, *marks)
+    def look_up_members(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the ``by`` values whose set holds the client: a row for each, or one with nulls."""
+        return self._join(rows, _is_in(name)).drop(name)
 
+    def _join(self, rows: DataFrame, *conditions: Column) -> DataFrame:
+        matches = [_block() == F.col(_BLOCK), *conditions]
+        if self.is_small:
+            return rows.join(F.broadcast(self.packed), matches, "left").drop(_BLOCK)
 
-def look_up_members(rows: DataFrame, packed: DataFrame, name: str) -> DataFrame:
-    """Add the ``by`` values whose set holds the client: a row for each, or nulls without any."""
-    return rows.join(packed, (_block() == F.col(_BLOCK)) & _is_in(name), "left").drop(_BLOCK, name)
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        lot = F.hash(CLIENT, *(name for name in _SALTED_BY if name in rows.columns))
+        salt = F.when(_block() != 0, 0).otherwise(F.pmod(lot, F.lit(tasks)))
+        salts = F.sequence(F.lit(0), F.when(F.col(_BLOCK) == 0, tasks - 1).otherwise(0))
+        # Without the hint, Spark would go by the size of the files and broadcast after all.
+        salted = self.packed.withColumn(_SALT, F.explode(salts)).hint("merge")
+        return rows.join(salted, [*matches, salt == F.col(_SALT)], "left").drop(_BLOCK, _SALT)

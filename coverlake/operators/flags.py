@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from coverlake.functions.codes import NO, YES, decode_indicator
 from coverlake.functions.parsing import read_integer
-from coverlake.operators.client_sets import look_up_members, mark_members, pack_clients
+from coverlake.operators.client_sets import ClientSets
 from coverlake.operators.conform import CLIENT, CLIENT_DAY
-from coverlake.operators.joins import in_force_on, join_on, look_up, stored_lookup
+from coverlake.operators.joins import in_force_on, join_on, look_up
 from coverlake.operators.latest import latest_per_key
 from coverlake.sources.scratch import materialize
 
@@ -73,19 +73,20 @@ class SecuredFlags:
 
         A client that is listed with several indicator texts has its positions repeated for each.
         """
-        return look_up_members(positions, self._by_indicator, "_listed")
+        listed = self._by_indicator.look_up_members(positions, "_listed")
+        return listed.withColumn(SECURED, decode_indicator(F.col(SECURED)))
 
     def attach_agreed(self, positions: DataFrame) -> DataFrame:
         """Like :meth:`attach`, but with one row per position, and null where Y and N conflict."""
         yes, no = F.col("_yes"), F.col("_no")
-        marked = mark_members(positions, self._yes_and_no)
+        marked = self._yes_and_no.mark_members(positions)
         return marked.select(*positions.columns, F.when(yes != no, yes).alias(SECURED))
 
     def attach_text_count(self, positions: DataFrame) -> DataFrame:
         """Add ``indicator_texts``, the number of different texts that the client is listed with."""
         is_unusual = decode_indicator(F.col(SECURED)).isNull()
         unusual = listed_flags(self._entries.where(is_unusual)).groupBy(CLIENT).count()
-        counted = look_up(mark_members(positions, self._yes_and_no), materialize(unusual), [CLIENT])
+        counted = look_up(self._yes_and_no.mark_members(positions), materialize(unusual), [CLIENT])
         texts = F.col("_yes").cast("int") + F.col("_no").cast("int") + F.nvl("count", F.lit(0))
         return counted.select(*positions.columns, texts.alias("indicator_texts"))
 
@@ -110,15 +111,14 @@ class SecuredFlags:
         }
         both = self._entries.unionByName(deciding_changes(changes), allowMissingColumns=True)
         after = F.when(F.col("has_change"), F.col("_changed_to")).otherwise(F.col("was_secured"))
-        marked = mark_members(positions, stored_lookup(pack_clients(both, sets)))
+        marked = ClientSets.of(both, sets).mark_members(positions)
         return marked.withColumn("is_secured", after).drop("_changed_to")
 
     @cached_property
-    def _by_indicator(self) -> DataFrame:
-        packed = pack_clients(self._entries, {"_listed": F.lit(True)}, by=[SECURED])
-        return stored_lookup(packed.withColumn(SECURED, decode_indicator(F.col(SECURED))))
+    def _by_indicator(self) -> ClientSets:
+        return ClientSets.of(self._entries, {"_listed": F.lit(True)}, SECURED)
 
     @cached_property
-    def _yes_and_no(self) -> DataFrame:
+    def _yes_and_no(self) -> ClientSets:
         sets = {"_yes": F.col(SECURED) == YES, "_no": F.col(SECURED) == NO}
-        return stored_lookup(pack_clients(self._entries, sets))
+        return ClientSets.of(self._entries, sets)

@@ -60,8 +60,13 @@ def can_broadcast(table: DataFrame) -> bool:
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a table for broadcast if :func:`can_broadcast` allows it."""
-    return F.broadcast(table) if can_broadcast(table) else table
+    """Mark a table for broadcast if :func:`can_broadcast` allows it, and else for a shuffle.
+
+    Left unmarked, a table with small files would be broadcast by Spark itself.
+    """
+    if can_broadcast(table):
+        return F.broadcast(table)
+    return table.hint("merge") if table.inputFiles() else table
 
 
 def stored_lookup(rows: DataFrame) -> DataFrame:

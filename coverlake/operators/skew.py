@@ -6,6 +6,7 @@ ask here which keys they have to cut up. The answer shapes their plan and never
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,22 +51,34 @@ def find_hot_keys(rows: DataFrame, keys: Key) -> HotKeys:
 
 
 def find_hot_keys_by_level(rows: DataFrame, levels: Sequence[Key]) -> list[HotKeys]:
-    """Like :func:`find_hot_keys`, for several ways to key the rows in the same job."""
+    """Like :func:`find_hot_keys`, for several keys with the same first column in the same job."""
     min_rows = min_hot_rows(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_AT_MINIMUM / min_rows)
     most_hot = _KEYS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     # A last level with a single key counts the whole sample, and so comes out on top.
     fingerprints = [F.xxhash64(*keys) for keys in levels]
+    first = levels[0][0]
+    is_text = isinstance(first, str) and dict(rows.dtypes)[first] == "string"
+    text = F.col(first) if is_text else F.lit("")
+    each_level = F.posexplode(F.array(*fingerprints, F.lit(0))).alias("level", "fingerprint")
     largest = (
         rows.sample(fraction, seed=0)
-        .select(F.posexplode(F.array(*fingerprints, F.lit(0))).alias("level", "fingerprint"))
-        .groupBy("level", "fingerprint")
+        .select(text.alias("text"), each_level)
+        .withColumn("text", F.when(F.col("level") < len(levels), F.col("text")))
+        .groupBy("level", "fingerprint", "text")
         .agg(F.count("*").alias("rows"))
         .where(F.col("rows") > min_rows * fraction)
         .orderBy(F.desc("rows"))
         .take(most_hot * len(levels) + 1)
     )
     hot = [key for key in largest if key.rows * most_hot > largest[0].rows]
-    found = [[key.fingerprint for key in hot if key.level == n] for n in range(len(levels))]
-    return [HotKeys(len(keys), column.isin(keys)) for column, keys in zip(fingerprints, found)]
+
+    def of_level(level: int, fingerprint: Column) -> HotKeys:
+        """The test on the text is implied, but unlike one on a hash it is pushed into the scan."""
+        keys = [key for key in hot if key.level == level]
+        texts = {key.text for key in keys}
+        has_text = text.isin(sorted(texts - {None})) | (text.isNull() & F.lit(None in texts))
+        return HotKeys(len(keys), has_text & fingerprint.isin([key.fingerprint for key in keys]))
+
+    return list(starmap(of_level, enumerate(fingerprints)))
