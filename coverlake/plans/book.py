@@ -98,16 +98,6 @@ class Book:
         """The daily position that stands for each client and snapshot date."""
         return standing_positions(self.daily)
 
-    def stages(self) -> dict[str, DataFrame]:
-        """The rows after each stage of the silver build, in order."""
-        return {
-            **self.sources(),
-            "combined": self.positions,
-            "after_rates": self.priced,
-            "after_flags": self.flags.attach(self.priced),
-            "after_size": self.enriched,
-        }
-
     def enrich(self, positions: DataFrame) -> DataFrame:
         """Add the rate, the euro amount, the flag and the size band to any positions or stream."""
         return with_size(self.flags.attach(price(positions, self.rates)))
@@ -132,7 +122,7 @@ class Book:
         return self.to_silver(self.positions, cap).select(*SILVER_SCHEMA)
 
     def claims(self, *aggregates: Column) -> DataFrame:
-        """One row per group and secured client, with its euro amounts as a decimal ``claim``."""
+        """One row per group and secured client, with its euro amounts as an exact ``claim``."""
         secured = self.enriched.where(SECURED).groupBy(*GROUP, CLIENT)
         return secured.agg(exact_sum("amount_eur").alias("claim"), *aggregates)
 

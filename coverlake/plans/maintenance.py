@@ -36,7 +36,7 @@ from coverlake.operators.latest import (
 from coverlake.operators.rates import apply_corrections, corrected_groups
 from coverlake.plans.book import SILVER_SCHEMA, Book
 from coverlake.plans.bronze import link_bronze
-from coverlake.plans.silver import SILVER_TABLE, publish_silver
+from coverlake.plans.silver import SILVER_TABLE, publish_silver, replace_silver
 from coverlake.sources.keyed_table import KeyedTable
 from coverlake.sources.scratch import materialize
 from coverlake.sources.tables import SCHEMAS, read_table
@@ -173,7 +173,7 @@ def restate_silver(warehouse: Warehouse, corrections: DataFrame, cap: float = CA
     affected = corrected_groups(book.positions, corrections)
     rebuilt = book.to_silver(join_on(book.positions, affected, GROUP, "left_semi"), cap)
     unaffected = join_on(warehouse.read(SILVER_TABLE), affected, GROUP, "left_anti")
-    return warehouse.replace(SILVER_TABLE, unaffected.unionByName(rebuilt.select(*SILVER_SCHEMA)))
+    return replace_silver(warehouse, unaffected.unionByName(rebuilt.select(*SILVER_SCHEMA)))
 
 
 def _with_last_twice(batches: list[DataFrame]) -> list[DataFrame]:

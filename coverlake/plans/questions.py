@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coverlake.functions.money import EXACT_TYPE
+from coverlake.functions.money import total_in_sql
 from coverlake.plans.bronze import link_bronze
 from coverlake.plans.silver import SILVER_TABLE, publish_silver
 from coverlake.sources.warehouse import Warehouse
@@ -14,43 +14,14 @@ MEDIUM_ENTERPRISES = """
     SELECT count(*) AS medium_count FROM IDENTIFIER(:silver) WHERE enterprise_size = 'M'
 """
 EURO_TOTAL_OF_SYSTEM = f"""
-    SELECT double(sum(CAST(amount_eur AS {EXACT_TYPE}))) AS total_eur
+    SELECT {total_in_sql("amount_eur")} AS total_eur
     FROM IDENTIFIER(:silver) WHERE source_system = :source
 """
 ORIGINAL_TOTAL_NOT_SECURED = f"""
-    SELECT double(sum(CAST(original_amount AS {EXACT_TYPE}))) AS total_original
+    SELECT {total_in_sql("original_amount")} AS total_original
     FROM IDENTIFIER(:silver) WHERE NOT client_secured_ind
 """
 
-BUSINESS_VIEW = "silver.final"
-
-# The silver columns as existing reports spell them.
-BUSINESS_NAMES = {
-    "source_system": "SourceSystem",
-    "client_group": "ClientGroup",
-    "client_number": "ClientNumber",
-    "original_amount": "OriginalAmount",
-    "original_currency": "OriginalCurrency",
-    "number_of_employees": "NumberOfEmployees",
-    "onboarding_date": "OnboardingDate",
-    "loan_check": "LoanCheck",
-    "country": "Country",
-    "discount_check": "DiscountCheck",
-    "snapshot_date": "SnapshotDate",
-    "amount_eur": "AmountEUR",
-    "client_secured_ind": "ClientSecuredIND",
-    "enterprise_size": "EnterprizeSize",
-    "secured_amount": "SecuredAmount",
-}
-
-
-def create_business_view(warehouse: Warehouse) -> None:
-    """Offer silver as ``silver.final`` too, under the column names that existing reports use."""
-    warehouse.read(SILVER_TABLE)
-    columns = ", ".join(f"{name} AS {alias}" for name, alias in BUSINESS_NAMES.items())
-    silver = warehouse.catalog_name(SILVER_TABLE)
-    warehouse.create_view(BUSINESS_VIEW, f"SELECT {columns} FROM {silver}")
-
 
 def ask(warehouse: Warehouse, question: str, **parameters: object) -> DataFrame:
     """Run SQL in which ``IDENTIFIER(:silver)`` is the published table."""

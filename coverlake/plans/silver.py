@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from coverlake.concurrency import side_by_side
 from coverlake.functions.dates import has_date_shape
+from coverlake.functions.money import total
 from coverlake.operators.allocation import CAP_EUR, fill_cap, plan_cuts
 from coverlake.operators.conform import CLIENT, GROUP, POSITION_COLUMNS, stack
 from coverlake.operators.flags import SECURED
-from coverlake.operators.rates import price_strictly
+from coverlake.operators.rates import price, price_strictly
 from coverlake.operators.running import slice_by_order
 from coverlake.plans.book import ENRICHED_SCHEMA, SILVER_SCHEMA, SOURCES, Book, with_size
 from coverlake.plans.bronze import BRONZE_SCHEMAS, link_bronze, load_bronze, unpack_delivery
@@ -21,6 +22,35 @@ from coverlake.sources.scratch import new_scratch_folder
 from coverlake.sources.warehouse import Warehouse
 
 SILVER_TABLE = "silver.positions"
+BUSINESS_VIEW = "silver.final"
+
+# The silver columns as existing reports spell them.
+BUSINESS_NAMES = {
+    "source_system": "SourceSystem",
+    "client_group": "ClientGroup",
+    "client_number": "ClientNumber",
+    "original_amount": "OriginalAmount",
+    "original_currency": "OriginalCurrency",
+    "number_of_employees": "NumberOfEmployees",
+    "onboarding_date": "OnboardingDate",
+    "loan_check": "LoanCheck",
+    "country": "Country",
+    "discount_check": "DiscountCheck",
+    "snapshot_date": "SnapshotDate",
+    "amount_eur": "AmountEUR",
+    "client_secured_ind": "ClientSecuredIND",
+    "enterprise_size": "EnterprizeSize",
+    "secured_amount": "SecuredAmount",
+}
+
+# Silver is arranged by group. A Bloom filter lets a lookup of one client skip the other row groups.
+_WRITE_OPTIONS = {
+    f"parquet.bloom.filter.enabled#{CLIENT}": "true",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+    "parquet.bloom.filter.max.bytes": str(8 * 1024**2),
+}
+
+STAGES = (*SOURCES, "combined", "after_rates", "after_flags", "after_size")
 
 _log = logging.getLogger(__name__)
 
@@ -37,39 +67,70 @@ class BuildReport:
     malformed_dates: Mapping[str, int]
 
 
-def count_stages(stages: Mapping[str, DataFrame]) -> DataFrame:
-    """The ``row_count`` of each stage, and its ``malformed_dates`` while those are still text.
+def count_stages(book: Book) -> DataFrame:
+    """The ``row_count`` of each stage, and for the sources their ``malformed_dates``.
 
-    These are counts of their own, which read only the join keys. Metrics that ride on the write
-    would count a task twice if it has to be repeated after the loss of an executor.
+    One pass sends the keys of every row through the real lookups three times: with neither key,
+    with that of the rates, and with both. Metrics that ride on the write instead would count a task
+    twice if it has to be repeated after the loss of an executor.
     """
-
-    def counted(number: int, rows: DataFrame) -> DataFrame:
-        is_raw = "client_since" in rows.columns
-        is_malformed = ~has_date_shape(F.col("client_since")) if is_raw else F.lit(False)
-        return rows.agg(
+    keys, is_malformed = F.col("keys"), (~has_date_shape(F.col("client_since"))).alias("malformed")
+    probes = (
+        stack({source: book.conformed(source, is_malformed) for source in SOURCES})
+        .withColumn("keys", F.explode(F.lit([0, 1, 2])))
+        .withColumn("original_currency", F.when(keys > 0, F.col("original_currency")))
+        .withColumn(CLIENT, F.when(keys > 1, F.col(CLIENT)))
+    )
+    of_sources = [(keys == 0) & (F.col("origin") == source) for source in SOURCES]
+    counts = (
+        F.struct(
             F.lit(number).alias("stage_no"),
-            F.count("*").alias("row_count"),
-            F.count_if(is_malformed).alias("malformed_dates"),
+            F.lit(stage).alias("stage"),
+            F.count_if(counted).alias("row_count"),
+            F.count_if(counted & F.col("malformed")).alias("malformed_dates"),
         )
-
-    numbered = enumerate(stages.items(), start=1)
-    return stack({stage: counted(number, rows) for number, (stage, rows) in numbered}, "stage")
+        for number, (stage, counted) in enumerate(
+            zip(STAGES, [*of_sources, keys == 0, keys == 1, keys == 2, keys == 2]), start=1
+        )
+    )
+    looked_up = book.flags.attach(price(probes, book.rates))
+    return looked_up.agg(F.array(*counts).alias("stages")).select(F.inline("stages"))
 
 
 def _report(book: Book, published: DataFrame) -> BuildReport:
-    # Nothing after the flag lookup adds or drops rows, and counting stored rows costs no scan.
-    stages = {**book.stages(), "after_flags": published, "after_size": published}
-    counts = {row.stage: row for row in count_stages(stages).collect()}
+    counts = {row.stage: row for row in count_stages(book).collect()}
     return BuildReport(
-        {stage: counts[stage].row_count for stage in stages},
+        {stage: counts[stage].row_count for stage in STAGES[:-1]} | {STAGES[-1]: published.count()},
         {source: counts[source].malformed_dates for source in SOURCES},
     )
 
 
+def create_business_view(warehouse: Warehouse) -> None:
+    """Offer silver as ``silver.final`` too, under the column names that existing reports use.
+
+    The view names the files rather than the table, whose listing other sessions would keep cached.
+    """
+    warehouse.read(SILVER_TABLE)
+    columns = ", ".join(f"{name} AS {alias}" for name, alias in BUSINESS_NAMES.items())
+    folder = warehouse.location(SILVER_TABLE).replace("`", "``")
+    warehouse.create_view(BUSINESS_VIEW, f"SELECT {columns} FROM parquet.`{folder}`")
+
+
+def replace_silver(
+    warehouse: Warehouse, rows: DataFrame, check: Callable[[DataFrame], None] | None = None
+) -> DataFrame:
+    """Publish rows as the silver table and as ``silver.final``, and return the table."""
+    if warehouse.is_published(SILVER_TABLE):
+        # After a stop, the view may still be on the side that is about to be written.
+        create_business_view(warehouse)
+    published = warehouse.replace(SILVER_TABLE, rows, check, _WRITE_OPTIONS)
+    create_business_view(warehouse)
+    return published
+
+
 def publish_silver(warehouse: Warehouse, cap: float = CAP_EUR) -> DataFrame:
     """Build silver from the four bronze tables, replace the published table and return it."""
-    return warehouse.replace(SILVER_TABLE, Book.from_bronze(warehouse).silver(cap))
+    return replace_silver(warehouse, Book.from_bronze(warehouse).silver(cap))
 
 
 def refresh_silver(
@@ -77,13 +138,15 @@ def refresh_silver(
     export_folder: str,
     cap: float = CAP_EUR,
     export: Callable[[DataFrame, str], None] = export_csv,
+    book: Book | None = None,
 ) -> BuildReport:
     """Publish silver, export what was published, by default as CSV, and report on the stages.
 
     Both outputs replace whatever they find, so a run that stopped anywhere is just started again.
+    The ``book`` is by default that of the warehouse's bronze tables.
     """
-    book = Book.from_bronze(warehouse)
-    published = warehouse.replace(SILVER_TABLE, book.silver(cap))
+    book = book or Book.from_bronze(warehouse)
+    published = replace_silver(warehouse, book.silver(cap))
     _, report = side_by_side(
         warehouse.spark, lambda: export(published, export_folder), lambda: _report(book, published)
     )
@@ -128,7 +191,7 @@ def publish_strict_silver(warehouse: Warehouse, cap: float = CAP_EUR) -> DataFra
         if built != expected:
             raise RowCountMismatch(f"{expected} source rows became {built} silver rows")
 
-    return warehouse.replace(SILVER_TABLE, strict_silver(book, cap), check=require_all_rows)
+    return replace_silver(warehouse, strict_silver(book, cap), check=require_all_rows)
 
 
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,8 +208,31 @@ def silver_build_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that each stage of the silver build has, without building the table."""
-    counts = count_stages(Book.from_folder(spark, data_dir).stages())
-    return counts.select("stage_no", "stage", "row_count")
+    return count_stages(Book.from_folder(spark, data_dir)).drop("malformed_dates")
+
+
+def publish_silver_for_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh ``silver.Final`` in the catalog, and describe its columns as another session sees it.
+
+    Unlike the other jobs this one publishes for good, in ``coverlake`` below Spark's own warehouse.
+    """
+    warehouse = Warehouse(spark, f"{spark.conf.get('spark.sql.warehouse.dir')}/coverlake")
+    refresh_silver(warehouse, warehouse.folder("export"), book=Book.from_folder(spark, data_dir))
+
+    found = spark.newSession().sql("SELECT * FROM silver.Final")
+    columns = (
+        F.struct(
+            F.lit(number).alias("column_no"),
+            F.lit(name).alias("column_name"),
+            F.lit(kind).alias("data_type"),
+            F.count("*").alias("row_count"),
+            F.count_if(F.isnull(name)).alias("null_count"),
+            (total(name) if kind in ("int", "double") else F.lit(None)).alias("value_total"),
+        )
+        for number, (name, kind) in enumerate(found.dtypes, start=1)
+    )
+    described = found.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+    return spark.createDataFrame(described.toArrow())
 
 
 def silver_export_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,11 +4,17 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from coverlake.operators.flags import SecuredFlags
 from coverlake.operators.joins import BROADCAST_SETTING
+from coverlake.operators.skew import MIN_ROWS_SETTING
 from coverlake.plans import questions, steps
 from coverlake.plans.book import Book
-from tests.support import NO_BROADCASTS, settings
+from coverlake.plans.silver import silver_stage_counts
+from coverlake.sources import files
+from coverlake.sources.scratch import materialize
+from tests.support import MANY_TASKS, NO_BROADCASTS, flag, rows_of, settings, table_of
 
 
 @pytest.fixture
@@ -32,6 +38,39 @@ def test_silver_shuffles_and_sorts_its_rows_once(spark, small_dir, plan_of):
     assert "Python" not in plan
 
 
+def test_a_hot_group_adds_one_narrow_pass_that_the_scan_filters(spark, small_dir, plan_of):
+    cut_early = {MIN_ROWS_SETTING: "100", "spark.sql.shuffle.partitions": "8"}
+    with settings(spark, cut_early):
+        plan = plan_of(Book.from_folder(spark, small_dir).silver())
+    counts = operators(plan)
+    assert (counts["Exchange"], counts["Scan"]) == (3, 8)
+    assert len(re.findall(r"PushedFilters: .*EqualTo\(client_group,4700\)", plan)) == 2
+
+
+def test_the_stages_are_counted_in_one_pass(spark, small_dir, plan_of):
+    assert operators(plan_of(silver_stage_counts(spark, small_dir)))["Scan"] == 4
+
+
+def test_small_files_of_sparse_clients_are_too_large_to_broadcast(spark, plan_of):
+    clients = spark.range(30_000).selectExpr("int(id * 512) AS client_number")
+    flags = SecuredFlags(clients.selectExpr("*", "'Y' AS client_secured_ind"))
+    with settings(spark, {BROADCAST_SETTING: "1000000"}):
+        flagged = flags.attach(clients)
+    assert sum(files.size_in_bytes(spark, name) for name in flagged.inputFiles()) < 1_000_000
+    assert "Broadcast" not in plan_of(flagged)
+
+
+@pytest.mark.parametrize("client, expected", [(None, None), (0, True)])
+def test_missing_and_placeholder_clients_spread_over_the_tasks(spark, client, expected):
+    flags = SecuredFlags(table_of(spark, "secured_flags", [flag(0, "Y")]))
+    rows = spark.range(800).selectExpr("string(id) AS client_group")
+    rows = materialize(rows.withColumn("client_number", F.lit(client).cast("int")))
+    with settings(spark, NO_BROADCASTS | MANY_TASKS):
+        found = rows_of(flags.attach(rows).select("client_secured_ind", F.spark_partition_id()))
+    assert [row[0] for row in found] == [expected] * 800
+    assert max(Counter(found).values()) < 400
+
+
 @pytest.mark.parametrize("limit, shuffled", [(1_000, 2), (1_000_000, 0)])
 def test_lookups_are_broadcast_up_to_the_limit_only(spark, small_dir, plan_of, limit, shuffled):
     with settings(spark, NO_BROADCASTS | {BROADCAST_SETTING: str(limit)}):

@@ -3,6 +3,7 @@
 from datetime import date
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -13,6 +14,7 @@ from coverlake.plans.book import SILVER_SCHEMA
 from coverlake.plans.bronze import BRONZE_SCHEMAS, SchemaMismatch, load_bronze
 from coverlake.plans.controls import missing_rate_report
 from coverlake.plans.cover import group_cap_utilisation
+from coverlake.plans.silver import publish_silver, refresh_all
 from coverlake.sources.export import read_export
 from tests.support import rows_of, write_rows
 
@@ -99,6 +101,28 @@ def test_a_refresh_can_be_repeated_and_queried(spark, command, query, delivery,
     assert query(in_business_terms) == [(0, 3, 320000, 700.5)]
 
 
+def test_another_session_finds_each_refresh_without_any_setup(spark, warehouse, delivery):
+    questions = [
+        "SELECT SecuredAmount FROM {} WHERE ClientNumber == 6991",
+        "SELECT count(*) FROM {} WHERE EnterprizeSize == 'M'",
+        "SELECT sum(AmountEUR) FROM {} WHERE SourceSystem == 'Source2'",
+        "SELECT sum(OriginalAmount) FROM {} WHERE ClientSecuredIND == false",
+    ]
+    other, final = spark.newSession(), warehouse.catalog_name("silver.Final")
+    for cap, secured in [(500_000, 0), (650_000, 30_000)]:
+        refresh_all(warehouse, delivery, warehouse.folder("export"), cap)
+        answers = [other.sql(question.format(final)).first()[0] for question in questions]
+        assert answers == [secured, 3, 320000, 700.5]
+
+
+def test_silver_has_a_bloom_filter_on_the_client(warehouse, delivery):
+    load_bronze(warehouse, delivery)
+    (name,) = publish_silver(warehouse).inputFiles()
+    probe = "SELECT bloom_filter_excludes FROM parquet_bloom_probe('{}', 'client_number', {})"
+    excluded = [duckdb.sql(probe.format(name, client)).fetchall() for client in (6991, 77)]
+    assert excluded == [[(False,)], [(True,)]]
+
+
 def test_the_layers_can_be_built_one_by_one(command, query, delivery, tmp_path):
     assert "bronze.secured_flags: 5 rows" in command("load-bronze", *as_options(delivery))
     assert query("SELECT min(client_number) AS raw FROM bronze.source1") == [("0030",)]

@@ -21,6 +21,7 @@ ROWS_WITHOUT_INPUT = {
     "cap_and_rate_scenarios": 12,
     "column_profile": 19,
     "medium_enterprise_count": 1,
+    "publish_silver_for_sql": 15,
     "silver_stage_counts": 6,
     "source2_total_eur": 1,
     "unsecured_total_original": 1,
