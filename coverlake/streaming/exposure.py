@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from coverlake.functions.money import EXACT_TYPE, exact_sum
+from coverlake.functions.money import EXACT_TYPE, add_up, exact_sum
 from coverlake.operators.conform import CLIENT, GROUP_DAY, SOURCE1_MAPPING, conform
 from coverlake.operators.joins import join_on, look_up
 from coverlake.operators.latest import (
@@ -43,7 +43,8 @@ _BY_GROUP = """
     SELECT client_group,
            sum(client_count) AS client_count,
            sum(unpriced_count) AS unpriced_count,
-           double(sum(exposure) FILTER (WHERE client_count > unpriced_count)) AS total_eur,
+           double(sum(exposure.fixed) FILTER (WHERE client_count > unpriced_count))
+               + sum(exposure.rest) FILTER (WHERE client_count > unpriced_count) AS total_eur,
            max(snapshot_date) AS latest_date
     FROM {}
     WHERE client_count > 0
@@ -76,29 +77,33 @@ class GroupExposure:
         repeated batch finds the same moves again and skips the totals that have them already.
         """
         offered = materialize(latest_per_key(positions, [CLIENT], NEWEST_LAST))
-        moves = _moves(self._holdings.read_for(offered), offered)
-        stamped = materialize(moves.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint")))
+        changes = materialize(_changes(self._holdings.read_for(offered), offered))
+        stamped = materialize(_moves(changes).withColumn(BATCH_ID, F.lit(batch_id).cast("bigint")))
         is_needed = (F.col("client_count") > 0) | (F.col(BATCH_ID) == batch_id)
         self._totals.merge(stamped, partial(_add_once, batch_id=batch_id), keep=is_needed)
-        self._holdings.upsert(offered, NEWEST_LAST)
+        self._holdings.put(changes.select(CLIENT, "new.*"))
 
     def read(self) -> DataFrame:
         """One row per group that has clients."""
         return self._warehouse.read(self.TABLE)
 
 
-def _moves(stored: DataFrame, offered: DataFrame) -> DataFrame:
-    """What the totals gain and lose where an offered position is newer than the stored one."""
-    old, new, sign = F.col("old"), F.col("new"), F.col("sign")
+def _changes(stored: DataFrame, offered: DataFrame) -> DataFrame:
+    """The ``old`` and the ``new`` holding of each client whose offered position is the newer."""
     pairs = look_up(
         offered.select(CLIENT, F.struct(*_HOLDING).alias("new")),
-        stored.select(CLIENT, F.struct(*_HOLDING).alias("old")),
+        materialize(stored.select(CLIENT, F.struct(*_HOLDING).alias("old"))),
         [CLIENT],
     )
+    return pairs.where(F.isnull("old") | (F.col("new") > F.col("old")))
+
+
+def _moves(changes: DataFrame) -> DataFrame:
+    """What the totals gain and lose by some changes."""
+    old, new, sign = F.col("old"), F.col("new"), F.col("sign")
     entries = F.array(new.withField("sign", F.lit(1)), old.withField("sign", F.lit(-1)))
     return (
-        pairs.where(old.isNull() | (new > old))
-        .select(F.inline(entries))
+        changes.select(F.inline(entries))
         .where(sign.isNotNull())
         .groupBy(*GROUP_DAY)
         .agg(
@@ -117,7 +122,7 @@ def _add_once(totals: DataFrame, moves: DataFrame, batch_id: int) -> DataFrame:
         .agg(
             F.sum("client_count").alias("client_count"),
             F.sum("unpriced_count").alias("unpriced_count"),
-            exact_sum("exposure").alias("exposure"),
+            add_up("exposure").alias("exposure"),
             F.max(BATCH_ID).alias(BATCH_ID),
         )
     )

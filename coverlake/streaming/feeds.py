@@ -15,9 +15,13 @@ CHANGE_FEED = "flag_changes"
 DELIVERIES = 2
 
 
-def watch(spark: SparkSession, folder: str, feed: str) -> DataFrame:
-    """The Parquet files that land in a folder, as a stream with the feed's declared schema."""
-    return spark.readStream.schema(as_ddl(SCHEMAS[feed])).parquet(folder)
+def watch(spark: SparkSession, folder: str, feed: str, batch_bytes: int | None = None) -> DataFrame:
+    """The Parquet files that land in a folder, as a stream with the feed's declared schema.
+
+    With ``batch_bytes``, a backlog is worked off in batches of that size, oldest files first.
+    """
+    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+    return spark.readStream.schema(as_ddl(SCHEMAS[feed])).options(**limit).parquet(folder)
 
 
 def land(warehouse: Warehouse, feed: str, delivery: DataFrame) -> DataFrame:

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from coverlake.concurrency import side_by_side
-from coverlake.functions.money import exact_sum
+from coverlake.functions.money import add_up, exact_sum
 from coverlake.operators.allocation import CAP_EUR, fill_cap
 from coverlake.operators.batches import days_of
 from coverlake.operators.conform import CLIENT, GROUP_DAY, SOURCE1_MAPPING, conform
 from coverlake.operators.flags import SECURED
-from coverlake.operators.joins import join_on
+from coverlake.operators.joins import broadcast_if_small, join_on
 from coverlake.operators.latest import ARRIVAL_ORDER, first_per_key, identified
 from coverlake.operators.rates import price_strictly
 from coverlake.operators.running import slice_by_order
@@ -45,6 +45,21 @@ def grant_log(warehouse: Warehouse) -> BatchLog:
     return BatchLog(warehouse, GRANTS_TABLE, GRANT_SCHEMA, dated_by=F.col("snapshot_date"))
 
 
+def _bearing_on(claims: DataFrame, earlier: DataFrame) -> DataFrame:
+    """What earlier grants have ``taken`` of the caps that some stored claims draw on.
+
+    Clients that don't claim again are summed under null, so the grants are read once and no more
+    rows are shuffled than the claims account for.
+    """
+    caps = broadcast_if_small(claims.select(*GROUP_DAY))
+    claimants = broadcast_if_small(claims.select(*_CLAIMANT, F.col(CLIENT).alias("again")))
+    return (
+        join_on(join_on(earlier, caps, GROUP_DAY, "left_semi"), claimants, _CLAIMANT, "left")
+        .groupBy(*GROUP_DAY, F.col("again").alias(CLIENT))
+        .agg(exact_sum("amount_eur").alias("taken"))
+    )
+
+
 def serve_claims(grants: BatchLog, claims: DataFrame, batch_id: int, cap: float = CAP_EUR) -> None:
     """Store a grant for the first claim of each client that its group and day hasn't served yet."""
     firsts = materialize(first_per_key(claims, _CLAIMANT, ARRIVAL_ORDER))
@@ -54,8 +69,9 @@ def serve_claims(grants: BatchLog, claims: DataFrame, batch_id: int, cap: float
         lambda: find_hot_keys(firsts, GROUP_DAY),
     )
     earlier = grants.read_days(days).where(F.col(BATCH_ID) < batch_id)
-    taken = earlier.groupBy(*GROUP_DAY).agg(exact_sum("amount_eur").alias("taken"))
-    waiting = join_on(join_on(firsts, earlier, _CLAIMANT, "left_anti"), taken, GROUP_DAY, "left")
+    known = materialize(_bearing_on(firsts, earlier))
+    taken = known.groupBy(*GROUP_DAY).agg(add_up("taken").alias("taken"))
+    waiting = join_on(join_on(firsts, known, _CLAIMANT, "left_anti"), taken, GROUP_DAY, "left")
     sliced = slice_by_order(waiting, hot, GROUP_DAY, ARRIVAL_ORDER)
     served = fill_cap(sliced, F.col("amount_eur"), GROUP_DAY, ARRIVAL_ORDER, cap, F.col("taken"))
     grants.write(served, batch_id)

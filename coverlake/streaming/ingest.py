@@ -10,9 +10,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from coverlake.functions.parsing import read_date
 from coverlake.operators.batches import cut_into_batches, days_of
 from coverlake.operators.conform import SOURCE1_MAPPING, conform
+from coverlake.operators.joins import broadcast_if_small, join_on
 from coverlake.plans.book import Book
-from coverlake.sources.layouts import SOURCE1_CSV
+from coverlake.sources.layouts import LINE_OPTIONS, SOURCE1_CSV, records_of
 from coverlake.sources.lines import restore_files, with_archived_names, with_file_names
+from coverlake.sources.scratch import materialize
 from coverlake.sources.tables import SCHEMAS, SOURCE1_TEXT, read_table
 from coverlake.sources.warehouse import Warehouse
 from coverlake.streaming.feeds import DELIVERIES, replay_daily_feed
@@ -27,9 +29,8 @@ def ingest_files(
     warehouse: Warehouse, folder: str, named: Callable[[DataFrame], DataFrame] = with_file_names
 ) -> DataStreamWriter:
     """Append each CSV file of the first system that lands in a folder to bronze, once."""
-    reader = warehouse.spark.readStream.schema(SOURCE1_CSV.text_schema)
-    records = reader.options(**SOURCE1_CSV.options).csv(folder)
-    return append_to(named(records), warehouse, LANDED_TABLE)
+    lines = warehouse.spark.readStream.options(**LINE_OPTIONS).text(folder)
+    return append_to(named(records_of(lines, SOURCE1_CSV)), warehouse, LANDED_TABLE)
 
 
 def _snapshot_day() -> Column:
@@ -43,15 +44,16 @@ def first_copy_log(warehouse: Warehouse) -> BatchLog:
 
 
 def pass_first_copies(passed: BatchLog, batch: DataFrame, batch_id: int) -> None:
-    """Store one copy of each row of a batch that no earlier batch had."""
-    earlier = passed.read_days(days_of(batch, _snapshot_day())).where(F.col(BATCH_ID) < batch_id)
-    unseen = (
-        batch.unionByName(earlier, allowMissingColumns=True)
-        .groupBy(*SOURCE1_TEXT)
-        .agg(F.min("row_id").alias("row_id"), F.count(BATCH_ID).alias("earlier_copies"))
-        .where(F.col("earlier_copies") == 0)
-    )
-    passed.write(unseen, batch_id)
+    """Store one copy of each row of a batch that no earlier batch had.
+
+    The earlier rows are cut down to the batch's hashes before the texts are compared.
+    """
+    firsts = materialize(batch.groupBy(*SOURCE1_TEXT).agg(F.min("row_id").alias("row_id")))
+    digest = F.xxhash64(*SOURCE1_TEXT).alias("digest")
+    earlier = passed.read_days(days_of(firsts, _snapshot_day())).where(F.col(BATCH_ID) < batch_id)
+    digests = broadcast_if_small(firsts.select(digest))
+    alike = earlier.select(*SOURCE1_TEXT, digest).join(digests, "digest", "left_semi")
+    passed.write(join_on(firsts, alike.hint("merge"), SOURCE1_TEXT, "left_anti"), batch_id)
 
 
 def drop_resent_rows(warehouse: Warehouse, feed: DataFrame) -> DataStreamWriter:

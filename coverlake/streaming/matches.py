@@ -16,7 +16,8 @@ from coverlake.concurrency import side_by_side
 from coverlake.operators.batches import cut_by_arrival, cut_into_batches, days_of
 from coverlake.operators.conform import CLIENT
 from coverlake.operators.flags import valid_changes, with_client_numbers
-from coverlake.operators.joins import join_on
+from coverlake.operators.joins import broadcast_if_small, join_on
+from coverlake.sources.scratch import materialize
 from coverlake.sources.tables import read_table
 from coverlake.sources.warehouse import Warehouse
 from coverlake.streaming.feeds import CHANGE_FEED, DAILY_FEED, DELIVERIES, land
@@ -48,43 +49,42 @@ def match_log(warehouse: Warehouse) -> BatchLog:
     return BatchLog(warehouse, MATCHES_TABLE, MATCH_SCHEMA)
 
 
-def _pairs(events: DataFrame) -> DataFrame:
-    """All matches among the events, each with the ``batch_id`` that completed it."""
-    day = F.col("event_time").cast("date")
-    positions = events.where(F.col("row_id").isNotNull()).select(
-        "row_id",
-        CLIENT,
-        F.col("event_time").alias("received_at"),
-        day.alias("received_on"),
-        F.col(BATCH_ID).alias("position_batch"),
-    )
-    # Joining on the day as well keeps a busy client's changes from meeting all its positions.
-    changes = (
-        events.where(F.col("change_id").isNotNull())
-        .groupBy("change_id", CLIENT, "change_type", "event_time")
-        .agg(F.min(BATCH_ID).alias("change_batch"))
-        .withColumn("received_on", F.explode(F.sequence(F.date_sub(day, REACH.days), day)))
-        .withColumnRenamed("event_time", "changed_at")
+def _pairs(positions: DataFrame, changes: DataFrame) -> DataFrame:
+    """Joining on the day as well keeps a busy client's changes from meeting all its positions."""
+    moment, day = F.col("event_time"), F.col("event_time").cast("date")
+    days_before = F.explode(F.sequence(F.date_sub(day, REACH.days), day))
+    positions = positions.select("row_id", CLIENT, moment.alias("received_at"), day.alias("day"))
+    changes = changes.select(
+        "change_id", CLIENT, "change_type", moment.alias("changed_at"), days_before.alias("day")
     )
     received, changed = F.col("received_at"), F.col("changed_at")
-    completed = F.greatest("position_batch", "change_batch").alias(BATCH_ID)
-    return (
-        join_on(positions, changes, [CLIENT, "received_on"])
-        .where((changed > received) & (changed <= received + REACH))
-        .select("row_id", "change_id", CLIENT, received, "change_type", changed, completed)
-    )
+    in_reach = (changed > received) & (changed <= received + REACH)
+    return join_on(positions, changes, [CLIENT, "day"]).where(in_reach).select(*MATCH_SCHEMA)
 
 
 def match_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    """Store a batch of events, and the matches that have at least one side in it."""
-    moment = F.col("event_time")
+    """Store a batch of events, and the matches that have at least one side in it.
+
+    Of the earlier events only those of the batch's clients count, and they never meet each other.
+    """
+    moment, new = F.col("event_time"), materialize(batch.distinct())
     events = BatchLog(warehouse, EVENTS_TABLE, EVENT_SCHEMA, dated_by=moment)
-    _, days = side_by_side(
-        warehouse.spark, lambda: events.write(batch, batch_id), lambda: days_of(batch, moment)
+    steps = range(-REACH.days, REACH.days + 1)
+    in_reach = events.read_days([day + step for day in days_of(new, moment) for step in steps])
+    earlier = in_reach.where(F.col(BATCH_ID) < batch_id).select(new.columns)
+    old = materialize(earlier.join(broadcast_if_small(new.select(CLIENT)), CLIENT, "left_semi"))
+
+    is_change = F.col("change_id").isNotNull()
+    new_changes = new.where(is_change).join(old, "change_id", "left_anti")
+    all_changes = old.where(is_change).unionByName(new_changes)
+    matches = _pairs(new.where(~is_change), all_changes).union(
+        _pairs(old.where(~is_change), new_changes)
+    )
+    side_by_side(
+        warehouse.spark,
+        lambda: events.write(new, batch_id),
+        lambda: match_log(warehouse).write(matches, batch_id),
     )
-    in_reach = {day + step for day in days for step in range(-REACH.days, REACH.days + 1)}
-    matches = _pairs(events.read_days(sorted(in_reach)))
-    match_log(warehouse).write(matches.where(F.col(BATCH_ID) == batch_id), batch_id)
 
 
 def match_flag_changes(

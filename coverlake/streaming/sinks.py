@@ -17,8 +17,7 @@ from coverlake.sources.warehouse import Warehouse
 
 BATCH_ID = "batch_id"
 
-_PERIOD = "period"
-_DAYS_PER_PERIOD = 14
+_DAY = "day"
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -59,7 +58,7 @@ def each_batch(
 class BatchLog:
     """A table to which each batch adds partitions, so that a repeated batch replaces itself.
 
-    With ``dated_by``, a date or time, it is partitioned by fortnight too. Looking back a few days
+    With ``dated_by``, a date or time, it is partitioned by day too. Looking back at some days
     then costs the same however long the table has grown.
     """
 
@@ -68,13 +67,14 @@ class BatchLog:
     ):
         self._warehouse, self._table, self._schema = warehouse, table, schema
         self._day = F.lit(0) if dated_by is None else day_number(dated_by)
-        partitions = {_PERIOD: "bigint", BATCH_ID: "bigint"}
+        partitions = {_DAY: "bigint", BATCH_ID: "bigint"}
         warehouse.declare(table, {**schema, **partitions}, list(partitions))
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of a batch."""
-        partitions = {_PERIOD: F.floor(self._day / _DAYS_PER_PERIOD), BATCH_ID: F.lit(batch_id)}
-        self._warehouse.replace_partitions(self._table, rows.withColumns(partitions))
+        partitions = {_DAY: self._day, BATCH_ID: F.lit(batch_id)}
+        by_day = rows.withColumns(partitions).hint("rebalance", _DAY)
+        self._warehouse.replace_partitions(self._table, by_day)
 
     def read(self) -> DataFrame:
         """All stored rows."""
@@ -82,9 +82,7 @@ class BatchLog:
 
     def read_days(self, days: Sequence[int]) -> DataFrame:
         """The stored rows of some days, counted from 1970, with their ``batch_id``."""
-        periods = list({day // _DAYS_PER_PERIOD for day in days})
-        is_wanted = F.col(_PERIOD).isin(periods) & self._day.isin(list(days))
-        return self._warehouse.read(self._table).where(is_wanted).drop(_PERIOD)
+        return self._warehouse.read(self._table).where(F.col(_DAY).isin(list(days))).drop(_DAY)
 
 
 def drain(job: DataStreamWriter) -> None:

@@ -2,13 +2,14 @@
 
 import math
 import uuid
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 
 from coverlake.operators.joins import BROADCAST_SETTING
 from coverlake.sources.tables import SCHEMAS, as_ddl, table_path
@@ -127,6 +128,23 @@ def assert_same_rows(actual, expected):
         assert len(got) == len(wanted) and all(map(_is_same, got, wanted)), f"{got} != {wanted}"
 
 
+def shuffled_rows(spark, action):
+    """How many rows the jobs of an action write to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    action()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    rows = 0
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        # Spark forgets skipped stages first, and those wrote nothing.
+        with suppress(Py4JJavaError):
+            rows += store.lastStageAttempt(stage).shuffleWriteRecords()
+    return rows
+
+
 @contextmanager
 def settings(spark, changes):
     """Change session settings for the length of a block."""

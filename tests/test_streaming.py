@@ -2,7 +2,7 @@
 
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
@@ -12,9 +12,11 @@ from pyspark.sql.streaming import StreamingQuery
 from coverlake.jobs import all_jobs
 from coverlake.operators.conform import CLIENT, SOURCE1_MAPPING, conform
 from coverlake.operators.latest import ARRIVAL_ORDER, NEWEST_LAST
-from coverlake.sources.keyed_table import KeyedTable
+from coverlake.sources.scratch import materialize
+from coverlake.sources.tables import SOURCE1_TEXT
+from coverlake.sources.warehouse import Warehouse
 from coverlake.specs import all_specs
-from coverlake.streaming import feeds, ingest, matches
+from coverlake.streaming import feeds, grants, ingest, matches
 from coverlake.streaming.exposure import GroupExposure
 from coverlake.streaming.feeds import CHANGE_FEED, DAILY_FEED
 from coverlake.streaming.matches import MATCH_SCHEMA, MATCHES_TABLE
@@ -28,6 +30,8 @@ from tests.support import (
     reopened,
     rows_of,
     run_sql,
+    settings,
+    shuffled_rows,
     table_of,
     write_rows,
 )
@@ -80,8 +84,9 @@ def test_a_client_moves_once_if_a_batch_stops_between_its_writes(spark, warehous
     move = raw_row(1, 15, row_id=2, client_group="B", snapshot_date="2024-03-05")
     GroupExposure(warehouse).apply(batch(*first), 0)
     with monkeypatch.context() as patched, pytest.raises(OSError):
-        patched.setattr(KeyedTable, "upsert", lose_storage)
-        GroupExposure(warehouse).apply(batch(move), 1)
+        stopping = GroupExposure(warehouse)
+        patched.setattr(stopping._holdings, "put", lose_storage)
+        stopping.apply(batch(move), 1)
 
     restarted = GroupExposure(reopened(warehouse))
     restarted.apply(batch(move), 1)
@@ -91,6 +96,63 @@ def test_a_client_moves_once_if_a_batch_stops_between_its_writes(spark, warehous
     ]
 
 
+def arrivals(spark, start, stop):
+    """Rows of one day that every batch handler can take, with a third of them in one group."""
+    number, is_change = F.col("id"), F.col("id") % 2 == 1
+    moment = F.lit("2024-03-04 06:00").cast("timestamp_ntz")
+    return spark.range(start, stop, numPartitions=1).select(
+        number.alias("row_id"),
+        (number / 2).cast("int").alias(CLIENT),
+        F.when(number % 3 > 0, number.cast("string")).otherwise("big").alias("client_group"),
+        F.lit(date(2024, 3, 4)).alias("snapshot_date"),
+        F.lit(1.5).alias("amount_eur"),
+        moment.alias("received_at"),
+        F.when(is_change, moment + timedelta(hours=1)).otherwise(moment).alias("event_time"),
+        F.when(is_change, number).alias("change_id"),
+        F.lit("U").alias("change_type"),
+    )
+
+
+def drop_copies(warehouse, rows, batch_id):
+    texts = {name: F.col("row_id").cast("string") for name in SOURCE1_TEXT}
+    raw = rows.withColumns(texts | {"snapshot_date": F.lit("2024-03-04")})
+    ingest.pass_first_copies(ingest.first_copy_log(warehouse), raw, batch_id)
+
+
+def grant(warehouse, rows, batch_id):
+    grants.serve_claims(grants.grant_log(warehouse), rows, batch_id)
+
+
+def match(warehouse, rows, batch_id):
+    matches.match_batch(warehouse, rows.select(*matches.EVENT_SCHEMA), batch_id)
+
+
+def track(warehouse, rows, batch_id):
+    GroupExposure(warehouse).apply(rows, batch_id)
+
+
+@pytest.mark.parametrize("handle", [drop_copies, grant, match, track])
+def test_a_small_batch_shuffles_no_more_after_a_long_history(spark, handle):
+    def cost_after(history):
+        warehouse = Warehouse.scratch(spark)
+        handle(warehouse, materialize(arrivals(spark, 0, history)), 0)
+        batch = materialize(arrivals(spark, history - 30, history + 30))
+        return shuffled_rows(spark, lambda: handle(warehouse, batch, 1))
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with ThreadPoolExecutor() as pool:
+            short, long = pool.map(cost_after, [60, 60_000])
+    assert 0 < long <= 1.1 * short
+
+
+def test_a_log_is_pruned_by_day(spark, warehouse):
+    log = grants.grant_log(warehouse)
+    granted = {"snapshot_date": F.date_from_unix_date("row_id"), "secured_amount": F.lit(0)}
+    log.write(arrivals(spark, 0, 3).withColumns(granted), 0)
+    plan = log.read_days([1])._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert plan.selectedPartitions().totalNumberOfFiles() == 1
+
+
 @pytest.mark.parametrize("order", [(DAILY_FEED, CHANGE_FEED), (CHANGE_FEED, DAILY_FEED)])
 def test_either_feed_may_be_far_ahead(command, query, awkward_dir, tmp_path, order):
     tables = read_tables(awkward_dir)
