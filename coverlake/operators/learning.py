@@ -1,8 +1,7 @@
 """Fit models with Spark ML, and apply them as column expressions.
 
-Training iterates, so it doesn't run on the rows themselves. One aggregation counts all of them into
-the cells of a fine grid, and Spark ML learns from the weighted cells, whose number levels off
-however many rows there are. Scoring uses the exact values and stays in generated code.
+Every fit runs on all its rows, distributed and with their exact values. Scoring stays in generated
+code.
 """
 
 from collections.abc import Sequence
@@ -17,18 +16,40 @@ from pyspark.sql import functions as F
 from coverlake.concurrency import side_by_side
 from coverlake.sources.scratch import materialize
 
-CATEGORY_SLOTS = 64
-REGRESSION_GRID = 0.5
-CLUSTERING_GRID = 0.2
+# A value of a category gets a weight of its own from this share of the labelled rows on.
+LEAST_CATEGORY_SHARE = 0.001
+MOST_ITERATIONS = 100
 CLUSTERING_STARTS = 3
 
+# If all labels agree, fitted log-odds would grow without end. These stand for 999 in 1000.
+_UNANIMOUS_LOG_ODDS = 6.9
 
-def _on_grid(value: Column, step: float) -> Column:
-    return F.rint(value / step) * step
 
+class NotConverged(RuntimeError):
+    """A fit was still moving after ``MOST_ITERATIONS``."""
 
-def _slot(category: str) -> Column:
-    return F.pmod(F.hash(category), F.lit(CATEGORY_SLOTS))
+
+def _require_converged(iterations: int) -> None:
+    if iterations >= MOST_ITERATIONS:
+        raise NotConverged(f"No convergence after {iterations} iterations")
+
+
+def _common_values(rows: DataFrame, count: int, categories: Sequence[str]) -> dict[str, list[str]]:
+    """The values of each category that have ``LEAST_CATEGORY_SHARE``, which bounds their number."""
+    common = (
+        rows.unpivot([], list(categories), "category", "value")
+        .dropna()
+        .groupBy("category", "value")
+        .count()
+        .where(F.col("count") >= LEAST_CATEGORY_SHARE * count)
+        .collect()
+    )
+    return {name: sorted(r.value for r in common if r.category == name) for name in categories}
+
+
+def _slot(category: str, values: list[str]) -> Column:
+    """The place of a row's value among the common ones, from 1; 0 for a rare value or null."""
+    return F.nvl(F.array_position(F.lit(values), F.col(category)), F.lit(0)).cast("int")
 
 
 def fit_linear_score(
@@ -37,34 +58,35 @@ def fit_linear_score(
     """Learn from the rows whose label isn't null, and return the weighted sum of the inputs.
 
     That is the estimate for the ``gaussian`` family and the log-odds for ``binomial``; without
-    labelled rows it is 0. ``numbers`` must have no nulls and should spread over several units.
-    ``categories`` are hashed into slots, which takes any text and needs no pass to list them.
+    labelled rows it is 0. ``numbers`` must have no nulls. ``categories`` may hold any text, and the
+    values that are too rare to learn from share one weight.
     """
-    slots = {f"{name}_slot": _slot(name) for name in categories}
-    known_size = {"ml_attr": {"type": "nominal", "num_vals": CATEGORY_SLOTS}}
-    cells = materialize(
-        rows.where(label.isNotNull())
-        .groupBy(
-            *(_on_grid(F.col(name), REGRESSION_GRID).alias(name) for name in numbers),
-            *(slot.alias(name, metadata=known_size) for name, slot in slots.items()),
-        )
-        .agg(F.avg(label.cast("double")).alias("label"), F.count("*").alias("weight"))
-    )
-    if cells.isEmpty():
+    labelled = rows.select(*numbers, *categories, label.cast("double").alias("label"))
+    examples = materialize(labelled.dropna(subset=["label"]))
+    count, lowest, highest = examples.agg(F.count("*"), F.min("label"), F.max("label")).first()
+    if not count:
         return F.lit(0.0)
-
+    if lowest == highest:
+        return F.lit(lowest if family == "gaussian" else (2 * lowest - 1) * _UNANIMOUS_LOG_ODDS)
+
+    common = _common_values(examples, count, categories)
+    slots = {f"{name}_slot": _slot(name, values) for name, values in common.items()}
+    for name, values in zip(slots, common.values()):
+        known_size = {"ml_attr": {"type": "nominal", "num_vals": len(values) + 1}}
+        examples = examples.select("*", slots[name].alias(name, metadata=known_size))
     vectors = [f"{name}_vector" for name in categories]
-    encoder = OneHotEncoder(inputCols=list(slots), outputCols=vectors, dropLast=False).fit(cells)
+    encoder = OneHotEncoder(inputCols=list(slots), outputCols=vectors, handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[*numbers, *vectors], outputCol="features")
     learner = GeneralizedLinearRegression(
-        family=family, weightCol="weight", regParam=0.001, maxIter=10, tol=0.01
+        family=family, regParam=0.001, maxIter=MOST_ITERATIONS, tol=0.001
     )
-    model = learner.fit(assembler.transform(encoder.transform(cells)))
+    model = learner.fit(assembler.transform(encoder.fit(examples).transform(examples)))
+    _require_converged(model.summary.numIterations)
 
     weights = iter(model.coefficients.toArray().tolist())
     terms = [F.col(name) * next(weights) for name in numbers]
-    for slot in slots.values():
-        terms.append(F.lit([next(weights) for _ in range(CATEGORY_SLOTS)])[slot])
+    for slot, values in zip(slots.values(), common.values()):
+        terms.append(F.lit([next(weights) for _ in range(len(values) + 1)])[slot])
     return sum(terms, F.lit(model.intercept))
 
 
@@ -88,19 +110,15 @@ def fit_segments(points: DataFrame, measures: Sequence[str], count: int) -> Colu
     if not scaled:
         return F.lit(1)
 
-    grid = {f"{name}_cell": _on_grid(value, CLUSTERING_GRID) for name, value in scaled.items()}
-    means = (F.avg(value).alias(name) for name, value in scaled.items())
-    cells = points.withColumns(grid).groupBy(*grid).agg(F.count("*").alias("weight"), *means)
-    # The cells are few, and a fixed order makes the seeded starts the same in every run.
-    ordered = cells.repartition(1).sortWithinPartitions(*grid)
     assembler = VectorAssembler(inputCols=list(scaled), outputCol="features")
-    training = assembler.transform(materialize(ordered.select("weight", *scaled)))
+    training = assembler.transform(points.withColumns(scaled))
     starts = (
-        partial(KMeans(k=count, weightCol="weight", seed=seed, maxIter=40, tol=0.01).fit, training)
+        partial(KMeans(k=count, seed=seed, maxIter=MOST_ITERATIONS, tol=0.01).fit, training)
         for seed in range(CLUSTERING_STARTS)
     )
     models = side_by_side(points.sparkSession, *starts)
     best = min(models, key=lambda model: model.summary.trainingCost)
+    _require_converged(best.summary.numIter)
 
     def squared_distance(centre: Sequence[float]) -> Column:
         return sum((value - mean) * (value - mean) for value, mean in zip(scaled.values(), centre))

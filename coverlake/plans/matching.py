@@ -6,8 +6,6 @@ convincing if few clients have it and its values are too rare to coincide by cha
 of Fellegi and Sunter, "A theory for record linkage" (1969).
 """
 
-from collections.abc import Sequence
-from itertools import starmap
 from math import prod
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,20 +13,28 @@ from pyspark.sql import functions as F
 
 from coverlake.functions.parsing import read_integer
 from coverlake.operators.conform import CLIENT, stack
-from coverlake.operators.joins import broadcast_if_small, join_on
+from coverlake.operators.joins import join_on, look_up, stored_lookup
 from coverlake.plans.book import Book
 from coverlake.sources.scratch import materialize
 
-# "digits" is a known row's client number, and what is left of the number in a garbled one.
-DETAILS = ("digits", "client_group", "onboarding_date", "original_amount", "number_of_employees")
+CURRENCY = "original_currency"
 
-# Clients keep their currency, so all counting and matching happens within one.
-BLOCK = "original_currency"
+# "digits" is a known row's client number, and what is left of the number in a garbled one.
+DETAILS = (
+    "digits",
+    "client_group",
+    "onboarding_date",
+    "original_amount",
+    "number_of_employees",
+    CURRENCY,
+)
 
 # Each signature with a rough chance that it is the best tie between a lost row and its client.
 SIGNATURES = {
     ("digits", "client_group"): 0.3,
     ("digits", "onboarding_date"): 0.1,
+    ("digits",): 0.02,
+    ("client_group", "onboarding_date", "original_amount", "number_of_employees"): 0.1,
     ("client_group", "onboarding_date", "number_of_employees"): 0.3,
     ("client_group", "onboarding_date"): 0.1,
     ("client_group", "original_amount"): 0.02,
@@ -37,85 +43,94 @@ SIGNATURES = {
     ("onboarding_date", "number_of_employees"): 0.02,
     ("original_amount", "number_of_employees"): 0.01,
 }
-LEAST_CONFIDENCE = 0.2
+# Every signature is tried with the currency and without. Clients mostly keep their currency, so
+# this is how much less likely the tie is to go without.
+WITHOUT_CURRENCY = 0.1
 PROPOSAL = ("proposed_client_number", "confidence", "matched_on")
 
-# Single details give the frequency of each value, and the empty combination the number of rows.
-_COMBINATIONS = (*SIGNATURES, *((name,) for name in DETAILS), ())
-_PROFILE = (BLOCK, *DETAILS)
 
+def _signatures(profiles: DataFrame) -> DataFrame:
+    """Each profile once per signature whose details it has, as ``kind`` and ``signature``."""
+    each = (
+        F.when(sum(F.isnull(name).cast("int") for name in names) == 0, F.xxhash64(F.lit(n), *names))
+        for n, names in enumerate(SIGNATURES)
+    )
+    signed = profiles.select("*", F.posexplode(F.array(*each)).alias("kind", "signature"))
+    return signed.dropna(subset=["signature"])
 
-def _fingerprints(rows: DataFrame) -> DataFrame:
-    """Each row once per combination of details that it has, as ``kind`` and ``fingerprint``."""
-
-    def fingerprint(kind: int, details: Sequence[str]) -> Column:
-        present = F.lit(True)
-        for name in details:
-            present &= F.col(name).isNotNull()
-        return F.when(present, F.xxhash64(F.lit(kind), BLOCK, *details))
 
-    each = F.posexplode(F.array(*starmap(fingerprint, enumerate(_COMBINATIONS))))
-    return rows.select("*", each.alias("kind", "fingerprint")).dropna(subset=["fingerprint"])
+def _with_and_without_currency(signed: DataFrame) -> DataFrame:
+    scopes = F.array_distinct(F.array(CURRENCY, F.lit(None)))
+    return signed.withColumn("in_currency", F.explode(scopes))
 
 
 def _tallies(known: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Per wanted fingerprint, how many known rows and clients have it, and which client most."""
-    fingerprints = broadcast_if_small(wanted.select("fingerprint").distinct())
-    candidate = F.when(F.col("kind") < len(SIGNATURES), F.col("digits")).alias("candidate")
-    tally = F.struct(
-        F.sum("count").alias("rows"),
-        F.count("candidate").alias("clients"),
-        F.max_by("candidate", F.struct("count", -F.col("candidate"))).alias("likeliest"),
+    """Per wanted signature, how many known clients have it, and which on the most rows."""
+    asked = stored_lookup(_signatures(wanted).select("signature").distinct())
+    likeliest = F.max_by("digits", F.struct("count", -F.col("digits")))
+    return (
+        _with_and_without_currency(join_on(_signatures(known), asked, ["signature"]))
+        .groupBy("signature", "in_currency", "digits")
+        .agg(F.sum("count").alias("count"))
+        .groupBy("signature", "in_currency")
+        .agg(F.count("*").alias("clients"), likeliest.alias("proposed_client_number"))
     )
+
+
+def _with_frequencies(wanted: DataFrame, known: DataFrame) -> DataFrame:
+    """Add ``rows_with``, a map from each detail to the number of known rows with its value."""
+    hashes = F.array(*(F.xxhash64(name) for name in DETAILS))
+    values = F.explode(F.map_from_arrays(F.lit(list(DETAILS)), hashes)).alias("detail", "value")
+    key, asked = ["detail", "value"], wanted.select("*", values)
+    counts = known.select(values, "count").groupBy(key).agg(F.sum("count").alias("count"))
     return (
-        join_on(_fingerprints(known.select(*_PROFILE)), fingerprints, ["fingerprint"])
-        .groupBy("fingerprint", candidate)
-        .count()
-        .groupBy("fingerprint")
-        .agg(tally.alias("tally"))
+        look_up(asked, materialize(counts.join(asked.select(key).distinct(), key)), key)
+        .groupBy(*DETAILS)
+        .agg(F.map_from_entries(F.collect_list(F.struct("detail", "count"))).alias("rows_with"))
     )
 
 
-def _proposal(signature: tuple[str, ...]) -> Column:
-    """The client that a signature points to, from a row's ``evidence`` by kind of combination."""
+def _proposal(all_rows: int) -> Column:
+    """The client that a row's signature points to, behind the confidence that it gives."""
 
-    def evidence(*details: str) -> Column:
-        return F.col("evidence")[_COMBINATIONS.index(details)]
+    def share(name: str) -> Column:
+        return F.col("rows_with")[name] / all_rows
 
-    all_rows, match = evidence()["rows"], evidence(*signature)
-    by_chance = all_rows * prod(evidence(name)["rows"] / all_rows for name in signature)
-    proposal = F.struct(
-        (1 / (match["clients"] + by_chance / SIGNATURES[signature])).alias("confidence"),
-        match["likeliest"].alias("proposed_client_number"),
-        F.lit(",".join(signature)).alias("matched_on"),
+    kind, has_currency = F.col("kind"), F.isnotnull("in_currency")
+    odds = [all_rows * prod(map(share, names)) / chance for names, chance in SIGNATURES.items()]
+    for_currency = F.when(has_currency, share(CURRENCY)).otherwise(1 / WITHOUT_CURRENCY)
+    names = F.lit(list(map(",".join, SIGNATURES)))[kind]
+    return F.struct(
+        (1 / (F.col("clients") + F.array(odds)[kind] * for_currency)).alias("confidence"),
+        "proposed_client_number",
+        F.concat_ws(",", names, F.when(has_currency, CURRENCY)).alias("matched_on"),
     )
-    return F.when(match.isNotNull(), proposal)
 
 
 def propose_clients(lost: DataFrame, known: DataFrame) -> DataFrame:
     """Add ``proposed_client_number``, ``confidence`` and ``matched_on`` to the lost rows.
 
-    Both inputs have ``BLOCK`` and the ``DETAILS``. All three are null if no client is likely.
+    Both inputs have the ``DETAILS``. The best candidate is given however weak it is; all three
+    columns are null only if no known client shares a signature with the row.
     """
-    wanted = materialize(_fingerprints(lost.select(*_PROFILE).distinct()))
-    # A profile has one fingerprint of each kind, which bounds the list.
-    evidence = F.map_from_entries(F.collect_list(F.struct("kind", "tally")))
+    profiles = materialize(known.groupBy(*DETAILS).count())
+    wanted = materialize(_with_frequencies(lost.select(*DETAILS).distinct(), profiles))
+    all_rows = profiles.agg(F.sum("count")).first()[0] or 1
+    signed = _with_and_without_currency(_signatures(wanted))
     proposals = (
-        join_on(wanted, _tallies(known, wanted), ["fingerprint"])
-        .groupBy(*_PROFILE)
-        .agg(evidence.alias("evidence"))
-        .select(*_PROFILE, F.greatest(*map(_proposal, SIGNATURES)).alias("best"))
+        join_on(signed, _tallies(profiles, wanted), ["signature", "in_currency"])
+        .groupBy(*DETAILS)
+        .agg(F.max(_proposal(all_rows)).alias("best"))
     )
-    likely = F.when(F.col("best.confidence") >= LEAST_CONFIDENCE, F.col("best"))
-    added = (likely[name].alias(name) for name in PROPOSAL)
-    return join_on(lost, proposals, _PROFILE, "left").select(*lost.columns, *added)
+    added = (f"best.{name}" for name in PROPOSAL)
+    return join_on(lost, proposals, DETAILS, "left").select(*lost.columns, *added)
 
 
 def recover_lost_client_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per source or daily row without a positive client number, with its likeliest client.
 
-    ``confidence`` is near 1 if just one client fits and chance is no explanation. Rows of the
-    second system have no ``row_id``.
+    ``confidence`` is near 1 if just one client fits and chance is no explanation, and near 0 for a
+    mere guess. Rows of the second system have no ``row_id``.
     """
     book = Book.from_folder(spark, data_dir)
     as_sent = F.col(CLIENT).alias("client_number_text")
@@ -124,11 +139,11 @@ def recover_lost_client_numbers(spark: SparkSession, data_dir: str) -> DataFrame
         "source2": book.conformed("source2", as_sent),
         "source1_daily": book.conformed("source1_daily", "row_id", as_sent),
     }
-    shown = ["origin", "row_id", "client_number_text", *DETAILS[1:], BLOCK, "snapshot_date"]
+    shown = ["origin", "row_id", "client_number_text", *DETAILS[1:], "snapshot_date"]
     positions = stack(feeds, allow_missing=True).select(*shown, CLIENT)
 
     is_known = F.coalesce(CLIENT, F.lit(0)) > 0
-    last_digits = F.regexp_extract("client_number_text", r"([0-9]{1,9})\s*\z", 1)
-    lost = materialize(positions.where(~is_known).withColumn("digits", read_integer(last_digits)))
+    all_digits = F.regexp_replace("client_number_text", "[^0-9]+", "")
+    lost = materialize(positions.where(~is_known).withColumn("digits", read_integer(all_digits)))
     known = positions.where(is_known).withColumn("digits", F.col(CLIENT))
     return propose_clients(lost, known).drop(CLIENT, "digits")
