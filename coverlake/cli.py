@@ -13,10 +13,18 @@ from coverlake.jobs import all_jobs
 from coverlake.operators.allocation import CAP_EUR
 from coverlake.plans.book import Book
 from coverlake.plans.bronze import BRONZE_SCHEMAS, load_bronze
+from coverlake.plans.compaction import DailyBronze
 from coverlake.plans.file_checks import check_headers
+from coverlake.plans.gold import build_gold
 from coverlake.plans.maintenance import CurrentFlags, CurrentPositions, DailySilver, restate_silver
-from coverlake.plans.questions import BUSINESS_VIEW, create_business_view
-from coverlake.plans.silver import BuildReport, publish_strict_silver, refresh_all, refresh_silver
+from coverlake.plans.silver import (
+    BUSINESS_VIEW,
+    BuildReport,
+    create_business_view,
+    publish_strict_silver,
+    refresh_all,
+    refresh_silver,
+)
 from coverlake.session import build_session
 from coverlake.sources.export import export_csv
 from coverlake.sources.layouts import LINE_TABLES
@@ -33,7 +41,7 @@ from coverlake.streaming.sinks import drain
 
 _CSV_FEEDS = {layout.table: layout for layout in LINE_TABLES.values()}
 
-_TABLE_NAME = re.compile(r"\b(?:bronze|silver|live|quality)\.\w+")
+_TABLE_NAME = re.compile(r"\b(?:bronze|silver|gold|live|quality)\.\w+")
 _VIEWS = {
     BUSINESS_VIEW: create_business_view,
     **{table.TABLE: table for table in (CurrentPositions, CurrentFlags, GroupExposure)},
@@ -109,6 +117,21 @@ def _restate(args: argparse.Namespace) -> None:
     export_csv(restated, args.export)
 
 
+def _build_gold(args: argparse.Namespace) -> None:
+    """Rebuild the client and group dimensions and the facts from silver."""
+    build_gold(_warehouse(args))
+
+
+def _append_daily(args: argparse.Namespace) -> None:
+    """Append raw daily rows to bronze.source1_daily."""
+    DailyBronze(_warehouse(args)).append(_delivery(args, DAILY_FEED))
+
+
+def _compact_daily(args: argparse.Namespace) -> None:
+    """Compact bronze.source1_daily into few files per date, arranged by client."""
+    DailyBronze(_warehouse(args)).compact()
+
+
 def _merge_positions(args: argparse.Namespace) -> None:
     """Merge daily rows into silver.current_positions, or start it from an extract."""
     table = CurrentPositions(_warehouse(args))
@@ -142,7 +165,7 @@ def _ingest(args: argparse.Namespace) -> None:
 def _stream(args: argparse.Namespace) -> None:
     """Run a streaming job on the landing folder of the daily feed."""
     warehouse = _warehouse(args)
-    feed = watch(warehouse.spark, args.path, DAILY_FEED)
+    feed = watch(warehouse.spark, args.path, DAILY_FEED, args.batch_bytes)
     if args.job in _DAILY_STREAMS:
         job = _DAILY_STREAMS[args.job](warehouse, feed)
     else:
@@ -153,8 +176,8 @@ def _stream(args: argparse.Namespace) -> None:
 def _match_changes(args: argparse.Namespace) -> None:
     """Match the landing daily feed with the landing flag changes."""
     warehouse = _warehouse(args)
-    feed = watch(warehouse.spark, args.path, DAILY_FEED)
-    changes = watch(warehouse.spark, args.changes, CHANGE_FEED)
+    feed = watch(warehouse.spark, args.path, DAILY_FEED, args.batch_bytes)
+    changes = watch(warehouse.spark, args.changes, CHANGE_FEED, args.batch_bytes)
     _follow(match_flag_changes(warehouse, feed, changes), args)
 
 
@@ -202,6 +225,8 @@ def _parser() -> argparse.ArgumentParser:
     start.add_argument("--start", action="store_true", help="replace the table by a full listing")
     trigger = options()
     trigger.add_argument("--every", help='keep running at an interval such as "5 minutes"')
+    backlog = options(parents=[trigger])
+    backlog.add_argument("--batch-bytes", type=int, default=64 * 1024**3, help="input per batch")
     result = options()
     result.add_argument("--output", help="new folder for the whole result as Parquet")
     result.add_argument("--show", type=int, default=20, help="rows to print without --output")
@@ -220,14 +245,17 @@ def _parser() -> argparse.ArgumentParser:
     )
     command("refresh", _refresh, warehouse, feeds, silver)
     command("restate", _restate, warehouse, path, silver)
+    command("build-gold", _build_gold, warehouse)
+    command("append-daily", _append_daily, warehouse, path)
+    command("compact-daily", _compact_daily, warehouse)
     command("merge-positions", _merge_positions, warehouse, path, start)
     command("merge-flags", _merge_flags, warehouse, path, start)
     command("catch-up", _catch_up, warehouse, path, cap)
     command("ingest", _ingest, warehouse, path, trigger)
-    command("stream", _stream, warehouse, path, trigger).add_argument(
+    command("stream", _stream, warehouse, path, backlog).add_argument(
         "--job", required=True, choices=[*_DAILY_STREAMS, *_DAILY_STREAMS_WITH_LOOKUPS]
     )
-    command("match-changes", _match_changes, warehouse, path, trigger).add_argument(
+    command("match-changes", _match_changes, warehouse, path, backlog).add_argument(
         "changes", help="landing folder of the flag changes"
     )
     command("sql", _sql, warehouse, result).add_argument("statement")
