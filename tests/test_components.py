@@ -3,7 +3,9 @@
 import random
 from collections import defaultdict
 
-from coverlake.operators.components import connected_components
+import pytest
+
+from coverlake.operators.components import EDGES_SETTING, connected_components
 from tests.support import MANY_TASKS, rows_of, settings
 
 
@@ -23,7 +25,8 @@ def by_flood_fill(edges):
     return components
 
 
-def test_a_chain_a_hub_and_scattered_pieces(spark):
+@pytest.mark.parametrize("edges_in_memory", [20, 10_000])
+def test_a_chain_a_hub_and_scattered_pieces(spark, edges_in_memory):
     rng = random.Random(4)
     chain = [(f"link {n}", f"link {n + 1}") for n in range(300)]
     hub = [("hub", f"spoke {n}") for n in range(300)]
@@ -31,7 +34,7 @@ def test_a_chain_a_hub_and_scattered_pieces(spark):
     edges = chain + hub + scattered + [("loop", "loop")]
 
     members = defaultdict(list)
-    with settings(spark, MANY_TASKS):
+    with settings(spark, MANY_TASKS | {EDGES_SETTING: edges_in_memory}):
         found = connected_components(spark.createDataFrame(edges, "a string, b string"))
     for node, component in rows_of(found):
         members[component].append(node)
