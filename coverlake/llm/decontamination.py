@@ -178,7 +178,8 @@ def _candidate_places(
         .select(DOCUMENT, "item", "item_words", (F.col("start") - F.col("offset")).alias("start"))
         for number in range(parts)
     )
-    return reduce(DataFrame.union, places)
+    # One part after the other, so that only one broadcast is in use at a time.
+    return reduce(DataFrame.union, map(materialize, places))
 
 
 def _weighted_shingles(items: DataFrame, shingle_words: int) -> DataFrame:

@@ -83,7 +83,8 @@ def with_shuffle_keys(mixed: DataFrame, seed: int = 0) -> DataFrame:
     """
     rows = mixed.drop(COPY, SHUFFLE_KEY).select(F.struct("*").alias("document"))
     counted = rows.groupBy("document").agg(F.count("*").alias("copies"))
-    return _copies(counted, seed, is_heavy=False)
+    heavy = mixed.groupBy("doc_id").count().where(F.col("count") > _COPIES_PER_TASK)
+    return _copies(counted, seed, is_heavy=not heavy.isEmpty())
 
 
 def poisson_quantile(uniform: Column, mean: Column) -> Column:

@@ -4,7 +4,8 @@ Only a fingerprint per document leaves the scan. Equal fingerprints become one n
 search of :mod:`pigeonhole`, so a group of exact copies costs no more than one document.
 """
 
-from itertools import islice, repeat
+import re
+from itertools import chain, islice, repeat, tee
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,8 @@ MAX_DISTANCE = 2
 
 _HASH_SEED = 42
 _SHINGLES_AT_ONCE = np.iinfo(np.uint16).max
+# A long text is split into words a megabyte at a time.
+_STRETCH = re.compile(rb"(?s).{1,1000000}\S*")
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -30,8 +33,10 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     Words are parted by ASCII white space and have A to Z in lower case. Repeated shingles count
     each time. Fewer words than a shingle has are one shingle, and no words give 0.
     """
-    words = text.lower().split()
-    columns = (islice(words, skipped, None) for skipped in range(min(shingle_words, len(words))))
+    words = chain.from_iterable(stretch[0].lower().split() for stretch in _STRETCH.finditer(text))
+    first = list(islice(words, shingle_words))
+    copies = tee(chain(first, words), len(first))
+    columns = (islice(copy, skipped, None) for skipped, copy in enumerate(copies))
     hashes = map(xxh64_intdigest, map(b" ".join, zip(*columns)), repeat(_HASH_SEED))
     votes, shingles = np.zeros(BITS, np.int64), 0
     while len(some := np.fromiter(islice(hashes, _SHINGLES_AT_ONCE), np.uint64)):

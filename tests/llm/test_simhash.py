@@ -16,7 +16,7 @@ from coverlake.llm.pigeonhole import (
     link_fingerprints,
     partition_count,
 )
-from coverlake.llm.simhash import drop_near_duplicates, find_near_duplicates
+from coverlake.llm.simhash import drop_near_duplicates, find_near_duplicates, fingerprint
 from coverlake.sources.scratch import materialize
 from tests.llm.corpus import documents, frame, prose, read_rows, smallest_reachable
 from tests.support import MANY_TASKS, rows_of, settings
@@ -53,6 +53,11 @@ def test_odd_texts_and_a_chain_of_edits(spark):
     assert rows_of(find_near_duplicates(documents(spark, rows))) == by_brute_force(rows)
 
 
+def test_a_word_may_span_any_stretch_of_a_huge_text():
+    text = f"one two {'x' * 2_500_000} three{' ' * 2_500_000}four five six"
+    assert fingerprint(text.encode()) % 2**64 == plain_fingerprint(text)
+
+
 @pytest.mark.parametrize("distance, tile_side", [(0, 1024), (2, 16), (5, 64)])
 def test_crowded_and_correlated_fingerprints_lose_no_link(spark, distance, tile_side):
     rng = random.Random(distance)
