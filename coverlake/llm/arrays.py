@@ -66,3 +66,5 @@ def summed_by_key(batches: Batches, rows_at_once: int = 1 << 20) -> Batches:
             yield from groups.aggregate([(count, "sum")]).rename_columns(names).to_batches()
             held = []
         held.append(batch)
+    # The worker is reused, and Arrow would keep the hash tables' memory from the next task.
+    pa.default_memory_pool().release_unused()

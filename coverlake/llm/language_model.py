@@ -60,7 +60,7 @@ class LanguageModel:
 
 
 def fit_language_model(
-    documents: DataFrame, max_row_bits: int = 20, frequent_bytes: int = 16 << 20
+    documents: DataFrame, max_row_bits: int = 19, frequent_bytes: int = 16 << 20
 ) -> LanguageModel:
     """Learn from every whole ``text``; null is empty, and repeated rows count each time.
 
@@ -115,7 +115,7 @@ def _count_grams(batches: Batches) -> Batches:
         grams, counts = np.unique_counts(grams_of(spell_out(tokenize(batch["text"]))))
         return pa.record_batch({"gram": grams.view(np.int64), "count": counts})
 
-    return summed_by_key(map(count, by_text_size(batches, TEXT_BYTES_AT_ONCE // 2)))
+    return summed_by_key(map(count, by_text_size(batches, TEXT_BYTES_AT_ONCE)))
 
 
 def _count_cells(row_bits: int, batches: Batches) -> Batches:

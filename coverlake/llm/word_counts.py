@@ -21,7 +21,7 @@ from coverlake.sources.scratch import materialize
 END = "E"
 """The token that ends every text. Words are in lower case, so none is the same."""
 
-TEXT_BYTES_AT_ONCE = 4 << 20
+TEXT_BYTES_AT_ONCE = 2 << 20
 SMOOTHING = 0.1
 
 _ENTRY_BYTES = 48
