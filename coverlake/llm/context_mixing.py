@@ -33,6 +33,7 @@ _LEVELS = _MOST_LOG_ODDS + 1
 _RATE = np.float32(0.05)
 _INITIAL_SQUARES = 100
 _SEGMENT_BYTES = 256
+_STRETCH_BYTES = 1 << 18
 _TEXTS_AT_ONCE = 32
 _GRAMS_AT_ONCE = 4096
 
@@ -192,8 +193,19 @@ def learn_online(table: np.ndarray, steps: Iterable[tuple[np.ndarray, np.ndarray
 def code_lengths(texts: pa.Array, table: np.ndarray, learned: Weights) -> np.ndarray:
     """The bits that each text costs after its lead-in.
 
-    Each different gram is mixed once. The refiner goes on adapting, anew for every text.
+    The refiner goes on adapting, anew for every text. To bound memory, a huge text is coded in
+    stretches, each with the end of the one before as its lead-in.
     """
+    lengths, bits = pc.binary_length(texts).to_numpy() - LONGEST_ORDER, np.zeros(len(texts))
+    for start in range(0, lengths.max(initial=0), _STRETCH_BYTES):
+        stop, reaches = start + LONGEST_ORDER + _STRETCH_BYTES, lengths > start
+        stretches = pc.binary_slice(texts.cast(pa.binary()), start, stop).filter(reaches)
+        bits[reaches] += _code_stretches(stretches, table, learned)
+    return bits
+
+
+def _code_stretches(texts: pa.Array, table: np.ndarray, learned: Weights) -> np.ndarray:
+    """Each different gram is mixed once, and texts of similar length are refined side by side."""
     grams, mixer = pa.array(grams_of(texts)).dictionary_encode(), Mixer(table, learned.mixing)
     distinct, which = grams.dictionary.to_numpy(), grams.indices.to_numpy()
     portions = np.array_split(distinct, len(distinct) // _GRAMS_AT_ONCE + 1)

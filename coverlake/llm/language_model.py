@@ -66,7 +66,7 @@ def fit_language_model(
 
     The predictors share at most 2 ** ``max_row_bits`` rows of 64 bytes, which bounds their
     broadcast; contexts beyond that share rows and are still counted. ``frequent_bytes`` bounds the
-    broadcast part of the vocabulary and changes no result. Without texts, a byte costs 8 bits.
+    broadcast part of the vocabulary and changes no result. Without texts, all bits start even.
     """
     context = documents.sparkSession.sparkContext
     texts = documents.select(whole_text().alias("text"))

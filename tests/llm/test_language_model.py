@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from coverlake.llm import queries
+from coverlake.llm import context_mixing, queries
 from coverlake.llm.context_mixing import Weights, code_lengths
 from coverlake.llm.language_model import fit_language_model, score_texts, spell_out
 from coverlake.llm.word_counts import tokenize
@@ -87,6 +87,13 @@ def test_a_text_gets_cheaper_as_the_refiner_adapts(model):
     assert costs[0] > costs[1] > costs[2]
 
 
+def test_stretches_cover_every_byte_once_and_keep_its_context(model, monkeypatch):
+    texts = prose(101, 30), prose(102, 3)
+    in_one_go = bits_of(model, *texts)
+    monkeypatch.setattr(context_mixing, "_STRETCH_BYTES", 7)
+    assert bits_of(model, *texts) == pytest.approx(in_one_go, rel=1e-5)
+
+
 def test_nothing_to_learn_from(spark):
     blank = fit_language_model(documents(spark, []))
     assert rows_of(score_texts(documents(spark, []), blank)) == []
