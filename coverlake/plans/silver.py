@@ -110,7 +110,6 @@ def create_business_view(warehouse: Warehouse) -> None:
 
     The view names the files rather than the table, whose listing other sessions would keep cached.
     """
-    warehouse.read(SILVER_TABLE)
     columns = ", ".join(f"{name} AS {alias}" for name, alias in BUSINESS_NAMES.items())
     folder = warehouse.location(SILVER_TABLE).replace("`", "``")
     warehouse.create_view(BUSINESS_VIEW, f"SELECT {columns} FROM parquet.`{folder}`")

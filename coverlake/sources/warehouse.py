@@ -91,7 +91,8 @@ class Warehouse:
         self._register(table, files.qualified(self.spark, path), schema)
 
     def create_view(self, view: str, query: str) -> None:
-        """Name a query over tables of the view's layer."""
+        """Name a query."""
+        self._create_layer(view)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name(view)} AS {query}")
 
     def replace(
@@ -169,6 +170,13 @@ class Warehouse:
             if files.qualified(self.spark, details["Location"]) != live:
                 self._register(table, live, dict(self.spark.read.parquet(live).dtypes))
 
+    def _create_layer(self, table: str) -> None:
+        layer = table.partition(".")[0]
+        self.spark.sql(
+            f"CREATE DATABASE IF NOT EXISTS {self.catalog_name(layer)} LOCATION :folder",
+            {"folder": self.folder(layer)},
+        )
+
     def _register(
         self, table: str, path: str, schema: Schema | None = None, partition_by: Sequence[str] = ()
     ) -> None:
@@ -176,7 +184,7 @@ class Warehouse:
 
         The tables are external, so dropping one removes no files.
         """
-        name, layer, catalog = self.catalog_name(table), table.partition(".")[0], self.spark.catalog
+        name, catalog = self.catalog_name(table), self.spark.catalog
         if catalog.tableExists(name):
             known = [row[:2] for row in self.spark.sql(f"DESCRIBE {name}").collect()]
             if known == list(schema.items()):
@@ -185,10 +193,7 @@ class Warehouse:
                 return
             self.spark.sql(f"DROP TABLE {name}")
         else:
-            self.spark.sql(
-                f"CREATE DATABASE IF NOT EXISTS {self.catalog_name(layer)} LOCATION :folder",
-                {"folder": self.folder(layer)},
-            )
+            self._create_layer(table)
         columns = f"({as_ddl(schema)})" if schema else ""
         partitions = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
         self.spark.sql(
