@@ -61,7 +61,8 @@ class Warehouse:
 
     def is_published(self, table: str) -> bool:
         """Whether some run has completed a :meth:`replace` of the table."""
-        return self._live_side(table) is not None
+        side = self._live_side(table)
+        return side is not None and files.exists(self.spark, self._side(table, side))
 
     def size_in_bytes(self, table: str) -> int:
         """The size of a table's files."""

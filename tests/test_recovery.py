@@ -16,6 +16,7 @@ from coverlake.operators.latest import ARRIVAL_ORDER, NEWEST_LAST
 from coverlake.plans.bronze import link_bronze
 from coverlake.plans.maintenance import RATE_TABLE, CurrentFlags, CurrentPositions, restate_silver
 from coverlake.plans.silver import BUSINESS_VIEW, SILVER_TABLE, publish_silver
+from coverlake.sources import files
 from coverlake.sources.keyed_table import KeyedTable
 from coverlake.sources.tables import read_table
 from coverlake.sources.warehouse import StaleRows, Warehouse
@@ -140,3 +141,23 @@ def test_rows_may_not_overwrite_the_files_that_they_come_from(spark, warehouse):
     with pytest.raises(StaleRows):
         warehouse.replace("silver.t", first)
     assert rows_of(warehouse.read("silver.t")) == [(0,), (1,)]
+
+
+@pytest.mark.parametrize("earlier_runs", range(3))
+def test_a_marker_that_is_cut_short_does_no_harm(spark, warehouse, monkeypatch, earlier_runs):
+    def write_nothing(spark, path, content):
+        write_bytes(spark, path, b"")
+        lose_storage()
+
+    def count_up():
+        published = warehouse.is_published("silver.t")
+        rows = warehouse.read("silver.t") if published else spark.range(0)
+        return warehouse.replace("silver.t", rows.union(spark.range(earlier_runs + 1)).distinct())
+
+    for run in range(earlier_runs):
+        warehouse.replace("silver.t", spark.range(run + 1))
+    write_bytes = files.write_bytes
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(files, "write_bytes", write_nothing)
+        count_up()
+    assert rows_of(count_up()) == list(zip(range(earlier_runs + 1)))
