@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from coverlake.operators.skew import find_hot_keys
 from coverlake.sources import files
 from coverlake.sources.scratch import materialize
 
@@ -96,6 +97,25 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame
     return join_on(rows, broadcast_if_small(table).dropna(subset=list(keys)), keys, "left")
 
 
+def join_salted(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "left"
+) -> DataFrame:
+    """Like :func:`look_up` with a stored table, for rows that are cheap to read twice.
+
+    Adaptive execution sees skew in compressed bytes, and can miss a hot key with narrow rows. So if
+    the table is too large to broadcast, the rows of hot keys are dealt out to all tasks by the
+    column ``spread_by``, and the table's rows for those keys are copied to each.
+    """
+    table = table.dropna(subset=[key])
+    if can_broadcast(table):
+        return join_on(rows, F.broadcast(table), [key], how)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(find_hot_keys(rows, [key]).matches, tasks).otherwise(1)
+    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts).cast("int"))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_on(dealt, copied.hint("merge"), [key, "_salt"], how).drop("_salt")
+
+
 def in_force_on(rows: DataFrame, events: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
     """A lookup table that holds, for each key and day of ``rows``, the latest event up to that day.
 

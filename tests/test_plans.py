@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coverlake.operators.flags import SecuredFlags
-from coverlake.operators.joins import BROADCAST_SETTING
+from coverlake.operators.joins import BROADCAST_SETTING, join_salted
 from coverlake.operators.skew import MIN_ROWS_SETTING
 from coverlake.plans import questions, steps
 from coverlake.plans.book import Book
@@ -71,6 +71,16 @@ def test_missing_and_placeholder_clients_spread_over_the_tasks(spark, client, ex
     assert max(Counter(found).values()) < 400
 
 
+def test_a_salted_join_spreads_a_hot_key_and_loses_no_row(spark):
+    rows = materialize(spark.range(900).selectExpr("id", "if(id % 3 = 0, id, 0) AS key"))
+    table = materialize(spark.range(500).selectExpr("id AS key", "-id AS value"))
+    with settings(spark, NO_BROADCASTS | MANY_TASKS | {MIN_ROWS_SETTING: "50"}):
+        joined = join_salted(rows, table, "key", spread_by="id")
+        found = rows_of(joined.withColumn("task", F.spark_partition_id()))
+    assert [row[:3] for row in found] == [(n, k, -k if k < 500 else None) for n, k in rows_of(rows)]
+    assert max(Counter(row[3] for row in found).values()) < 400
+
+
 @pytest.mark.parametrize("limit, shuffled", [(1_000, 2), (1_000_000, 0)])
 def test_lookups_are_broadcast_up_to_the_limit_only(spark, small_dir, plan_of, limit, shuffled):
     with settings(spark, NO_BROADCASTS | {BROADCAST_SETTING: str(limit)}):
