@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from coverlake.llm.arrays import Batches, portions, runs
 from coverlake.operators.components import connected_components
-from coverlake.operators.joins import broadcast_if_small, join_on, look_up, stored_lookup
+from coverlake.operators.joins import broadcast_if_small, join_on, join_salted
 from coverlake.sources.scratch import materialize
 
 ENTRY = "bucket bigint, node bigint, is_stored boolean, is_probe boolean"
@@ -52,7 +52,7 @@ def verify_in_buckets(
         .where((F.col("entries") > 1) & (F.least(*slices) > 0))
         .drop("entries")
     )
-    useful = join_on(entries, stored_lookup(with_pairs), ["bucket"])
+    useful = join_salted(entries, materialize(with_pairs), "bucket", "node", "inner")
     if details is not None:
         useful = join_on(useful, broadcast_if_small(details), ["node"])
 
@@ -80,16 +80,16 @@ def verify_in_buckets(
 def with_smallest_connected(rows: DataFrame, links: DataFrame, name: str) -> DataFrame:
     """Add ``smallest``: the least ``name`` among the rows whose ``node`` is the same or linked.
 
-    ``rows`` is read twice, so store it first.
+    ``rows`` may be read twice, so store it first.
     """
-    linked = look_up(rows, connected_components(links), ["node"])
-    members = linked.withColumn("component", F.coalesce("component", "node"))
+    linked = join_salted(rows, connected_components(links), "node", name)
+    members = materialize(linked.withColumn("component", F.coalesce("component", "node")))
     shared = (
         members.groupBy("component")
         .agg(F.min(name).alias("smallest"), F.count("*").alias("members"))
         .where(F.col("members") > 1)
     )
-    named = look_up(members, materialize(shared.drop("members")), ["component"])
+    named = join_salted(members, materialize(shared.drop("members")), "component", name)
     return named.select(*rows.columns, F.coalesce("smallest", name).alias("smallest"))
 
 

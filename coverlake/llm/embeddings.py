@@ -25,7 +25,7 @@ from coverlake.llm.buckets import (
 )
 from coverlake.llm.cross_polytope import HashFamily, unit
 from coverlake.operators.components import lowest_connected
-from coverlake.operators.joins import join_on, look_up, stored_lookup
+from coverlake.operators.joins import join_on, join_salted, stored_lookup
 from coverlake.sources.scratch import materialize
 
 MIN_COSINE = 0.93
@@ -94,7 +94,8 @@ def find_near_vectors(
     n_links = F.col("weight") - 1 + F.nvl("found", F.lit(0))
     linked = nodes.join(found, "node", "left").select("digest", "node", n_links.alias("n_links"))
     with_links = materialize(linked.where(F.col("n_links") > 0))
-    counted = materialize(look_up(rows.select("vec_id", "digest"), with_links, ["digest"]))
+    keyed = rows.select("vec_id", "digest")
+    counted = materialize(join_salted(keyed, with_links, "digest", spread_by="vec_id"))
     alone = counted.where(F.isnull("node")).withColumn("smallest", F.col("vec_id"))
     named = with_smallest_connected(counted.dropna(subset="node"), links, "vec_id")
     return named.unionByName(alone).select(

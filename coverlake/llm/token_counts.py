@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from coverlake.llm.arrays import Batches, by_text_size
 from coverlake.llm.tables import whole_text
 from coverlake.llm.tokenizer import TEXT_BYTES_AT_ONCE, Encoder, TokenizerFile
-from coverlake.operators.joins import join_on, stored_lookup
+from coverlake.operators.joins import join_on, join_salted, stored_lookup
 from coverlake.sources.scratch import materialize
 
 _WIDENING = 16
@@ -50,7 +50,8 @@ def count_tokens(
     long_texts = texts.where(F.col("n_bytes") > chunk_chars).select("digest", "text")
     spliced = _count_in_chunks(long_texts, tokenizer, chunk_chars, overlap_chars)
     is_single = F.col("digest").isNull()
-    others = join_on(rows.where(~is_single).drop("n_tokens"), stored_lookup(spliced), ["digest"])
+    uncounted = rows.where(~is_single).drop("n_tokens")
+    others = join_salted(uncounted, materialize(spliced), "digest", spread_by="doc_id")
     return rows.where(is_single).unionByName(others).drop("digest")
 
 
@@ -72,14 +73,14 @@ def _count_in_chunks(
         F.sequence(F.lit(0), F.length("text").cast("long") - 1, F.lit(chunk_chars)),
         lambda start: F.struct(start.alias("start"), (start + chunk_chars).alias("stop")),
     )
-    pending, rounds = texts.withColumn("spans", spans), []
+    pending, attempts = texts.withColumn("spans", spans), []
     while True:
         chunks = pending.mapInArrow(partial(_cut, overlap), f"{_SPAN}, text string").distinct()
         credits = chunks.mapInArrow(partial(_splice, tokenizer, overlap), f"{_SPAN}, credit bigint")
-        rounds.append(materialize(credits))
-        failed = rounds[-1].where(F.col("credit").isNull())
+        attempts.append(materialize(credits))
+        failed = attempts[-1].where(F.col("credit").isNull())
         if failed.isEmpty():
-            by_text = reduce(DataFrame.union, rounds).groupBy("digest")
+            by_text = reduce(DataFrame.union, attempts).groupBy("digest")
             return by_text.agg(F.sum("credit").alias("n_tokens"))
         pending = join_on(texts, stored_lookup(_joined_spans(failed)), ["digest"])
         overlap *= _WIDENING

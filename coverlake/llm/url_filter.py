@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from coverlake.functions.fields import ascii_lower
 from coverlake.llm.host_reputation import COMMON_SUFFIXES, rate_hosts, with_parents
-from coverlake.operators.joins import join_on, look_up, stored_lookup
+from coverlake.operators.joins import join_on, join_salted, stored_lookup
 from coverlake.sources.scratch import materialize
 
 ALLOW = "allow"
@@ -68,7 +68,7 @@ def judge_urls(
     fitting = F.filter("rules", lambda rule: F.col("path").startswith(rule.path))
     by_reputation = F.when(F.col("bad_share_at_least") > max_bad_share, BLOCK).otherwise(ALLOW)
     return (
-        look_up(located, materialize(hosts), ["host"])
+        join_salted(located, materialize(hosts), "host", spread_by="page_id")
         .withColumn("best", F.array_max(fitting))
         .select(
             *located.columns,

@@ -8,7 +8,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from coverlake.llm.tables import SCHEMAS
+from coverlake.operators.skew import MIN_ROWS_SETTING
 from coverlake.sources.tables import as_ddl, table_path
+from tests.support import MANY_TASKS, NO_BROADCASTS
+
+# Makes small tables take the paths of large ones.
+AS_IF_LARGE = NO_BROADCASTS | MANY_TASKS | {MIN_ROWS_SETTING: "5"}
 
 _SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo zé".split()
 

@@ -8,8 +8,8 @@ import pytest
 from coverlake.llm import queries
 from coverlake.llm.cross_polytope import HashFamily, hadamard, unit
 from coverlake.llm.embeddings import find_near_vectors
-from tests.llm.corpus import frame, read_rows, smallest_reachable
-from tests.support import MANY_TASKS, rows_of, settings
+from tests.llm.corpus import AS_IF_LARGE, frame, read_rows, smallest_reachable
+from tests.support import rows_of, settings
 
 
 def turned(vectors, cosine, draw):
@@ -60,7 +60,7 @@ def test_crowds_and_copies_are_counted_exactly(spark):
     crowds = turned(centres, np.cos(draw.uniform(0, 0.4, (800, 1))), draw)
     vectors = np.vstack([crowds, crowds[:1].repeat(300, axis=0), draw.normal(size=(200, 48))])
     rows = list(zip(draw.permutation(1300).tolist(), vectors.tolist(), [7] * 1300))
-    with settings(spark, MANY_TASKS):
+    with settings(spark, AS_IF_LARGE):
         found = find_near_vectors(frame(spark, "embeddings", rows), recall=1 - 1e-8, tile_side=50)
         assert rows_of(found) == by_brute_force(rows)
 

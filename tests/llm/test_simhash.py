@@ -18,7 +18,7 @@ from coverlake.llm.pigeonhole import (
 )
 from coverlake.llm.simhash import drop_near_duplicates, find_near_duplicates, fingerprint
 from coverlake.sources.scratch import materialize
-from tests.llm.corpus import documents, frame, prose, read_rows, smallest_reachable
+from tests.llm.corpus import AS_IF_LARGE, documents, frame, prose, read_rows, smallest_reachable
 from tests.support import MANY_TASKS, rows_of, settings
 
 
@@ -50,7 +50,8 @@ def test_odd_texts_and_a_chain_of_edits(spark):
     chain = [" ".join(words[step : step + 1100]) for step in range(0, 60, 2)]
     odd = [None, "", " \t\n", "One", "oNE\v", "É b", "é b", "a\xa0b c", prose(2, 70_000)]
     rows = list(enumerate([*odd, *chain]))
-    assert rows_of(find_near_duplicates(documents(spark, rows))) == by_brute_force(rows)
+    with settings(spark, AS_IF_LARGE):
+        assert rows_of(find_near_duplicates(documents(spark, rows))) == by_brute_force(rows)
 
 
 def test_a_word_may_span_any_stretch_of_a_huge_text():

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from coverlake.llm import queries
 from coverlake.llm.host_reputation import beta_lower_bound, rate_hosts
 from coverlake.llm.url_filter import judge_urls
-from tests.llm.corpus import frame, prose, write_corpus
-from tests.support import rows_of
+from tests.llm.corpus import AS_IF_LARGE, frame, prose, write_corpus
+from tests.support import rows_of, settings
 
 RULES = {"host": "string", "path": "string", "verdict": "string"}
 OUTCOMES = {"url": "string", "is_bad": "boolean"}
@@ -36,7 +36,8 @@ def test_the_longest_rule_wins_and_reputation_decides_the_rest(spark, tmp_path):
     fine, spam = f"<script>$$$</script><p>{prose(1)}</p>", f"<p>{prose(2)} Casino</p>"
     pages = [(n, url, None) for n, url in enumerate(JUDGED)]
     pages += [(-1, "http://bad.org/", spam), (-1, "http://good.org/", fine)] * 30
-    judged = queries.url_verdicts(spark, write_corpus(tmp_path, pages=pages))
+    with settings(spark, AS_IF_LARGE):
+        judged = queries.url_verdicts(spark, write_corpus(tmp_path, pages=pages))
     assert [row[1:5] for row in rows_of(judged.where("page_id >= 0"))] == list(JUDGED.values())
     assert judged.count() == len(pages)
 
