@@ -4,7 +4,7 @@ import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverlake.concurrency import side_by_side
@@ -15,6 +15,7 @@ from coverlake.operators.conform import CLIENT, GROUP, POSITION_COLUMNS, stack
 from coverlake.operators.flags import SECURED
 from coverlake.operators.rates import price, price_strictly
 from coverlake.operators.running import slice_by_order
+from coverlake.operators.statistics import count_where
 from coverlake.plans.book import ENRICHED_SCHEMA, SILVER_SCHEMA, SOURCES, Book, with_size
 from coverlake.plans.bronze import BRONZE_SCHEMAS, link_bronze, load_bronze, unpack_delivery
 from coverlake.sources.export import export_csv, read_export
@@ -71,8 +72,8 @@ def count_stages(book: Book) -> DataFrame:
     """The ``row_count`` of each stage, and for the sources their ``malformed_dates``.
 
     One pass sends the keys of every row through the real lookups three times: with neither key,
-    with that of the rates, and with both. Metrics that ride on the write instead would count a task
-    twice if it has to be repeated after the loss of an executor.
+    with that of the rates, and with both. They are counted per client before they meet the flags.
+    Metrics that ride on the write instead would count a task twice if it has to be repeated.
     """
     keys, is_malformed = F.col("keys"), (~has_date_shape(F.col("client_since"))).alias("malformed")
     probes = (
@@ -81,19 +82,24 @@ def count_stages(book: Book) -> DataFrame:
         .withColumn("original_currency", F.when(keys > 0, F.col("original_currency")))
         .withColumn(CLIENT, F.when(keys > 1, F.col(CLIENT)))
     )
+
+    def rows_where(condition: Column) -> Column:
+        return F.nvl(count_where(condition), F.lit(0))
+
     of_sources = [(keys == 0) & (F.col("origin") == source) for source in SOURCES]
     counts = (
         F.struct(
             F.lit(number).alias("stage_no"),
             F.lit(stage).alias("stage"),
-            F.count_if(counted).alias("row_count"),
-            F.count_if(counted & F.col("malformed")).alias("malformed_dates"),
+            rows_where(counted).alias("row_count"),
+            rows_where(counted & F.col("malformed")).alias("malformed_dates"),
         )
         for number, (stage, counted) in enumerate(
             zip(STAGES, [*of_sources, keys == 0, keys == 1, keys == 2, keys == 2]), start=1
         )
     )
-    looked_up = book.flags.attach(price(probes, book.rates))
+    priced = price(probes, book.rates).groupBy(keys, "origin", "malformed", CLIENT).count()
+    looked_up = book.flags.attach(priced)
     return looked_up.agg(F.array(*counts).alias("stages")).select(F.inline("stages"))
 
 
