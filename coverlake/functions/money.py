@@ -67,7 +67,7 @@ def minus(left: Column | str, right: Column | str) -> Column:
     return _from_parts(left.fixed - right.fixed, left.rest - right.rest)
 
 
-def percent_of(value: Column | str, percent: int) -> Column:
+def percent_of(value: Column | str, percent: Column | int) -> Column:
     """A share of an exact value."""
     value, factor = _column(value), F.lit(percent / 100).cast("decimal(4,2)")
     # One product of the whole decimal would be too wide, and Spark would drop decimal places.

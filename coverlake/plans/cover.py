@@ -4,8 +4,6 @@ These reports need totals per client at most. They aggregate before they allocat
 the silver rows themselves.
 """
 
-from itertools import product
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -184,30 +182,10 @@ def rate_correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _shocked_claim(shock: int) -> Column:
-    return plus("claim", percent_of("converted", shock))
-
-
-def _scenario(cap: int, shock: int) -> Column:
-    claim = F.col(f"claim_at_{100 + shock}")
-    is_capped = exceeds(claim, exact(cap))
-    claimed = or_zero(add_up(F.when(exceeds(claim, exact(0)) & ~is_capped, claim)))
-    in_caps = exact(F.count_if(is_capped) * cap)
-    return F.struct(
-        F.lit(cap).alias("cap_eur"),
-        F.lit(shock).alias("shock_percent"),
-        F.count_if(is_capped).alias("capped_groups"),
-        as_double(plus(claimed, in_caps)).alias("covered_eur"),
-        as_double(minus(or_zero(add_up(F.when(is_capped, claim))), in_caps)).alias("excess_eur"),
-    )
-
-
 def cap_and_rate_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """The total cover under other caps and under shocks to all exchange rates, in one pass."""
     amount, is_converted = F.col("amount_eur"), F.col("exchange_rate").isNotNull()
-    shocked = {f"claim_at_{100 + shock}": _shocked_claim(shock) for shock in SCENARIO_SHOCKS}
-    scenarios = [_scenario(cap, shock) for cap, shock in product(SCENARIO_CAPS, SCENARIO_SHOCKS)]
-    return (
+    groups = (
         Book.from_folder(spark, data_dir)
         .enriched.where(SECURED)
         .groupBy(*GROUP)
@@ -215,7 +193,24 @@ def cap_and_rate_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
             or_zero(exact_sum(amount)).alias("claim"),
             or_zero(exact_sum(F.when(is_converted, amount))).alias("converted"),
         )
-        .withColumns(shocked)
-        .agg(F.array(scenarios).alias("scenarios"))
-        .select(F.inline("scenarios"))
+        .drop(*GROUP)
+    )
+    # A group that claims nothing gives every scenario its row, also in an empty book.
+    idle = spark.range(1).select(exact(0), exact(0))
+    covered = F.when(F.col("is_capped"), F.col("cap")).when(F.col("is_positive"), F.col("claim"))
+    excess = F.when(F.col("is_capped"), minus("claim", "cap"))
+    return (
+        groups.union(idle)
+        .withColumn("shock_percent", F.explode(F.lit(list(SCENARIO_SHOCKS))))
+        .withColumn("change", percent_of("converted", F.col("shock_percent")))
+        .withColumn("claim", plus("claim", "change"))
+        .withColumn("cap_eur", F.explode(F.lit(list(SCENARIO_CAPS))))
+        .withColumns({"cap": exact("cap_eur"), "is_positive": exceeds("claim", exact(0))})
+        .withColumn("is_capped", exceeds("claim", "cap"))
+        .groupBy("cap_eur", "shock_percent")
+        .agg(
+            F.count_if("is_capped").alias("capped_groups"),
+            as_double(or_zero(add_up(covered))).alias("covered_eur"),
+            as_double(or_zero(add_up(excess))).alias("excess_eur"),
+        )
     )
