@@ -4,7 +4,7 @@ These reports need totals per client at most. They aggregate before they allocat
 the silver rows themselves.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coverlake.functions.money import (
