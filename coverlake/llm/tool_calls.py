@@ -52,9 +52,8 @@ def link_tool_calls(log: DataFrame, tools: Mapping[str, JsonSchema]) -> Chats:
     first call. Null turns come first, tied turns go by a hash of the message, and null is a
     conversation like any other. Other columns are ignored.
     """
-    messages = materialize(
+    messages = _stored_once(
         log.select(*_LOGGED)
-        .distinct()
         .withColumn("place", F.struct("turn", F.xxhash64(F.to_json(F.struct("*"))).alias("tie")))
         .withColumn("sorted", sort_calls(F.array_compact("tool_calls")))
         .withColumn("tool_calls", F.concat("sorted.ready", "sorted.waiting"))
@@ -120,6 +119,19 @@ def sort_calls(calls: Column) -> Column:
     return F.aggregate(calls, start, release)
 
 
+def _stored_once(messages: DataFrame) -> DataFrame:
+    """Store one of each set of equal messages. They are found by their places, not their texts."""
+    key = [*_CONVERSATION, "place"]
+    stored = materialize(messages.withColumn("row", F.monotonically_increasing_id()))
+    ends = stored.groupBy(key).agg(F.min("row").alias("first_row"), F.max("row").alias("last_row"))
+    repeated = stored_lookup(ends.where(F.col("first_row") < F.col("last_row")))
+    if repeated.isEmpty():
+        return stored.drop("row")
+    is_first = F.col("row") == F.nvl("first_row", "row")
+    firsts = join_on(stored, repeated, key, "left").where(is_first)
+    return materialize(firsts.select(messages.columns))
+
+
 def _identifiers(calls: DataFrame, results: DataFrame) -> DataFrame:
     """All uses of an identifier in one row, so that no join can multiply repeated ones."""
     made = calls.select(*_IDENTIFIER, F.struct("place", "rank", "call.name").alias("made"))
