@@ -85,16 +85,21 @@ def link_fingerprints(nodes: DataFrame, distance: int, tile_side: int = TILE_SID
 
 
 def partition_count(fingerprints: int, distance: int) -> int:
-    """The most partitions, and so the most choice, that are nearly the cheapest on uniform bits."""
+    """The most partitions, and so the most choice, that are nearly the cheapest on uniform bits.
+
+    A probe that finds its bucket occupied is shuffled once more, and so is what it finds there.
+    """
 
     def cost(partitions: int) -> float:
         width = BITS // partitions
         shares = map(len, np.array_split(range(distance + 1), partitions))
         probes = sum(math.comb(width, d) for share in shares for d in range(share))
-        return probes * (_PROBE_COST + fingerprints / 2**width)
+        per_bucket = fingerprints / 2**width
+        occupied = 1 - math.exp(-per_bucket)
+        return probes * (_PROBE_COST * (1 + 2 * occupied) + per_bucket)
 
     costs = {partitions: cost(partitions) for partitions in range(1, min(distance + 3, BITS))}
-    return max(partitions for partitions in costs if costs[partitions] <= 2 * min(costs.values()))
+    return max(count for count in costs if costs[count] <= 1.25 * min(costs.values()))
 
 
 def group_bits(both_set: np.ndarray, partitions: int) -> list[Partition]:

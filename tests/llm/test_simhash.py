@@ -101,7 +101,7 @@ def test_correlated_bits_share_a_partition():
 
 
 def test_partitions_widen_with_the_corpus():
-    assert [partition_count(10**power, 2) for power in (5, 8, 11)] == [4, 3, 2]
+    assert [partition_count(10**power, 2) for power in (3, 5, 8, 11)] == [4, 3, 3, 2]
 
 
 def test_one_row_of_each_group_stays(spark):
