@@ -17,6 +17,7 @@ from coverlake.llm.quality import drop_low_quality
 from coverlake.llm.queries import learn_quality, pack_and_list
 from coverlake.llm.simhash import drop_near_duplicates
 from coverlake.llm.tables import SCHEMAS, read_table
+from coverlake.llm.token_files import shard_count
 from coverlake.session import build_session
 from coverlake.sources.scratch import materialize, new_scratch_folder
 
@@ -48,7 +49,8 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write every row in the order of the mix, null text as empty, and list what the files hold."""
     folder = spark.conf.get(TOKEN_FOLDER_SETTING, None) or new_scratch_folder(spark)
-    return pack_and_list(with_shuffle_keys(docs.select("doc_id", "text")), folder, SHUFFLE_KEY)
+    keyed = with_shuffle_keys(docs.select("doc_id", "text"))
+    return pack_and_list(keyed, folder, order=[SHUFFLE_KEY], shards=shard_count(docs))
 
 
 STAGES = [

@@ -61,9 +61,9 @@ def packed_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_and_list(read_table(spark, data_dir, "documents"), new_scratch_folder(spark))
 
 
-def pack_and_list(documents: DataFrame, folder: str, order: str = "doc_id") -> DataFrame:
+def pack_and_list(documents: DataFrame, folder: str, **layout: object) -> DataFrame:
     """Write token files, and read back each document's place, length and checksum."""
-    write_token_files(documents, folder, default_tokenizer_path(), END_ID, [order])
+    write_token_files(documents, folder, default_tokenizer_path(), END_ID, **layout)
     stored = read_token_files(documents.sparkSession, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

@@ -28,6 +28,7 @@ from coverlake.sources import files
 from coverlake.sources.scratch import materialize
 
 MANIFEST = "manifest"
+SHARD_TEXT_BYTES = 80 << 20
 
 _IDS_AT_ONCE = 1 << 18
 
@@ -38,7 +39,7 @@ def write_token_files(
     tokenizer_path: str,
     end_id: int,
     order: Sequence[Column | str] = ("doc_id",),
-    shard_text_bytes: int = 80 << 20,
+    shards: int | None = None,
 ) -> None:
     """Encode every ``text``, append ``end_id``, and write the ids by ascending ``order``.
 
@@ -46,8 +47,9 @@ def write_token_files(
     sort first and ties go by a hash of the text. Of the other columns only ``doc_id`` is kept. An
     empty table gives an empty manifest. A folder that has a manifest already is refused.
 
-    The texts are shuffled rather than their ids, which are larger. Executors write through Arrow's
-    file systems: shared mounts, HDFS, S3, GCS and Azure.
+    The texts are shuffled rather than their ids, which are larger. Unless the number of ``shards``
+    is given, :func:`shard_count` reads them once before. Executors write through Arrow's file
+    systems, such as a shared mount, HDFS or S3.
     """
     spark = documents.sparkSession
     folder = files.qualified(spark, folder)
@@ -60,17 +62,16 @@ def write_token_files(
         F.col("doc_id").cast("long"),
         whole_text().alias("text"),
     )
-    text_bytes = rows.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
     write = partial(_write, folder, TokenizerFile.read(tokenizer_path), end_id)
-    shards = materialize(
-        rows.repartitionByRange(_shard_count(spark, text_bytes, shard_text_bytes), "place")
+    written = materialize(
+        rows.repartitionByRange(shards or shard_count(documents), "place")
         .sortWithinPartitions("place")
         .drop("place")
         .mapInArrow(write, "shard bigint, file string, n_tokens bigint")
     )
     # This window sees one short row per shard: about a million for 100 TB.
     start = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
-    shards.withColumn("start", start).write.parquet(f"{folder}/{MANIFEST}")
+    written.withColumn("start", start).write.parquet(f"{folder}/{MANIFEST}")
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,10 +87,12 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _shard_count(spark: SparkSession, text_bytes: int, shard_text_bytes: int) -> int:
-    """Shards are smaller than asked for if cores would idle otherwise."""
-    to_fill_cores = min(spark.sparkContext.defaultParallelism, text_bytes // TEXT_BYTES_AT_ONCE)
-    return max(math.ceil(text_bytes / shard_text_bytes), to_fill_cores)
+def shard_count(documents: DataFrame) -> int:
+    """Enough shards for ``SHARD_TEXT_BYTES`` each, or more if cores would idle otherwise."""
+    text_bytes = documents.agg(F.sum(F.octet_length("text")) + F.count("*")).first()[0] or 1
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    to_fill_cores = min(cores, text_bytes // TEXT_BYTES_AT_ONCE)
+    return max(math.ceil(text_bytes / SHARD_TEXT_BYTES), to_fill_cores)
 
 
 def _locate(folder: str, name: str) -> tuple[FileSystem, str]:

@@ -113,7 +113,7 @@ def test_selectors_and_escapes():
 def test_files_hold_every_row_in_order(spark, tmp_path):
     rows = [*ODD_ROWS, (40, prose(40, 60_000))]
     folder = tmp_path / "token files é"
-    write_token_files(documents(spark, rows[::-1]), str(folder), PATH, 7, shard_text_bytes=90_000)
+    write_token_files(documents(spark, rows[::-1]), str(folder), PATH, 7, shards=4)
     shards = sorted(folder.glob("*.s8b"))
     # What a lost executor would leave behind.
     (folder / "shard-0000000-lost.s8b").write_bytes(shards[0].read_bytes()[:-8])
