@@ -1,10 +1,10 @@
 """The silver layer: both systems' positions in one table, in euros and with secured amounts."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from coverlake.concurrency import side_by_side
@@ -103,10 +103,10 @@ def count_stages(book: Book) -> DataFrame:
     return looked_up.agg(F.array(*counts).alias("stages")).select(F.inline("stages"))
 
 
-def _report(book: Book, published: DataFrame) -> BuildReport:
-    counts = {row.stage: row for row in count_stages(book).collect()}
+def _report(stages: Sequence[Row], published_rows: int) -> BuildReport:
+    counts = {row.stage: row for row in stages}
     return BuildReport(
-        {stage: counts[stage].row_count for stage in STAGES[:-1]} | {STAGES[-1]: published.count()},
+        {stage: counts[stage].row_count for stage in STAGES[:-1]} | {STAGES[-1]: published_rows},
         {source: counts[source].malformed_dates for source in SOURCES},
     )
 
@@ -151,10 +151,17 @@ def refresh_silver(
     The ``book`` is by default that of the warehouse's bronze tables.
     """
     book = book or Book.from_bronze(warehouse)
-    published = replace_silver(warehouse, book.silver(cap))
-    _, report = side_by_side(
-        warehouse.spark, lambda: export(published, export_folder), lambda: _report(book, published)
+    rows = book.silver(cap)
+
+    def publish_and_export() -> int:
+        published = replace_silver(warehouse, rows)
+        export(published, export_folder)
+        return published.count()
+
+    published_rows, stages = side_by_side(
+        warehouse.spark, publish_and_export, lambda: count_stages(book).collect()
     )
+    report = _report(stages, published_rows)
     _log.info("Published %s: %s", warehouse.catalog_name(SILVER_TABLE), report)
     return report
 
