@@ -5,7 +5,6 @@ form that lets adaptive execution split the partitions of hot keys.
 """
 
 from collections.abc import Sequence
-from itertools import accumulate
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -23,6 +22,8 @@ DEFAULT_BROADCAST_BYTES = 128 * 1024**2
 _ENTRY_BYTES = 80
 _SLOT_BYTES = 8
 
+_MEASURED_BYTES_PER_TASK = 1024**2
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The most memory that one broadcast table may take, in bytes."""
@@ -38,6 +39,8 @@ def size_in_memory(table: DataFrame) -> int:
 def _width(value: Column, kind: T.DataType) -> Column | int:
     if isinstance(kind, T.StructType):
         content = sum(_width(value[field.name], field.dataType) for field in kind)
+    elif isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
+        content = F.array_size(value) * _width(value, kind.elementType)
     elif isinstance(kind, T.ArrayType):
         content = F.aggregate(value, F.lit(0), lambda n, item: n + _width(item, kind.elementType))
     elif isinstance(kind, (T.StringType, T.BinaryType)):
@@ -54,10 +57,13 @@ def can_broadcast(table: DataFrame) -> bool:
     beyond the limit. To have a small result of large files broadcast, store it first.
     """
     spark, paths = table.sparkSession, table.inputFiles()
-    limit = broadcast_limit(spark)
-    sizes_so_far = accumulate(files.size_in_bytes(spark, unquote(path)) for path in paths)
-    has_small_files = bool(paths) and all(size <= limit for size in sizes_so_far)
-    return has_small_files and size_in_memory(table.coalesce(1)) <= limit
+    limit, stored_bytes = broadcast_limit(spark), 0
+    for path in paths:
+        stored_bytes += files.size_in_bytes(spark, unquote(path))
+        if stored_bytes > limit:
+            return False
+    tasks = stored_bytes // _MEASURED_BYTES_PER_TASK + 1
+    return bool(paths) and size_in_memory(table.coalesce(tasks)) <= limit
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
