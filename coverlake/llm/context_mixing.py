@@ -1,7 +1,7 @@
 """Online logistic mixing of bit predictors, after Mahoney, "Adaptive weighing of context models".
 
-Every bit of a byte is predicted once for each context order, from the counts under a hash of the
-bytes before it and of the byte's earlier bits. A mixer adds up these log odds with weights that a
+Every bit of a byte is predicted once for each context order, from the counts of its context: the
+bytes before it and the byte's earlier bits. A mixer adds up these log odds with weights that a
 gate selects: how many of the contexts are known at all. A refiner corrects the sum by its size and
 by the bits before. Both learn online: they predict a segment, and then take a step on its errors.
 
@@ -10,18 +10,20 @@ two nibbles. A context has a row of 16 cells, one for each nibble that can follo
 read gives the log odds of all four bits.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from coverlake.llm.arrays import GOLDEN, eight_bytes_from, offsets_of, raw_bytes
+from coverlake.llm.arrays import eight_bytes_from, offsets_of, raw_bytes
+from coverlake.llm.key_index import KeyIndex
 
 ORDERS = (1, 2, 3, 4, 5)
 LONGEST_ORDER = max(ORDERS)
-ROW_CELLS = 16
+NIBBLE_BITS = 4
+ROW_CELLS = 1 << NIBBLE_BITS
 
 _GRAM_MASK = (1 << 8 * (LONGEST_ORDER + 1)) - 1
 _PRIOR_COUNT = 0.3
@@ -36,6 +38,7 @@ _SEGMENT_BYTES = 256
 _STRETCH_BYTES = 1 << 18
 _TEXTS_AT_ONCE = 32
 _GRAMS_AT_ONCE = 4096
+_LOOKUPS_AT_ONCE = 1 << 15
 
 # By byte, its bits as -1 or 1, and for each a number that stands for the nibble's bits before it.
 _SIGNS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.float32) * 2 - 1
@@ -76,23 +79,60 @@ def grams_of(texts: pa.Array) -> np.ndarray:
     return np.delete(eight_bytes_from(data) & _GRAM_MASK, unfinished.ravel())
 
 
-def table_cells(row_bits: int) -> int:
-    """The size of a table whose contexts hash to 2 ** ``row_bits`` rows."""
-    return ROW_CELLS * ((1 << row_bits) + ROW_CELLS)
+def cells_of(grams: np.ndarray, orders: tuple[int, ...] = ORDERS) -> np.ndarray:
+    """The cell for each nibble, gram and order: the number of its context, and then the nibble.
 
-
-def cells_of(grams: np.ndarray, row_bits: int) -> np.ndarray:
-    """The cell for each nibble, gram and order. The rows for a second nibble follow the first's."""
+    That number spells out the order, the bytes and any first nibble, so no two contexts share one.
+    """
     byte = grams >> 8 * LONGEST_ORDER
-    within = np.stack([byte >> 4, ROW_CELLS + byte])
+    within = np.stack([byte >> NIBBLE_BITS, 256 + byte])
     before = grams << 64 - 8 * LONGEST_ORDER
-    cells = np.empty((*within.shape, len(ORDERS)), np.uint64)
-    for place, order in enumerate(ORDERS):
-        context = (before >> 64 - 8 * order) + (order << 56)
-        np.add(context * GOLDEN >> 64 - row_bits << 4, within, out=cells[..., place])
+    cells = np.empty((*within.shape, len(orders)), np.uint64)
+    for place, order in enumerate(orders):
+        np.add((before >> 64 - 8 * order << 9) + (order << 56), within, out=cells[..., place])
     return cells.view(np.int64)
 
 
+class OddsTable(NamedTuple):
+    """The :func:`log_odds` of the frequent contexts by row, and of some ``rare`` cells singly.
+
+    Both lists end in even odds, which is what the place -1 of a missing key reads.
+    """
+
+    contexts: KeyIndex
+    rows: np.ndarray
+    rare: KeyIndex = KeyIndex(np.zeros(0, np.int64))
+    rare_odds: np.ndarray = np.zeros(1, np.uint32)
+
+    @classmethod
+    def of(cls, contexts: np.ndarray, rows: np.ndarray) -> "OddsTable":
+        """The table of all contexts that have some least count, and no others."""
+        return cls(KeyIndex(contexts), np.pad(rows, (0, ROW_CELLS)))
+
+    def with_rare(self, cells: np.ndarray, odds: np.ndarray) -> "OddsTable":
+        """The table that is complete for some grams, given what is stored for their rare cells."""
+        return self._replace(rare=KeyIndex(cells), rare_odds=np.pad(odds, (0, 1)))
+
+    def rare_cells(self, grams: np.ndarray) -> np.ndarray:
+        """The different cells that the grams need from contexts that aren't frequent."""
+        found = []
+        for some in np.array_split(grams, len(grams) // _LOOKUPS_AT_ONCE + 1):
+            # A gram's longest context is its rarest. If that one is frequent, then all are.
+            longest = cells_of(some, (LONGEST_ORDER,))[1].ravel()
+            cells = cells_of(some[self.contexts.find(longest >> NIBBLE_BITS) < 0]).ravel()
+            found.append(cells[self.contexts.find(cells >> NIBBLE_BITS) < 0])
+        return pa.chunked_array(found).unique().to_numpy()
+
+    def take(self, cells: np.ndarray) -> np.ndarray:
+        """The odds in these cells, which are even for a context that was never seen."""
+        flat = cells.ravel()
+        row = self.contexts.find(flat >> NIBBLE_BITS)
+        odds = self.rows.take(row * ROW_CELLS + (flat & ROW_CELLS - 1))
+        others = np.flatnonzero(row < 0)
+        odds[others] = self.rare_odds.take(self.rare.find(flat[others]))
+        return odds.reshape(cells.shape)
+
+
 def log_odds(counts: np.ndarray, leave_out: int = 0) -> np.ndarray:
     """For the cells of whole rows, the log odds of a 1 at each of the four bits, a byte for each.
 
@@ -138,13 +178,13 @@ class _Learner:
 class Mixer(_Learner):
     """Combines the predictors in a table with gated weights."""
 
-    def __init__(self, table: np.ndarray, weights: np.ndarray):
+    def __init__(self, table: OddsTable, weights: np.ndarray):
         super().__init__(weights)
-        self._table, self._row_bits = table, (len(table) // ROW_CELLS - ROW_CELLS).bit_length() - 1
+        self._table = table
 
     def mix(self, grams: np.ndarray, times: np.ndarray | None = None) -> Prediction:
         """Predict the grams' bits. Then learn from them, if it is given how often each occurs."""
-        steps = self._table.take(cells_of(grams, self._row_bits)).view(np.int8)
+        steps = self._table.take(cells_of(grams)).view(np.int8)
         gate = sum((steps[..., 4 * n] != 0).view(np.int8) for n in range(len(ORDERS)))
         inputs = steps * np.float32(1 / _STEPS_PER_NAT)
         weights = self.values.reshape(2 * _GATES, -1).take(gate + [[0], [_GATES]], axis=0)
@@ -181,7 +221,7 @@ class Refiner(_Learner):
         return np.einsum("ij,ij->i", counted, np.log2(surprise))
 
 
-def learn_online(table: np.ndarray, steps: Iterable[tuple[np.ndarray, np.ndarray]]) -> Weights:
+def learn_online(table: OddsTable, steps: Iterable[tuple[np.ndarray, np.ndarray]]) -> Weights:
     """Go once through portions of grams with their counts."""
     start = Weights.untrained()
     mixer, refiner = Mixer(table, start.mixing), Refiner(start.correction, streams=1)
@@ -190,21 +230,29 @@ def learn_online(table: np.ndarray, steps: Iterable[tuple[np.ndarray, np.ndarray
     return Weights(mixer.values, refiner.values[0])
 
 
-def code_lengths(texts: pa.Array, table: np.ndarray, learned: Weights) -> np.ndarray:
+def stretches_of(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
+    """Cut texts to bound memory: where a stretch starts, and that of each text that gets so far.
+
+    Each has the end of the one before as its lead-in.
+    """
+    lengths = pc.binary_length(texts).to_numpy() - LONGEST_ORDER
+    for start in range(0, lengths.max(initial=0), _STRETCH_BYTES):
+        stop = start + LONGEST_ORDER + _STRETCH_BYTES
+        yield start, pc.binary_slice(texts.cast(pa.binary()), start, stop).filter(lengths > start)
+
+
+def code_lengths(texts: pa.Array, table: OddsTable, learned: Weights) -> np.ndarray:
     """The bits that each text costs after its lead-in.
 
-    The refiner goes on adapting, anew for every text. To bound memory, a huge text is coded in
-    stretches, each with the end of the one before as its lead-in.
+    The refiner goes on adapting, anew for every text. A huge text is coded in stretches.
     """
     lengths, bits = pc.binary_length(texts).to_numpy() - LONGEST_ORDER, np.zeros(len(texts))
-    for start in range(0, lengths.max(initial=0), _STRETCH_BYTES):
-        stop, reaches = start + LONGEST_ORDER + _STRETCH_BYTES, lengths > start
-        stretches = pc.binary_slice(texts.cast(pa.binary()), start, stop).filter(reaches)
-        bits[reaches] += _code_stretches(stretches, table, learned)
+    for start, stretches in stretches_of(texts):
+        bits[lengths > start] += _code_stretches(stretches, table, learned)
     return bits
 
 
-def _code_stretches(texts: pa.Array, table: np.ndarray, learned: Weights) -> np.ndarray:
+def _code_stretches(texts: pa.Array, table: OddsTable, learned: Weights) -> np.ndarray:
     """Each different gram is mixed once, and texts of similar length are refined side by side."""
     grams, mixer = pa.array(grams_of(texts)).dictionary_encode(), Mixer(table, learned.mixing)
     distinct, which = grams.dictionary.to_numpy(), grams.indices.to_numpy()

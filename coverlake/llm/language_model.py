@@ -3,35 +3,42 @@
 Learning is three aggregations, each over all training texts:
 
 1. Every different gram is counted. The later steps work on these counts instead of the text.
-2. The grams are hashed into the cells of the bit predictors, whose table grows with their number.
+2. The grams are summed into the cells of the bit predictors. Every context gets a row of its own.
 3. Tasks run the mixer online over their share of the grams, and their weights are averaged. A gram
    is predicted without its own occurrence, or the mixer would trust long contexts too much.
 
-Scoring needs no shuffle of text. The refiner starts every text as it was learned and adapts to the
-part already read, so a score is a true probability and doesn't depend on any other scored text.
+The table of contexts grows with the corpus, so only its most frequent rows are broadcast. Grams and
+texts are worked on in portions, and each gets the other cells that it needs by a join to the table.
+
+In scoring, the refiner starts every text as it was learned and adapts to the part already read, so
+a score is a true probability and doesn't depend on any other scored text.
 """
 
 import math
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coverlake.llm.arrays import Batches, by_text_size, summed_by_key
+from coverlake.llm.arrays import Batches, by_text_size, cut_bytes, raw_bytes, summed_by_key
 from coverlake.llm.context_mixing import (
     LONGEST_ORDER,
+    NIBBLE_BITS,
+    ROW_CELLS,
+    OddsTable,
     Weights,
     cells_of,
     code_lengths,
     grams_of,
     learn_online,
     log_odds,
-    table_cells,
+    stretches_of,
 )
 from coverlake.llm.tables import whole_text
 from coverlake.llm.word_counts import (
@@ -42,51 +49,56 @@ from coverlake.llm.word_counts import (
     settle_frequent,
     tokenize,
 )
+from coverlake.operators.joins import join_on
 from coverlake.sources.scratch import materialize
 
-_ROWS_PER_GRAM = 2
-_STRIPE_BITS = 18
+_CELL_BYTES = 4
+_GRAMS_PER_STRIPE = 1 << 15
 _GRAMS_PER_STEP = 1024
 _GRAMS_PER_TASK = 1 << 19
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The predictors' table, the mixer's starting weights, and a unigram model to compare with."""
+    """The predictors, the mixer's starting weights, and a unigram model to compare with.
+
+    The broadcast ``table`` has the frequent contexts, and the stored ``rare`` has all the others.
+    """
 
     table: Broadcast
+    rare: DataFrame
     weights: Weights
     words: WordCounts
 
 
 def fit_language_model(
-    documents: DataFrame, max_row_bits: int = 19, frequent_bytes: int = 16 << 20
+    documents: DataFrame, frequent_contexts: int = 1 << 19, frequent_bytes: int = 16 << 20
 ) -> LanguageModel:
     """Learn from every whole ``text``; null is empty, and repeated rows count each time.
 
-    The predictors share at most 2 ** ``max_row_bits`` rows of 64 bytes, which bounds their
-    broadcast; contexts beyond that share rows and are still counted. ``frequent_bytes`` bounds the
-    broadcast part of the vocabulary and changes no result. Without texts, all bits start even.
+    ``frequent_contexts`` bounds the broadcast rows of the predictors, of about 90 bytes each, and
+    ``frequent_bytes`` the broadcast part of the vocabulary. Neither changes a result. Without
+    texts, all bits start even.
     """
-    context = documents.sparkSession.sparkContext
     texts = documents.select(whole_text().alias("text"))
     counted = texts.mapInArrow(_count_grams, "gram bigint, count bigint")
     grams = materialize(counted.groupBy("gram").agg(F.sum("count").alias("count")))
     distinct = grams.count()
-    row_bits = min((_ROWS_PER_GRAM * distinct + 1).bit_length(), max_row_bits)
 
-    stripes = materialize(
-        grams.mapInArrow(partial(_count_cells, row_bits), "cell bigint, count bigint")
+    stripe = F.pmod(F.xxhash64(_context_of_cell()), distinct // _GRAMS_PER_STRIPE + 1)
+    contexts = materialize(
+        grams.mapInArrow(_count_cells, "cell bigint, count bigint")
         .groupBy("cell")
         .agg(F.sum("count").alias("count"))
-        .groupBy(F.shiftright("cell", _STRIPE_BITS))
-        .applyInArrow(_stripe_of_odds, "first_cell bigint, of_all binary, of_others binary")
+        .groupBy(stripe)
+        .applyInArrow(_rows_of_odds, "context long, count long, of_all binary, of_others binary")
     )
-    of_others = context.broadcast(_table(stripes, "of_others", row_bits))
-    weights = _learn_weights(grams, distinct, of_others) if distinct else Weights.untrained()
+    is_frequent = _is_frequent(contexts, frequent_contexts)
+    of_others, rare_of_others = _split(contexts, "of_others", is_frequent)
+    weights = _learn_weights(grams, distinct, of_others, rare_of_others)
     of_others.destroy()
-    table = context.broadcast(_table(stripes, "of_all", row_bits))
-    return LanguageModel(table, weights, WordCounts.of(texts, frequent_bytes))
+    table, rare = _split(contexts, "of_all", is_frequent)
+    return LanguageModel(table, rare, weights, WordCounts.of(texts, frequent_bytes))
 
 
 def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -97,10 +109,25 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     ``n_known`` of the ``n_tokens``. A null or empty text is the end token alone. Other columns are
     ignored.
     """
+    table, weights = model.table, model.weights
     frequent = documents.sparkSession.sparkContext.broadcast(model.words.frequent)
-    scored = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text")).mapInArrow(
-        partial(_score, model.table, model.weights, frequent),
-        f"doc_id bigint, score double, bits_per_byte double, {FREQUENT_COLUMNS}",
+    texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    portions = materialize(
+        texts.mapInArrow(
+            partial(_cut_portions, table, frequent),
+            f"portion bigint, cells binary, spelled string, doc_id bigint, {FREQUENT_COLUMNS}",
+        )
+    )
+    asked = portions.select("portion", "cells").dropna()
+    odds = _look_up(asked.mapInArrow(_unpack_cells, "portion bigint, cell bigint"), model.rare)
+    scored = (
+        portions.drop("cells")
+        .groupBy("portion")
+        .cogroup(odds.groupBy("portion"))
+        .applyInArrow(
+            lambda rows, cells: _score(rows, _completed(table, cells), weights),
+            f"doc_id bigint, score double, bits_per_byte double, {FREQUENT_COLUMNS}",
+        )
     )
     return model.words.settle_rare(scored)
 
@@ -118,63 +145,136 @@ def _count_grams(batches: Batches) -> Batches:
     return summed_by_key(map(count, by_text_size(batches, TEXT_BYTES_AT_ONCE)))
 
 
-def _count_cells(row_bits: int, batches: Batches) -> Batches:
+def _count_cells(batches: Batches) -> Batches:
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
-        cells = cells_of(batch["gram"].to_numpy().view(np.uint64), row_bits)
+        cells = cells_of(batch["gram"].to_numpy().view(np.uint64))
         counts = np.broadcast_to(batch["count"].to_numpy()[:, None], cells.shape)
         return pa.record_batch({"cell": cells.ravel(), "count": counts.ravel()})
 
     return summed_by_key(map(count, batches))
 
 
-def _stripe_of_odds(cells: pa.Table) -> pa.Table:
-    first = cells["cell"][0].as_py() >> _STRIPE_BITS << _STRIPE_BITS
-    counts = np.zeros(1 << _STRIPE_BITS, np.int64)
-    counts[cells["cell"].to_numpy() - first] = cells["count"].to_numpy()
-    of_all, of_others = (log_odds(counts, leave_out).tobytes() for leave_out in (0, 1))
-    return pa.table({"first_cell": [first], "of_all": [of_all], "of_others": [of_others]})
+def _context_of_cell() -> Column:
+    return F.shiftright("cell", NIBBLE_BITS)
+
+
+def _rows_of_odds(stripe: pa.Table) -> pa.Table:
+    cells = stripe["cell"].to_numpy()
+    contexts, row = np.unique_inverse(cells >> NIBBLE_BITS)
+    counts = np.zeros((len(contexts), ROW_CELLS), np.int64)
+    counts[row, cells % ROW_CELLS] = stripe["count"].to_numpy()
+    offsets = np.arange(len(contexts) + 1) * ROW_CELLS * _CELL_BYTES
+    odds = {
+        name: cut_bytes(log_odds(counts, leave_out), offsets, pa.binary())
+        for leave_out, name in enumerate(["of_all", "of_others"])
+    }
+    return pa.table({"context": contexts, "count": counts.sum(axis=1), **odds})
+
+
+def _is_frequent(contexts: DataFrame, most: int) -> Column:
+    """Whether a context's count is so high that no more than ``most`` reach it."""
+    classes = (
+        contexts.groupBy(F.floor(8 * F.log2("count")))
+        .agg(F.min("count").alias("least"), F.count("*").alias("size"))
+        .collect()
+    )
+    classes.sort(key=lambda row: -row.least)
+    sizes = accumulate(row.size for row in classes)
+    fitting = [row.least for row, size in zip(classes, sizes) if size <= most]
+    return F.col("count") >= min(fitting) if fitting else F.lit(False)
+
+
+def _split(contexts: DataFrame, odds: str, is_frequent: Column) -> tuple[Broadcast, DataFrame]:
+    columns = "context", F.col(odds).alias("odds")
+    frequent = contexts.where(is_frequent).select(*columns).toArrow()
+    table = OddsTable.of(frequent["context"].to_numpy(), _odds_in(frequent))
+    rare = contexts.where(~is_frequent).select(*columns)
+    return contexts.sparkSession.sparkContext.broadcast(table), rare
 
 
-def _table(stripes: DataFrame, odds: str, row_bits: int) -> np.ndarray:
-    table = np.zeros(table_cells(row_bits), np.uint32)
-    for first, values in stripes.select("first_cell", odds).toLocalIterator():
-        stripe = table[first : first + (1 << _STRIPE_BITS)]
-        stripe[:] = np.frombuffer(values, np.uint32, len(stripe))
-    return table
+def _odds_in(rows: pa.Table) -> np.ndarray:
+    return raw_bytes(rows["odds"].combine_chunks())[0].view(np.uint32)
 
 
-def _learn_weights(grams: DataFrame, distinct: int, table: Broadcast) -> Weights:
-    """The stored grams are spread by their hash, so every task gets a fair share of them."""
+def _look_up(asked: DataFrame, rare: DataFrame) -> DataFrame:
+    """The ``odds`` in each ``cell`` that a ``portion`` asks for, if its context was ever seen."""
+    keyed = asked.withColumn("context", _context_of_cell())
+    found = join_on(keyed, rare.hint("merge"), ["context"])
+    first = (F.col("cell") % ROW_CELLS * _CELL_BYTES + 1).cast("int")
+    return found.select("portion", "cell", F.substring("odds", first, _CELL_BYTES).alias("odds"))
+
+
+def _completed(table: Broadcast, cells: pa.Table) -> OddsTable:
+    if not len(cells):
+        return table.value
+    return table.value.with_rare(cells["cell"].to_numpy(), _odds_in(cells))
+
+
+def _learn_weights(grams: DataFrame, distinct: int, table: Broadcast, rare: DataFrame) -> Weights:
+    """The grams are dealt out and ordered by their hash, so every portion is a fair share."""
+    if not distinct:
+        return Weights.untrained()
+
+    def ask(rows: pa.Table) -> pa.Table:
+        cells = table.value.rare_cells(rows["gram"].to_numpy().view(np.uint64))
+        return pa.table({"portion": pa.repeat(rows["portion"][0], len(cells)), "cell": cells})
+
+    def learn(rows: pa.Table, cells: pa.Table) -> pa.Table:
+        return _run_mixer(rows.sort_by("lot").combine_chunks(), _completed(table, cells))
+
+    lot, count = F.xxhash64("gram"), math.ceil(distinct / _GRAMS_PER_TASK)
+    portions = grams.withColumns({"lot": lot, "portion": F.pmod(lot, count)}).groupBy("portion")
+    odds = _look_up(portions.applyInArrow(ask, "portion bigint, cell bigint"), rare)
     learned = (
-        grams.coalesce(math.ceil(distinct / _GRAMS_PER_TASK))
-        .sortWithinPartitions(F.xxhash64("gram"))
-        .mapInArrow(partial(_run_mixer, table), "place bigint, value double")
+        portions.cogroup(materialize(odds).groupBy("portion"))
+        .applyInArrow(learn, "place bigint, value double")
         .groupBy("place")
         .agg(F.avg("value").alias("value"))
     )
     return Weights.from_flat(learned.toArrow().sort_by("place")["value"].to_numpy())
 
 
-def _run_mixer(table: Broadcast, batches: Batches) -> Batches:
+def _run_mixer(grams: pa.Table, table: OddsTable) -> pa.Table:
     steps = (
         (step["gram"].to_numpy().view(np.uint64), step["count"].to_numpy())
-        for batch in batches
-        for step in pa.table(batch).to_batches(_GRAMS_PER_STEP)
+        for step in grams.to_batches(_GRAMS_PER_STEP)
     )
-    values = learn_online(table.value, steps).flat().astype(float)
-    yield pa.record_batch({"place": np.arange(len(values)), "value": values})
+    values = learn_online(table, steps).flat().astype(float)
+    return pa.table({"place": np.arange(len(values)), "value": values})
 
 
-def _score(table: Broadcast, weights: Weights, frequent: Broadcast, batches: Batches) -> Batches:
-    for batch in by_text_size(batches, TEXT_BYTES_AT_ONCE):
+def _cut_portions(table: Broadcast, frequent: Broadcast, batches: Batches) -> Batches:
+    """The first row of each portion carries the rare ``cells`` of all its texts, end to end."""
+    first = TaskContext.get().partitionId() << 32
+    for portion, batch in enumerate(by_text_size(batches, TEXT_BYTES_AT_ONCE), first):
         tokens = tokenize(batch["text"])
         spelled = spell_out(tokens)
-        bits = code_lengths(spelled, table.value, weights)
+        rare = [table.value.rare_cells(grams_of(part)) for _, part in stretches_of(spelled)]
+        cells = np.sort(pa.chunked_array(rare).unique().to_numpy()).tobytes()
         yield pa.record_batch(
             {
+                "portion": np.full(len(batch), portion),
+                "cells": pa.array([cells, *[None] * (len(batch) - 1)], pa.binary()),
+                "spelled": spelled,
                 "doc_id": batch["doc_id"],
-                "score": -bits * math.log10(2),
-                "bits_per_byte": bits / (pc.binary_length(spelled).to_numpy() - LONGEST_ORDER),
                 **settle_frequent(tokens, frequent.value),
             }
         )
+
+
+def _unpack_cells(batches: Batches) -> Batches:
+    for batch in batches:
+        for portion, packed in zip(batch["portion"], batch["cells"]):
+            cells = np.frombuffer(packed.as_py(), np.int64)
+            yield pa.record_batch({"portion": pa.repeat(portion, len(cells)), "cell": cells})
+
+
+def _score(texts: pa.Table, table: OddsTable, weights: Weights) -> pa.Table:
+    spelled = texts["spelled"].combine_chunks()
+    bits = code_lengths(spelled, table, weights)
+    lengths = pc.binary_length(spelled).to_numpy() - LONGEST_ORDER
+    return (
+        texts.drop_columns(["portion", "spelled"])
+        .append_column("score", pa.array(-bits * math.log10(2)))
+        .append_column("bits_per_byte", pa.array(bits / lengths))
+    )

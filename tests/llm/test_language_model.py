@@ -4,6 +4,7 @@ import math
 import random
 import zlib
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +14,8 @@ from coverlake.llm import context_mixing, queries
 from coverlake.llm.context_mixing import Weights, code_lengths
 from coverlake.llm.language_model import fit_language_model, score_texts, spell_out
 from coverlake.llm.word_counts import tokenize
-from tests.llm.corpus import documents, prose, read_rows
-from tests.support import nulls_first, rows_of
+from tests.llm.corpus import AS_IF_LARGE, documents, prose, read_rows
+from tests.support import nulls_first, rows_of, settings
 
 
 def by_counting(taught, scored):
@@ -94,6 +95,34 @@ def test_stretches_cover_every_byte_once_and_keep_its_context(model, monkeypatch
     assert bits_of(model, *texts) == pytest.approx(in_one_go, rel=1e-5)
 
 
+def noise(seed, letters, length):
+    """Random letters, made up for the tests, in which nearly every long context is new."""
+    return "".join(random.Random(seed).choices(letters, k=length))
+
+
+def test_contexts_that_were_never_seen_borrow_no_counts(model):
+    unseen = pa.array([noise(seed, "0123456789", 6) for seed in range(500)])
+    bits = code_lengths(unseen, model.table.value, Weights.untrained())
+    assert bits.tolist() == [8] * len(unseen)
+
+
+@pytest.mark.parametrize("most", [0, 300])
+def test_every_context_has_its_row_however_few_are_broadcast(spark, model, most):
+    contexts = set()
+    for text in spell_out(tokenize(pa.array([text or "" for _, text in TAUGHT]))).to_pylist():
+        data = text.encode()
+        for end, order in product(range(5, len(data)), range(1, 6)):
+            contexts |= {(data[end - order : end], first) for first in (None, data[end] >> 4)}
+    rows = [*TAUGHT[-4:], (50, prose(50, 60_000)), (51, noise(1, "abdeéikou .", 5000))]
+    with settings(spark, AS_IF_LARGE):
+        joined = fit_language_model(documents(spark, TAUGHT), frequent_contexts=most)
+        scores = dict(score_texts(documents(spark, rows), joined)["doc_id", "score"].collect())
+    broadcast = len(joined.table.value.rows) // context_mixing.ROW_CELLS - 1
+    assert broadcast <= most and broadcast + joined.rare.count() == len(contexts)
+    expected = {n: -bits_of(model, text or "")[0] * math.log10(2) for n, text in rows}
+    assert scores == pytest.approx(expected, rel=1e-6)
+
+
 def test_nothing_to_learn_from(spark):
     blank = fit_language_model(documents(spark, []))
     assert rows_of(score_texts(documents(spark, []), blank)) == []
