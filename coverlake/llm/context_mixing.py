@@ -205,11 +205,13 @@ class Refiner(_Learner):
 
     def __init__(self, correction: np.ndarray, streams: int):
         super().__init__(np.tile(correction, (streams, 1)))
+        self._slope = np.zeros(self.values.shape)
 
-    def code(self, segments: Prediction, times: np.ndarray) -> np.ndarray:
+    def code(self, segments: Prediction, times: np.ndarray, ended: bool = True) -> np.ndarray:
         """The cost in bits of a segment of each of the first streams, from which they then learn.
 
-        ``times`` says by stream and byte how often it counts.
+        ``times`` says by stream and byte how often it counts. A segment may come in parts, and is
+        learned from once it has ``ended``.
         """
         streams, cells = len(times), self.values.shape[1]
         log_odds, cell, sign = (array.reshape(streams, -1) for array in segments)
@@ -217,7 +219,11 @@ class Refiner(_Learner):
         counted = times.astype(np.float32).repeat(8, axis=1)
         surprise = 1 + np.exp(-sign * (log_odds + self.values.take(cell)))
         error = counted * (sign - sign / surprise)
-        self._step(np.bincount(cell.ravel(), error.ravel(), streams * cells).reshape(streams, -1))
+        slope = self._slope[:streams]
+        slope += np.bincount(cell.ravel(), error.ravel(), streams * cells).reshape(streams, -1)
+        if ended:
+            self._step(slope)
+            slope[:] = 0
         return np.einsum("ij,ij->i", counted, np.log2(surprise))
 
 
@@ -244,28 +250,38 @@ def stretches_of(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
 def code_lengths(texts: pa.Array, table: OddsTable, learned: Weights) -> np.ndarray:
     """The bits that each text costs after its lead-in.
 
-    The refiner goes on adapting, anew for every text. A huge text is coded in stretches.
+    The refiner starts anew for every text, and goes on adapting through all its stretches.
     """
-    lengths, bits = pc.binary_length(texts).to_numpy() - LONGEST_ORDER, np.zeros(len(texts))
-    for start, stretches in stretches_of(texts):
-        bits[lengths > start] += _code_stretches(stretches, table, learned)
+    longest_first = np.argsort(-pc.binary_length(texts).to_numpy())
+    bits, refiners = np.zeros(len(texts)), {}
+    for start, stretches in stretches_of(texts.take(longest_first)):
+        reached = longest_first[: len(stretches)]
+        bits[reached] += _code_stretches(stretches, start, table, learned, refiners)
     return bits
 
 
-def _code_stretches(texts: pa.Array, table: OddsTable, learned: Weights) -> np.ndarray:
-    """Each different gram is mixed once, and texts of similar length are refined side by side."""
+def _code_stretches(
+    texts: pa.Array, start: int, table: OddsTable, learned: Weights, refiners: dict[int, Refiner]
+) -> np.ndarray:
+    """Each different gram is mixed once, and the texts, longest first, are refined side by side.
+
+    A group whose texts may go on leaves its refiner in ``refiners`` for the next stretch.
+    """
     grams, mixer = pa.array(grams_of(texts)).dictionary_encode(), Mixer(table, learned.mixing)
     distinct, which = grams.dictionary.to_numpy(), grams.indices.to_numpy()
     portions = np.array_split(distinct, len(distinct) // _GRAMS_AT_ONCE + 1)
     predicted = Prediction(*map(np.concatenate, zip(*map(mixer.mix, portions))))
 
     lengths = pc.binary_length(texts).to_numpy() - LONGEST_ORDER
-    starts, longest_first, bits = offsets_of(lengths), np.argsort(-lengths), np.zeros(len(texts))
+    starts, bits = offsets_of(lengths), np.zeros(len(texts))
     for first in range(0, len(texts), _TEXTS_AT_ONCE):
-        group = longest_first[first : first + _TEXTS_AT_ONCE]
-        refiner = Refiner(learned.correction, len(group))
-        for done in range(0, lengths[group[0]], _SEGMENT_BYTES):
+        group = np.arange(first, min(first + _TEXTS_AT_ONCE, len(texts)))
+        refiner = refiners.pop(first) if start else Refiner(learned.correction, len(group))
+        for done in range(-(start % _SEGMENT_BYTES), lengths[first], _SEGMENT_BYTES):
             group, places = group[lengths[group] > done], done + np.arange(_SEGMENT_BYTES)
             segments = predicted.at(which.take(starts[group, None] + places, mode="clip"))
-            bits[group] += refiner.code(segments, places < lengths[group, None])
+            times = (places >= 0) & (places < lengths[group, None])
+            bits[group] += refiner.code(segments, times, ended=places[-1] < _STRETCH_BYTES)
+        if lengths[first] == _STRETCH_BYTES:
+            refiners[first] = refiner
     return bits

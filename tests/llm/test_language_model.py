@@ -95,6 +95,14 @@ def test_stretches_cover_every_byte_once_and_keep_its_context(model, monkeypatch
     assert bits_of(model, *texts) == pytest.approx(in_one_go, rel=1e-5)
 
 
+@pytest.mark.parametrize("stretch", [100, 512, 700])
+def test_the_refiner_keeps_what_it_learned_across_stretches(model, monkeypatch, stretch):
+    texts = [f"{prose(n, 9)} xyzzy {n} " * (n * 7 % 40) for n in range(70)]
+    in_one_go = bits_of(model, *texts)
+    monkeypatch.setattr(context_mixing, "_STRETCH_BYTES", stretch)
+    assert bits_of(model, *texts) == pytest.approx(in_one_go, rel=1e-5)
+
+
 def noise(seed, letters, length):
     """Random letters, made up for the tests, in which nearly every long context is new."""
     return "".join(random.Random(seed).choices(letters, k=length))
