@@ -61,8 +61,10 @@ def find_contamination(
         .agg(F.min("item_id").alias("item_id"))
         .where(F.size("words") >= shingle_words)
         .withColumns({"item": F.xxhash64("words"), "item_words": F.size("words")})
-        .withColumn("intact_words", _intact_words(min_similarity, shingle_words))
     )
+    weighted = materialize(_weighted_shingles(items, shingle_words))
+    intact = _intact_words(min_similarity, shingle_words).alias("intact_words")
+    items = materialize(join_on(items, weighted.select("item", intact).hint("merge"), ["item"]))
     places = _candidate_places(documents, items, shingle_words, radius)
     at = F.collect_set(F.struct("item", "item_words", "start"))
     by_document = places.groupBy(DOCUMENT).agg(at.alias("at"))
@@ -81,7 +83,7 @@ def find_contamination(
     present = F.filter("shingles", lambda shingle: F.col("passage").contains(shingle.shingle))
     best = F.max(F.struct("similarity", (-F.greatest("start", F.lit(0))).alias("earliness")))
     return materialize(
-        join_on(passages, stored_lookup(_weighted_shingles(items, shingle_words)), ["item"])
+        join_on(passages, stored_lookup(weighted.drop("stakes")), ["item"])
         .withColumn("similarity", _weight(present) / _weight(F.col("shingles")))
         .groupBy(DOCUMENT, "item_id")
         .agg(best.similarity.alias("similarity"), (-best.earliness).alias("start"))
@@ -132,14 +134,34 @@ def _weight(shingles: Column) -> Column:
 
 
 def _intact_words(min_similarity: float, shingle_words: int) -> Column:
-    """The longest run of words that a similar enough copy must keep, if all shingles weigh alike.
+    """The longest run of words that every similar enough copy keeps, going by the real weights.
 
-    An edit within the item costs at least one shingle less than a shingle has words.
+    An edit costs the ``stakes`` of adjacent shingles, at least one fewer than a shingle has words
+    unless the item ends first. A run is sure if edits that leave none so long cost too much. Its
+    length is found by bisection, as far as the largest window can make use of it.
     """
-    shingles = F.col("item_words") - shingle_words + 1
-    kept = F.ceil(F.round(shingles * min_similarity, 6))
-    edits = F.floor((shingles - kept) / max(shingle_words - 1, 1))
-    return F.ceil(kept / (edits + 1)) + shingle_words - 1
+    gap, zero = max(shingle_words - 1, 1), F.lit(0).cast("long")
+
+    def cheapest_edits(most_kept: Column) -> Column:
+        """The least weight lost by a copy with at most so many shingles in a row."""
+
+        # For each of the latest shingles, the least loss so far if an edit ends with that one.
+        def advance(losses: Column, place: Column) -> Column:
+            stakes = [F.coalesce(F.get("stakes", place - back), zero) for back in range(gap)]
+            new_edit = sum(stakes, F.array_min(F.slice(losses, 1, most_kept + 1)))
+            least = F.least(new_edit, F.element_at(losses, -1) + stakes[0])
+            return F.concat(F.slice(losses, 2, most_kept + gap), F.array(least))
+
+        places = F.sequence(F.lit(0), F.size("stakes") + gap - 1)
+        return F.element_at(F.aggregate(places, F.array_repeat(zero, most_kept + gap), advance), -1)
+
+    def lengthen(run: Column, step: Column) -> Column:
+        whole = _weight(F.col("shingles"))
+        best = (whole - cheapest_edits(run + step - shingle_words)) / whole
+        return F.when(best < min_similarity, run + step).otherwise(run)
+
+    steps = [1 << bit for bit in reversed(range((_SIZES[-1] + _LONGEST_STRIDE).bit_length()))]
+    return F.aggregate(F.lit(steps), F.lit(shingle_words), lengthen)
 
 
 def _candidate_places(
@@ -183,15 +205,28 @@ def _candidate_places(
 
 
 def _weighted_shingles(items: DataFrame, shingle_words: int) -> DataFrame:
-    """Weights are whole numbers, so that their sums don't depend on the order."""
+    """Each item's different ``shingles``, and by place the ``stakes`` that an edit there must lose.
+
+    A shingle that the item repeats may survive in another place, so it has nothing at stake.
+    Weights are whole numbers, so that their sums don't depend on the order.
+    """
     shingles = F.transform(
         F.sequence(F.lit(1), F.col("item_words") - shingle_words + 1),
         lambda first: _between_blanks(F.slice("words", first, shingle_words)),
     )
-    listed = items.select("item", "item_id", F.explode(F.array_distinct(shingles)).alias("shingle"))
+    listed = (
+        items.select("item", "item_id", F.posexplode(shingles).alias("place", "shingle"))
+        .groupBy("item", "item_id", "shingle")
+        .agg(F.collect_list("place").alias("places"))
+    )
     rarity = F.ceil(1000 * F.log1p(items.count() / F.count("*")))
+    stake = F.when(F.size("places") == 1, F.col("weight")).otherwise(0).alias("stake")
+    stakes = F.transform("places", lambda place: F.struct(place.alias("place"), stake))
     return (
         join_on(listed, listed.groupBy("shingle").agg(rarity.alias("weight")), ["shingle"])
         .groupBy("item", "item_id")
-        .agg(F.collect_list(F.struct("shingle", "weight")).alias("shingles"))
+        .agg(
+            F.collect_list(F.struct("shingle", "weight")).alias("shingles"),
+            F.sort_array(F.flatten(F.collect_list(stakes))).stake.alias("stakes"),
+        )
     )

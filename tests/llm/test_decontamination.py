@@ -1,5 +1,6 @@
 """Benchmark items are found wherever they lie, and nothing else is. All items are made up."""
 
+import math
 import random
 import re
 
@@ -94,6 +95,20 @@ def test_a_template_that_items_share_counts_for_little(spark):
     assert rows_of(found) == [(2, 5)]
 
 
+def test_an_edit_inside_a_shared_template_hides_no_copy(spark):
+    template = prose(1, 14).split()
+    items = [[*template, *(f"own{n}x{k}" for k in range(8))] for n in range(1000)]
+    edited = [[*item[: n % 14], "changed", *item[n % 14 + 1 :]] for n, item in enumerate(items)]
+    texts = [(n, f"{prose(n, n % 5)} {' '.join(edited[n])} z") for n in range(140)]
+    benchmark = frame(spark, "benchmark", [(n, " ".join(item)) for n, item in enumerate(items)])
+    found = find_contamination(documents(spark, texts), benchmark)
+
+    weights = [math.ceil(1000 * math.log1p(1000 / sharing)) for sharing in [1000] * 10 + [1] * 8]
+    kept = [1 - sum(weights[max(at - 4, 0) : at + 1]) / sum(weights) for at in range(14)]
+    expected = [(n, n, pytest.approx(kept[n % 14])) for n, _ in texts if kept[n % 14] >= 0.8]
+    assert rows_of(found.select("document.doc_id", "item_id", "similarity")) == expected
+
+
 def test_odd_rows(spark):
     item = prose(1, 20)
     items = frame(spark, "benchmark", [(4, item), (3, item), (5, None), (6, ""), (7, "ba de")])
