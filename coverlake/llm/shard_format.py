@@ -22,6 +22,7 @@ from coverlake.llm.simple8b import BLOCK_IDS
 _SIGNATURE = int.from_bytes(b"S8BTOK01", "little")
 _FOOTER_WORDS = 6
 _WORD = np.dtype("<i8")
+_IDS_AT_ONCE = 512 * BLOCK_IDS
 
 
 def write_shard(sink: pa.NativeFile, documents: Iterable[tuple[pa.Array, pa.ListArray]]) -> int:
@@ -29,9 +30,10 @@ def write_shard(sink: pa.NativeFile, documents: Iterable[tuple[pa.Array, pa.List
     block_words, lengths, doc_ids = [], [], []
 
     def write_blocks(ids: np.ndarray) -> None:
-        words, words_per_block = simple8b.encode(ids)
-        sink.write(words.astype(_WORD))
-        block_words.append(words_per_block)
+        for start in range(0, max(len(ids), 1), _IDS_AT_ONCE):
+            words, words_per_block = simple8b.encode(ids[start : start + _IDS_AT_ONCE])
+            sink.write(words.astype(_WORD))
+            block_words.append(words_per_block)
 
     waiting = np.empty(0, np.uint32)
     for names, tokens in documents:

@@ -8,7 +8,7 @@ never one that a reader sees.
 
 import math
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import chain
 from urllib.parse import quote
@@ -101,21 +101,29 @@ def _locate(folder: str, name: str) -> tuple[FileSystem, str]:
 
 
 def _write(folder: str, tokenizer: TokenizerFile, end_id: int, batches: Batches) -> Batches:
-    batches = by_text_size(batches, TEXT_BYTES_AT_ONCE)
-    if (first := next(batches, None)) is None:
+    documents, shard = _encoded(tokenizer, end_id, batches), TaskContext.get().partitionId()
+    if (first := next(documents, None)) is None:
         return
-    encoder, shard = Encoder(tokenizer), TaskContext.get().partitionId()
-    documents = (
-        (batch["doc_id"], _with_end(encoder.encode(batch["text"]), end_id))
-        for batch in chain([first], batches)
-    )
     name = f"shard-{shard:07d}-{uuid.uuid4().hex}.s8b"
     file_system, path = _locate(folder, name)
     with file_system.open_output_stream(path) as sink:
-        n_tokens = write_shard(sink, documents)
+        n_tokens = write_shard(sink, chain([first], documents))
     yield pa.record_batch({"shard": [shard], "file": [name], "n_tokens": [n_tokens]})
 
 
+def _encoded(
+    tokenizer: TokenizerFile, end_id: int, batches: Batches
+) -> Iterator[tuple[pa.Array, pa.ListArray]]:
+    """Document ids with their token ids. Neither keeps the batch of its texts in memory."""
+    encoder = None
+    for batch in by_text_size(batches, TEXT_BYTES_AT_ONCE):
+        encoder = encoder or Encoder(tokenizer)
+        tokens = encoder.encode(batch["text"])
+        # Arrow holds on to what it has freed, where numpy and the next batch can't use it.
+        pa.default_memory_pool().release_unused()
+        yield pa.concat_arrays([batch["doc_id"]]), _with_end(tokens, end_id)
+
+
 def _with_end(tokens: pa.ListArray, end_id: int) -> pa.ListArray:
     lengths = tokens.value_lengths().to_numpy()
     ids = np.insert(tokens.flatten().to_numpy(), np.cumsum(lengths), end_id)

@@ -86,8 +86,7 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._library = Tokenizer.from_str(file.definition)
         self._has_pieces = file.has_pieces
-        self._known = pa.array([], pa.string())
-        self._known_ids = pa.array([], pa.list_(pa.uint32()))
+        self._known = pa.schema({"piece": pa.string(), "ids": pa.list_(pa.uint32())}).empty_table()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. No text may be null."""
@@ -108,18 +107,20 @@ class Encoder:
         return {offsets[token][0]: token for token in firsts} | {len(text): len(offsets)}
 
     def _recall(self, pieces: pa.Array) -> pa.ListArray:
-        place = pc.index_in(pieces, self._known).fill_null(-1).to_numpy().copy()
-        unknown = np.flatnonzero(place < 0)
+        """The remembered pieces are looked up among these, so the hash table stays small."""
+        place = pc.index_in(self._known["piece"], pieces)
+        known, known_ids = place.drop_null().to_numpy(), self._known["ids"].filter(place.is_valid())
+        unknown = np.delete(np.arange(len(pieces)), known)
         is_word = np.asarray(pc.match_substring_regex(pieces.take(unknown), _ONE_WORD))
         words, others = unknown[is_word], unknown[~is_word]
-        place[np.concatenate([words, others])] = len(self._known) + np.arange(len(unknown))
 
         new = pieces.take(words), pieces.take(others)
-        new_ids = map(_in_portions, (self._of_words, self._of_texts), new)
-        ids = pa.concat_arrays([self._known_ids, *new_ids])
-        if self._known.nbytes + pieces.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
-            self._known, self._known_ids = pa.concat_arrays([self._known, *new]), ids
-        return ids.take(place)
+        new_ids = pa.concat_arrays(list(map(_in_portions, (self._of_words, self._of_texts), new)))
+        learned = pa.table({"piece": pa.concat_arrays(new), "ids": new_ids})
+        if len(learned) and self._known.nbytes + learned.nbytes <= _REMEMBERED_BYTES:
+            self._known = pa.concat_tables([self._known, learned])
+        ids = pa.concat_arrays([*known_ids.chunks, new_ids])
+        return ids.take(np.argsort(np.concatenate([known, words, others])))
 
     def _of_texts(self, texts: list[str]) -> list[list[int]]:
         return [one.ids for one in self._library.encode_batch_fast(texts, add_special_tokens=False)]

@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 import zlib
 from itertools import accumulate
 
@@ -14,7 +15,7 @@ from tokenizers import Tokenizer
 
 from coverlake.llm import queries, simple8b
 from coverlake.llm.arrays import offsets_of
-from coverlake.llm.shard_format import Shard
+from coverlake.llm.shard_format import Shard, write_shard
 from coverlake.llm.token_counts import count_tokens
 from coverlake.llm.token_files import read_token_files, write_token_files
 from coverlake.llm.tokenizer import Encoder, TokenizerFile, default_tokenizer_path
@@ -135,3 +136,31 @@ def test_files_hold_every_row_in_order(spark, tmp_path):
 def test_an_empty_table_gives_no_documents(spark, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path), PATH, 2)
     assert rows_of(read_token_files(spark, str(tmp_path))) == []
+
+
+def test_many_ids_are_packed_in_little_more_memory_than_they_take(tmp_path):
+    ids = np.arange(4_000_001, dtype=np.uint32) % 50_000
+    batch = pa.array([7]), pa.ListArray.from_arrays([0, len(ids)], ids)
+    tracemalloc.start()
+    try:
+        with pa.OSFile(str(tmp_path / "shard"), "w") as sink:
+            write_shard(sink, [batch])
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 3 * ids.nbytes
+    with pa.OSFile(str(tmp_path / "shard")) as source:
+        assert np.array_equal(Shard(source).ids(0, len(ids)), ids)
+
+
+def test_remembered_pieces_are_not_hashed_again_for_each_batch(monkeypatch):
+    encoder, hashed, index_in = Encoder(TokenizerFile.read(PATH)), [], pa.compute.index_in
+    encoder.encode(pa.array([prose(1, 5000)]))
+
+    def noting_size(values, value_set):
+        hashed.append(len(value_set))
+        return index_in(values, value_set)
+
+    monkeypatch.setattr(pa.compute, "index_in", noting_size)
+    assert encoder.encode(pa.array([prose(2, 20)])).to_pylist() == [ids_of(prose(2, 20))]
+    assert max(hashed) < 30
