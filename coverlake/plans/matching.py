@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from coverlake.functions.parsing import read_integer
 from coverlake.operators.conform import CLIENT, stack
-from coverlake.operators.joins import join_on, look_up, stored_lookup
+from coverlake.operators.joins import join_on, look_up, possibly_among
+from coverlake.operators.sizing import spread
 from coverlake.plans.book import Book
 from coverlake.sources.scratch import materialize
 
@@ -64,12 +65,19 @@ def _with_and_without_currency(signed: DataFrame) -> DataFrame:
     return signed.withColumn("in_currency", F.explode(scopes))
 
 
+def _profiles(known: DataFrame) -> DataFrame:
+    """The details with their ``count``, by input partition so that copies don't crowd one task."""
+    rows = known.select(*DETAILS, F.spark_partition_id().alias("part"))
+    return spread(rows, known.count(), *rows.columns).groupBy(rows.columns).count().drop("part")
+
+
 def _tallies(known: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Per wanted signature, how many known clients have it, and which on the most rows."""
-    asked = stored_lookup(_signatures(wanted).select("signature").distinct())
+    """Per signature that may be wanted, how many known clients have it, and which most often."""
+    signed = _signatures(known).select("signature", "digits", CURRENCY, "count")
+    found = materialize(possibly_among(signed, _signatures(wanted), "signature"))
     likeliest = F.max_by("digits", F.struct("count", -F.col("digits")))
-    return (
-        _with_and_without_currency(join_on(_signatures(known), asked, ["signature"]))
+    return materialize(
+        _with_and_without_currency(spread(found, found.count(), "signature", "digits"))
         .groupBy("signature", "in_currency", "digits")
         .agg(F.sum("count").alias("count"))
         .groupBy("signature", "in_currency")
@@ -82,7 +90,8 @@ def _with_frequencies(wanted: DataFrame, known: DataFrame) -> DataFrame:
     hashes = F.array(*(F.xxhash64(name) for name in DETAILS))
     values = F.explode(F.map_from_arrays(F.lit(list(DETAILS)), hashes)).alias("detail", "value")
     key, asked = ["detail", "value"], wanted.select("*", values)
-    counts = known.select(values, "count").groupBy(key).agg(F.sum("count").alias("count"))
+    found = possibly_among(known.select(values, "count"), asked, "value")
+    counts = found.groupBy(key).agg(F.sum("count").alias("count"))
     return (
         look_up(asked, materialize(counts.join(asked.select(key).distinct(), key)), key)
         .groupBy(*DETAILS)
@@ -90,18 +99,23 @@ def _with_frequencies(wanted: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
-def _proposal(all_rows: int) -> Column:
-    """The client that a row's signature points to, behind the confidence that it gives."""
+def _coincidences(all_rows: int) -> Column:
+    """How many clients chance alone is worth, as an explanation for a row's signature."""
 
     def share(name: str) -> Column:
         return F.col("rows_with")[name] / all_rows
 
-    kind, has_currency = F.col("kind"), F.isnotnull("in_currency")
     odds = [all_rows * prod(map(share, names)) / chance for names, chance in SIGNATURES.items()]
-    for_currency = F.when(has_currency, share(CURRENCY)).otherwise(1 / WITHOUT_CURRENCY)
-    names = F.lit(list(map(",".join, SIGNATURES)))[kind]
+    for_currency = F.when(F.isnull("in_currency"), 1 / WITHOUT_CURRENCY).otherwise(share(CURRENCY))
+    return F.array(odds)[F.col("kind")] * for_currency
+
+
+def _proposal() -> Column:
+    """The client that a row's signature points to, behind the confidence that it gives."""
+    has_currency = F.isnotnull("in_currency")
+    names = F.lit(list(map(",".join, SIGNATURES)))[F.col("kind")]
     return F.struct(
-        (1 / (F.col("clients") + F.array(odds)[kind] * for_currency)).alias("confidence"),
+        (1 / (F.col("clients") + F.col("coincidences"))).alias("confidence"),
         "proposed_client_number",
         F.concat_ws(",", names, F.when(has_currency, CURRENCY)).alias("matched_on"),
     )
@@ -113,14 +127,15 @@ def propose_clients(lost: DataFrame, known: DataFrame) -> DataFrame:
     Both inputs have the ``DETAILS``. The best candidate is given however weak it is; all three
     columns are null only if no known client shares a signature with the row.
     """
-    profiles = materialize(known.groupBy(*DETAILS).count())
-    wanted = materialize(_with_frequencies(lost.select(*DETAILS).distinct(), profiles))
+    profiles = materialize(_profiles(known))
+    wanted = materialize(_with_frequencies(materialize(lost.select(*DETAILS).distinct()), profiles))
     all_rows = profiles.agg(F.sum("count")).first()[0] or 1
     signed = _with_and_without_currency(_signatures(wanted))
+    weighed = signed.withColumn("coincidences", _coincidences(all_rows)).drop("rows_with")
     proposals = (
-        join_on(signed, _tallies(profiles, wanted), ["signature", "in_currency"])
+        join_on(weighed, _tallies(profiles, wanted).hint("merge"), ["signature", "in_currency"])
         .groupBy(*DETAILS)
-        .agg(F.max(_proposal(all_rows)).alias("best"))
+        .agg(F.max(_proposal()).alias("best"))
     )
     added = (f"best.{name}" for name in PROPOSAL)
     return join_on(lost, proposals, DETAILS, "left").select(*lost.columns, *added)
