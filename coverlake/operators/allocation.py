@@ -30,6 +30,7 @@ from coverlake.operators.running import (
     range_start,
     running_totals,
 )
+from coverlake.operators.sizing import spread
 from coverlake.operators.skew import HotKeys, find_hot_keys_by_level
 from coverlake.sources.scratch import materialize
 
@@ -40,6 +41,7 @@ CAP_EUR = 500_000
 _SLICE_WIDTHS = (1 << 16, 1 << 8, 1)
 
 _CLAIM = "_claim"
+_OPENING = "_opening"
 _TURN = "_turn"
 
 
@@ -126,21 +128,24 @@ def allocate_cap(
 def _with_totals(enriched: DataFrame, tie_break: Sequence[str], cuts: GroupCuts) -> DataFrame:
     """Add the total ``_through`` each client and, on its ``_first`` row, the total ``_before``."""
     queue, is_hot = [*cuts.group, SECURED], cuts.hot_groups.matches
-    added = {_TURN: nulls_lowest(CLIENT), _CLAIM: exact(secured_claim())}
-    rows = cuts.slice(enriched).withColumns(added)
+    rows, size = cuts.slice(enriched), cuts.hot_groups.all_rows
     if not cuts.hot_groups:
-        return _totals_in_order(rows, queue, tie_break)
+        return _totals_in_order(_lined_up(rows, size, queue), queue, tie_break)
+
+    def openings_of(hot: DataFrame) -> DataFrame:
+        claims = hot.where(SECURED).withColumn(_CLAIM, exact(secured_claim()))
+        return opening_balances(claims, queue, [_CLAIM])
 
     piece = [*queue, SLICE]
     if not cuts.has_hot_clients:
-        openings = opening_balances(rows.where(is_hot).where(SECURED), queue, [_CLAIM])
-        return _totals_in_order(_below(openings, rows), piece, tie_break)
+        openings = openings_of(rows.where(is_hot))
+        return _totals_in_order(_lined_up(rows, size, piece, openings), piece, tie_break)
 
     stored = materialize(rows.where(is_hot))
-    openings = opening_balances(stored.where(SECURED), queue, [_CLAIM])
+    openings = openings_of(stored)
     others = _below(rows.where(~is_hot), stored.where(~cuts.is_hot_client()))
     return _below(
-        _totals_in_order(_below(openings, others), piece, tie_break),
+        _totals_in_order(_lined_up(others, size, piece, openings), piece, tie_break),
         _totals_of_hot_clients(stored.where(cuts.is_hot_client()), openings, piece, tie_break),
     )
 
@@ -149,6 +154,17 @@ def _below(upper: DataFrame, lower: DataFrame) -> DataFrame:
     return upper.unionByName(lower, allowMissingColumns=True)
 
 
+def _lined_up(
+    rows: DataFrame, size: int, piece: Sequence[str], openings: DataFrame | None = None
+) -> DataFrame:
+    """Bring each piece to its task. Turns and claims are added there, so they needn't travel."""
+    turn, claim = nulls_lowest(CLIENT), exact(secured_claim())
+    if openings is not None:
+        rows = _below(openings.select(*piece, F.col(_CLAIM).alias(_OPENING)), rows)
+        turn, claim = F.when(F.isnull(_OPENING), turn), F.coalesce(_OPENING, claim)
+    return spread(rows, size, *piece).withColumns({_TURN: turn, _CLAIM: claim})
+
+
 def _totals_in_order(rows: DataFrame, piece: Sequence[str], tie_break: Sequence[str]) -> DataFrame:
     """Opening balances among the rows have no turn, which sorts them first and then drops them."""
     by_row = Window.partitionBy(*piece).orderBy(_TURN, *tie_break)

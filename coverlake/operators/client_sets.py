@@ -1,8 +1,8 @@
-"""Sets of client numbers, packed into bits.
+"""Sets of client numbers, packed into bits or short lists.
 
 A lookup with a row per client grows with the positions, and joining it shuffles them all. Packed,
-one row answers for a block of 512 consecutive numbers and a client takes a byte or two. That keeps
-it small enough to broadcast for millions of clients; beyond the limit it is shuffled by block.
+one row answers for a block of consecutive numbers and a client takes a few bytes. That keeps it
+small enough to broadcast for millions of clients; beyond the limit it is shuffled by block.
 Rows without a client number, and those in the block of the placeholder 0, are then salted.
 """
 
@@ -14,19 +14,25 @@ from pyspark.sql import functions as F
 
 from coverlake.operators.conform import CLIENT
 from coverlake.operators.joins import can_broadcast
+from coverlake.operators.sizing import spread
 from coverlake.sources.scratch import materialize
 
 _BLOCK = "_client_block"
 _WORD_BITS = 6
 _BLOCK_BITS = 9
 _WORDS = 1 << (_BLOCK_BITS - _WORD_BITS)
+_LIST_BLOCK_BITS = 11
 
 _SALT = "_salt"
 _SALTED_BY = ("client_group", "original_amount", "row_id")
 
 
-def _block() -> Column:
-    return F.shiftright(CLIENT, _BLOCK_BITS)
+def _block(bits: int) -> Column:
+    return F.shiftright(CLIENT, bits)
+
+
+def _offset() -> Column:
+    return F.col(CLIENT).bitwiseAND((1 << _LIST_BLOCK_BITS) - 1).cast("short")
 
 
 def _word() -> Column:
@@ -50,40 +56,67 @@ class ClientSets:
     is_small: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, sets: Mapping[str, Column], *by: str) -> "ClientSets":
-        """Each named set holds the clients that have a row meeting its condition.
-
-        Each value of the columns ``by`` gets sets of its own.
-        """
+    def of(cls, rows: DataFrame, sets: Mapping[str, Column]) -> "ClientSets":
+        """Each named set holds the clients that have a row meeting its condition."""
         word, bit = _word(), _bit()
 
         def packed(is_member: Column) -> Column:
             words = (F.when((word == n) & is_member, bit).otherwise(0) for n in range(_WORDS))
             return F.array(*map(F.bit_or, words))
 
-        blocks = rows.groupBy(_block().alias(_BLOCK), *by)
+        blocks = rows.groupBy(_block(_BLOCK_BITS).alias(_BLOCK))
         stored = materialize(blocks.agg(*(packed(test).alias(name) for name, test in sets.items())))
         return cls(stored, can_broadcast(stored))
 
     def mark_members(self, rows: DataFrame) -> DataFrame:
-        """For sets without ``by``, add a column each that says whether it holds the client."""
+        """Add a column for each set that says whether it holds the client."""
         names = [name for name in self.packed.columns if name != _BLOCK]
         marks = [_is_in(name).eqNullSafe(True).alias(name) for name in names]
-        return self._join(rows).select(*rows.columns, *marks)
-
-    def look_up_members(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the ``by`` values whose set holds the client: a row for each, or one with nulls."""
-        return self._join(rows, _is_in(name)).drop(name)
-
-    def _join(self, rows: DataFrame, *conditions: Column) -> DataFrame:
-        matches = [_block() == F.col(_BLOCK), *conditions]
-        if self.is_small:
-            return rows.join(F.broadcast(self.packed), matches, "left").drop(_BLOCK)
-
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        lot = F.hash(CLIENT, *(name for name in _SALTED_BY if name in rows.columns))
-        salt = F.when(_block() != 0, 0).otherwise(F.pmod(lot, F.lit(tasks)))
-        salts = F.sequence(F.lit(0), F.when(F.col(_BLOCK) == 0, tasks - 1).otherwise(0))
-        # Without the hint, Spark would go by the size of the files and broadcast after all.
-        salted = self.packed.withColumn(_SALT, F.explode(salts)).hint("merge")
-        return rows.join(salted, [*matches, salt == F.col(_SALT)], "left").drop(_BLOCK, _SALT)
+        return _join(rows, self.packed, self.is_small, _BLOCK_BITS).select(*rows.columns, *marks)
+
+
+@dataclass(frozen=True)
+class ClientLists:
+    """A stored table with one column per list, which spends two bytes on each of its entries.
+
+    Unlike bits, these take no room for unused numbers, and can hold a client several times.
+    """
+
+    packed: DataFrame
+    is_small: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame, lists: Mapping[str, Column], by: str) -> "ClientLists":
+        """Each named list holds a client once per value of ``by`` that meets its condition."""
+        entry = F.struct(_offset().alias("offset"), by)
+        listed = (F.collect_set(F.when(test, entry))["offset"] for test in lists.values())
+        keyed = rows.dropna(subset=[CLIENT]).withColumn(_BLOCK, _block(_LIST_BLOCK_BITS))
+        blocks = spread(keyed, rows.count(), _BLOCK).groupBy(_BLOCK)
+        stored = materialize(blocks.agg(*listed).toDF(_BLOCK, *lists))
+        return cls(stored, can_broadcast(stored))
+
+    def count_entries(self, rows: DataFrame) -> DataFrame:
+        """Add a column for each list that says how often it holds the client."""
+
+        def entries(name: str) -> Column:
+            found = F.array_size(name) - F.array_size(F.array_remove(name, _offset()))
+            return F.when(F.array_contains(name, _offset()), found).otherwise(0).alias(name)
+
+        counts = [entries(name) for name in self.packed.columns if name != _BLOCK]
+        joined = _join(rows, self.packed, self.is_small, _LIST_BLOCK_BITS)
+        return joined.select(*rows.columns, *counts)
+
+
+def _join(rows: DataFrame, packed: DataFrame, is_small: bool, block_bits: int) -> DataFrame:
+    block = _block(block_bits)
+    matches = block == F.col(_BLOCK)
+    if is_small:
+        return rows.join(F.broadcast(packed), matches, "left").drop(_BLOCK)
+
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lot = F.hash(CLIENT, *(name for name in _SALTED_BY if name in rows.columns))
+    salt = F.when(block != 0, 0).otherwise(F.pmod(lot, F.lit(tasks)))
+    salts = F.sequence(F.lit(0), F.when(F.col(_BLOCK) == 0, tasks - 1).otherwise(0))
+    # Without the hint, Spark would go by the size of the files and broadcast after all.
+    salted = packed.withColumn(_SALT, F.explode(salts)).hint("merge")
+    return rows.join(salted, [matches, salt == F.col(_SALT)], "left").drop(_BLOCK, _SALT)

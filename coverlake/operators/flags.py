@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from coverlake.functions.codes import NO, YES, decode_indicator
 from coverlake.functions.parsing import read_integer
-from coverlake.operators.client_sets import ClientSets
+from coverlake.operators.client_sets import ClientLists, ClientSets
 from coverlake.operators.conform import CLIENT, CLIENT_DAY
 from coverlake.operators.joins import in_force_on, join_on, look_up
 from coverlake.operators.latest import latest_per_key
@@ -20,6 +20,8 @@ UPDATE = "U"
 DELETE = "D"
 CHANGE_ORDER = ("changed_at", "change_id")
 
+_MEANINGS = {"_yes": True, "_no": False, "_unknown": None}
+
 
 def _typed(rows: DataFrame) -> DataFrame:
     is_raw = dict(rows.dtypes)[CLIENT] == "string"
@@ -73,8 +75,12 @@ class SecuredFlags:
 
         A client that is listed with several indicator texts has its positions repeated for each.
         """
-        listed = self._by_indicator.look_up_members(positions, "_listed")
-        return listed.withColumn(SECURED, decode_indicator(F.col(SECURED)))
+        counted = self._by_meaning.count_entries(positions)
+        flags = (
+            F.array_repeat(F.lit(meaning).cast("boolean"), F.col(name))
+            for name, meaning in _MEANINGS.items()
+        )
+        return counted.select(*positions.columns, F.explode_outer(F.concat(*flags)).alias(SECURED))
 
     def attach_agreed(self, positions: DataFrame) -> DataFrame:
         """Like :meth:`attach`, but with one row per position, and null where Y and N conflict."""
@@ -115,8 +121,10 @@ class SecuredFlags:
         return marked.withColumn("is_secured", after).drop("_changed_to")
 
     @cached_property
-    def _by_indicator(self) -> ClientSets:
-        return ClientSets.of(self._entries, {"_listed": F.lit(True)}, SECURED)
+    def _by_meaning(self) -> ClientLists:
+        flag = decode_indicator(F.col(SECURED))
+        lists = {name: flag.eqNullSafe(meaning) for name, meaning in _MEANINGS.items()}
+        return ClientLists.of(self._entries, lists, SECURED)
 
     @cached_property
     def _yes_and_no(self) -> ClientSets:

@@ -46,6 +46,7 @@ BUSINESS_NAMES = {
 
 # Silver is arranged by group. A Bloom filter lets a lookup of one client skip the other row groups.
 _WRITE_OPTIONS = {
+    "compression": "zstd",
     f"parquet.bloom.filter.enabled#{CLIENT}": "true",
     "parquet.bloom.filter.adaptive.enabled": "true",
     "parquet.bloom.filter.max.bytes": str(8 * 1024**2),

@@ -106,3 +106,31 @@ def test_a_question_is_pushed_into_the_scan(spark, small_dir, plan_of):
 
 def test_replaced_positions_are_dropped_before_the_shuffle(spark, small_dir, plan_of):
     assert "row_number(), 1, Partial" in plan_of(Book.from_folder(spark, small_dir).standing)
+
+
+def test_scattered_clients_are_broadcast_at_a_few_bytes_each(spark, plan_of):
+    clients = spark.range(30_000).selectExpr("int(id * 14) AS client_number")
+    indicator = "if(client_number % 3 = 0, 'N', 'Y') AS client_secured_ind"
+    with settings(spark, {BROADCAST_SETTING: "150000"}):
+        flagged = SecuredFlags(clients.selectExpr("*", indicator)).attach(clients)
+    assert operators(plan_of(flagged))["Exchange"] == 0
+    assert rows_of(flagged) == [(14 * n, n % 3 != 0) for n in range(30_000)]
+
+
+@pytest.mark.parametrize("changes", [{}, NO_BROADCASTS])
+def test_packed_flags_give_a_row_for_each_different_text(spark, changes):
+    numbers = [-(2**31), -1, 0, 2047, 2048, 2**31 - 1]
+    entries = [flag(n, text) for n in numbers for text in ("Y", "Y", "N", "y", None, None)]
+    clients = spark.createDataFrame([(n,) for n in (*numbers, None, 5)], "client_number int")
+    with settings(spark, changes):
+        found = rows_of(SecuredFlags(table_of(spark, "secured_flags", entries)).attach(clients))
+    listed = [(n, meaning) for n in numbers for meaning in (True, False, None, None)]
+    assert Counter(found) == Counter([*listed, (None, None), (5, None)])
+
+
+def test_silver_is_shuffled_without_its_claims_to_enough_tasks(spark, small_dir, plan_of):
+    with settings(spark, {MIN_ROWS_SETTING: "100", "spark.coverlake.rowsPerTask": "100"}):
+        plan = plan_of(Book.from_folder(spark, small_dir).silver())
+    columns, tasks = re.findall(r"Exchange\nInput (.*)\nArguments: hash.*, (\d+)\)", plan)[-1]
+    assert "amount_eur" in columns and "_claim" not in columns and "_turn" not in columns
+    assert int(tasks) > 15
