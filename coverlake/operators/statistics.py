@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from coverlake.operators.conform import stack
 from coverlake.operators.joins import join_on, stored_lookup
 from coverlake.operators.running import running_totals, slice_by_number
+from coverlake.operators.sizing import tasks_for
 from coverlake.operators.skew import HotKeys
 
 _LOT_BITS = 14
+_CELL = ("place", "value")
 
 
 def integer_median(rows: DataFrame, group: Sequence[str], column: str) -> DataFrame:
@@ -78,12 +80,28 @@ def _counted_cells(rows: DataFrame) -> DataFrame:
     placeholders = rows.sparkSession.range(1, numPartitions=1).select(
         F.explode(names), F.lit(None), F.lit(0)
     )
+    cells = F.posexplode(texts).alias(*_CELL)
+    if tasks := tasks_for(rows.sparkSession, rows.count() * len(rows.columns)):
+        counted = _count_in_lots(rows, cells, tasks)
+    else:
+        counted = rows.select(cells).groupBy(*_CELL).count()
+    named = counted.select(names[F.col("place")].alias("column_name"), "value", "count")
+    return named.union(placeholders)
+
+
+def _count_in_lots(rows: DataFrame, cells: Column, tasks: int) -> DataFrame:
+    """Count within even lots of rows, then add up. A frequent value leaves each lot only once."""
+    lot = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.lit(tasks)).cast("int")
     return (
-        rows.select(F.posexplode(texts).alias("place", "value"))
-        .groupBy("place", "value")
+        rows.withColumn("_lot", lot)
+        .repartitionById(tasks, "_lot")
+        .select("_lot", cells)
+        .groupBy("_lot", *_CELL)
         .count()
-        .select(names[F.col("place")].alias("column_name"), "value", "count")
-        .union(placeholders)
+        .drop("_lot")
+        .repartition(tasks, *_CELL)
+        .groupBy(*_CELL)
+        .agg(F.sum("count").alias("count"))
     )
 
 
