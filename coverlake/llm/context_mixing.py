@@ -17,7 +17,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from coverlake.llm.arrays import eight_bytes_from, offsets_of, raw_bytes
+from coverlake.llm.arrays import (
+    GOLDEN,
+    eight_bytes_from,
+    offsets_of,
+    portions,
+    raw_bytes,
+    starts_run,
+)
 from coverlake.llm.key_index import KeyIndex
 
 ORDERS = (1, 2, 3, 4, 5)
@@ -32,6 +39,7 @@ _STEPS_PER_NAT = 12
 _GATES = len(ORDERS) + 1
 _MOST_LOG_ODDS = 12
 _LEVELS = _MOST_LOG_ODDS + 1
+_CORRECTIONS = 2 * ROW_CELLS * _LEVELS
 _RATE = np.float32(0.05)
 _INITIAL_SQUARES = 100
 _SEGMENT_BYTES = 256
@@ -39,11 +47,15 @@ _STRETCH_BYTES = 1 << 18
 _TEXTS_AT_ONCE = 32
 _GRAMS_AT_ONCE = 4096
 _LOOKUPS_AT_ONCE = 1 << 15
+_SORTED_AT_ONCE = 1 << 18
 
 # By byte, its bits as -1 or 1, and for each a number that stands for the nibble's bits before it.
 _SIGNS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.float32) * 2 - 1
 _IN_NIBBLE = np.arange(ROW_CELLS)[:, None] + ROW_CELLS >> [4, 3, 2, 1]
 _NODES = np.hstack([_IN_NIBBLE[np.arange(256) >> 4], _IN_NIBBLE[np.arange(256) & 15] + ROW_CELLS])
+# By byte, where the refiner's cells for each bit start. Those of a 1 follow all those of a 0.
+_FIRST_CELLS = (_NODES * _LEVELS).astype(np.float32)
+_CELLS_OF_ONES = ((_SIGNS > 0) * _CORRECTIONS).astype(np.uint16)
 # A nibble has an input for each order and bit. This says which bit each input predicts.
 _BIT_OF_INPUT = np.tile(np.eye(4, dtype=np.float32), (len(ORDERS), 1))
 
@@ -58,7 +70,7 @@ class Weights(NamedTuple):
     def untrained(cls) -> "Weights":
         """The plain average of the predictors."""
         mixing = np.full((2, _GATES, 4 * len(ORDERS)), 1 / len(ORDERS), np.float32)
-        return cls(mixing, np.zeros(2 * ROW_CELLS * _LEVELS, np.float32))
+        return cls(mixing, np.zeros(_CORRECTIONS, np.float32))
 
     @classmethod
     def from_flat(cls, values: np.ndarray) -> "Weights":
@@ -79,6 +91,45 @@ def grams_of(texts: pa.Array) -> np.ndarray:
     return np.delete(eight_bytes_from(data) & _GRAM_MASK, unfinished.ravel())
 
 
+def different_grams(texts: pa.Array) -> np.ndarray:
+    """Each of :func:`grams_of` once, in ascending order."""
+    return _different(np.concatenate(list(map(_different, _grams_in_parts(texts)))))
+
+
+def numbered_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The :func:`different_grams`, and for each of :func:`grams_of` its place among them."""
+    parts = list(map(_numbered, _grams_in_parts(texts)))
+    grams = _different(np.concatenate([some for some, _ in parts]))
+    index = KeyIndex(grams)
+    places = [index.find(some).astype(np.int32).take(which) for some, which in parts]
+    return grams, np.concatenate(places)
+
+
+def _grams_in_parts(texts: pa.Array) -> Iterator[np.ndarray]:
+    for rows in portions(pc.binary_length(texts).to_numpy(), _SORTED_AT_ONCE):
+        yield grams_of(texts[rows])
+
+
+def _different(grams: np.ndarray) -> np.ndarray:
+    grams.sort()
+    return grams.compress(starts_run(grams))
+
+
+def _numbered(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sort hashes that carry their places. Grams whose hashes clash are just listed repeatedly."""
+    place_mask = np.uint64((1 << len(grams).bit_length()) - 1)
+    keys = grams * GOLDEN
+    keys &= ~place_mask
+    keys |= np.arange(len(grams), dtype=np.uint64)
+    keys.sort()
+    keys &= place_mask
+    order = keys.view(np.int64)
+    ordered, which = grams.take(order), np.empty(len(grams), np.int32)
+    is_new = starts_run(ordered)
+    which[order] = is_new.cumsum(dtype=np.int32) - 1
+    return ordered.compress(is_new), which
+
+
 def cells_of(grams: np.ndarray, orders: tuple[int, ...] = ORDERS) -> np.ndarray:
     """The cell for each nibble, gram and order: the number of its context, and then the nibble.
 
@@ -132,6 +183,15 @@ class OddsTable(NamedTuple):
         odds[others] = self.rare_odds.take(self.rare.find(flat[others]))
         return odds.reshape(cells.shape)
 
+    def of_grams(self, grams: np.ndarray) -> np.ndarray:
+        """The odds by nibble, gram and order. Neighbours that end alike share their lookups."""
+        odds = np.empty((2, len(grams), len(ORDERS)), np.uint32)
+        for place, order in enumerate(ORDERS):
+            is_new = starts_run(grams >> 8 * (LONGEST_ORDER - order))
+            found = self.take(cells_of(grams.compress(is_new), (order,)))[..., 0]
+            odds[..., place] = found.take(is_new.cumsum() - 1, axis=1)
+        return odds
+
 
 def log_odds(counts: np.ndarray, leave_out: int = 0) -> np.ndarray:
     """For the cells of whole rows, the log odds of a 1 at each of the four bits, a byte for each.
@@ -152,17 +212,20 @@ def log_odds(counts: np.ndarray, leave_out: int = 0) -> np.ndarray:
 
 
 class Prediction(NamedTuple):
-    """For the eight bits of some bytes: the log odds of a 1, the refiner's cell, and -1 or 1."""
+    """For the eight bits of some bytes: the log odds against the bit, and the refiner's cell."""
 
-    log_odds: np.ndarray
+    against: np.ndarray
     cell: np.ndarray
-    sign: np.ndarray
 
     def at(self, places: np.ndarray) -> "Prediction":
         """The predictions for some of the bytes."""
         return Prediction(*(array.take(places, axis=0) for array in self))
 
 
+# Fills up a segment: a byte that was certain costs nothing and teaches nothing.
+_CERTAIN = Prediction(np.full((1, 8), -np.inf, np.float32), np.zeros((1, 8), np.uint16))
+
+
 class _Learner:
     """Values that are learned by AdaGrad."""
 
@@ -184,7 +247,7 @@ class Mixer(_Learner):
 
     def mix(self, grams: np.ndarray, times: np.ndarray | None = None) -> Prediction:
         """Predict the grams' bits. Then learn from them, if it is given how often each occurs."""
-        steps = self._table.take(cells_of(grams)).view(np.int8)
+        steps = self._table.of_grams(grams).view(np.int8)
         gate = sum((steps[..., 4 * n] != 0).view(np.int8) for n in range(len(ORDERS)))
         inputs = steps * np.float32(1 / _STEPS_PER_NAT)
         weights = self.values.reshape(2 * _GATES, -1).take(gate + [[0], [_GATES]], axis=0)
@@ -196,8 +259,8 @@ class Mixer(_Learner):
             error = np.stack(np.hsplit(times[:, None] * sign / (1 + np.exp(sign * mixed)), 2))
             in_gate = gate[:, None] == np.arange(_GATES)[:, None]
             self._step(in_gate @ (inputs * np.tile(error, len(ORDERS))))
-        level = (_NODES * _LEVELS).astype(np.int16).take(byte, axis=0) + (mixed + _LEVELS) / 2
-        return Prediction(mixed, level.astype(np.int16), sign.astype(np.int8))
+        cell = (_FIRST_CELLS.take(byte, axis=0) + (mixed + _LEVELS) / 2).astype(np.uint16)
+        return Prediction(-sign * mixed, cell + _CELLS_OF_ONES.take(byte, axis=0))
 
 
 class Refiner(_Learner):
@@ -205,26 +268,42 @@ class Refiner(_Learner):
 
     def __init__(self, correction: np.ndarray, streams: int):
         super().__init__(np.tile(correction, (streams, 1)))
-        self._slope = np.zeros(self.values.shape)
-
-    def code(self, segments: Prediction, times: np.ndarray, ended: bool = True) -> np.ndarray:
+        self._unlearned = None
+        cells = 2 * self.values.size
+        self._first_cells = np.arange(0, cells, 2 * _CORRECTIONS, np.min_scalar_type(cells))
+        self._once = np.ones((1, 8 * _SEGMENT_BYTES), np.float32)
+
+    def code(
+        self, segments: Prediction, times: np.ndarray | None = None, ended: bool = True
+    ) -> np.ndarray:
         """The cost in bits of a segment of each of the first streams, from which they then learn.
 
-        ``times`` says by stream and byte how often it counts. A segment may come in parts, and is
-        learned from once it has ``ended``.
+        ``times`` says by stream and byte how often it counts; without it, the segments are full and
+        count once. A segment may come in parts, and is learned from once it has ``ended``.
         """
-        streams, cells = len(times), self.values.shape[1]
-        log_odds, cell, sign = (array.reshape(streams, -1) for array in segments)
-        cell, sign = cell + cells * np.arange(streams)[:, None], sign.astype(np.float32)
-        counted = times.astype(np.float32).repeat(8, axis=1)
-        surprise = 1 + np.exp(-sign * (log_odds + self.values.take(cell)))
-        error = counted * (sign - sign / surprise)
-        slope = self._slope[:streams]
-        slope += np.bincount(cell.ravel(), error.ravel(), streams * cells).reshape(streams, -1)
+        streams = len(segments.cell if times is None else times)
+        counted = self._once if times is None else times.astype(np.float32).repeat(8, axis=1)
+        cell = segments.cell.reshape(streams, -1) + self._first_cells[:streams, None]
+        cell = cell.astype(np.intp)
+        values = self.values[:streams]
+        surprise = np.concatenate([values, -values], axis=1).take(cell, mode="wrap")
+        surprise += segments.against.reshape(streams, -1)
+        np.exp(surprise, out=surprise)
+        surprise += 1
+        error = 1 / surprise
+        np.subtract(1, error, out=error)
+        if times is not None:
+            error *= counted
+
+        sums = np.zeros((streams, 2, _CORRECTIONS))
+        np.add.at(sums.ravel(), cell.ravel(), error.ravel().astype(float))
+        slope = sums[:, 1] - sums[:, 0]
+        if self._unlearned is not None:
+            slope += self._unlearned[:streams]
+        self._unlearned = None if ended else slope
         if ended:
             self._step(slope)
-            slope[:] = 0
-        return np.einsum("ij,ij->i", counted, np.log2(surprise))
+        return np.einsum("ij,ij->i", counted, np.log2(surprise, out=surprise))
 
 
 def learn_online(table: OddsTable, steps: Iterable[tuple[np.ndarray, np.ndarray]]) -> Weights:
@@ -267,21 +346,22 @@ def _code_stretches(
 
     A group whose texts may go on leaves its refiner in ``refiners`` for the next stretch.
     """
-    grams, mixer = pa.array(grams_of(texts)).dictionary_encode(), Mixer(table, learned.mixing)
-    distinct, which = grams.dictionary.to_numpy(), grams.indices.to_numpy()
-    portions = np.array_split(distinct, len(distinct) // _GRAMS_AT_ONCE + 1)
-    predicted = Prediction(*map(np.concatenate, zip(*map(mixer.mix, portions))))
+    (grams, which), mixer = numbered_grams(texts), Mixer(table, learned.mixing)
+    parts = np.array_split(grams, len(grams) // _GRAMS_AT_ONCE + 1)
+    predicted = Prediction(*map(np.concatenate, zip(*map(mixer.mix, parts), _CERTAIN)))
 
     lengths = pc.binary_length(texts).to_numpy() - LONGEST_ORDER
-    starts, bits = offsets_of(lengths), np.zeros(len(texts))
+    offsets, bits = offsets_of(lengths), np.zeros(len(texts))
     for first in range(0, len(texts), _TEXTS_AT_ONCE):
-        group = np.arange(first, min(first + _TEXTS_AT_ONCE, len(texts)))
-        refiner = refiners.pop(first) if start else Refiner(learned.correction, len(group))
+        starts, sizes = offsets[first:, None], lengths[first : first + _TEXTS_AT_ONCE, None]
+        refiner = refiners.pop(first) if start else Refiner(learned.correction, len(sizes))
         for done in range(-(start % _SEGMENT_BYTES), lengths[first], _SEGMENT_BYTES):
-            group, places = group[lengths[group] > done], done + np.arange(_SEGMENT_BYTES)
-            segments = predicted.at(which.take(starts[group, None] + places, mode="clip"))
-            times = (places >= 0) & (places < lengths[group, None])
-            bits[group] += refiner.code(segments, times, ended=places[-1] < _STRETCH_BYTES)
+            going, places = np.count_nonzero(sizes > done), np.arange(done, done + _SEGMENT_BYTES)
+            chosen = which.take(starts[:going] + places, mode="clip")
+            if done < 0 or places[-1] >= sizes[going - 1, 0]:
+                chosen[(places < 0) | (places >= sizes[:going])] = len(grams)
+            ended = places[-1] < _STRETCH_BYTES
+            bits[first : first + going] += refiner.code(predicted.at(chosen), ended=ended)
         if lengths[first] == _STRETCH_BYTES:
             refiners[first] = refiner
     return bits

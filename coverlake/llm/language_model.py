@@ -26,7 +26,14 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coverlake.llm.arrays import Batches, by_text_size, cut_bytes, raw_bytes, summed_by_key
+from coverlake.llm.arrays import (
+    Batches,
+    by_text_size,
+    cut_bytes,
+    raw_bytes,
+    starts_run,
+    summed_by_key,
+)
 from coverlake.llm.context_mixing import (
     LONGEST_ORDER,
     NIBBLE_BITS,
@@ -35,6 +42,7 @@ from coverlake.llm.context_mixing import (
     Weights,
     cells_of,
     code_lengths,
+    different_grams,
     grams_of,
     learn_online,
     log_odds,
@@ -56,6 +64,9 @@ _CELL_BYTES = 4
 _GRAMS_PER_STRIPE = 1 << 15
 _GRAMS_PER_STEP = 1024
 _GRAMS_PER_TASK = 1 << 19
+_GRAMS_SUMMED = 1 << 22
+# The texts of a portion share the lookup and the mixing of their grams.
+_PORTION_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -81,7 +92,8 @@ def fit_language_model(
     texts, all bits start even.
     """
     texts = documents.select(whole_text().alias("text"))
-    counted = texts.mapInArrow(_count_grams, "gram bigint, count bigint")
+    # The tasks have summed their own counts, so another sum before the shuffle would save little.
+    counted = texts.mapInArrow(_count_grams, "gram bigint, count bigint").repartition("gram")
     grams = materialize(counted.groupBy("gram").agg(F.sum("count").alias("count")))
     distinct = grams.count()
 
@@ -139,10 +151,12 @@ def spell_out(tokens: pa.ListArray) -> pa.Array:
 
 def _count_grams(batches: Batches) -> Batches:
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
-        grams, counts = np.unique_counts(grams_of(spell_out(tokenize(batch["text"]))))
-        return pa.record_batch({"gram": grams.view(np.int64), "count": counts})
+        grams = grams_of(spell_out(tokenize(batch["text"]))).view(np.int64)
+        grams.sort()
+        firsts = np.flatnonzero(starts_run(grams))
+        return pa.record_batch({"gram": grams[firsts], "count": np.diff(firsts, append=len(grams))})
 
-    return summed_by_key(map(count, by_text_size(batches, TEXT_BYTES_AT_ONCE)))
+    return summed_by_key(map(count, by_text_size(batches, TEXT_BYTES_AT_ONCE)), _GRAMS_SUMMED)
 
 
 def _count_cells(batches: Batches) -> Batches:
@@ -246,10 +260,10 @@ def _run_mixer(grams: pa.Table, table: OddsTable) -> pa.Table:
 def _cut_portions(table: Broadcast, frequent: Broadcast, batches: Batches) -> Batches:
     """The first row of each portion carries the rare ``cells`` of all its texts, end to end."""
     first = TaskContext.get().partitionId() << 32
-    for portion, batch in enumerate(by_text_size(batches, TEXT_BYTES_AT_ONCE), first):
+    for portion, batch in enumerate(by_text_size(batches, _PORTION_BYTES), first):
         tokens = tokenize(batch["text"])
         spelled = spell_out(tokens)
-        rare = [table.value.rare_cells(grams_of(part)) for _, part in stretches_of(spelled)]
+        rare = [table.value.rare_cells(different_grams(part)) for _, part in stretches_of(spelled)]
         cells = np.sort(pa.chunked_array(rare).unique().to_numpy()).tobytes()
         yield pa.record_batch(
             {

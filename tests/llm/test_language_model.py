@@ -11,7 +11,9 @@ import pyarrow as pa
 import pytest
 
 from coverlake.llm import context_mixing, queries
+from coverlake.llm.arrays import GOLDEN
 from coverlake.llm.context_mixing import Weights, code_lengths
+from coverlake.llm.key_index import KeyIndex
 from coverlake.llm.language_model import fit_language_model, score_texts, spell_out
 from coverlake.llm.word_counts import tokenize
 from tests.llm.corpus import AS_IF_LARGE, documents, prose, read_rows
@@ -131,6 +133,28 @@ def test_every_context_has_its_row_however_few_are_broadcast(spark, model, most)
     assert scores == pytest.approx(expected, rel=1e-6)
 
 
+def test_grams_that_end_alike_share_the_lookups_of_their_contexts(model, monkeypatch):
+    text, asked, find = noise(1, "abdeiko", 100_000), [], KeyIndex.find
+
+    def counting(index, keys):
+        asked.append(len(keys) * (index is model.table.value.contexts))
+        return find(index, keys)
+
+    monkeypatch.setattr(KeyIndex, "find", counting)
+    bits_of(model, text)
+    assert 0 < sum(asked) < 4 * len({text[n : n + 6] for n in range(len(text))})
+
+
+@pytest.mark.parametrize("multiplier", [GOLDEN, np.uint64(0)])
+def test_grams_are_numbered_exactly_even_if_their_hashes_clash(monkeypatch, multiplier):
+    monkeypatch.setattr(context_mixing, "GOLDEN", multiplier)
+    monkeypatch.setattr(context_mixing, "_SORTED_AT_ONCE", 1000)
+    texts = spell_out(tokenize(pa.array([prose(n, 20 * n) for n in range(20)])))
+    grams, places = context_mixing.numbered_grams(texts)
+    expected = np.unique_inverse(context_mixing.grams_of(texts))
+    assert (grams.tolist(), places.tolist()) == tuple(part.tolist() for part in expected)
+
+
 def test_nothing_to_learn_from(spark):
     blank = fit_language_model(documents(spark, []))
     assert rows_of(score_texts(documents(spark, []), blank)) == []
