@@ -4,7 +4,7 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from coverlake.concurrency import side_by_side
@@ -74,7 +74,7 @@ def count_stages(book: Book) -> DataFrame:
 
     One pass sends the keys of every row through the real lookups three times: with neither key,
     with that of the rates, and with both. They are counted per client before they meet the flags.
-    Metrics that ride on the write instead would count a task twice if it has to be repeated.
+    Metrics observed ahead of the build's shuffle would count a task twice if it is repeated.
     """
     keys, is_malformed = F.col("keys"), (~has_date_shape(F.col("client_since"))).alias("malformed")
     probes = (
@@ -150,19 +150,15 @@ def refresh_silver(
 
     Both outputs replace whatever they find, so a run that stopped anywhere is just started again.
     The ``book`` is by default that of the warehouse's bronze tables.
-    """
-    book = book or Book.from_bronze(warehouse)
-    rows = book.silver(cap)
-
-    def publish_and_export() -> int:
-        published = replace_silver(warehouse, rows)
-        export(published, export_folder)
-        return published.count()
 
-    published_rows, stages = side_by_side(
-        warehouse.spark, publish_and_export, lambda: count_stages(book).collect()
-    )
-    report = _report(stages, published_rows)
+    The stages are counted last, so a run that stops doesn't read the sources for a report that
+    nobody gets. The published rows are counted by the tasks that write them. Those are the last of
+    their job, which Spark counts once even if they are repeated.
+    """
+    book, written = book or Book.from_bronze(warehouse), Observation()
+    rows = book.silver(cap).observe(written, F.count("*").alias("rows"))
+    export(replace_silver(warehouse, rows), export_folder)
+    report = _report(count_stages(book).collect(), written.get["rows"])
     _log.info("Published %s: %s", warehouse.catalog_name(SILVER_TABLE), report)
     return report
 

@@ -130,6 +130,15 @@ def assert_same_rows(actual, expected):
 
 def shuffled_rows(spark, action):
     """How many rows the jobs of an action write to shuffles."""
+    return _summed_over_stages(spark, action, lambda stage: stage.shuffleWriteRecords())
+
+
+def scanned_rows(spark, action):
+    """How many rows the jobs of an action read from files."""
+    return _summed_over_stages(spark, action, lambda stage: stage.inputRecords())
+
+
+def _summed_over_stages(spark, action, measure):
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     action()
@@ -139,9 +148,9 @@ def shuffled_rows(spark, action):
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     rows = 0
     for stage in {stage for job in jobs for stage in job.stageIds}:
-        # Spark forgets skipped stages first, and those wrote nothing.
+        # Spark forgets skipped stages first, and those did nothing.
         with suppress(Py4JJavaError):
-            rows += store.lastStageAttempt(stage).shuffleWriteRecords()
+            rows += measure(store.lastStageAttempt(stage))
     return rows
 
 
