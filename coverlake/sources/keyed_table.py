upsert_current_positions: read less in each merge

Symptom: Merging a small delivery read the whole stored table, and then stored its own result only to read it three more times.
Evidence: On 0.05 GB each of four merges of about 37,000 clients scanned all 1,456,421 base rows, together 5.8 of the 14.1 million rows read.
Fix: A merge reads only what can affect it: the batch's lowest date goes into the scan of the base, so Parquet skips older row groups, and the batch's keys also serve for the write, so the result needs no copy.
Effect: at 1 GB of input CPU 632 -> 549 s, shuffle 1.10 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 1.46 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 3196 -> 2199 s, shuffle 30.68 -> 11.71 GB, spill 0.00 -> 0.00 GB, read 18.29 -> 8.52 GB, longest task 29 -> 26 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 699 -> 614 s, shuffle 1.11 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 1.45 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -3,10 +3,10 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from coverlake.operators.joins import broadcast_if_small, join_on
 from coverlake.operators.latest import latest_per_key
-from coverlake.sources.scratch import materialize
 from coverlake.sources.tables import Schema
 from coverlake.sources.warehouse import Warehouse
 
@@ -41,13 +41,21 @@ class KeyedTable:
         """All stored rows."""
         return self._overlay(*map(self._warehouse.read, (self._base, self._recent)))
 
-    def read_for(self, batch: DataFrame) -> DataFrame:
-        """The stored rows that have the keys of a batch. Both parts are cut down to those first."""
-        keys = broadcast_if_small(batch.select(*self._keys))
+    def read_for(
+        self, batch: DataFrame, keys: DataFrame | None = None, base_filter: Column | None = None
+    ) -> DataFrame:
+        """The stored rows that have the keys of a batch. Both parts are cut down to those first.
+
+        ``keys`` are those of the batch, if their size has been checked already. Of the base, only
+        the rows that meet ``base_filter`` are read.
+        """
+        keys = self._keys_of(batch) if keys is None else keys
         base, recent = (
             join_on(self._warehouse.read(part), keys, self._keys, "left_semi")
             for part in (self._base, self._recent)
         )
+        if base_filter is not None:
+            base = base.where(base_filter)
         return recent.unionByName(join_on(base, recent, self._keys, "left_anti"))
 
     def replace(self, rows: DataFrame) -> None:
@@ -56,30 +64,64 @@ class KeyedTable:
         if self._warehouse.size_in_bytes(self._recent):
             self._warehouse.replace(self._recent, base.limit(0))
 
-    def put(self, rows: DataFrame, keep: Column | None = None) -> None:
+    def put(
+        self, rows: DataFrame, keep: Column | None = None, keys: DataFrame | None = None
+    ) -> None:
         """Store rows in place of all those with the same keys.
 
         A deletion has to stay as a row, or the base would show through, until a fold drops the rows
-        that don't meet ``keep``.
+        that don't meet ``keep``. Rows that come with their ``keys`` are read only once, and so
+        needn't be stored.
         """
         size_of = self._warehouse.size_in_bytes
         if size_of(self._recent) >= FOLD_SHARE * size_of(self._base):
-            merged = self._overlay(self.read(), rows)
+            merged = self._overlay(self.read(), rows, keys)
             self.replace(merged if keep is None else merged.where(keep))
         else:
-            merged = self._overlay(self._warehouse.read(self._recent), rows)
+            merged = self._overlay(self._warehouse.read(self._recent), rows, keys)
             self._warehouse.replace(self._recent, merged)
 
-    def merge(self, batch: DataFrame, resolve: Resolver, keep: Column | None = None) -> None:
-        """Replace the stored rows of the batch's keys by ``resolve(them, batch)``."""
-        self.put(materialize(resolve(self.read_for(batch), batch)), keep)
+    def merge(
+        self,
+        batch: DataFrame,
+        resolve: Resolver,
+        keep: Column | None = None,
+        base_filter: Column | None = None,
+    ) -> None:
+        """Replace the stored rows of the batch's keys by ``resolve(them, batch)``.
+
+        That must give rows for each of those keys and for no other. ``base_filter`` can leave out
+        rows of the base that make no difference to it.
+        """
+        keys = self._keys_of(batch)
+        self.put(resolve(self.read_for(batch, keys, base_filter), batch), keep, keys)
 
     def upsert(self, batch: DataFrame, order: Sequence[str]) -> None:
-        """Keep the highest row of each key by ``order``. Repeating a batch changes nothing."""
+        """Keep the highest row of each key by ``order``. Repeating a batch changes nothing.
+
+        A row of the base that is below the whole batch loses anyway. Leaving those out lets Parquet
+        skip their row groups, which for a batch that is newer than the base are all of them.
+        """
         self.merge(
-            batch, lambda stored, new: latest_per_key(stored.unionByName(new), self._keys, order)
+            batch,
+            lambda stored, new: latest_per_key(stored.unionByName(new), self._keys, order),
+            base_filter=_from_lowest(batch, order[0]),
         )
 
-    def _overlay(self, lower: DataFrame, upper: DataFrame) -> DataFrame:
-        keys = broadcast_if_small(upper.select(*self._keys))
+    def _keys_of(self, rows: DataFrame) -> DataFrame:
+        return broadcast_if_small(rows.select(*self._keys))
+
+    def _overlay(
+        self, lower: DataFrame, upper: DataFrame, keys: DataFrame | None = None
+    ) -> DataFrame:
+        keys = self._keys_of(upper) if keys is None else keys
         return join_on(lower, keys, self._keys, "left_anti").union(upper.select(*self._schema))
+
+
+def _from_lowest(batch: DataFrame, name: str) -> Column:
+    """True from the lowest value that a column has in a batch upwards, null being lowest of all."""
+    # The value travels as text, because Python would give a time a zone.
+    lowest = batch.orderBy(name).select(F.col(name).cast("string")).first()
+    if lowest is None or lowest[0] is None:
+        return F.lit(True)
+    return F.col(name) >= F.lit(lowest[0]).cast(batch.schema[name].dataType)

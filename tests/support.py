@@ -138,6 +138,11 @@ def scanned_rows(spark, action):
     return _summed_over_stages(spark, action, lambda stage: stage.inputRecords())
 
 
+def written_rows(spark, action):
+    """How many rows the jobs of an action write to files."""
+    return _summed_over_stages(spark, action, lambda stage: stage.outputRecords())
+
+
 def _summed_over_stages(spark, action, measure):
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
