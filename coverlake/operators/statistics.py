column_profile: shuffle only rare values, and once

Symptom: Profiling large tables shuffled more than five times the bytes that it read.
Evidence: On 0.04 GB, 136 MB were whole rows dealt into lots and another 95 MB were their counted cells, though most columns have few different values.
Fix: Columns with few values, and hot values, are counted in the scan, and only the other cells are shuffled, once. A sketching pass tells them apart; all counts stay exact. bronze_load shares the step.
Effect: at 1 GB of input CPU 627 -> 502 s, shuffle 2.31 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.89 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 336 -> 235 MB; at 6 GB of input CPU 2574 -> 1919 s, shuffle 14.88 -> 3.96 GB, spill 0.00 -> 0.00 GB, read 2.27 -> 5.51 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 772 -> 705 MB; with hot keys, at 1 GB of input CPU 618 -> 534 s, shuffle 2.30 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.89 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 336 -> 235 MB.

@@ -1,8 +1,9 @@
 """Exact order statistics, samples and column profiles that never hold a group in one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from coverlake.operators.conform import stack
@@ -14,6 +15,12 @@ from coverlake.operators.skew import HotKeys
 _LOT_BITS = 14
 _CELL = ("place", "value")
 
+# The share of the rows in which hot values are looked for, and the most that one column can have.
+_HOT_SAMPLE = 0.01
+_MOST_HOT_VALUES = 500
+# The different values that a scan task may count, as a share of the cells in a lot.
+_SCAN_SHARE = 0.5
+
 
 def integer_median(rows: DataFrame, group: Sequence[str], column: str) -> DataFrame:
     """Per group with values, the exact ``median`` of a 32-bit integer column.
@@ -67,42 +74,80 @@ def stratified_sample(
 
 
 def value_counts(tables: Mapping[str, DataFrame], label: str = "origin") -> DataFrame:
-    """How often each ``value`` occurs in each ``column_name`` of each table, in one scan per table.
+    """How often each ``value`` occurs in each ``column_name`` of each table.
 
     Values are given as text. Every column has an extra row for null with ``count`` 0, so that the
-    columns of empty tables show up too.
+    columns of empty tables show up too. A first pass sketches the columns, which decides where a
+    value is counted and never its count.
     """
     return stack({name: _counted_cells(rows) for name, rows in tables.items()}, label)
 
 
 def _counted_cells(rows: DataFrame) -> DataFrame:
-    names, texts = F.lit(rows.columns), F.array([_as_text(*column) for column in rows.dtypes])
+    names, places = F.lit(rows.columns), range(len(rows.columns))
     placeholders = rows.sparkSession.range(1, numPartitions=1).select(
         F.explode(names), F.lit(None), F.lit(0)
     )
-    cells = F.posexplode(texts).alias(*_CELL)
-    if tasks := tasks_for(rows.sparkSession, rows.count() * len(rows.columns)):
-        counted = _count_in_lots(rows, cells, tasks)
+    texts = rows.select([_as_text(*column) for column in rows.dtypes]).toDF(*map(str, places))
+    size, *sketches = _sketch_columns(texts)
+    if tasks := tasks_for(rows.sparkSession, size * len(places)):
+        counted = _count_in_lots(texts, sketches, size, tasks)
     else:
-        counted = rows.select(cells).groupBy(*_CELL).count()
+        counted = _cells(texts, places).groupBy(*_CELL).count()
     named = counted.select(names[F.col("place")].alias("column_name"), "value", "count")
     return named.union(placeholders)
 
 
-def _count_in_lots(rows: DataFrame, cells: Column, tasks: int) -> DataFrame:
-    """Count within even lots of rows, then add up. A frequent value leaves each lot only once."""
-    lot = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.lit(tasks)).cast("int")
-    return (
-        rows.withColumn("_lot", lot)
-        .repartitionById(tasks, "_lot")
-        .select("_lot", cells)
-        .groupBy("_lot", *_CELL)
-        .count()
-        .drop("_lot")
-        .repartition(tasks, *_CELL)
-        .groupBy(*_CELL)
-        .agg(F.sum("count").alias("count"))
-    )
+def _sketch_columns(texts: DataFrame) -> Row:
+    """The number of rows, then for each column estimates of its variety and its commonest cells.
+
+    Cells are given as hashes, so the sketches stay small however long the texts are.
+    """
+    hashes = {name: F.xxhash64(F.lit(place), name) for place, name in enumerate(texts.columns)}
+    hashed = texts.withColumns({**hashes, "_sampled": F.rand(seed=0) < _HOT_SAMPLE})
+
+    def sketch(place: int) -> Column:
+        sampled, most = F.when(F.col("_sampled"), hashed[place]), F.lit(_MOST_HOT_VALUES)
+        return F.struct(
+            F.lit(place).alias("place"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(hashed[place])).alias("different"),
+            F.call_function("approx_top_k", sampled, most, most).alias("commonest"),
+        )
+
+    return hashed.agg(F.count("*"), *map(sketch, range(len(hashes)))).first()
+
+
+def _count_in_lots(texts: DataFrame, sketches: Sequence[Row], size: int, tasks: int) -> DataFrame:
+    """Count the values that repeat where they are read, and deal the others into lots by value.
+
+    The scan takes the plainest columns, as many as it can hold, and the hot values of the varied
+    ones. So no hash table grows with the input, the lots are even, and no cell travels twice.
+    """
+    lot_rows = size / tasks
+    room = _SCAN_SHARE * lot_rows * len(sketches)
+    plainest_first = sorted(sketches, key=lambda sketch: sketch.different)
+    held = accumulate(sketch.different for sketch in plainest_first)
+    varied = {sketch.place for sketch, values in zip(plainest_first, held) if values > room}
+    plain = {sketch.place for sketch in sketches} - varied
+    hot = {
+        hashed: place
+        for place in varied
+        for hashed, count in sketches[place].commonest
+        if hashed is not None and count > lot_rows * _HOT_SAMPLE
+    }
+
+    is_rare = F.col("place").isin(varied) & ~F.xxhash64(*_CELL).isin(list(hot))
+    repeated = _cells(texts, plain.union(hot.values())).where(~is_rare)
+    rare = _cells(texts, varied).where(is_rare).repartition(tasks, *_CELL)
+    return repeated.groupBy(*_CELL).count().union(rare.groupBy(*_CELL).count())
+
+
+def _cells(texts: DataFrame, places: Collection[int]) -> DataFrame:
+    """A row for each cell of the columns in these places. The other columns aren't read."""
+    if not places:
+        return _cells(texts.limit(0), [0])
+    cells = texts.unpivot([], [str(place) for place in places], *_CELL)
+    return cells.withColumn("place", F.col("place").cast("int"))
 
 
 def _as_text(name: str, data_type: str) -> Column:

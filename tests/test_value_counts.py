@@ -2,10 +2,12 @@
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
+from coverlake.operators.sizing import TASK_ROWS_SETTING
 from coverlake.operators.statistics import value_counts
-from tests.support import rows_of, settings
+from tests.support import rows_of, settings, shuffled_rows
 
 
 def test_no_task_holds_more_values_than_its_share(spark):
@@ -18,3 +20,34 @@ def test_no_task_holds_more_values_than_its_share(spark):
     cells = Counter(cell for row in rows_of(rows) for cell in zip(rows.columns, row))
     assert len(found) == len(cells) and {row[:2]: row[2] for row in found} == cells
     assert max(Counter(row[3] for row in found).values()) <= 400
+
+
+def test_rare_values_are_shuffled_once_and_plain_columns_as_counts(spark):
+    rows = spark.range(6000, numPartitions=2).selectExpr("id", "id % 3 AS code", "'EUR' AS unit")
+    with settings(spark, {TASK_ROWS_SETTING: "1000"}):
+        assert shuffled_rows(spark, lambda: value_counts({"rows": rows}).collect()) < 6100
+
+
+@pytest.mark.parametrize("hot", ["NULL", "''", "'0'"])
+def test_a_hot_value_of_a_varied_column_is_counted_before_the_shuffle(spark, hot):
+    rows = spark.range(20_000, numPartitions=2).selectExpr(f"if(id % 2 = 0, {hot}, string(id)) v")
+    with settings(spark, {TASK_ROWS_SETTING: "1000"}):
+        assert shuffled_rows(spark, lambda: value_counts({"rows": rows}).collect()) < 10_100
+
+
+@pytest.mark.parametrize("size", [0, 3000])
+@pytest.mark.parametrize("columns", [["varied"], ["void"], ["varied", "twin", "plain", "void"]])
+def test_nulls_empty_texts_and_repeated_rows_are_counted_exactly(spark, size, columns):
+    varied = "CASE WHEN id < 2 THEN NULL WHEN id = 2 THEN '' ELSE concat(id, ' ') END"
+    once = spark.range(size).selectExpr(
+        f"{varied} AS varied",
+        f"if(id % 3 = 0, '5 ', {varied}) AS twin",
+        "elt(int(id % 3) + 1, 'eur', 'EUR', '') AS plain",
+        "string(NULL) AS void",
+    )
+    rows = once.union(once).select(columns)
+    with settings(spark, {TASK_ROWS_SETTING: "600"}):
+        found = rows_of(value_counts({"rows": rows}).drop("origin"))
+    cells = Counter(cell for row in rows_of(rows) for cell in zip(columns, row))
+    expected = [(*cell, count) for cell, count in cells.items()]
+    assert Counter(found) == Counter([*expected, *((name, None, 0) for name in columns)])
